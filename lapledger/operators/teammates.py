@@ -1,0 +1,75 @@
+"""Groups of drivers who are linked through chains of teammates."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapledger.operators.joins import join_on
+from lapledger.sources.scratch import materialize, scratch_folder
+
+
+def teammate_groups(drivers: DataFrame) -> DataFrame:
+    """Each car number with its ``group_id``, the group's smallest number, and ``group_size``.
+
+    Numbers are teammates when one session lists them under one team. Each is linked only to the
+    smallest number of that line-up, which connects the same groups as linking all pairs would.
+    """
+    lineup = ["session_key", "team_name"]
+    listed = drivers.where("team_name IS NOT NULL")
+    leads = listed.groupBy(*lineup).agg(F.min("driver_number").alias("low"))
+    links = join_on(listed, leads, lineup).selectExpr("driver_number AS high", "low")
+    roots = connected_components(links.where("high > low"))
+    members = (
+        drivers.select("driver_number")
+        .distinct()
+        .join(roots.withColumnRenamed("high", "driver_number"), "driver_number", "left")
+        .select("driver_number", F.coalesce("low", "driver_number").alias("group_id"))
+    )
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return join_on(members, sizes, ["group_id"])
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Rewire links from ``high`` to a smaller ``low`` until each points at its component's least.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
+    in MapReduce and Beyond" (2014). The number of links never grows, and the number of passes is
+    polylogarithmic however long the chains are. Each pass is stored in the shared scratch folder.
+    """
+    spark, spent = links.sparkSession, None
+    links = links.distinct()
+    while True:
+        folder = scratch_folder(spark, "links")
+        links = materialize(links, folder)
+        if spent is not None:
+            spent.discard()
+        if _is_settled(links):
+            return links
+        links, spent = _small_star(_large_star(links)), folder
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Pass each link on to the least neighbour of its low end."""
+    onward = _least_neighbours(links).withColumnRenamed("high", "low")
+    passed = join_on(links, onward, ["low"], "left")
+    return passed.select("high", F.coalesce("least", "low").alias("low"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them."""
+    with_least = join_on(links, _least_neighbours(links), ["high"])
+    return with_least.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
+
+
+def _is_settled(links: DataFrame) -> bool:
+    """Whether the links form stars: a node that points anywhere has no other link."""
+    return (
+        links.selectExpr("stack(2, high, true, low, false) AS (node, points)")
+        .groupBy("node")
+        .agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
+        .where("unsettled")
+        .isEmpty()
+    )

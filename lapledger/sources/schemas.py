@@ -1,0 +1,133 @@
+"""The declared schema of every input table."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from lapledger.domain import LAP, RUN, SECTORS, WEATHER_MEASURES
+
+BIGINT = T.LongType()
+INT = T.IntegerType()
+DOUBLE = T.DoubleType()
+STRING = T.StringType()
+TIMESTAMP = T.TimestampType()
+
+
+class SchemaError(ValueError):
+    """An input lacks a needed column or holds it in another type."""
+
+
+def schema_of(**columns: T.DataType) -> T.StructType:
+    """A schema of nullable columns, in the order given."""
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+SCHEMAS = {
+    "sessions": schema_of(
+        session_key=BIGINT,
+        meeting_key=BIGINT,
+        year=INT,
+        session_name=STRING,
+        session_type=STRING,
+        location=STRING,
+        circuit_short_name=STRING,
+        date_start=TIMESTAMP,
+    ),
+    "meetings": schema_of(
+        meeting_key=BIGINT, year=INT, meeting_name=STRING, meeting_official_name=STRING
+    ),
+    "drivers": schema_of(
+        session_key=BIGINT,
+        meeting_key=BIGINT,
+        driver_number=BIGINT,
+        full_name=STRING,
+        name_acronym=STRING,
+        team_name=STRING,
+        country_code=STRING,
+    ),
+    "laps": schema_of(
+        session_key=BIGINT,
+        meeting_key=BIGINT,
+        driver_number=BIGINT,
+        lap_number=INT,
+        date_start=TIMESTAMP,
+        **dict.fromkeys(SECTORS, DOUBLE),
+        i1_speed=DOUBLE,
+        i2_speed=DOUBLE,
+        is_pit_out_lap=T.BooleanType(),
+        lap_duration=DOUBLE,
+        segments_sector_1=T.ArrayType(INT),
+        segments_sector_2=T.ArrayType(INT),
+        segments_sector_3=T.ArrayType(INT),
+        st_speed=DOUBLE,
+    ),
+    "positions": schema_of(session_key=BIGINT, driver_number=BIGINT, date=TIMESTAMP, position=INT),
+    "stints": schema_of(
+        session_key=BIGINT,
+        driver_number=BIGINT,
+        stint_number=INT,
+        lap_start=INT,
+        lap_end=INT,
+        compound=STRING,
+    ),
+    "pit_stops": schema_of(
+        session_key=BIGINT,
+        driver_number=BIGINT,
+        lap_number=INT,
+        pit_duration=DOUBLE,
+        lane_duration=DOUBLE,
+    ),
+    "weather": schema_of(
+        session_key=BIGINT,
+        meeting_key=BIGINT,
+        date=TIMESTAMP,
+        **dict.fromkeys(WEATHER_MEASURES, DOUBLE),
+    ),
+    "session_results": schema_of(session_key=BIGINT, driver_number=BIGINT, position=INT),
+    "championship_drivers": schema_of(
+        session_key=BIGINT, driver_number=BIGINT, points_current=DOUBLE, position_current=INT
+    ),
+    "standings_files": schema_of(file_id=BIGINT, kind=STRING, content=STRING),
+    "feed_responses": schema_of(
+        response_id=BIGINT,
+        endpoint=STRING,
+        session_key=BIGINT,
+        fetched_at=TIMESTAMP,
+        status=INT,
+        body=STRING,
+    ),
+}
+
+# The key that each feed is meant to have. The feeds do not keep to it, and nothing relies on it.
+FEED_KEYS = {
+    "drivers": RUN,
+    "laps": LAP,
+    "positions": (*RUN, "date"),
+    "stints": (*RUN, "stint_number"),
+    "pit_stops": LAP,
+    "weather": ("session_key", "date"),
+    "session_results": RUN,
+    "championship_drivers": RUN,
+}
+
+# The timing service's endpoints, each with the table that its records fill.
+ENDPOINT_TABLES = {
+    "sessions": "sessions",
+    "drivers": "drivers",
+    "laps": "laps",
+    "position": "positions",
+    "stints": "stints",
+    "pit": "pit_stops",
+    "weather": "weather",
+    "session_result": "session_results",
+    "championship_drivers": "championship_drivers",
+}
+
+
+def require_columns(df: DataFrame, columns: Iterable[str], name: str) -> DataFrame:
+    """Return ``df``, or fail naming every column that the input called ``name`` lacks."""
+    missing = [column for column in columns if column not in df.columns]
+    if missing:
+        raise SchemaError(f"{name} lacks the columns {', '.join(missing)}")
+    return df
