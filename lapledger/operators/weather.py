@@ -17,6 +17,7 @@ from lapledger.operators.ranking import top_per_group
 from lapledger.operators.sessions import in_sessions, stamp_session
 
 BUCKET_SECONDS = 300
+SESSION_LABELS = ("session_type", "session_name", "year", "circuit_short_name")
 
 # The marker size that a wind compass gives to each metre per second.
 WIND_WEIGHT = 30
@@ -72,6 +73,11 @@ def resample_weather(
     return sums.select(*keys, "date", "n_samples", *means)
 
 
+def weather_with_session(weather: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Samples or buckets with the circuit, season and kind of their session."""
+    return stamp_session(weather, sessions, ["location", *SESSION_LABELS])
+
+
 def weather_store(weather: DataFrame, sessions: DataFrame) -> DataFrame:
     """The five-minute means of ``sessions``, as they are stored and as climate reports read them."""
     return in_sessions(resample_weather(weather).drop("n_samples"), sessions)
@@ -79,10 +85,9 @@ def weather_store(weather: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def labelled_weather(weather: DataFrame, sessions: DataFrame) -> DataFrame:
     """Five-minute means for dashboards, for the sessions whose labels are all known."""
-    labels = ("session_type", "session_name", "year", "circuit_short_name")
     buckets = resample_weather(weather, precision=DASHBOARD_PRECISION)
-    labelled = stamp_session(buckets, sessions.dropna(subset=labels), labels)
-    return labelled.select("session_key", *labels, "date", *WEATHER_MEASURES)
+    labelled = stamp_session(buckets, sessions.dropna(subset=SESSION_LABELS), SESSION_LABELS)
+    return labelled.select("session_key", *SESSION_LABELS, "date", *WEATHER_MEASURES)
 
 
 def session_means(weather: DataFrame, measures: Sequence[str]) -> DataFrame:

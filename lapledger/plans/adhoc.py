@@ -12,7 +12,7 @@ from lapledger.operators.positions import final_positions, laps_with_positions
 from lapledger.operators.sessions import filter_years, stamp_session, with_session_order
 from lapledger.operators.strategies import strategy_sequences
 from lapledger.operators.tyres import bounded_stints, with_stint_length
-from lapledger.operators.weather import labelled_weather, weather_store
+from lapledger.operators.weather import labelled_weather, weather_store, weather_with_session
 from lapledger.sources.schemas import SCHEMAS
 from lapledger.sources.tables import TimingTables
 
@@ -32,7 +32,7 @@ DERIVED_TABLES: dict[str, Callable[[TimingTables], DataFrame]] = {
         stamp_session(tyre_changes(t.pit_stops, t.stints), t.sessions, _ABOUT_SESSION), t.drivers
     ),
     "strategies": lambda t: strategy_sequences(bounded_stints(t.stints)),
-    "session_weather": lambda t: stamp_session(t.weather, t.sessions, _ABOUT_SESSION),
+    "session_weather": lambda t: weather_with_session(t.weather, t.sessions),
     "weather_buckets": lambda t: weather_store(t.weather, filter_years(t.sessions)),
     "clean_weather": lambda t: labelled_weather(t.weather, t.sessions),
 }

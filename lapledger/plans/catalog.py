@@ -54,3 +54,39 @@ def plans_of(area: ModuleType) -> dict[str, Plan]:
 
 
 PLANS = {name: plan for area in AREAS for name, plan in plans_of(area).items()}
+
+# Reports come unsorted, because a sort is wasted on whatever processes them further. This is the
+# order in which people read them.
+READING_ORDER = {
+    "championship_standings": "year, points DESC",
+    "championship_progression": "year, driver_number, race_number",
+    "clean_lap_value_counts": "column_name, n_laps DESC",
+    "laps_per_driver": "lap_count DESC",
+    "avg_lap_by_driver": "location, avg_lap",
+    "regular_driver_pace": "location, avg_lap",
+    "lap_stats_by_session": "location, year, session_name NULLS LAST",
+    "driver_fastest_laps": "location, year, fastest_lap",
+    "fastest_drivers_gap": "location, place",
+    "mean_fastest_lap_by_year": "location, year",
+    "yearly_fastest_lap": "location, year",
+    "pit_data_check": "location, year",
+    "pit_stats_by_year": "location, year",
+    "pit_stats_by_team": "location, median",
+    "pit_consistency": "location, median_s",
+    "pit_window_by_compound": "location, avg_pit_lap",
+    "pit_crew_ranking": "location, place",
+    "slowest_stops": "location, place",
+    "avg_stint_length": "location, year, avg_stint_length DESC",
+    "compound_share": "location, year, share_pct DESC",
+    "starting_compounds": "location, year, freq DESC",
+    "most_pit_stops": "location, year, rank, name_acronym",
+    "strategy_counts": "location, year, drivers DESC",
+    "strategy_totals": "location, place",
+    "wins_and_podiums": "wins DESC, podiums DESC",
+    "drivers_per_country": "n_drivers DESC, country",
+    "race_track_temp_by_year": "location, year",
+    "rainfall_by_session": "location, year, session_name",
+    "circuit_temperatures": "avg_track_temperature",
+    "weather_with_session": "date",
+    "adjusted_driver_pace": "pace_factor",
+}

@@ -16,6 +16,12 @@ from lapledger.operators.weather import resample_weather
 from lapledger.sources.tables import TimingTables
 
 
+def weather_with_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every raw weather sample with its circuit, season and session."""
+    tables = TimingTables(spark, data_dir)
+    return weather.weather_with_session(tables.weather, tables.sessions)
+
+
 def race_track_temp_by_year(
     spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
 ) -> DataFrame:
