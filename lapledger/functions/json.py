@@ -1,24 +1,17 @@
-"""Strict reading of JSON whose fields drift, on top of Spark's VARIANT type.
+"""Strict reading of JSON whose fields drift. Operands are column names or Spark SQL expressions."""
 
-A fixed-schema ``from_json`` cannot tell an absent field from a null one, and lets one bad value
-spoil its neighbours. A variant keeps what the text said, so each field is judged on its own.
-"""
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
-# For each column type, the JSON values that may fill it, as ``schema_of_variant`` names them.
-_ACCEPTED_KINDS = {
-    "int": "'BIGINT'",
-    "bigint": "'BIGINT'",
-    "double": "'BIGINT', 'DECIMAL', 'DOUBLE'",
-    "boolean": "'BOOLEAN'",
-    "string": "'STRING'",
-    "array<int>": "'ARRAY<BIGINT>', 'ARRAY<VOID>'",
-}
+# Spark's parser would otherwise take 'quoted' text, NaN and Infinity, which JSON does not allow.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_STRING_OPENING_WITH_BRACE = r'"(\{|\\u007[bB])'
 
 
 def parse_instant(text: str) -> Column:
@@ -29,46 +22,63 @@ def parse_instant(text: str) -> Column:
     return F.expr(f"IF({text} RLIKE r'{ISO_INSTANT}', try_cast({text} AS TIMESTAMP_LTZ), NULL)")
 
 
-def top_level_values(text: str) -> Column:
+def top_level_objects(text: str) -> Column:
+    """The text of each object that stands alone or in a top-level array; null for invalid JSON."""
+    document = F.expr(text)
+    # A string element comes back without its quotes, and could pass for an object. In the rare
+    # document where one opens with a brace, a copy without those braces tells them apart.
+    masked = _top_level_values(F.regexp_replace(document, _STRING_OPENING_WITH_BRACE, '"_'))
+
+    def objects_among(values: Column) -> Column:
+        shapes = F.when(document.rlike(_STRING_OPENING_WITH_BRACE), masked).otherwise(values)
+        kept = F.zip_with(values, shapes, lambda value, shape: F.when(shape.startswith("{"), value))
+        return F.array_compact(kept)
+
+    return _computed_once(_top_level_values(document), objects_among)
+
+
+def _top_level_values(document: Column) -> Column:
     """The elements of a JSON array, or a lone value as a list of one; null unless wholly valid.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    ``[text, seal]``, where the seal is the text's own hash: only when the text is exactly one
-    value does the seal come out in second place. The lambda keeps that to one parse.
+    Spark's parser stops after the first value and ignores what follows. So the list is parsed as
+    ``[list, [seal]]``, where the seal is the document's own hash: only when the document is exactly
+    one value does the seal come out in second place.
+    """
+    is_array = document.rlike(r"^\s*\[")
+    as_array = F.when(is_array, document).otherwise(F.concat(F.lit("["), document, F.lit("]")))
+    seal = F.xxhash64(document).cast("string")
+    sealed = F.concat(F.lit("["), as_array, F.lit(",["), seal, F.lit("]]"))
+
+    def unseal(parts: Column) -> Column:
+        values, found = F.get(parts, 0), F.get(F.get(parts, 1), 0)
+        return F.when((found == seal) & (is_array | (F.array_size(values) == 1)), values)
+
+    return _computed_once(F.from_json(sealed, "array<array<string>>", _STRICT), unseal)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Hand a costly value to ``use`` as a lambda variable, which the optimizer cannot inline."""
+    return F.transform(F.array(value), use)[0]
+
+
+def has_field(json_object: Column, name: str) -> Column:
+    """Whether a JSON object has a top-level field, even with the value null."""
+    could_have = json_object.contains(name) | json_object.contains("\\u")
+    return could_have & F.array_contains(F.json_object_keys(json_object), name)
+
+
+def field_values(json_object: str) -> Column:
+    """A JSON object's top-level fields as a map of text. Unlike a schema, it shows absences."""
+    return F.from_json(F.expr(json_object), "map<string, string>", _STRICT)
+
+
+def typed_fields(json_object: str, schema: StructType) -> Column:
+    """A JSON object as a struct. A field that is absent or does not fit is null, and only that.
+
+    Timestamps stay text, for ``parse_instant``: Spark's own reading would guess at loose dates.
     """
-    return F.expr(
-        f"""transform(
-            array(try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))),
-            sealed -> IF(
-                try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text}),
-                coalesce(
-                    try_variant_get(sealed, '$[0]', 'array<variant>'),
-                    array(try_variant_get(sealed, '$[0]'))
-                ),
-                NULL
-            )
-        )[0]"""
-    )
-
-
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
-
-
-def has_field(record: Column, name: str) -> Column:
-    """Whether a JSON object has the field, even with the value null."""
-    return F.try_variant_get(record, f"$.{name}", "variant").isNotNull()
-
-
-def typed_field(record: str, field: StructField) -> Column:
-    """A JSON object's field in its declared type; null when absent, null or of another kind."""
-    declared = field.dataType.simpleString()
-
-    def read_as(sql_type: str) -> str:
-        return f"try_variant_get({record}, '$.{field.name}', '{sql_type}')"
-
-    if declared == "timestamp":
-        return parse_instant(read_as("string"))
-    kind = f"substring_index(schema_of_variant({read_as('variant')}), '(', 1)"
-    return F.expr(f"IF({kind} IN ({_ACCEPTED_KINDS[declared]}), {read_as(declared)}, NULL)")
+    fields = [
+        StructField(f.name, StringType()) if isinstance(f.dataType, TimestampType) else f
+        for f in schema
+    ]
+    return F.from_json(F.expr(json_object), StructType(fields), _STRICT)

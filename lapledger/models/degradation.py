@@ -22,7 +22,8 @@ def tyre_degradation(
     takes the sums, so no task has to hold a stint's laps.
     """
     stint = (*RUN, "lap_start", "lap_end", "compound", "n_stints", "location")
-    points = laps.where("lap_number > 1").select(*LAP, thousandths("lap_duration").alias("millis"))
+    points = laps.select(*LAP, thousandths("lap_duration").alias("millis"))
+    points = points.where("lap_number > 1 AND millis IS NOT NULL")
     ranges = (
         stints.where("compound IS NOT NULL")
         .groupBy(*RUN, "lap_start", "lap_end", "compound")

@@ -53,7 +53,7 @@ def starting_lap_times(laps: DataFrame) -> DataFrame:
 def refetched_laps(responses: DataFrame) -> DataFrame:
     """The lap times in all usable responses. A record without a full key keeps its ``raw`` text."""
     usable = usable_responses(for_endpoints(responses, "laps"))
-    raw = F.when(F.isnull("driver_number") | F.isnull("lap_number"), F.to_json("record"))
+    raw = F.when(F.isnull("driver_number") | F.isnull("lap_number"), F.col("record"))
     records = typed_records(usable, "laps", keep=[*RECENCY, "record"])
     return records.select(*LAP, *LAP_TIMES, *RECENCY, raw.alias("raw"))
 

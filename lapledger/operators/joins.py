@@ -63,8 +63,8 @@ def asof_join(
     lowest. Every event stays exactly once, with nulls if nothing precedes it.
 
     The log is cut into time slices, and each slice is handed the last entry before it, however
-    old. An event then meets a single row, its own slice, through an equi-join. Events are never
-    sorted, and only one summary row per slice passes through a per-key window.
+    old. An event then meets only the few entries of its own slice, through an equi-join. Events
+    are never sorted by time, and only one row per slice passes through a window over the key.
     """
 
     def slice_of(instant: str) -> Column:
@@ -73,24 +73,36 @@ def asof_join(
     events = events.select("*", slice_of(at))
     entries = (
         log.groupBy(*keys, "date")
-        .agg(F.max(F.struct(*values)).alias("value"))
+        .agg(_largest(values).alias("value"))
         .select(*keys, slice_of("date"), F.struct("date", "value").alias("entry"))
     )
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (
+    carried = F.last(F.expr("try_element_at(entries, -1)"), ignorenulls=True).over(earlier)
+    periods = (
         entries.unionByName(events.select(*keys, "_slice").distinct(), allowMissingColumns=True)
-        .where(F.isnotnull("_slice"))
+        .where("_slice IS NOT NULL")
         .groupBy(*keys, "_slice")
-        .agg(F.sort_array(F.collect_list("entry"), asc=False).alias("_entries"))
-        .withColumn("_carried", F.last(F.get("_entries", 0), ignorenulls=True).over(earlier))
-    )
-    latest = F.get(F.filter("_entries", lambda entry: entry["date"] <= F.col(at)), 0)
-    return (
-        join_on(events, slices, [*keys, "_slice"], "left")
-        .withColumn("_found", F.coalesce(latest, "_carried")["value"])
-        .select("*", "_found.*")
-        .drop("_slice", "_entries", "_carried", "_found")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .withColumn("entries", F.array_prepend("entries", carried))
+        .select("*", F.posexplode("entries").alias("index", "entry"))
+        .selectExpr(
+            *keys,
+            "_slice",
+            "entry.date AS _from",
+            "get(entries, index + 1).date AS _until",
+            "entry.value.*",
+        )
     )
+    current = f"_from <= {at} AND (_until IS NULL OR {at} < _until)"
+    found = join_on(events, periods, [*keys, "_slice"], "left", where=current)
+    return found.drop("_slice", "_from", "_until")
+
+
+def _largest(columns: Sequence[str]) -> Column:
+    """A group's largest row as a struct. A lone column is kept bare, which spares Spark a sort."""
+    if len(columns) == 1:
+        return F.struct(F.max(columns[0]).alias(columns[0]))
+    return F.max(F.struct(*columns))
 
 
 def lap_block(lap: str) -> Column:

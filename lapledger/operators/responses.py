@@ -9,10 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions.json import has_field, is_object, top_level_values, typed_field
+from lapledger.functions.json import (
+    field_values,
+    has_field,
+    parse_instant,
+    top_level_objects,
+    typed_fields,
+)
 from lapledger.operators.frames import fill_counts
 from lapledger.operators.ranking import first_per_key
-from lapledger.sources.schemas import ENDPOINT_TABLES, SCHEMAS
+from lapledger.sources.schemas import ENDPOINT_TABLES, SCHEMAS, TIMESTAMP
 
 REQUEST = ("endpoint", "session_key")
 # Of two responses, the later one is the one with the larger values here.
@@ -28,15 +34,13 @@ def for_endpoints(responses: DataFrame, *endpoints: str) -> DataFrame:
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's ``records`` as variants, their number ``n_records``, and a ``verdict``.
+    """Add each response's ``records`` as texts, their number ``n_records``, and a ``verdict``.
 
     The verdict is the first that applies of ``no_answer``, ``rate_limited``, ``http_error``,
     ``malformed``, ``no_records`` and ``ok``.
     """
     status = F.col("status")
-    records = F.filter(
-        top_level_values("body"), lambda value: is_object(value) & ~has_field(value, "error")
-    )
+    records = F.filter(top_level_objects("body"), lambda found: ~has_field(found, "error"))
     verdict = (
         F.when(status.isNull(), "no_answer")
         .when(status == 429, "rate_limited")
@@ -61,30 +65,33 @@ def latest_usable(responses: DataFrame) -> DataFrame:
     return first_per_key(usable_responses(responses), REQUEST, [F.desc(c) for c in RECENCY])
 
 
-def typed_records(judged: DataFrame, endpoint: str, keep: Sequence[Column | str] = ()) -> DataFrame:
+def typed_records(judged: DataFrame, endpoint: str, keep: Sequence[str] = ()) -> DataFrame:
     """A row per record in the schema of the endpoint's table, followed by the ``keep`` columns.
 
     The session that was asked for overrides the one that a record names. A field that is absent
-    or of another type is null and spoils no other. ``keep`` may refer to the raw ``record``.
+    or of another type is null and spoils no other. ``keep`` may name the ``record``'s own text.
     """
-    fields = {f.name: typed_field("record", f) for f in SCHEMAS[ENDPOINT_TABLES[endpoint]]}
-    fields["session_key"] = F.coalesce("session_key", fields["session_key"])
-    typed = (value.alias(name) for name, value in fields.items())
-    return judged.withColumn("record", F.explode("records")).select(*typed, *keep)
+    schema = SCHEMAS[ENDPOINT_TABLES[endpoint]]
+    instants = (field.name for field in schema if field.dataType == TIMESTAMP)
+    return (
+        judged.withColumnRenamed("session_key", "asked_for")
+        .withColumn("record", F.explode("records"))
+        .select("asked_for", *keep, F.inline(F.array(typed_fields("record", schema))))
+        .withColumn("session_key", F.coalesce("asked_for", "session_key"))
+        .withColumns({name: parse_instant(name) for name in instants})
+        .select(*schema.names, *keep)
+    )
 
 
-def read_feed(responses: DataFrame, endpoint: str, keep: Sequence[Column | str] = ()) -> DataFrame:
+def read_feed(responses: DataFrame, endpoint: str, keep: Sequence[str] = ()) -> DataFrame:
     """One endpoint's table, from the latest usable response about each session."""
     return typed_records(latest_usable(for_endpoints(responses, endpoint)), endpoint, keep)
 
 
 def missing_fields(required: Sequence[str]) -> Column:
     """The required fields that none of a response's ``records`` has. A null value counts as had."""
-
-    def if_missing(name: str) -> Column:
-        return F.when(~F.exists("records", lambda record: has_field(record, name)), name)
-
-    return F.array_compact(F.array(*map(if_missing, required)))
+    delivered = F.flatten(F.transform("records", F.json_object_keys))
+    return F.array_except(F.lit(list(required)), delivered)
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
@@ -93,15 +100,16 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     Bodies are parsed once. Each record lists one nameless field besides its own, and the counts
     of that field are the endpoint's totals of records and responses.
     """
-    entries = F.map_entries(F.try_variant_get("record", "$", "map<string, variant>"))
+    names = F.array_append(F.array_distinct(F.map_keys("fields")), F.lit(None))
     per_field = (
         usable_responses(responses)
         .select("endpoint", "response_id", F.explode("records").alias("record"))
-        .withColumn("field", F.explode(F.array_append(entries, F.lit(None))))
-        .groupBy("endpoint", F.col("field.key").alias("field_name"), "response_id")
+        .withColumn("fields", field_values("record"))
+        .withColumn("field_name", F.explode_outer(names))
+        .groupBy("endpoint", "field_name", "response_id")
         .agg(
             F.count("*").alias("n_present"),
-            F.count_if(F.is_variant_null("field.value")).alias("n_null"),
+            F.count_if(F.isnull(F.try_element_at("fields", "field_name"))).alias("n_null"),
         )
         .groupBy("endpoint", "field_name")
         .agg(

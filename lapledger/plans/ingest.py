@@ -101,7 +101,7 @@ def ingest_weather_responses(
     folder = output_folder(spark, output_dir)
     saved = _season_weather_responses(TimingTables(spark, data_dir), years)
     records = read_feed(saved, "weather", keep=["response_id", "record"])
-    raw = F.when(F.isnull("date"), F.to_json("record"))
+    raw = F.when(F.isnull("date"), F.col("record"))
     with cached(records.withColumn("raw", raw).drop("record")) as samples:
         undated = samples.where("date IS NULL").select("response_id", "session_key", "raw")
         _quarantine(undated, folder, "weather")

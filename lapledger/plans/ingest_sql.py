@@ -95,7 +95,8 @@ WITH {_RESPONSES}, accepted AS (
     )
 )
 SELECT session_key, {_fields(_WHOLE, "BIGINT", "driver_number")},
-    {_fields("'VARCHAR'", "VARCHAR", "full_name", "name_acronym", "country_code", "team_name")}
+    r ->> 'full_name' AS full_name, r ->> 'name_acronym' AS name_acronym,
+    r ->> 'country_code' AS country_code, r ->> 'team_name' AS team_name
 FROM {_records("accepted", "drivers")}
 """
 

@@ -17,6 +17,13 @@ _CLIMATES = f"""{WEATHER_BUCKETS}, climates AS (
     GROUP BY circuit_short_name
 )"""
 
+WEATHER_WITH_SESSION = f"""
+SELECT session_key, w.meeting_key, date,
+    {", ".join(f"{known(measure)} AS {measure}" for measure in WEATHER_MEASURES)},
+    location, session_type, session_name, year, circuit_short_name
+FROM weather w JOIN sessions USING (session_key)
+"""
+
 RACE_TRACK_TEMP_BY_YEAR = f"""
 SELECT location, year, {mean("track_temperature")} AS avg_track_temperature
 FROM weather JOIN sessions USING (session_key) WHERE {CIRCUIT_RACE} AND {IN_SEASONS}

@@ -21,8 +21,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the legacy INT96 encoding, this one has statistics that readers can prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON record that repeats a field keeps the last value instead of spoiling its response.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
