@@ -5,11 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions.racing import lookup
+from lapledger.functions.columns import lookup
 from lapledger.operators.weather import session_means
 from lapledger.session import side_by_side
 from lapledger.sources.scratch import materialize
 
+# Regimes are numbered by the first of these.
 FEATURES = ("track_temperature", "air_temperature", "humidity", "wind_speed", "rainfall")
 
 
@@ -18,36 +19,31 @@ def weather_regimes(weather: DataFrame, n_regimes: int = 4, restarts: int = 3) -
 
     Sessions are compared on the means of five measures, scaled to unit variance. K-means can stop
     in a poor local optimum, so it starts from several seeds and the tightest result is kept.
+    There are fewer regimes only when fewer sessions differ.
     """
     sessions = materialize(session_means(weather, FEATURES).dropna())
-    scaled = _standardized(sessions)
     shown = ("session_key", F.col("track_temperature").alias("avg_track_temperature"))
-    if scaled is None:
+    k = sessions.select(*FEATURES).distinct().limit(n_regimes).count()
+    if k < 2:
         return sessions.select(*shown, F.lit(1).alias("regime"))
 
-    points = sessions.withColumn("features", scaled)
-    starts = [
-        KMeans(k=n_regimes, seed=seed, initSteps=3, maxIter=300, tol=1e-3)
-        for seed in range(restarts)
-    ]
+    points = sessions.withColumn("features", _standardized(sessions))
+    # Each seeding step is only sure to find one new centre, however lopsided the distances are.
+    starts = [KMeans(k=k, seed=s, initSteps=k, maxIter=300, tol=1e-3) for s in range(restarts)]
     fits = side_by_side(weather.sparkSession, lambda start: start.fit(points), starts)
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    fits.sort(key=lambda fit: fit.summary.trainingCost)
+    best = next((fit for fit in fits if all(fit.summary.clusterSizes)), fits[0])
     centres = best.clusterCenters()
-    by_warmth = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
+    by_warmth = sorted(range(k), key=lambda cluster: tuple(centres[cluster]))
     numbers = {cluster: place for place, cluster in enumerate(by_warmth, start=1)}
     return best.transform(points).select(*shown, lookup("prediction", numbers, 0).alias("regime"))
 
 
-def _standardized(sessions: DataFrame) -> Column | None:
-    """The features as a vector with mean 0 and variance 1; ``None`` if no two sessions differ."""
-    moments = sessions.agg(
-        *(
-            F.struct(F.avg(name), F.stddev_pop(name), F.max(name) > F.min(name)).alias(name)
-            for name in FEATURES
-        )
+def _standardized(sessions: DataFrame) -> Column:
+    """The features as a vector with mean 0 and variance 1. One that never varies is 0."""
+    moments = sessions.selectExpr(
+        *(f"struct(avg({name}), stddev_pop({name}), max({name}) > min({name}))" for name in FEATURES)
     ).first()
-    if not any(varies for _, _, varies in moments):
-        return None
     scores = (
         (F.col(name) - mean) / deviation if varies else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(FEATURES, moments)

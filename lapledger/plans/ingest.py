@@ -83,8 +83,8 @@ def ingest_driver_responses(
     saved = for_endpoints(TimingTables(spark, data_dir).feed_responses, "drivers")
     missing = responses.missing_fields(ROSTER_FIELDS)
     checked = latest_usable(saved).withColumn("missing_fields", missing)
-    rejected = checked.where("size(missing_fields) > 0")
-    _quarantine(rejected.select("response_id", "session_key", "missing_fields"), folder, "drivers")
+    reasons = checked.select("response_id", "session_key", "missing_fields")
+    _quarantine(reasons.where("size(missing_fields) > 0"), folder, "rejected_entry_lists")
     rows = responses.typed_records(checked.where("size(missing_fields) = 0"), "drivers")
     stored = replace_table(rows, folder, "drivers")
     return stored.select(*RUN, "full_name", "name_acronym", "country_code", "team_name")
@@ -104,7 +104,7 @@ def ingest_weather_responses(
     raw = F.when(F.isnull("date"), F.col("record"))
     with cached(records.withColumn("raw", raw).drop("record")) as samples:
         undated = samples.where("date IS NULL").select("response_id", "session_key", "raw")
-        _quarantine(undated, folder, "weather")
+        _quarantine(undated, folder, "undated_samples")
         dated = samples.where("date IS NOT NULL").drop("response_id", "raw")
         stored = replace_table(dated, folder, "weather")
     return stored.select("session_key", "date", *WEATHER_MEASURES)
@@ -119,7 +119,7 @@ def response_validation(
     failed = F.col("verdict") != "ok"
     slim = judged.drop("records").withColumn("body", F.when(failed, F.col("body")))
     with cached(slim) as verdicts:
-        _quarantine(verdicts.where(failed).drop("n_records"), folder, "responses")
+        _quarantine(verdicts.where(failed).drop("n_records"), folder, "unusable_responses")
         rows = verdicts.select("response_id", *REQUEST, "verdict", "n_records")
         return replace_table(rows, folder, "response_verdicts")
 
@@ -152,7 +152,7 @@ def lap_corrections_upsert(
     store.create(start)
     with cached(corrections.refetched_laps(tables.feed_responses)) as refetched:
         keyless = refetched.where("raw IS NOT NULL").select("response_id", "session_key", "raw")
-        _quarantine(keyless, folder, "lap_corrections")
+        _quarantine(keyless, folder, "keyless_laps")
         store.upsert(corrections.lap_changes(refetched, store.read()))
     return store.read().drop("fetched_at")
 

@@ -46,7 +46,7 @@ def stream_clean_laps(
     clean = clean_laps(laps).dropDuplicates()
     await_all(
         live.start_appending(clean, "live_laps"),
-        live.start_appending(rejected_laps(laps), "quarantine/live_laps"),
+        live.start_appending(rejected_laps(laps), "quarantine/rejected_laps"),
     )
     return live.read_appended(clean, "live_laps")
 

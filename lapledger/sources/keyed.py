@@ -32,7 +32,11 @@ class KeyedTable:
         self._compact_after = compact_after
 
     def exists(self) -> bool:
-        return self._last_number() is not None
+        return self.has_change(0)
+
+    def has_change(self, number: int) -> bool:
+        """Whether the change of that number, or a later one, is already stored."""
+        return number < self._next_number()
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run has done so."""
@@ -47,14 +51,13 @@ class KeyedTable:
         A row that meets ``delete_where`` clears its key without taking its place. A caller that
         numbers its changes, as a stream does its batches, may send one again without effect.
         """
-        last = self._last_number()
-        following = 0 if last is None else last + 1
-        if number is not None and number < following:
+        if number is None:
+            number = self._next_number()
+        elif self.has_change(number):
             return
         deleted = F.lit(False) if delete_where is None else delete_where
         changes = rows.select(*self._columns, deleted.alias(_DELETED))
-        folder = self._folder("changes", following if number is None else number)
-        publish_parquet(changes, folder, skip_empty=True)
+        publish_parquet(changes, self._folder("changes", number), skip_empty=True)
         if len(self._current()[1]) >= self._compact_after:
             self.compact()
 
@@ -98,9 +101,9 @@ class KeyedTable:
         snapshot = found["snapshot"][-1:]
         return snapshot, [n for n in found["changes"] if n > max(snapshot, default=-1)]
 
-    def _last_number(self) -> int | None:
+    def _next_number(self) -> int:
         snapshot, changes = self._current()
-        return max(snapshot + changes, default=None)
+        return max(snapshot + changes, default=-1) + 1
 
     def _folder(self, kind: str, number: int) -> SharedPath:
         return self._path / f"{kind}-{number:010d}"

@@ -45,7 +45,15 @@ class LiveFolder:
     def start_upserting(self, rows: DataFrame, name: str, keys: Sequence[str]) -> StreamingQuery:
         """Upsert the groups that each batch of a streaming aggregate has changed."""
         table = KeyedTable(self.path / name, rows.schema, keys)
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(table.upsert), name)
+
+        def upsert(batch: DataFrame, number: int) -> None:
+            if table.has_change(number):
+                # Stored just before a stop. It must still be computed, or its state goes unsaved.
+                batch.write.format("noop").mode("append").save()
+            else:
+                table.upsert(batch, number)
+
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(upsert), name)
 
     def read_upserted(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """What ``start_upserting`` has committed so far."""

@@ -1,5 +1,6 @@
 """Building small tables by hand, and reading results as plain values."""
 
+import csv
 import json
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -37,6 +38,20 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def csv_records(folder: Path) -> list[dict]:
+    """A CSV folder's records in file order, read without Spark."""
+    records = []
+    for file in sorted(folder.glob("part-*.csv")):
+        with file.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def files_in(folder: Path) -> set[Path]:
+    """A folder's data files. Spark names them anew on every write."""
+    return set(folder.rglob("part-*"))
+
+
 def in_order(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of some or all columns, as they come."""
     table = (df.select(*columns) if columns else df).toArrow()
