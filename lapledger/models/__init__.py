@@ -1 +1,5 @@
-"""Fitted models. All fitting runs on the cluster; only coefficients and scores come back."""
+"""Fitted models and other iterative work.
+
+Unlike operators, these may run Spark jobs when called. Only coefficients and scores leave the
+cluster.
+"""

@@ -13,8 +13,8 @@ from lapledger.domain import LAP, QUALIFYING, RUN
 from lapledger.operators.joins import join_on
 from lapledger.operators.laps import with_tyre
 from lapledger.operators.sessions import circuit_races, stamp_session
-from lapledger.operators.statistics import describe
 from lapledger.operators.weather import rain_share
+from lapledger.session import side_by_side
 from lapledger.sources.scratch import cached, materialize
 
 WARM_UP_SESSIONS = ("Practice 1", "Practice 2", "Practice 3", QUALIFYING)
@@ -58,19 +58,20 @@ def forecast_lap_times(
     The baseline is the circuit's median training lap, or the overall one at an unseen circuit.
     """
     in_training = F.col("year") <= last_training_year
-    examples = materialize(_race_laps(laps, stints, sessions))
-    history = examples.where(in_training & (F.col("actual") > 0))
-    circuits = describe(history, "actual", ["location"]).selectExpr("location", "median AS usual")
-    overall = describe(history, "actual").first()["median"] or FALLBACK_SECONDS
-
     rain = rain_share(weather)
-    warm_ups = materialize(_warm_up_runs(laps, sessions, rain))
+    examples, warm_ups = side_by_side(
+        laps.sparkSession,
+        materialize,
+        [_race_laps(laps, stints, sessions), _warm_up_runs(laps, sessions, rain)],
+    )
+    circuits = materialize(_usual_times(examples.where(in_training & (F.col("actual") > 0))))
+    overall = circuits.where("location IS NULL").select("usual").scalar()
     races = (
         circuit_races(sessions, years=None)
         .transform(join_on, circuits, ["location"], "left")
         .transform(join_on, _weekend_pace(warm_ups, circuits, in_training), ["meeting_key"], "left")
         .join(rain, "session_key", "left")
-        .withColumn("baseline", F.coalesce("usual", F.lit(overall)))
+        .withColumn("baseline", F.coalesce("usual", overall, F.lit(FALLBACK_SECONDS)))
         .select(
             "session_key",
             "baseline",
@@ -118,6 +119,11 @@ def _race_laps(laps: DataFrame, stints: DataFrame, sessions: DataFrame) -> DataF
     return with_tyre(examples, stints)
 
 
+def _usual_times(training: DataFrame) -> DataFrame:
+    """The estimated median lap of each circuit, and of all laps in a row without a location."""
+    return training.rollup("location").agg(F.percentile_approx("actual", 0.5).alias("usual"))
+
+
 def _warm_up_runs(laps: DataFrame, sessions: DataFrame, rain: DataFrame) -> DataFrame:
     """Each dry warm-up run with the ``level`` of its session's best laps and its own ``gap``."""
     dry = sessions.where(F.col("session_name").isin(*WARM_UP_SESSIONS)).join(

@@ -41,9 +41,8 @@ def weather_regimes(weather: DataFrame, n_regimes: int = 4, restarts: int = 3) -
 
 def _standardized(sessions: DataFrame) -> Column:
     """The features as a vector with mean 0 and variance 1. One that never varies is 0."""
-    moments = sessions.selectExpr(
-        *(f"struct(avg({name}), stddev_pop({name}), max({name}) > min({name}))" for name in FEATURES)
-    ).first()
+    wanted = (F.struct(F.avg(x), F.stddev_pop(x), F.max(x) > F.min(x)) for x in FEATURES)
+    moments = sessions.agg(*wanted).first()
     scores = (
         (F.col(name) - mean) / deviation if varies else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(FEATURES, moments)

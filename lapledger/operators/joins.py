@@ -5,6 +5,7 @@ broadcasts a side that it measures to be small, and otherwise splits hot keys ac
 """
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,18 +23,20 @@ def join_on(
     """An inner, left, semi or anti join on ``keys`` whose hot keys Spark is free to split.
 
     Adaptive execution splits an oversized join partition only if the join reads two fresh
-    shuffles and nothing after it counts on their layout. A neighbouring aggregate on the same
-    keys would share that layout and so pin a hot key to one task. Joining on the first key's hash
-    as well matches the same rows, but gives the join a layout of its own.
+    shuffles and nothing after it counts on their layout. A neighbouring aggregate or join on the
+    same keys would share that layout and so pin a hot key to one task. Joining on a salted hash of
+    the first key as well matches the same rows, but gives the join a layout of its own.
 
     ``where`` is a further join condition in SQL. The result has the columns of ``left``, then the
     other columns of ``right``.
     """
     theirs = {key: f"_right_{key}" for key in keys}
     first, its_type = keys[0], left.schema[keys[0]].dataType.simpleString()
+    # Derived from the left side, so that joining one table twice can still reuse its shuffle.
+    salt = crc32(f"{how} {left.columns}".encode())
     conditions = [
         *(f"`{key}` = `{theirs[key]}`" for key in keys),
-        f"hash(`{first}`) = hash(try_cast(`{theirs[first]}` AS {its_type}))",
+        f"hash(`{first}`, {salt}) = hash(try_cast(`{theirs[first]}` AS {its_type}), {salt})",
         f"({where})",
     ]
     joined = left.join(right.withColumnsRenamed(theirs), F.expr(" AND ".join(conditions)), how)

@@ -96,14 +96,16 @@ def rejected_laps(laps: DataFrame) -> DataFrame:
 
 def lap_table(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every lap of ``sessions``, uncleaned, in those lap table columns that the feed has."""
-    keyed = in_sessions(laps, sessions).withColumn("driver_session_key", driver_session_key())
-    return project_present(keyed, LAP_TABLE_COLUMNS)
+    chosen = in_sessions(laps, sessions)
+    if "driver_number" in laps.columns:
+        chosen = chosen.withColumn("driver_session_key", driver_session_key())
+    return project_present(chosen, LAP_TABLE_COLUMNS)
 
 
 def laps_with_context(laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Each lap with its session and, once per entry list row, its driver; other laps drop out."""
+    """Each lap with its session and, once per listed variant, its driver; other laps drop out."""
     stamped = stamp_session(laps, sessions, ["location", "year", "session_name"])
-    return join_on(stamped, drivers.select(*RUN, "full_name", "team_name"), RUN)
+    return join_on(stamped, drivers.select(*RUN, "full_name", "team_name").distinct(), RUN)
 
 
 def lap_quality(laps: DataFrame) -> DataFrame:

@@ -159,15 +159,12 @@ def name_record_holders(
 
     The driver is named from ``acronyms``, else from that session's entry list, else by number.
     """
-    listed = drivers.select(*RUN, "name_acronym")
-    fallback = F.coalesce(F.min("name_acronym"), F.col("driver_number").cast("string"))
-    # Narrowing the entry lists by a semi join lets Spark broadcast the few records to them.
-    holders = join_on(listed, records, RUN, "left_semi")
-    return (
-        join_on(records, holders.distinct(), RUN, "left")
-        .groupBy(*records.columns)
-        .agg(lookup("driver_number", acronyms or {}, fallback).alias("driver"))
-        .withColumn("laptime_text", laptime_text("fastest_lap"))
+    listed = drivers.groupBy(*RUN).agg(F.min("name_acronym").alias("name_acronym"))
+    fallback = F.coalesce("name_acronym", F.col("driver_number").cast("string"))
+    return records.join(listed, list(RUN), "left").select(
+        *records.columns,
+        lookup("driver_number", acronyms or {}, fallback).alias("driver"),
+        laptime_text("fastest_lap").alias("laptime_text"),
     )
 
 

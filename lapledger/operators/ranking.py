@@ -43,7 +43,10 @@ def flag_extremes(df: DataFrame, by: Sequence[str], key: str, **smallest: Column
     if by:
         flagged = join_on(df, winners, by, "left")
     else:
-        flagged = df.withColumns({flag: winners.select(flag).scalar() for flag in smallest})
+        # Not a scalar subquery: inside one, Spark would no longer split the hot keys of ``df``.
+        flagged = df
+        for flag in smallest:
+            flagged = flagged.join(winners.select(flag), F.col(flag) == F.col(key), "left")
     return flagged.withColumns({flag: F.col(flag).eqNullSafe(F.col(key)) for flag in smallest})
 
 

@@ -18,7 +18,7 @@ from lapledger.functions.json import (
 )
 from lapledger.operators.frames import fill_counts
 from lapledger.operators.ranking import first_per_key
-from lapledger.sources.schemas import ENDPOINT_TABLES, SCHEMAS, TIMESTAMP
+from lapledger.schemas import ENDPOINT_TABLES, SCHEMAS, TIMESTAMP
 
 REQUEST = ("endpoint", "session_key")
 # Of two responses, the later one is the one with the larger values here.

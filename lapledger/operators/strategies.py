@@ -38,7 +38,7 @@ def _stopped(sequences: DataFrame) -> DataFrame:
 
 
 def strategy_counts(sequences: DataFrame) -> DataFrame:
-    """How many ``drivers`` ran each strategy with each number of ``stops``, per circuit and year."""
+    """How many ``drivers`` ran each strategy and number of ``stops``, per circuit and year."""
     stops = (F.col("n_stints") - 1).alias("stops")
     grouped = _stopped(sequences).groupBy("location", "year", "strategy", stops)
     return grouped.agg(F.count("*").alias("drivers"))

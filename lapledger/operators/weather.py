@@ -79,7 +79,7 @@ def weather_with_session(weather: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def weather_store(weather: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The five-minute means of ``sessions``, as they are stored and as climate reports read them."""
+    """The five-minute means of ``sessions``, as they are stored."""
     return in_sessions(resample_weather(weather).drop("n_samples"), sessions)
 
 

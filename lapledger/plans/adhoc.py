@@ -1,6 +1,6 @@
 """An analyst's own Spark SQL over the raw and the derived tables."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from lapledger.operators.sessions import filter_years, stamp_session, with_sessi
 from lapledger.operators.strategies import strategy_sequences
 from lapledger.operators.tyres import bounded_stints, with_stint_length
 from lapledger.operators.weather import labelled_weather, weather_store, weather_with_session
-from lapledger.sources.schemas import SCHEMAS
+from lapledger.schemas import SCHEMAS
 from lapledger.sources.tables import TimingTables
 
 _ABOUT_SESSION = (*CIRCUIT_YEAR, "session_name")
@@ -89,12 +89,16 @@ def adhoc_sql(
     *,
     sql: str = RACE_OVERVIEW,
     args: dict[str, object] | None = None,
+    frames: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Run Spark SQL over the tables by name; by default, a one-line overview of every race.
 
-    ``args`` fills named parameters such as ``:location``. Only the tables whose names occur in the
-    text are opened, and they stay registered as temporary views of the session.
+    ``args`` fills named parameters such as ``:location``, and ``frames`` adds the analyst's own
+    DataFrames as tables. Only the tables whose names occur in the text are opened, and they stay
+    registered as temporary views of the session.
     """
     mentioned = [name for name in (*SCHEMAS, *DERIVED_TABLES) if name in sql.lower()]
     register_views(spark, data_dir, mentioned)
+    for name, frame in (frames or {}).items():
+        frame.createOrReplaceTempView(name)
     return spark.sql(sql, args)

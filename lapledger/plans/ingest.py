@@ -15,10 +15,10 @@ from lapledger.operators.drivers import ROSTER_FIELDS
 from lapledger.operators.responses import REQUEST, for_endpoints, latest_usable, read_feed
 from lapledger.operators.sessions import filter_years, in_sessions
 from lapledger.operators.weather import is_complete, weather_store
+from lapledger.schemas import ENDPOINT_TABLES
 from lapledger.session import side_by_side
 from lapledger.sources.files import SharedPath
 from lapledger.sources.keyed import KeyedTable
-from lapledger.sources.schemas import ENDPOINT_TABLES
 from lapledger.sources.scratch import cached, output_folder, scratch_folder
 from lapledger.sources.tables import TimingTables, replace_table
 

@@ -14,6 +14,7 @@ from lapledger.operators.positions import latest_positions
 from lapledger.operators.weather import resample_weather
 from lapledger.sources.files import SharedPath
 from lapledger.sources.scratch import output_folder
+from lapledger.streaming.dedupe import first_arrivals
 from lapledger.streaming.feeds import state_partitions_for, stream_table
 from lapledger.streaming.sinks import LiveFolder, await_all
 
@@ -43,9 +44,9 @@ def stream_clean_laps(
 ) -> DataFrame:
     """Clean laps as they arrive, storing each different one once and quarantining the rejects."""
     live, (laps,) = _open(spark, data_dir, output_dir, every, "laps")
-    clean = clean_laps(laps).dropDuplicates()
+    clean = first_arrivals(clean_laps(laps))
     await_all(
-        live.start_appending(clean, "live_laps"),
+        live.start_appending(clean, "live_laps", mode="update"),
         live.start_appending(rejected_laps(laps), "quarantine/rejected_laps"),
     )
     return live.read_appended(clean, "live_laps")

@@ -112,7 +112,9 @@ LAPS_WITH_CONTEXT = f"""
 WITH {CLEAN_LAPS}
 SELECT location, year, session_name, session_key, driver_number, lap_number, full_name, team_name,
     lap_duration
-FROM clean JOIN sessions USING (session_key) JOIN drivers USING (session_key, driver_number)
+FROM clean JOIN sessions USING (session_key)
+JOIN (SELECT DISTINCT session_key, driver_number, full_name, team_name FROM drivers)
+    USING (session_key, driver_number)
 """
 
 LAP_CONDITIONS = f"""

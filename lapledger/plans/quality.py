@@ -10,7 +10,7 @@ from lapledger.operators import laps, profiling
 from lapledger.operators.frames import union_batches
 from lapledger.operators.statistics import describe_columns
 from lapledger.operators.tyres import has_bounds
-from lapledger.sources.schemas import FEED_KEYS
+from lapledger.schemas import FEED_KEYS
 from lapledger.sources.tables import TimingTables, read_table
 
 MAIN_FEEDS = ("laps", "pit_stops", "stints", "weather")

@@ -9,7 +9,7 @@ from lapledger.plans.common_sql import (
     known,
     milli,
 )
-from lapledger.sources.schemas import FEED_KEYS, SCHEMAS
+from lapledger.schemas import FEED_KEYS, SCHEMAS
 
 
 def _values(table: str) -> list[tuple[str, str, str]]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.domain import LAST_SEASON, RUN, SEASONS
 from lapledger.functions.racing import points_for
-from lapledger.operators import drivers, positions, standings, teammates
+from lapledger.models import teammates
+from lapledger.operators import drivers, positions, standings
 from lapledger.operators.sessions import first_race_per_year, in_sessions, races_only
 from lapledger.sources.tables import TimingTables
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
 
+from lapledger.schemas import require_columns
 from lapledger.sources.files import SharedPath
 from lapledger.sources.publish import publish
-from lapledger.sources.schemas import require_columns
 from lapledger.sources.scratch import output_folder
 from lapledger.sources.tables import without_nan
 

@@ -5,12 +5,17 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
+from lapledger.schemas import SCHEMAS, SchemaError, require_columns
 from lapledger.sources.files import SharedPath
 from lapledger.sources.publish import publish
-from lapledger.sources.schemas import SCHEMAS, SchemaError, require_columns
 
-# Stored types that the Parquet reader widens to a declared one without loss.
-_WIDENS_TO = {"bigint": {"int", "smallint", "tinyint"}, "int": {"smallint", "tinyint"}}
+# Other stored types that read as a declared one without loss. Timestamps without a zone are UTC.
+_ALSO_READABLE = {
+    "bigint": {"int", "smallint", "tinyint"},
+    "int": {"smallint", "tinyint"},
+    "double": {"int", "smallint", "tinyint"},
+    "timestamp": {"timestamp_ntz"},
+}
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> SharedPath:
@@ -34,7 +39,7 @@ def readable_schema(path: SharedPath, name: str) -> StructType:
     present = [field for field in SCHEMAS[name] if field.name in stored.names]
     for field in present:
         declared, found = field.dataType.simpleString(), stored[field.name].dataType.simpleString()
-        if found != declared and found not in _WIDENS_TO.get(declared, ()):
+        if found != declared and found not in _ALSO_READABLE.get(declared, ()):
             raise SchemaError(f"{name}.{field.name} is stored as {found}, not as {declared}")
     return StructType(present)
 
@@ -59,7 +64,11 @@ def read_table(spark: SparkSession, folder: str, name: str, /, **equal_to: objec
     pushes the condition down to the scan.
     """
     path = table_path(spark, folder, name)
-    table = spark.read.schema(readable_schema(path, name)).parquet(str(path))
+    schema = readable_schema(path, name)
+    table = spark.read.schema(schema).parquet(str(path))
+    if table.columns != schema.names:
+        # Spark moves the columns that a folder is partitioned by to the end.
+        table = table.select(*schema.names)
     for column, value in equal_to.items():
         table = table.where(table[column].eqNullSafe(value))
     return without_nan(table)

@@ -1,0 +1,20 @@
+"""Dropping repeated rows from a stream, however far apart they arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each different row once, in the batch that first brings it. Needs the update output mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges the copies
+    before the shuffle. In a stream the current time is that of the batch, even when it is
+    replayed, so a row is new as long as it has been seen at only one time.
+    """
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

@@ -4,9 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapledger.schemas import SCHEMAS
 from lapledger.sources.files import SharedPath
 from lapledger.sources.publish import publish
-from lapledger.sources.schemas import SCHEMAS
 from lapledger.sources.tables import TimingTables, table_path, without_nan
 
 BACKLOG_BATCHES = 3

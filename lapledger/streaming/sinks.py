@@ -1,15 +1,20 @@
-"""Where streams end. Both sinks survive a stop without losing or doubling a row."""
+"""Where streams end.
 
-from collections.abc import Mapping, Sequence
+Each batch is stored as a folder named by its number, which appears by one rename. A batch that is
+replayed after a stop finds its folder and is not stored again, so no row is lost or doubled.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.session import overridden
 from lapledger.sources.files import SharedPath
 from lapledger.sources.keyed import KeyedTable
+from lapledger.sources.tables import publish_parquet
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,50 +38,68 @@ class LiveFolder:
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
     state_partitions: int | None = None
 
-    def start_appending(self, rows: DataFrame, name: str) -> StreamingQuery:
-        """Append a stream to a Parquet table, whose log hides the files of unfinished batches."""
-        writer = rows.writeStream.format("parquet").option("path", str(self._table(name)))
-        return self._start(writer, name)
+    def start_appending(self, rows: DataFrame, name: str, mode: str = "append") -> StreamingQuery:
+        """Append what a stream puts out to a Parquet table that is partitioned by ``batch``."""
+
+        def folder(number: int) -> SharedPath:
+            return self.path / f"{name}.parquet/batch={number}"
+
+        def append(batch: DataFrame, number: int) -> None:
+            publish_parquet(batch, folder(number))
+
+        return self._start(rows, name, mode, append, lambda number: folder(number).exists())
 
     def read_appended(self, rows: DataFrame, name: str) -> DataFrame:
-        """What ``start_appending`` has committed so far."""
-        return self.path.spark.read.schema(rows.schema).parquet(str(self._table(name)))
+        """What ``start_appending`` has stored so far."""
+        spark, table = self.path.spark, self.path / f"{name}.parquet"
+        if not table.exists():
+            return spark.createDataFrame([], rows.schema)
+        return spark.read.schema(rows.schema).parquet(str(table)).drop("batch")
 
     def start_upserting(self, rows: DataFrame, name: str, keys: Sequence[str]) -> StreamingQuery:
         """Upsert the groups that each batch of a streaming aggregate has changed."""
         table = KeyedTable(self.path / name, rows.schema, keys)
-
-        def upsert(batch: DataFrame, number: int) -> None:
-            if table.has_change(number):
-                # Stored just before a stop. It must still be computed, or its state goes unsaved.
-                batch.write.format("noop").mode("append").save()
-            else:
-                table.upsert(batch, number)
-
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(upsert), name)
+        return self._start(rows, name, "update", table.upsert, table.has_change)
 
     def read_upserted(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-        """What ``start_upserting`` has committed so far."""
+        """What ``start_upserting`` has stored so far."""
         return KeyedTable(self.path / name, rows.schema, keys).read()
 
-    def _table(self, name: str) -> SharedPath:
-        return self.path / f"{name}.parquet"
-
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def _start(
+        self,
+        rows: DataFrame,
+        name: str,
+        mode: str,
+        store: Callable[[DataFrame, int], None],
+        is_stored: Callable[[int], bool],
+    ) -> StreamingQuery:
+        def store_once(batch: DataFrame, number: int) -> None:
+            if is_stored(number):
+                # The batch must still be computed, or the stream's state would go unsaved.
+                batch.write.format("noop").mode("append").save()
+            else:
+                store(batch, number)
+
+        writer = (
+            rows.writeStream.outputMode(mode)
+            .foreachBatch(store_once)
+            .option("checkpointLocation", str(self.path / "checkpoints" / name))
+            .trigger(**self.trigger)
+        )
         settings = dict(_STATE_SETTINGS)
         if self.state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        writer = writer.option("checkpointLocation", str(self.path / "checkpoints" / name))
         # A stream copies the session's settings as it starts, so they need not stay changed.
         with _STARTING, overridden(self.path.spark, settings):
-            return writer.trigger(**self.trigger).start()
+            return writer.start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lapledger.sources.schemas import SCHEMAS
+from lapledger.schemas import SCHEMAS
 
 
 def duckdb_result(data_dir: str, statement: str) -> pa.Table:

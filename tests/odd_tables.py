@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 from random import Random
 
 from lapledger.domain import SECTORS, WEATHER_MEASURES
-from lapledger.sources.schemas import ENDPOINT_TABLES
+from lapledger.schemas import ENDPOINT_TABLES
 from tests.rows import NAN, at, response
 
 # The last two sort one way by code point and the other way by UTF-16 unit.

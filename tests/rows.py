@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapledger.domain import WEATHER_MEASURES
-from lapledger.sources.schemas import SCHEMAS
+from lapledger.schemas import SCHEMAS
 
 NAN = float("nan")
 

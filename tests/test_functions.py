@@ -48,12 +48,12 @@ def test_rounding_cannot_keep_more_digits_than_readings_have():
 
 def test_differences_carry_no_binary_noise(spark):
     assert 38.8 - 25.0 != 13.8
-    assert applied(spark, "a double, b double", [(38.8, 25.0)], exact.difference("a", "b")) == [13.8]
+    assert applied(spark, "slowest double", [38.8], exact.difference("slowest", "25")) == [13.8]
 
 
 def test_fractions_that_are_one_double_still_sort_apart(spark):
     n = 10**11
-    fractions = [(-7, 2), (-1, 3), (1, 3), (2, 6), (90_000 * (n + 1) + 1, n + 1), (90_000 * n + 1, n)]
+    fractions = [(-7, 2), (-1, 3), (1, 3), (2, 6), *((90_000 * d + 1, d) for d in (n + 1, n))]
     assert fractions[-1][0] / n == fractions[-2][0] / (n + 1)
     keys = applied(spark, "total long, n long", fractions, exact.fraction_order("total", "n"))
     a, b, c, d, e, f = (tuple(key.values()) for key in keys)

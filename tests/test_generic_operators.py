@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.functions.exact import half_even
+from lapledger.models.teammates import connected_components
 from lapledger.operators import frames, joins, ranking, statistics
-from lapledger.operators.teammates import connected_components
 from tests.rows import NAN, at, rows_of, sort_rows
 
 
@@ -51,8 +51,9 @@ def test_a_lap_meets_each_range_around_it_once(spark):
         joins.per_lap_block(spark.createDataFrame(ranges, "k int, lap_start int, lap_end int")),
         ["k"],
     )
-    expected = [(1, n, a, b) for n in numbers for _, a, b in ranges if a is not None and a <= n <= b]
-    assert rows_of(paired) == expected
+    assert rows_of(paired) == [
+        (1, n, a, b) for n in numbers for _, a, b in ranges if a is not None and a <= n <= b
+    ]
 
 
 def test_running_totals_carry_over_from_block_to_block(spark):
@@ -80,7 +81,8 @@ def test_quartiles_are_interpolated(spark):
 
 def test_describe_counts_copies_as_rows(spark):
     rng = Random(2)
-    rows = [(g, rng.randint(-40, 40) / 8, rng.randint(1, 3)) for g in range(2, 14) for _ in range(g)]
+    groups = [size for size in range(2, 14) for _ in range(size)]
+    rows = [(group, rng.randint(-40, 40) / 8, rng.randint(1, 3)) for group in groups]
     df = spark.createDataFrame(rows, "g int, x double, copies long")
     for group, *figures in rows_of(statistics.describe(df, "x", ["g"])):
         x = np.array([value for g, value, copies in rows if g == group for _ in range(copies)])

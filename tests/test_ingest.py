@@ -1,7 +1,7 @@
 """Loading saved responses. The broken bodies here are made up for the tests."""
 
 from lapledger.plans import ingest
-from lapledger.sources.schemas import ENDPOINT_TABLES, SCHEMAS
+from lapledger.schemas import ENDPOINT_TABLES, SCHEMAS
 from lapledger.sources.tables import read_table
 from tests.rows import at, entry, files_in, lap, response, rows_of, sample, session, write_tables
 

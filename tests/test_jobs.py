@@ -3,11 +3,14 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger import cli
+from lapledger.operators.pits import pit_stats_by_team
 from lapledger.plans import extracts, refresh, stores
+from lapledger.schemas import SchemaError
 from lapledger.session import overridden
-from lapledger.sources.schemas import SchemaError
+from lapledger.sources.csv import read_csv
 from lapledger.sources.tables import read_table
 from tests.rows import (
     at,
@@ -96,11 +99,18 @@ def test_a_needed_column_is_checked_before_writing(spark, weekend, data, out, jo
 
 
 def test_a_change_of_team_within_a_season_doubles_a_stint(spark, weekend, data):
-    write_tables(data, sessions=[session(1), session(2)], drivers=[entry(1, 7), entry(2, 7, "Blue")])
+    entries = [entry(1, 7, "Red"), entry(2, 7, "Blue")]
+    write_tables(data, sessions=[session(1), session(2)], drivers=entries)
     stints = extracts.stint_table_extract(spark, weekend)
     assert rows_of(stints, "stint_length", "team_name") == [(33, "Blue"), (33, "Red")]
 
 
+def test_operators_analyse_the_extracts_as_they_do_the_feeds(spark, weekend, out):
+    extracts.pit_compound_extract(spark, weekend, out)
+    stops = read_csv(spark, f"{out}/pit_with_compound").withColumn("location", F.lit("Monza"))
+    assert rows_of(pit_stats_by_team(stops)) == [("Monza", "Red", 1, 24.0, 24.0, None, 24.0)]
+
+
 def test_no_pit_extract_is_written_without_stops(spark, weekend, out):
     assert extracts.pit_compound_extract(spark, weekend, out, location="Ås").isEmpty()
     assert not out.exists()
@@ -150,7 +160,7 @@ def test_clean_laps_are_stored_exported_and_accounted_for(spark, weekend, out):
     assert summary == {"rows_before": 3, "rows_after": 2, "rows_removed": 1}
 
 
-def test_a_refresh_redoes_only_what_is_unfinished_or_outdated(spark, weekend, data, out, monkeypatch):
+def test_a_refresh_redoes_only_unfinished_or_outdated_jobs(spark, weekend, data, out, monkeypatch):
     def stop(*_):
         raise InterruptedError
 

@@ -85,7 +85,8 @@ def test_estimated_driver_counts_merge_overlapping_fields(spark, data):
 
 def test_pace_factors_see_through_slow_circuits(spark, data):
     skill, circuit = {1: 0.99, 2: 1.0, 3: 1.01}, {1: 100, 2: 70}
-    laps = [lap(key, car, 1, skill[car] * circuit[key]) for key in circuit for car in (key, key + 1)]
+    runs = [(1, 1), (1, 2), (2, 2), (2, 3)]
+    laps = [lap(key, car, 1, skill[car] * circuit[key]) for key, car in runs]
     write_tables(data, sessions=[session(1), session(2)], laps=laps)
     factors = dict(rows_of(modelling.adjusted_driver_pace(spark, data).drop("n_races")))
     assert {car: f / factors[2] for car, f in factors.items()} == pytest.approx(skill, abs=1e-4)

@@ -179,21 +179,22 @@ def test_returning_to_a_team_starts_a_spell_but_a_pause_does_not(spark, data):
 
 def test_climate_weighs_buckets_and_not_samples(spark, data):
     samples = [sample(1, second, 10.0) for second in (0, 60, 299.999)] + [sample(1, 300, 30.0)]
-    write_tables(data, sessions=[session(1)], weather=[*samples, sample(1, 900, 40.0, humidity=NAN)])
+    incomplete = sample(1, 900, 50.0, humidity=NAN)
+    write_tables(data, sessions=[session(1)], weather=[*samples, incomplete])
     assert rows_of(weather.air_temp_by_year(spark, data)) == [(2024, 20.0, 1)]
-    assert rows_of(weather.race_track_temp_by_year(spark, data)) == [("Monza", 2024, 20.0)]
-    write_tables(data, weather=samples)
-    assert rows_of(weather.race_track_temp_by_year(spark, data)) == [("Monza", 2024, 15.0)]
+    assert rows_of(weather.race_track_temp_by_year(spark, data)) == [("Monza", 2024, 22.0)]
 
 
 def test_own_sql_reads_raw_and_derived_tables_with_parameters(spark, data):
     race_with_stops(data, [("A", 24.0), ("B", 31.0)])
     statement = """
         WITH slow AS (SELECT * FROM Pit_With_Compound WHERE pit_duration > :seconds)
-        SELECT team_name, compound, circuit_short_name FROM slow JOIN sessions USING (session_key)
+        SELECT chief, compound, circuit_short_name
+        FROM slow JOIN sessions USING (session_key) JOIN chiefs USING (team_name)
     """
-    found = adhoc.adhoc_sql(spark, data, sql=statement, args={"seconds": 30})
-    assert rows_of(found) == [("B", "HARD", "Monza")]
+    own = {"chiefs": spark.createDataFrame([("A", "Al"), ("B", "Bo")], ["team_name", "chief"])}
+    found = adhoc.adhoc_sql(spark, data, sql=statement, args={"seconds": 30}, frames=own)
+    assert rows_of(found) == [("Bo", "HARD", "Monza")]
 
 
 @pytest.mark.parametrize("name", adhoc.DERIVED_TABLES)

@@ -61,6 +61,13 @@ def test_a_hot_session_is_split_when_an_aggregate_follows(spark, skewed_laps, pl
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_hot_session_is_split_in_each_of_two_joins(spark, skewed_laps, plan_of):
+    sessions = spark.range(499).selectExpr("id AS session_key", "2024 AS year", "'Ås' AS location")
+    stamped = stamp_session(stamp_session(skewed_laps, sessions), sessions, ["location"])
+    assert len(stamped.collect()) == 60_000
+    assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan_of(stamped))) == 2
+
+
 @pytest.mark.parametrize(("max_rows", "broadcast"), [(10, True), (9, False)])
 def test_a_side_is_broadcast_only_after_its_size_is_checked(spark, plan_of, max_rows, broadcast):
     checked = joins.broadcast_if_small(spark.range(10), max_rows)

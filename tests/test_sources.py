@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lapledger.schemas import BIGINT, SCHEMAS, STRING, SchemaError, schema_of
 from lapledger.sources.csv import export_csv, read_csv, write_csv
 from lapledger.sources.files import SharedPath
 from lapledger.sources.keyed import KeyedTable
 from lapledger.sources.publish import publish
 from lapledger.sources.raw_files import read_response_files, read_standings_files
-from lapledger.sources.schemas import BIGINT, SCHEMAS, STRING, SchemaError, schema_of
 from lapledger.sources.scratch import materialize, scratch_folder
 from lapledger.sources.tables import TimingTables, read_table, replace_table
 from tests.rows import NAN, at, csv_records, lap, rows_of, session, write_file, write_tables
@@ -75,11 +75,18 @@ def test_a_missing_column_is_not_made_up(spark, data):
         read_table(spark, data, "stints")
 
 
-def test_narrower_integers_are_widened_and_other_types_refused(spark, tmp_path):
-    pq.write_table(pa.table({"session_key": pa.array([7], pa.int32())}), tmp_path / "laps.parquet")
+def test_harmless_differences_in_type_are_evened_out_and_others_refused(spark, tmp_path):
+    stored = {
+        "session_key": [7],
+        "driver_number": pa.array([44], pa.int32()),
+        "date_start": [at(0).replace(tzinfo=None)],
+        "i1_speed": pa.array([300], pa.int16()),
+    }
+    pq.write_to_dataset(pa.table(stored), tmp_path / "laps.parquet", ["session_key"])
     pq.write_table(pa.table({"session_key": ["7"]}), tmp_path / "stints.parquet")
     laps = read_table(spark, tmp_path, "laps")
-    assert (laps.dtypes, rows_of(laps)) == ([("session_key", "bigint")], [(7,)])
+    assert [kind for _, kind in laps.dtypes] == ["bigint", "bigint", "timestamp", "double"]
+    assert rows_of(laps) == [(7, 44, at(0), 300.0)]
     with pytest.raises(SchemaError, match="stints.session_key is stored as string"):
         read_table(spark, tmp_path, "stints")
 
