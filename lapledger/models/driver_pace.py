@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from lapledger.domain import RUN
 from lapledger.operators.joins import join_on
 from lapledger.operators.sessions import in_sessions
-from lapledger.sources.scratch import materialize
+from lapledger.sources.scratch import materialize, scratch_tables
 
 SWEEPS = 10
-SWEEPS_PER_CHECKPOINT = 3
+# Sweeps in one plan share their shuffles of the runs, but a longer plan is slower to optimize.
+SWEEPS_PER_CHECKPOINT = 4
 
 
 def adjusted_driver_pace(laps: DataFrame, races: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
@@ -19,13 +20,15 @@ def adjusted_driver_pace(laps: DataFrame, races: DataFrame, sweeps: int = SWEEPS
     from drivers at 0, every sweep refits the race effects and then the driver effects.
     """
     best = laps.where("lap_duration > 0").groupBy(*RUN).agg(F.log(F.min("lap_duration")).alias("y"))
-    runs = materialize(in_sessions(best, races))
-    drivers = _mean_effects(runs, "driver_number", F.lit(0.0))
-    for sweep in range(sweeps):
-        if sweep and sweep % SWEEPS_PER_CHECKPOINT == 0:
-            drivers = materialize(drivers)
-        sessions = _refit(runs, "session_key", drivers, "driver_number")
-        drivers = _refit(runs, "driver_number", sessions, "session_key")
+    with scratch_tables(laps.sparkSession) as keep:
+        runs = keep(in_sessions(best, races))
+        sessions = _mean_effects(runs, "session_key", F.col("y"))
+        for sweep in range(1, sweeps):
+            drivers = _refit(runs, "driver_number", sessions, "session_key")
+            if sweep % SWEEPS_PER_CHECKPOINT == 0:
+                drivers = keep(drivers)
+            sessions = _refit(runs, "session_key", drivers, "driver_number")
+        drivers = materialize(_refit(runs, "driver_number", sessions, "session_key"))
     return drivers.selectExpr("driver_number", "n AS n_races", "exp(effect) AS pace_factor")
 
 

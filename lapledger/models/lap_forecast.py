@@ -15,7 +15,7 @@ from lapledger.operators.laps import with_tyre
 from lapledger.operators.sessions import circuit_races, stamp_session
 from lapledger.operators.weather import rain_share
 from lapledger.session import side_by_side
-from lapledger.sources.scratch import cached, materialize
+from lapledger.sources.scratch import Materializer, cached, materialize
 
 WARM_UP_SESSIONS = ("Practice 1", "Practice 2", "Practice 3", QUALIFYING)
 
@@ -52,19 +52,21 @@ def forecast_lap_times(
     weather: DataFrame,
     sessions: DataFrame,
     last_training_year: int,
+    keep: Materializer = materialize,
 ) -> DataFrame:
     """The ``actual``, ``predicted`` and ``baseline`` time of every race lap of later seasons.
 
     The baseline is the circuit's median training lap, or the overall one at an unseen circuit.
+    ``keep`` stores the intermediate tables that are read more than once.
     """
     in_training = F.col("year") <= last_training_year
     rain = rain_share(weather)
     examples, warm_ups = side_by_side(
         laps.sparkSession,
-        materialize,
+        keep,
         [_race_laps(laps, stints, sessions), _warm_up_runs(laps, sessions, rain)],
     )
-    circuits = materialize(_usual_times(examples.where(in_training & (F.col("actual") > 0))))
+    circuits = keep(_usual_times(examples.where(in_training & (F.col("actual") > 0))))
     overall = circuits.where("location IS NULL").select("usual").scalar()
     races = (
         circuit_races(sessions, years=None)
@@ -82,7 +84,7 @@ def forecast_lap_times(
     )
     form = warm_ups.groupBy("meeting_key", "driver_number").agg(F.avg("gap").alias("form"))
     features = (
-        join_on(examples, materialize(races), ["session_key"])
+        join_on(examples, keep(races), ["session_key"])
         .transform(join_on, form, ["meeting_key", "driver_number"], "left")
         .selectExpr("*", *(f"coalesce(double({sql}), 0) AS {n}" for n, sql in FEATURES.items()))
     )

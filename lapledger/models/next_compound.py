@@ -7,7 +7,7 @@ from lapledger.domain import RUN
 from lapledger.operators.joins import join_on
 from lapledger.operators.sessions import races_only, stamp_session
 from lapledger.operators.weather import rain_share
-from lapledger.sources.scratch import materialize
+from lapledger.sources.scratch import Materializer, materialize
 
 # What describes a tyre choice, from the most telling column to the least.
 SITUATION = ("previous", "wetness", "before_previous")
@@ -46,15 +46,18 @@ def tyre_choices(stints: DataFrame, weather: DataFrame, sessions: DataFrame) ->
     return stamp_session(lined_up, races, ["year", "wetness"])
 
 
-def predict_next_compound(choices: DataFrame, last_training_year: int) -> DataFrame:
+def predict_next_compound(
+    choices: DataFrame, last_training_year: int, keep: Materializer = materialize
+) -> DataFrame:
     """The ``predicted`` and the ``baseline`` compound for the ``tyre_choices`` of later seasons.
 
     The prediction is the favourite of the most detailed situation with enough training examples,
-    backing off one column at a time. The baseline is the favourite overall.
+    backing off one column at a time. The baseline is the favourite overall. ``keep`` stores the
+    intermediate tables that are read more than once.
     """
-    choices = materialize(choices)
+    choices = keep(choices)
     in_training = F.col("year") <= last_training_year
-    favourites = materialize(_favourites(choices.where(in_training)))
+    favourites = keep(_favourites(choices.where(in_training)))
     overall = favourites.where("depth = 0").select("favourite").scalar()
     later = choices.where(~in_training).withColumns({"baseline": overall, "predicted": overall})
     for depth in range(1, len(SITUATION) + 1):

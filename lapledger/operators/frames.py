@@ -35,3 +35,9 @@ def fill_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 def union_batches(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, aligned by name; a column that one lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def with_blank_rows(df: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
+    """Add an otherwise null row per label, so that grouping by ``column`` leaves none out."""
+    blanks = df.sparkSession.tvf.explode(F.lit(list(labels))).toDF(column)
+    return union_batches([df, blanks])

@@ -37,7 +37,7 @@ def lap_sums(laps: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(
             F.count("*").alias("n_laps"),
             F.sum("millis").alias("total"),
-            F.sum(widened("millis * millis")).alias("squares"),
+            F.sum(widened("millis") * F.col("millis")).alias("squares"),
             F.min("millis").alias("best"),
             F.max("millis").alias("worst"),
         )

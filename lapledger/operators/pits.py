@@ -1,7 +1,7 @@
 """Pit stops: which tyre each one fitted, and how fast the crews are.
 
-The statistics take stops that carry a ``location``. A stop may stand for several identical ones
-through a ``copies`` column, which is how ``fitted_stops`` and ``with_crew`` deliver them.
+The statistics take timed stops that carry a ``location``. A stop may stand for several identical
+ones through a ``copies`` column, which is how ``fitted_stops`` and ``with_crew`` deliver them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,18 +9,12 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import LAP, RUN
 from lapledger.functions.columns import sum_or_zero
-from lapledger.functions.exact import (
-    difference,
-    from_thousandths,
-    half_away,
-    half_even,
-    thousandths,
-)
+from lapledger.functions.exact import difference, from_thousandths, half_away, half_even
 from lapledger.operators.drivers import roster
 from lapledger.operators.frames import COPIES, copies_of
 from lapledger.operators.joins import join_on
-from lapledger.operators.ranking import ascending, first_per_key, running_totals, top_per_group
-from lapledger.operators.statistics import describe
+from lapledger.operators.ranking import ascending, running_totals, top_per_group
+from lapledger.operators.statistics import describe, histogram, quartile
 
 CREW = ("location", "team_name")
 MIN_CREW_STOPS = 3
@@ -128,63 +122,64 @@ def pit_window_by_compound(stops: DataFrame) -> DataFrame:
     )
 
 
-def _crews(stops: DataFrame, min_stops: int) -> DataFrame:
-    """The known teams with enough stops. ``twice_median`` is whole, in thousandths."""
-    return (
-        describe(stops.where("team_name IS NOT NULL"), "pit_duration", CREW)
-        .where(F.col("n") >= min_stops)
-        .selectExpr(*CREW, "n AS n_stops", "median", "maximum AS slowest")
-        .withColumn("twice_median", thousandths("median * 2"))
+def _team_medians(stop_times: DataFrame, *also: Column) -> DataFrame:
+    """Reduce a histogram per team to ``n_stops`` and the exact median in ``quarter_millis``."""
+    return stop_times.groupBy(*CREW).agg(
+        F.sum("n").alias("n_stops"), quartile(2).alias("quarter_millis"), *also
     )
 
 
+def _is_crew(min_stops: int) -> Column:
+    """The team is known and has stopped often enough to be ranked."""
+    return F.isnotnull("team_name") & (F.col("n_stops") >= min_stops)
+
+
 def pit_crew_ranking(stops: DataFrame, min_stops: int = MIN_CREW_STOPS) -> DataFrame:
     """Each circuit's crews by median stop, with a label such as ``24.50s  (7 stops)``."""
+    slowest = from_thousandths("max(value)").alias("slowest")
+    teams = _team_medians(histogram(stops, "pit_duration", CREW), slowest)
+    crews = teams.where(_is_crew(min_stops) & F.isnotnull("quarter_millis"))
     ranked = running_totals(
-        _crews(stops, min_stops), ["location"], F.col("twice_median"), ["team_name"], place=F.lit(1)
+        crews, ["location"], F.col("quarter_millis"), ["team_name"], place=F.lit(1)
     )
-    shown = from_thousandths("twice_median", 2, half_even(2))
+    shown = from_thousandths("quarter_millis", 4, half_even(2))
     return ranked.select(
         *CREW,
         F.col("place").cast("int").alias("place"),
         "n_stops",
-        "median",
+        from_thousandths("quarter_millis", 4).alias("median"),
         "slowest",
         F.format_string("%.2fs  (%d stops)", shown, "n_stops").alias("label"),
     )
 
 
-def pit_crew_gap(stops: DataFrame, min_stops: int = MIN_CREW_STOPS) -> DataFrame:
-    """Each circuit's fastest crew, and its median's lead over the slowest crew's."""
-    spread = "max(twice_median) - min(twice_median)"
+def pit_crew_headline(stops: DataFrame, min_stops: int = MIN_CREW_STOPS) -> DataFrame:
+    """Each circuit's fastest crew, its median's lead over the slowest crew's, and the worst stop.
+
+    The worst stop may be any team's. It rides along in the histogram, so stops are read once.
+    """
+    slowest_first = F.expr(
+        "struct(-pit_duration, session_key, driver_number, team_name IS NULL, team_name, year)"
+    )
+    stop_times = histogram(stops, "pit_duration", CREW, F.min(slowest_first).alias("worst"))
+    teams = _team_medians(stop_times, F.min("worst").alias("worst"), F.max("value").alias("value"))
+    crew = F.when(_is_crew(min_stops), F.struct("quarter_millis", "team_name"))
+    best, last = "min(crew.quarter_millis)", "max(crew.quarter_millis)"
     return (
-        _crews(stops, min_stops)
+        teams.withColumn("crew", crew)
         .groupBy("location")
         .agg(
-            F.min(F.struct("median", "team_name"))["team_name"].alias("fastest_team"),
-            F.min("median").alias("fastest_median"),
-            from_thousandths(spread, 2).alias("gap"),
+            F.min("crew")["team_name"].alias("fastest_team"),
+            from_thousandths(best, 4).alias("fastest_median"),
+            from_thousandths(f"{last} - {best}", 4).alias("gap"),
+            from_thousandths("max(value)").alias("worst_duration"),
+            F.min("worst")["team_name"].alias("worst_team"),
+            F.min("worst")["year"].alias("worst_year"),
         )
+        .where("fastest_team IS NOT NULL")
     )
 
 
-def worst_stop(stops: DataFrame) -> DataFrame:
-    """The whole row of each circuit's longest stop."""
-    order = [F.desc("pit_duration"), *ascending(*RUN, "team_name", "lap_number", "compound")]
-    return first_per_key(stops, ["location"], order).drop(COPIES)
-
-
-def pit_crew_headline(stops: DataFrame, min_stops: int = MIN_CREW_STOPS) -> DataFrame:
-    """``pit_crew_gap`` beside the circuit's worst stop, whichever team made it."""
-    worst = worst_stop(stops).selectExpr(
-        "location",
-        "pit_duration AS worst_duration",
-        "team_name AS worst_team",
-        "year AS worst_year",
-    )
-    return pit_crew_gap(stops, min_stops).join(worst, "location")
-
-
 def slowest_stops(stops: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` longest stops at each circuit. Identical stops each take a place."""
     shown = ("year", "name_acronym", "team_name", "lap_number", "compound", "pit_duration")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapledger.functions.columns import sum_or_zero
-from lapledger.operators.frames import union_batches
+from lapledger.operators.frames import union_batches, with_blank_rows
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
@@ -112,29 +112,33 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def key_audit(feed: DataFrame, keys: Sequence[str], sessions: DataFrame) -> DataFrame:
-    """One row that counts a feed's repeated rows, conflicting keys and rows of unknown sessions.
+def key_audit(
+    feeds: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], sessions: DataFrame
+) -> DataFrame:
+    """Count each feed's repeated rows, conflicting keys and rows of unknown sessions.
 
     Each step counts the groups of the one before, from rows to keys to sessions, so a heavily
     repeated row or key is merged before it is shuffled.
     """
-    per_session = (
+    per_key = union_batches(
         feed.groupBy(*feed.columns)
-        .agg(F.count("*").alias("n_rows"))
-        .groupBy(*keys)
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(*) AS n_distinct_rows"))
-        .groupBy("session_key")
+        .count()
+        .groupBy(*keys[name])
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
+        .withColumn("table_name", F.lit(name))
+        for name, feed in feeds.items()
+    )
+    per_session = (
+        per_key.groupBy("table_name", "session_key")
         .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n_distinct_rows) AS n_distinct_rows"),
-            F.expr("count(*) AS n_keys"),
-            F.expr("count_if(n_distinct_rows > 1) AS n_conflicting_keys"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_distinct_rows").alias("n_distinct_rows"),
+            F.count("*").alias("n_keys"),
+            F.count_if(F.col("n_distinct_rows") > 1).alias("n_conflicting_keys"),
         )
-    )
-    known = sessions.selectExpr("session_key", "true AS known")
-    counts = ("n_rows", "n_distinct_rows", "n_keys", "n_conflicting_keys", "n_orphan_rows")
-    return (
-        per_session.join(known, "session_key", "left")
+        .join(sessions.selectExpr("session_key", "true AS known"), "session_key", "left")
         .withColumn("n_orphan_rows", F.expr("IF(known, 0, n_rows)"))
-        .agg(*(sum_or_zero(name).alias(name) for name in counts))
     )
+    counts = ("n_rows", "n_distinct_rows", "n_keys", "n_conflicting_keys", "n_orphan_rows")
+    per_feed = with_blank_rows(per_session, "table_name", feeds).groupBy("table_name")
+    return per_feed.agg(*(sum_or_zero(name).alias(name) for name in counts))

@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.columns import sum_or_zero
 from lapledger.functions.exact import Rounding, from_thousandths, sample_std, thousandths, widened
-from lapledger.operators.frames import copies_of
+from lapledger.operators.frames import copies_of, with_blank_rows
 
 
-def histogram(df: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
+def histogram(df: DataFrame, measure: str, by: Sequence[str], *also: Column) -> DataFrame:
     """One row per group and ``value`` of a measure, in thousandths, for ``quartile`` to read.
 
     ``n_rows`` counts the rows with that value, and ``n`` does too unless the value is null.
-    ``n_below`` counts the group's smaller values and ``n_total`` all of them.
+    ``n_below`` counts the group's smaller values and ``n_total`` all of them. ``also`` are further
+    aggregates over the rows of each value.
     """
     group = Window.partitionBy(*by)
     so_far = group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (
         df.groupBy(*by, thousandths(measure).alias("value"))
-        .agg(F.sum(copies_of(df)).alias("n_rows"))
+        .agg(F.sum(copies_of(df)).alias("n_rows"), *also)
         .withColumn("n", F.expr("IF(value IS NULL, 0, n_rows)"))
         .withColumns(
             {"n_below": F.sum("n").over(so_far) - F.col("n"), "n_total": F.sum("n").over(group)}
@@ -81,8 +82,4 @@ def describe(
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``describe`` for several columns in one scan: a row per ``measure``, even without values."""
     readings = df.unpivot([], list(columns), "measure", "reading")
-    every_measure = df.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(columns))).alias("measure")
-    )
-    readings = readings.unionByName(every_measure, allowMissingColumns=True)
-    return describe(readings, "reading", ["measure"])
+    return describe(with_blank_rows(readings, "measure", columns), "reading", ["measure"])

@@ -65,10 +65,12 @@ def ingest_result_responses(
     """Write ``session_results``, and list the sessions asked for in vain as ``missing_results``."""
     folder = output_folder(spark, output_dir)
     saved = for_endpoints(TimingTables(spark, data_dir).feed_responses, "session_result")
-    unanswered = responses.request_history(saved).where("NOT answered").drop("answered")
-    replace_table(unanswered, folder, "missing_results")
-    rows = read_feed(saved, "session_result", keep=["response_id"])
-    return replace_table(rows.select("response_id", *RUN, "position"), folder, "session_results")
+    with cached(saved):
+        unanswered = responses.request_history(saved).where("NOT answered").drop("answered")
+        replace_table(unanswered, folder, "missing_results")
+        rows = read_feed(saved, "session_result", keep=["response_id"])
+        stored = replace_table(rows, folder, "session_results")
+    return stored.select("response_id", *RUN, "position")
 
 
 def ingest_driver_responses(
@@ -82,11 +84,11 @@ def ingest_driver_responses(
     folder = output_folder(spark, output_dir)
     saved = for_endpoints(TimingTables(spark, data_dir).feed_responses, "drivers")
     missing = responses.missing_fields(ROSTER_FIELDS)
-    checked = latest_usable(saved).withColumn("missing_fields", missing)
-    reasons = checked.select("response_id", "session_key", "missing_fields")
-    _quarantine(reasons.where("size(missing_fields) > 0"), folder, "rejected_entry_lists")
-    rows = responses.typed_records(checked.where("size(missing_fields) = 0"), "drivers")
-    stored = replace_table(rows, folder, "drivers")
+    with cached(latest_usable(saved).drop("body").withColumn("missing_fields", missing)) as checked:
+        reasons = checked.select("response_id", "session_key", "missing_fields")
+        _quarantine(reasons.where("size(missing_fields) > 0"), folder, "rejected_entry_lists")
+        rows = responses.typed_records(checked.where("size(missing_fields) = 0"), "drivers")
+        stored = replace_table(rows, folder, "drivers")
     return stored.select(*RUN, "full_name", "name_acronym", "country_code", "team_name")
 
 

@@ -15,7 +15,7 @@ from lapledger.operators.weather import resample_weather
 from lapledger.sources.files import SharedPath
 from lapledger.sources.scratch import output_folder
 from lapledger.streaming.dedupe import first_arrivals
-from lapledger.streaming.feeds import state_partitions_for, stream_table
+from lapledger.streaming.feeds import BACKLOG_BATCHES, state_partitions_for, stream_table
 from lapledger.streaming.sinks import LiveFolder, await_all
 
 
@@ -76,4 +76,5 @@ def _open(
         trigger={"processingTime": every} if every else {"availableNow": True},
         state_partitions=None if output_dir else state_partitions_for(spark, data_dir, *feeds),
     )
-    return live, [stream_table(spark, data_dir, feed, folder) for feed in feeds]
+    batches = None if every else BACKLOG_BATCHES
+    return live, [stream_table(spark, data_dir, feed, folder, batches) for feed in feeds]

@@ -8,7 +8,7 @@ from lapledger.domain import LAST_SEASON, SEASONS
 from lapledger.models import degradation, driver_pace, lap_forecast, next_compound, regimes
 from lapledger.operators.laps import clean_laps
 from lapledger.operators.sessions import circuit_races, races_only
-from lapledger.sources.scratch import output_folder
+from lapledger.sources.scratch import output_folder, scratch_tables
 from lapledger.sources.summaries import write_summary
 from lapledger.sources.tables import TimingTables, replace_table
 
@@ -42,10 +42,12 @@ def lap_time_forecast(
 ) -> DataFrame:
     """Learn race lap times from past seasons, predict later ones, and report the errors."""
     tables, folder = TimingTables(spark, data_dir), output_folder(spark, output_dir)
-    forecast = lap_forecast.forecast_lap_times(
-        clean_laps(tables.laps), tables.stints, tables.weather, tables.sessions, last_training_year
-    )
-    stored = replace_table(forecast, folder, "lap_time_forecast")
+    laps = clean_laps(tables.laps)
+    with scratch_tables(spark) as keep:
+        forecast = lap_forecast.forecast_lap_times(
+            laps, tables.stints, tables.weather, tables.sessions, last_training_year, keep
+        )
+        stored = replace_table(forecast, folder, "lap_time_forecast")
     errors = lap_forecast.forecast_errors(stored).first()
     write_summary(spark, folder, "lap_time_forecast", errors.asDict())
     return stored.drop("baseline")
@@ -61,8 +63,9 @@ def next_compound_prediction(
     """Learn from past races which tyre gets fitted next, predict later ones, and score them."""
     tables, folder = TimingTables(spark, data_dir), output_folder(spark, output_dir)
     choices = next_compound.tyre_choices(tables.stints, tables.weather, tables.sessions)
-    predictions = next_compound.predict_next_compound(choices, last_training_year)
-    stored = replace_table(predictions, folder, "next_compound")
+    with scratch_tables(spark) as keep:
+        predictions = next_compound.predict_next_compound(choices, last_training_year, keep)
+        stored = replace_table(predictions, folder, "next_compound")
     accuracy = next_compound.prediction_accuracy(stored).first()
     write_summary(spark, folder, "next_compound", accuracy.asDict())
     return stored.drop("baseline")

@@ -3,11 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapledger.domain import SECTORS
 from lapledger.operators import laps, profiling
-from lapledger.operators.frames import union_batches
 from lapledger.operators.statistics import describe_columns
 from lapledger.operators.tyres import has_bounds
 from lapledger.schemas import FEED_KEYS
@@ -39,12 +37,8 @@ def column_profile(
 def feed_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure repeated rows, conflicting keys and unknown sessions, which distort later joins."""
     tables = TimingTables(spark, data_dir)
-    return union_batches(
-        profiling.key_audit(getattr(tables, name), keys, tables.sessions).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, keys in FEED_KEYS.items()
-    )
+    feeds = {name: getattr(tables, name) for name in FEED_KEYS}
+    return profiling.key_audit(feeds, FEED_KEYS, tables.sessions)
 
 
 def clean_lap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

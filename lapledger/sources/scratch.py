@@ -3,13 +3,15 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.sources.files import DraftFolder, SharedPath
 
+Materializer = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> DraftFolder:
     """A new folder inside the shared folder that ``spark.checkpoint.dir`` names.
@@ -44,6 +46,16 @@ def materialize(df: DataFrame, folder: DraftFolder | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """A ``materialize`` whose tables are removed again when the block ends."""
+    folder = scratch_folder(spark, "steps")
+    try:
+        yield lambda df: materialize(df, DraftFolder(folder, "step"))
+    finally:
+        folder.discard()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while a block writes several outputs from it."""

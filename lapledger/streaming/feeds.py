@@ -14,37 +14,41 @@ MAX_BATCH_BYTES = 64 << 30
 BYTES_PER_STATE_PARTITION = 1 << 20
 
 
-def read_feed_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land in ``folder`` as a stream, in the schema of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default, Spark ignores a file that is a week older than the newest one it has seen.
-    return without_nan(reader.option("maxFileAge", "36500d").parquet(folder))
-
-
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = BACKLOG_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    work_dir: str,
+    batches: int | None = BACKLOG_BATCHES,
 ) -> DataFrame:
     """A stored table as a stream that works off its backlog in about ``batches`` batches.
 
-    A folder is streamed in place, and files added to it later are picked up. A large backlog gets
-    more batches, so that a stop never loses much work. Spark cannot stream a single file, so such
-    a table is first cut into deliveries under ``work_dir``, in its own row order.
+    With ``None``, a batch takes whatever has arrived. Either way its size is limited, so that a
+    stop never loses much work.
+
+    A folder, which may still be empty, is streamed in place, and files added later are picked up.
+    Spark cannot stream a single file, so the first run cuts such a table into deliveries under
+    ``work_dir``, in its own row order.
     """
     source = table_path(spark, data_dir, name)
-    table = TimingTables(spark, data_dir).complete(name)
-    if not source.is_folder():
-        source = SharedPath(spark, work_dir) / "deliveries" / name
-        if not source.exists():
-            rows_per_file = max(1, math.ceil(table.count() / batches))
-            publish(source, table.write.option("maxRecordsPerFile", rows_per_file).parquet)
-    usage = source.usage()
-    batches = max(batches, math.ceil(usage.n_bytes / MAX_BATCH_BYTES))
-    n_files = usage.n_files - (source / "_SUCCESS").exists()
-    return read_feed_stream(spark, str(source), name, max(1, math.ceil(n_files / batches)))
+    if source.usage().n_bytes:
+        table = TimingTables(spark, data_dir).complete(name)
+        if not source.is_folder():
+            source = SharedPath(spark, work_dir) / "deliveries" / name
+            _cut_into_files(table, source, batches or 1)
+    share = math.ceil(source.usage().n_bytes / batches) if batches else MAX_BATCH_BYTES
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxBytesPerTrigger=max(1, min(share, MAX_BATCH_BYTES)),
+        # By default, Spark ignores a file that is a week older than the newest one it has seen.
+        maxFileAge="36500d",
+    )
+    return without_nan(reader.parquet(str(source)))
+
+
+def _cut_into_files(table: DataFrame, target: SharedPath, n_files: int) -> None:
+    if not target.exists():
+        rows_per_file = max(1, math.ceil(table.count() / n_files))
+        publish(target, table.write.option("maxRecordsPerFile", rows_per_file).parquet)
 
 
 def state_partitions_for(spark: SparkSession, data_dir: str, *names: str) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger import cli
 from lapledger.operators.pits import pit_stats_by_team
+from lapledger.operators.standings import season_standings
 from lapledger.plans import extracts, refresh, stores
 from lapledger.schemas import SchemaError
 from lapledger.session import overridden
@@ -138,6 +139,14 @@ def test_standings_take_the_last_known_position_from_a_foreign_csv(spark, tmp_pa
     assert rows_of(standings) == [(2024, 7, 15), (2024, 8, 0)]
 
 
+def test_standings_of_any_layout_are_cut_down_to_the_seasons(spark, tmp_path):
+    file = tmp_path / "standings.csv"
+    file.write_text("wins,season,note\n3,2024.0,kept\n1,2021,old\n2,,undated\n")
+    standings = season_standings(read_csv(spark, str(file)))
+    assert standings.columns == ["wins", "year", "note"]
+    assert rows_of(standings) == [(3, 2024, "kept")]
+
+
 def test_the_store_and_the_dashboard_round_weather_differently(spark, weekend, data):
     readings = zip([1.0, 0.0, 0.0, 0.0], [350.0, 10.0, 351.0, 11.0])
     write_tables(data, weather=[sample(1, 0, rainfall=r, wind_direction=d) for r, d in readings])

@@ -3,10 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapledger.domain import RUN
+from lapledger.operators.positions import latest_positions
 from lapledger.plans import live
 from lapledger.session import overridden
+from lapledger.sources.files import SharedPath
 from lapledger.sources.keyed import KeyedTable
 from lapledger.sources.tables import read_table
+from lapledger.streaming.feeds import stream_table
+from lapledger.streaming.sinks import LiveFolder
 from tests.rows import NAN, at, lap, rows_of, sample, write_file
 
 
@@ -94,6 +99,25 @@ def test_stops_and_stints_pair_up_whichever_comes_first(spark, data, out, delive
     assert rows_of(matched, "driver_number", "compound") == [(7, "HARD"), (8, "SOFT"), (8, "SOFT")]
 
 
+def test_a_running_stream_follows_a_folder_that_starts_out_empty(spark, data, out, tmp_path):
+    landing = data / "positions.parquet"
+    landing.mkdir(parents=True)
+    folder = LiveFolder(SharedPath(spark, out), trigger={"processingTime": "100 milliseconds"})
+    current = latest_positions(stream_table(spark, data, "positions", out, batches=None))
+    query = folder.start_upserting(current, "current", RUN)
+    try:
+        for position in (5, 3):
+            write_file(tmp_path / "upload", "positions", [(1, 7, at(10 - position), position)])
+            (tmp_path / "upload").rename(landing / f"{position}.parquet")
+            # The first call can be answered by a look at the folder that began before the rename.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            stored = folder.read_upserted(current, "current", RUN)
+            assert rows_of(stored, "position") == [(position,)]
+    finally:
+        query.stop()
+
+
 def test_a_table_in_one_file_is_read_in_several_batches(spark, odd_dir, out):
     settings = spark.conf.getAll
     first = rows_of(live.stream_live_positions(spark, odd_dir, out))
