@@ -37,7 +37,7 @@ def union_batches(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def with_blank_rows(df: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
+def with_blank_rows(df: DataFrame, column: str, labels: Iterable[str | int]) -> DataFrame:
     """Add an otherwise null row per label, so that grouping by ``column`` leaves none out."""
     blanks = df.sparkSession.tvf.explode(F.lit(list(labels))).toDF(column)
     return union_batches([df, blanks])

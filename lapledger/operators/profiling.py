@@ -1,5 +1,6 @@
 """Data quality measures that apply to any table."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,61 +45,53 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _profile_slots(field: T.StructField) -> str:
-    """A value as SQL for three slots, whole, real and text, of which it fills one if present."""
+def _comparable(field: T.StructField) -> tuple[str, str]:
+    """A plain SQL type, and the column's value in it. Of a nested value only presence is kept."""
     name, kind = f"`{field.name}`", field.dataType
-    whole, real, text = "CAST(NULL AS BIGINT)", "CAST(NULL AS DOUBLE)", "CAST(NULL AS STRING)"
     if isinstance(kind, (T.IntegralType, T.BooleanType)):
-        whole = f"CAST({name} AS BIGINT)"
-    elif isinstance(kind, T.TimestampType):
-        whole = f"unix_micros({name})"
-    elif isinstance(kind, _NESTED):
-        whole = f"IF({name} IS NULL, NULL, 0L)"
-    elif isinstance(kind, (T.DoubleType, T.FloatType)):
-        real = f"nanvl(CAST({name} AS DOUBLE), NULL)"
-    else:
-        text = f"CAST({name} AS STRING)"
-    return f"{whole}, {real}, {text}"
+        return "bigint", f"bigint({name})"
+    if isinstance(kind, T.TimestampType):
+        return "bigint", f"unix_micros({name})"
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return "double", f"nanvl(double({name}), NULL)"
+    if isinstance(kind, _NESTED):
+        return "bigint", f"IF({name} IS NULL, NULL, 0L)"
+    return "string", f"string({name})"
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Type and present, missing and exactly counted distinct values of every column.
 
-    Each table is scanned once. Its cells are counted per column and value in one narrow shuffle,
-    where a ``count_distinct`` per column would copy every whole row once for each of them. Nested
-    columns get no distinct count.
+    Each column is read once. Cells of like type are counted per column and value in one narrow
+    shuffle, where a ``count_distinct`` per column would copy every whole row once for each of
+    them. Nested columns get no distinct count.
     """
-    catalogue, cells = [], []
+    catalogue, cells = [], defaultdict(list)
     for table_name, table in tables.items():
-        slots = []
+        by_type = defaultdict(list)
         for field in table.schema:
-            slots.append(f"{len(catalogue)}, {_profile_slots(field)}")
-            kind = field.dataType
-            catalogue.append(
-                F.struct(
-                    F.lit(table_name).alias("table_name"),
-                    F.lit(field.name).alias("column_name"),
-                    F.lit(kind.simpleString()).alias("data_type"),
-                    F.lit(isinstance(kind, _NESTED)).alias("nested"),
-                )
-            )
-        stacked = f"stack({len(slots)}, {', '.join(slots)}) AS (pos, whole, real, text)"
-        cells.append(table.selectExpr(stacked))
-    present = F.expr("whole IS NOT NULL OR real IS NOT NULL OR text IS NOT NULL")
-    counts = (
-        union_batches(cells)
-        .groupBy("pos", "whole", "real", "text")
-        .agg(F.count("*").alias("n"))
+            sql_type, value = _comparable(field)
+            by_type[sql_type].append((field, value))
+        for sql_type, columns in by_type.items():
+            values = ", ".join(value for _, value in columns)
+            numbered = table.selectExpr(f"posexplode(array({values}))")
+            cells[sql_type].append(numbered.withColumn("pos", F.col("pos") + len(catalogue)))
+            catalogue += [_catalogue_entry(table_name, field) for field, _ in columns]
+    counts = union_batches(
+        union_batches(of_one_type)
+        .groupBy("pos", "col")
+        .count()
         .groupBy("pos")
         .agg(
-            F.sum("n").alias("n_rows"),
-            F.sum(F.when(present, F.col("n"))).alias("n_present"),
-            F.count_if(present).alias("n_distinct"),
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(F.isnotnull("col"), F.col("count"))).alias("n_present"),
+            F.count("col").alias("n_distinct"),
         )
+        for of_one_type in cells.values()
     )
-    columns = counts.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.array(*catalogue)))
     return (
-        columns.join(counts, "pos", "left")
+        counts.sparkSession.tvf.posexplode(F.array(*catalogue))
+        .join(counts, "pos", "left")
         .fillna(0)
         .selectExpr(
             "col.table_name",
@@ -112,6 +105,15 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _catalogue_entry(table_name: str, field: T.StructField) -> Column:
+    return F.struct(
+        F.lit(table_name).alias("table_name"),
+        F.lit(field.name).alias("column_name"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+        F.lit(isinstance(field.dataType, _NESTED)).alias("nested"),
+    )
+
+
 def key_audit(
     feeds: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], sessions: DataFrame
 ) -> DataFrame:
