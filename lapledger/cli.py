@@ -5,7 +5,10 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from lapledger.plans.catalog import PLANS, READING_ORDER, Plan
+from lapledger.schemas import SchemaError
 from lapledger.session import build_session
 from lapledger.sources.csv import write_csv
 from lapledger.sources.raw_files import read_response_files, read_standings_files
@@ -36,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder to store the table in")
         command.add_argument("--files", required=True, help="the folder of downloaded files")
     for name, plan in PLANS.items():
-        about = inspect.getdoc(plan)
+        about = inspect.getdoc(plan).replace("``", "")
         _add_options(commands.add_parser(name, help=about.split("\n")[0], description=about), plan)
     return parser
 
@@ -45,7 +48,11 @@ def _add_options(command: argparse.ArgumentParser, plan: Plan) -> None:
     command.add_argument("data_dir", help="the folder of the input tables")
     for option in _options_of(plan):
         flag = f"--{option.name.replace('_', '-')}"
-        command.add_argument(flag, default=option.default, **_OPTION_KINDS[option.annotation])
+        if option.name == "output_dir":
+            command.add_argument(flag, required=True, help="the folder to write into")
+        else:
+            kind = _OPTION_KINDS[option.annotation]
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **kind)
     result = command.add_argument_group("the result")
     result.add_argument("--where", help="keep the rows that meet this SQL condition")
     result.add_argument("--order-by", help="sort by these SQL expressions")
@@ -58,18 +65,13 @@ def _options_of(plan: Plan) -> list[inspect.Parameter]:
     return [parameter for parameter in after_data_dir if parameter.annotation in _OPTION_KINDS]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    given = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("lapledger").setLevel(logging.INFO)
-    spark = build_session()
-    if given.command in _IMPORTS:
-        table, read = _IMPORTS[given.command]
-        stored = replace_table(read(spark, given.files), given.data_dir, table, skip_empty=True)
-        print(f"{table}: {stored.count()} files")
-        return
+def _import_files(spark: SparkSession, given: argparse.Namespace) -> None:
+    table, read = _IMPORTS[given.command]
+    stored = replace_table(read(spark, given.files), given.data_dir, table, skip_empty=True)
+    print(f"{table}: {stored.count()} files")
+
 
+def _run_plan(spark: SparkSession, given: argparse.Namespace) -> None:
     plan = PLANS[given.command]
     options = {option.name: getattr(given, option.name) for option in _options_of(plan)}
     rows = plan(spark, given.data_dir, **options)
@@ -81,3 +83,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         write_csv(rows, given.csv)
     else:
         rows.show(given.show, truncate=60)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A missing table or column ends it with a message and a failure status."""
+    given = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("lapledger").setLevel(logging.INFO)
+    run = _import_files if given.command in _IMPORTS else _run_plan
+    try:
+        run(build_session(), given)
+    except (FileNotFoundError, SchemaError) as problem:
+        raise SystemExit(f"lapledger: {problem}") from problem

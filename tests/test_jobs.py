@@ -214,3 +214,8 @@ def test_the_command_line_leads_from_downloaded_files_to_an_answer(spark, tmp_pa
     cli.main(["ingest_all_feeds", str(data), "--output-dir", str(data)])
     cli.main(["wins_and_podiums", str(data)])
     assert "4444|   1|      1|" in capsys.readouterr().out
+
+
+def test_the_command_line_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="there is no table laps"):
+        cli.main(["laps_per_driver", str(tmp_path)])

@@ -6,8 +6,8 @@ from importlib import import_module
 import pytest
 
 from lapledger.plans import adhoc_sql
-from lapledger.plans.catalog import AREAS, PLANS, plans_of
-from tests.compare import assert_matches_sql
+from lapledger.plans.catalog import AREAS, PLANS, READING_ORDER, plans_of
+from tests.compare import assert_matches_sql, duckdb_result
 
 STATEMENTS = {
     name: statement
@@ -66,6 +66,11 @@ def test_plan_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+def test_reading_orders_name_columns_of_their_reports(empty_dir):
+    for name, order in READING_ORDER.items():
+        duckdb_result(empty_dir, f"SELECT * FROM ({STATEMENTS[name]}) ORDER BY {order}")
+
+
 def test_only_estimates_and_learned_models_lack_sql():
     assert set(PLANS) - set(STATEMENTS) == {
         "approx_lap_quantiles",
