@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import LAST_SEASON, RUN, SEASONS
 from lapledger.functions.columns import sum_or_zero
-from lapledger.functions.racing import driver_session_key
+from lapledger.functions.racing import driver_session_key, points_for
 from lapledger.operators.frames import fill_counts
 from lapledger.operators.joins import join_on
 from lapledger.operators.ranking import ascending, first_per_key, flag_extremes, top_per_group
@@ -60,6 +60,21 @@ def with_driver(df: DataFrame, drivers: DataFrame, keys: Sequence[str] = RUN) ->
     return join_on(df, roster(drivers, keys), keys, "left")
 
 
+def run_teams(drivers: DataFrame) -> DataFrame:
+    """One ``team_name`` for each run that has any: of several, the first by name."""
+    named = drivers.where("team_name IS NOT NULL")
+    return named.groupBy(*RUN).agg(F.min("team_name").alias("team_name"))
+
+
+def constructor_points(results: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Points per season and team. A result counts for the team that entered the car that day."""
+    return (
+        results.join(run_teams(drivers), list(RUN))
+        .groupBy("year", "team_name")
+        .agg(F.count("*").alias("n_starts"), F.sum(points_for("position")).alias("points"))
+    )
+
+
 def opening_rosters(
     drivers: DataFrame, sessions: DataFrame, years: Sequence[int] = SEASONS
 ) -> DataFrame:
@@ -139,14 +154,10 @@ def driver_team_history(
     No number's whole career is sorted in one task. Stretches with one team are found within short
     periods, and one summary row per period then tells which of them carry on from the one before.
     """
-    entries = drivers.where("team_name IS NOT NULL").groupBy(*RUN)
     dated = sessions.where("date_start IS NOT NULL")
     period = F.floor(F.unix_seconds("date_start") / (period_days * 86_400))
-    stretches = _team_stretches(
-        stamp_session(
-            entries.agg(F.min("team_name").alias("team_name")), dated, ["date_start"]
-        ).withColumn("period", period)
-    )
+    entries = stamp_session(run_teams(drivers), dated, ["date_start"])
+    stretches = _team_stretches(entries.withColumn("period", period))
     spell = (F.col("spells_before") + F.col("stretch")).cast("int").alias("spell")
     ends_at = F.coalesce("next_stretch_from", "next_period_from")
     return (
@@ -174,7 +185,7 @@ def _team_stretches(entries: DataFrame) -> DataFrame:
 
 
 def _period_links(stretches: DataFrame) -> DataFrame:
-    """Per number and period: the spells that ended before it, and when the next period begins."""
+    """Per number and period: the spells before its first, and when the next period begins."""
     career = Window.partitionBy("driver_number").orderBy("period")
     carries_on = F.equal_null("first_team", F.lag("last_team").over(career))
     return (

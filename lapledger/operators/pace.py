@@ -10,12 +10,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.domain import CIRCUIT_YEAR, RUN
+from lapledger.domain import CIRCUIT_YEAR, LAP, RUN, SECTORS
 from lapledger.functions.exact import (
     difference,
     fraction_order,
     from_thousandths,
     half_away,
+    rounded,
     sample_std,
     thousandths,
     widened,
@@ -179,6 +180,38 @@ def lap_record_improvement(records: DataFrame) -> DataFrame:
     )
 
 
+def ideal_laps(laps: DataFrame) -> DataFrame:
+    """Each run's ``best_lap``, the ``ideal_lap`` of its three best sectors, and the ``gap``."""
+    best_sectors = " + ".join(f"min({sector})" for sector in SECTORS)
+    runs = laps.groupBy(*RUN).agg(
+        F.min("lap_duration").alias("best_lap"),
+        rounded(best_sectors, MILLISECONDS).alias("ideal_lap"),
+    )
+    return runs.withColumn("gap", difference("best_lap", "ideal_lap"))
+
+
+def caution_periods(laps: DataFrame, slowdown_pct: int = 20) -> DataFrame:
+    """Each stretch from ``first_lap`` to ``last_lap`` in which most of a field was slow.
+
+    A lap is slow when it takes over ``slowdown_pct`` percent longer than that car's own best, so
+    a slow car does not look like a caution. Only one row per lap number enters the window.
+    """
+    timed = laps.select(*LAP, thousandths("lap_duration").alias("millis"))
+    bests = timed.groupBy(*RUN).agg(F.min("millis").alias("best"))
+    slow = F.col("millis") * 100 > F.col("best") * (100 + slowdown_pct)
+    nth = F.row_number().over(Window.partitionBy("session_key").orderBy("lap_number"))
+    return (
+        join_on(timed, bests, RUN)
+        .groupBy("session_key", "lap_number")
+        .agg((F.count_if(slow) * 2 > F.count("*")).alias("neutralised"))
+        .where("neutralised")
+        .withColumn("stretch", F.col("lap_number").cast("long") - nth)
+        .groupBy("session_key", "stretch")
+        .agg(F.min("lap_number").alias("first_lap"), F.max("lap_number").alias("last_lap"))
+        .drop("stretch")
+    )
+
+
 def approx_lap_quantiles(
     laps: DataFrame, sessions: DataFrame, rank_error: float = 0.002
 ) -> DataFrame:

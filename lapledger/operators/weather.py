@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import WEATHER_MEASURES
 from lapledger.functions.exact import (
+    SCALE,
     Rounding,
     fraction_order,
     from_thousandths,
@@ -21,6 +22,7 @@ SESSION_LABELS = ("session_type", "session_name", "year", "circuit_short_name")
 
 # The marker size that a wind compass gives to each metre per second.
 WIND_WEIGHT = 30
+COMPASS_POINTS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 Precision = Mapping[str, Rounding | None]
 
@@ -62,7 +64,7 @@ def resample_weather(
     """Means of the seven measures in buckets aligned to the UTC clock and dated by their start.
 
     A bucket in which a measure has no reading is dropped, and gaps are not filled. Wind direction
-    is averaged like any other number, so 350 and 10 degrees give 180; use ``wind_polar`` where
+    is averaged like any other number, so 350 and 10 degrees give 180; use ``wind_rose`` where
     the true bearing matters. This works on streams too.
     """
     start = F.timestamp_seconds(F.floor(F.unix_seconds("date") / seconds) * seconds)
@@ -157,3 +159,28 @@ def wind_polar(weather: DataFrame, sessions: DataFrame) -> DataFrame:
         "wind_speed",
         (F.col("wind_speed") * WIND_WEIGHT).alias("weight"),
     )
+
+
+def wind_rose(weather: DataFrame, sessions: DataFrame) -> DataFrame:
+    """How often and how hard the wind blew from each compass point, per circuit.
+
+    This is ``wind_polar`` reduced to what can still be drawn when there are millions of samples.
+    """
+    width = 360 / len(COMPASS_POINTS)
+    nearest = F.pmod(F.floor(F.col("wind_direction") / width + 0.5), F.lit(len(COMPASS_POINTS)))
+    measured = weather.dropna(subset=["wind_direction", "wind_speed"])
+    per_session = _sums(measured, ["session_key", nearest.alias("point")], ["wind_speed"])
+    share = from_thousandths(f"n_samples * 100 * {SCALE}", "all_samples", half_even(1))
+    return (
+        stamp_session(per_session, sessions, ["location"])
+        .groupBy("location", "point")
+        .agg(F.sum("n_samples").alias("n_samples"), F.sum("wind_speed").alias("wind_speed"))
+        .withColumn("all_samples", F.sum("n_samples").over(Window.partitionBy("location")))
+        .select(
+            "location",
+            F.get(F.lit(list(COMPASS_POINTS)), F.col("point").cast("int")).alias("direction"),
+            "n_samples",
+            share.alias("share_pct"),
+            from_thousandths("wind_speed", "n_samples").alias("avg_wind_speed"),
+        )
+    )

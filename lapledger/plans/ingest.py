@@ -33,15 +33,14 @@ def ingest_all_feeds(
     """
     folder = output_folder(spark, output_dir)
     saved = for_endpoints(TimingTables(spark, data_dir).feed_responses, *ENDPOINT_TABLES)
-    chosen = latest_usable(saved).select(*REQUEST, "response_id", "n_records", "status", "body")
+    chosen = latest_usable(saved).select(*REQUEST, "response_id", "n_records", "records")
     filed = scratch_folder(spark, "responses")
     try:
         chosen.write.partitionBy("endpoint").parquet(str(filed))
         chosen = spark.read.schema(chosen.schema).parquet(str(filed))
 
         def load(endpoint: str) -> None:
-            judged = responses.judge_responses(for_endpoints(chosen, endpoint))
-            rows = responses.typed_records(judged, endpoint)
+            rows = responses.typed_records(for_endpoints(chosen, endpoint), endpoint)
             replace_table(rows, folder, ENDPOINT_TABLES[endpoint])
 
         side_by_side(spark, load, ENDPOINT_TABLES)

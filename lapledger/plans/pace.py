@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.domain import CIRCUIT_YEAR, LAP, LAST_SEASON
 from lapledger.operators import laps, pace
 from lapledger.operators.laps import clean_laps, flying_laps, timed_laps
-from lapledger.operators.sessions import circuit_races, located
+from lapledger.operators.sessions import circuit_races, located, stamp_session
 from lapledger.sources.tables import TimingTables
 
 
@@ -85,6 +85,18 @@ def sector_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return laps.sector_times(clean_laps(TimingTables(spark, data_dir).laps))
 
 
+def ideal_lap_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each car's best lap of a session fell short of its three best sectors."""
+    return pace.ideal_laps(clean_laps(TimingTables(spark, data_dir).laps))
+
+
+def caution_periods(spark: SparkSession, data_dir: str, *, slowdown_pct: int = 20) -> DataFrame:
+    """Find the race laps run under caution or in a downpour, which distort every mean lap time."""
+    tables = TimingTables(spark, data_dir)
+    periods = pace.caution_periods(flying_laps(tables.laps), slowdown_pct)
+    return stamp_session(periods, circuit_races(tables.sessions, years=None), CIRCUIT_YEAR)
+
+
 def laps_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every clean lap time with its circuit, season, session, driver and team."""
     tables = TimingTables(spark, data_dir)

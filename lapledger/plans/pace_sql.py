@@ -108,6 +108,31 @@ SELECT session_key, driver_number, lap_number,
 FROM clean
 """
 
+IDEAL_LAP_GAP = f"""
+WITH {CLEAN_LAPS}
+SELECT session_key, driver_number, min(lap_duration) AS best_lap,
+    round(min(duration_sector_1) + min(duration_sector_2) + min(duration_sector_3), 3) AS ideal_lap,
+    round(best_lap - ideal_lap, 3) AS gap
+FROM clean GROUP BY session_key, driver_number
+"""
+
+CAUTION_PERIODS = f"""
+WITH judged AS (
+    SELECT session_key, lap_number, 5 * {milli("lap_duration")}
+        > 6 * min({milli("lap_duration")}) OVER (PARTITION BY session_key, driver_number) AS slow
+    FROM laps WHERE NOT is_pit_out_lap AND NOT isnan(lap_duration)
+), slowed AS (
+    SELECT session_key, list(lap_number ORDER BY lap_number) AS numbers
+    FROM (SELECT session_key, lap_number FROM judged GROUP BY ALL HAVING avg(slow::INT) > 0.5)
+    GROUP BY session_key
+)
+SELECT session_key,
+    unnest(list_filter(numbers, lambda n: NOT list_contains(numbers, n - 1))) AS first_lap,
+    unnest(list_filter(numbers, lambda n: NOT list_contains(numbers, n + 1))) AS last_lap,
+    location, year
+FROM slowed JOIN sessions USING (session_key) WHERE {CIRCUIT_RACE}
+"""
+
 LAPS_WITH_CONTEXT = f"""
 WITH {CLEAN_LAPS}
 SELECT location, year, session_name, session_key, driver_number, lap_number, full_name, team_name,

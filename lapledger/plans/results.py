@@ -26,6 +26,13 @@ def championship_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.championship_progression(results)
 
 
+def constructor_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the race points per season and team, to set against the published tables."""
+    tables = TimingTables(spark, data_dir)
+    results = standings.race_results(tables.laps, tables.positions, tables.sessions)
+    return drivers.constructor_points(results, tables.drivers)
+
+
 def latest_standings(spark: SparkSession, data_dir: str, *, year: int = LAST_SEASON) -> DataFrame:
     """Show the championship table published after a season's race with the largest key."""
     tables = TimingTables(spark, data_dir)

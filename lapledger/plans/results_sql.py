@@ -12,6 +12,14 @@ FROM scored
 WINDOW season AS (PARTITION BY year, driver_number ORDER BY date_start NULLS LAST, session_key)
 """
 
+CONSTRUCTOR_POINTS = f"""
+WITH {SCORED_RESULTS}, teams AS (
+    SELECT session_key, driver_number, min(team_name) AS team_name FROM drivers GROUP BY ALL
+)
+SELECT year, team_name, count(*) AS n_starts, sum(points)::BIGINT AS points
+FROM scored JOIN teams USING (session_key, driver_number) WHERE team_name IS NOT NULL GROUP BY ALL
+"""
+
 LATEST_STANDINGS = f"""
 SELECT * REPLACE ({known("points_current")} AS points_current) FROM championship_drivers
 WHERE session_key = (

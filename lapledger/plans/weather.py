@@ -46,6 +46,12 @@ def race_wind_polar(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.wind_polar(tables.weather, races_only(tables.sessions))
 
 
+def race_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from where and how hard the wind blows during each circuit's races."""
+    tables = TimingTables(spark, data_dir)
+    return weather.wind_rose(tables.weather, circuit_races(tables.sessions, years=None))
+
+
 def weather_statistics(
     spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
 ) -> DataFrame:

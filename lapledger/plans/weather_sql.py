@@ -6,6 +6,7 @@ from lapledger.plans.common_sql import (
     IN_SEASONS,
     WEATHER_BUCKETS,
     distribution_per_measure,
+    even,
     known,
     mean,
 )
@@ -43,6 +44,22 @@ SELECT location, session_key, date, radians({known("wind_direction")}) AS angle_
 FROM weather JOIN sessions USING (session_key) WHERE session_name = 'Race'
 """
 
+RACE_WIND_ROSE = f"""
+WITH points AS (
+    SELECT location, wind_speed, ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][
+        1 + (floor((wind_direction + 22.5) / 45)::BIGINT % 8 + 8) % 8] AS direction
+    FROM weather JOIN sessions USING (session_key)
+    WHERE {CIRCUIT_RACE} AND NOT isnan(wind_direction) AND NOT isnan(wind_speed)
+), counted AS (
+    SELECT location, direction, count(*) AS n_samples, {mean("wind_speed")} AS avg_wind_speed,
+        sum(count(*)) OVER (PARTITION BY location) AS n_all
+    FROM points GROUP BY location, direction
+)
+SELECT location, direction, n_samples, {even("n_samples * 100000", "n_all", 1)} AS share_pct,
+    avg_wind_speed
+FROM counted
+"""
+
 WEATHER_STATISTICS = f"""
 WITH {WEATHER_BUCKETS} {distribution_per_measure("buckets", WEATHER_MEASURES)}
 """

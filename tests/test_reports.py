@@ -2,8 +2,10 @@
 
 import pytest
 
+from lapledger.functions.exact import half_even
 from lapledger.operators import pits as pit_operators
 from lapledger.operators.laps import clean_laps, rejected_laps
+from lapledger.operators.tyres import avg_stint_length
 from lapledger.plans import adhoc, pace, pits, results, tyres, weather
 from lapledger.sources.tables import TimingTables
 from tests.rows import NAN, at, entry, lap, rows_of, sample, session, write_tables
@@ -72,6 +74,19 @@ def test_a_record_needs_no_sectors_and_its_holder_no_entry(spark, data):
     assert rows_of(pace.lap_record_improvement(spark, data)) == [("Monza", 2022, 2025, -0.954, 1)]
 
 
+def test_a_caution_slows_most_of_the_field_and_a_spin_only_one_car(spark, data):
+    slow = {80: {2, 4, 5, 8}, 90: {4, 5, 8}, 200: {5}}
+    laps = [lap(1, car, n, car * (1.5 if n in slow[car] else 1)) for car in slow for n in range(9)]
+    write_tables(data, sessions=[session(1)], laps=laps)
+    assert rows_of(pace.caution_periods(spark, data), "first_lap", "last_lap") == [(4, 5), (8, 8)]
+
+
+def test_the_ideal_lap_joins_sectors_of_different_laps(spark, data):
+    laps = [lap(1, 7, 1, 89.9, duration_sector_1=29.9), lap(1, 7, 2, 89.8, duration_sector_3=29.8)]
+    write_tables(data, laps=laps)
+    assert rows_of(pace.ideal_lap_gap(spark, data)) == [(1, 7, 89.8, 89.7, 0.1)]
+
+
 def test_the_later_of_overlapping_stints_rules_only_while_it_lasts(spark, data):
     write_tables(
         data,
@@ -148,6 +163,13 @@ def test_one_offs_are_listed_last_however_many_they_are(spark, data):
     assert rows_of(rare) == [("Monza", 1, 2, 0.5)]
 
 
+def test_mean_stint_lengths_can_be_rounded_either_way(spark):
+    schema = "location string, year int, compound string, stint_length int"
+    stints = spark.createDataFrame([("Ås", 2024, "SOFT", n) for n in (12, 12, 12, 13)], schema)
+    assert rows_of(avg_stint_length(stints), "avg_stint_length") == [(12.3,)]
+    assert rows_of(avg_stint_length(stints, half_even(1)), "avg_stint_length") == [(12.2,)]
+
+
 def test_a_tie_for_most_stops_leaves_no_second_rank(spark, data):
     race_with_strategies(data, [["SOFT"] * 4, ["SOFT"] * 4, ["SOFT"] * 3])
     assert rows_of(tyres.pit_stops_per_driver(spark, data), "rank") == [(1,), (1,), (3,)]
@@ -185,6 +207,15 @@ def test_climate_weighs_buckets_and_not_samples(spark, data):
     assert rows_of(weather.race_track_temp_by_year(spark, data)) == [("Monza", 2024, 22.0)]
 
 
+def test_wind_from_either_side_of_north_is_northerly(spark, data):
+    samples = [sample(1, 0, 2.0, wind_direction=degrees) for degrees in (350.0, 10.0, 22.5)]
+    write_tables(data, sessions=[session(1)], weather=samples)
+    assert rows_of(weather.race_wind_rose(spark, data)) == [
+        ("Monza", "N", 2, 66.7, 2.0),
+        ("Monza", "NE", 1, 33.3, 2.0),
+    ]
+
+
 def test_own_sql_reads_raw_and_derived_tables_with_parameters(spark, data):
     race_with_stops(data, [("A", 24.0), ("B", 31.0)])
     statement = """
