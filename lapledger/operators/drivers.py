@@ -154,10 +154,9 @@ def driver_team_history(
     No number's whole career is sorted in one task. Stretches with one team are found within short
     periods, and one summary row per period then tells which of them carry on from the one before.
     """
-    dated = sessions.where("date_start IS NOT NULL")
     period = F.floor(F.unix_seconds("date_start") / (period_days * 86_400))
-    entries = stamp_session(run_teams(drivers), dated, ["date_start"])
-    stretches = _team_stretches(entries.withColumn("period", period))
+    dated = sessions.withColumn("period", period).where("period IS NOT NULL")
+    stretches = _team_stretches(stamp_session(run_teams(drivers), dated, ["date_start", "period"]))
     spell = (F.col("spells_before") + F.col("stretch")).cast("int").alias("spell")
     ends_at = F.coalesce("next_stretch_from", "next_period_from")
     return (

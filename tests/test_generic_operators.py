@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.exact import half_even
 from lapledger.models.teammates import connected_components
 from lapledger.operators import frames, joins, ranking, statistics
+from lapledger.operators.asof import asof_join
 from tests.rows import NAN, at, rows_of, sort_rows
 
 
@@ -20,8 +21,8 @@ def test_keys_of_different_widths_still_join(spark):
     assert rows_of(joined) == [(None, "c", None), (1, "a", "A"), (2, "b", None)]
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 60, 10**6])
-def test_asof_join_finds_the_latest_entry_however_time_is_sliced(spark, slice_seconds):
+@pytest.mark.parametrize(("short_log_rows", "slice_seconds"), [(99, 2), (0, 1), (0, 60), (0, 9999)])
+def test_asof_join_finds_the_latest_entry_either_way(spark, short_log_rows, slice_seconds):
     rng = Random(slice_seconds)
     moments = [at(rng.randint(0, 400) / 2) for _ in range(25)] + [at(days=-30_000), at(days=900)]
     values = [None, 1, 2]
@@ -32,12 +33,13 @@ def test_asof_join_finds_the_latest_entry_however_time_is_sliced(spark, slice_se
         before = [row[1:] for row in log if row[0] == key and moment and row[1] <= moment]
         return sort_rows(before)[-1][1:] if before else (None, None)
 
-    found = joins.asof_join(
+    found = asof_join(
         spark.createDataFrame(events, "k int, moment timestamp"),
         spark.createDataFrame(log, "k int, date timestamp, a int, b int"),
         ["k"],
         "moment",
         ["a", "b"],
+        short_log_rows,
         slice_seconds,
     )
     assert rows_of(found) == sort_rows((*event, *latest(*event)) for event in events)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lapledger.operators import joins, positions
+from lapledger.operators.asof import asof_join
 from lapledger.operators.sessions import stamp_session
 from lapledger.plans import pace, pits, results, tyres
 from lapledger.session import overridden
@@ -86,6 +87,14 @@ def test_repeats_in_both_feeds_are_multiplied_as_numbers_not_as_rows(spark, data
     assert pits.slowest_stops(spark, data).count() == 10
 
 
+def test_a_dense_log_is_not_compared_with_every_event(spark):
+    ticks = spark.range(300_000).selectExpr("1 AS k", "id")
+    log = ticks.selectExpr("k", "timestamp_millis(2 * id) AS date", "id AS found")
+    events = ticks.selectExpr("k", "timestamp_millis(2 * id + 1) AS moment", "id")
+    joined = asof_join(events, log, ["k"], "moment", ["found"])
+    assert joined.where("found = id").count() == 300_000
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, odd_dir, plan_of):
     plan = plan_of(pace.lap_record_improvement(spark, odd_dir).where("location = 'Monza'"))
     assert "EqualTo(location,Monza)" in plan and "EqualTo(session_name,Race)" in plan
