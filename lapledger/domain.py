@@ -1,5 +1,6 @@
 """Names and defaults that the whole library shares."""
 
+# The seasons and the circuit that jobs cover unless told otherwise.
 SEASONS = (2023, 2024, 2025)
 LAST_SEASON = max(SEASONS)
 HOME_CIRCUIT = "Monza"
@@ -14,6 +15,7 @@ CIRCUIT_YEAR = ("location", "year")
 
 SECTORS = ("duration_sector_1", "duration_sector_2", "duration_sector_3")
 
+# What a circuit's weather station measures.
 WEATHER_MEASURES = (
     "pressure",
     "track_temperature",

@@ -10,7 +10,6 @@ from lapledger.operators.weather import session_means
 from lapledger.session import side_by_side
 from lapledger.sources.scratch import materialize
 
-# Regimes are numbered by the first of these.
 FEATURES = ("track_temperature", "air_temperature", "humidity", "wind_speed", "rainfall")
 
 
@@ -33,10 +32,10 @@ def weather_regimes(weather: DataFrame, n_regimes: int = 4, restarts: int = 3) -
     fits = side_by_side(weather.sparkSession, lambda start: start.fit(points), starts)
     fits.sort(key=lambda fit: fit.summary.trainingCost)
     best = next((fit for fit in fits if all(fit.summary.clusterSizes)), fits[0])
-    centres = best.clusterCenters()
-    by_warmth = sorted(range(k), key=lambda cluster: tuple(centres[cluster]))
-    numbers = {cluster: place for place, cluster in enumerate(by_warmth, start=1)}
-    return best.transform(points).select(*shown, lookup("prediction", numbers, 0).alias("regime"))
+    clustered = best.transform(points)
+    warmth = dict(clustered.groupBy("prediction").avg("track_temperature").take(k))
+    numbers = {cluster: place for place, cluster in enumerate(sorted(warmth, key=warmth.get), 1)}
+    return clustered.select(*shown, lookup("prediction", numbers, 0).alias("regime"))
 
 
 def _standardized(sessions: DataFrame) -> Column:
