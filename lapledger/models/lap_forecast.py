@@ -13,6 +13,7 @@ from lapledger.domain import LAP, QUALIFYING, RUN
 from lapledger.operators.joins import join_on
 from lapledger.operators.laps import with_tyre
 from lapledger.operators.sessions import circuit_races, stamp_session
+from lapledger.operators.statistics import median
 from lapledger.operators.weather import rain_share
 from lapledger.session import side_by_side
 from lapledger.sources.scratch import Materializer, cached, materialize
@@ -66,33 +67,19 @@ def forecast_lap_times(
         keep,
         [_race_laps(laps, stints, sessions), _warm_up_runs(laps, sessions, rain)],
     )
-    circuits = keep(_usual_times(examples.where(in_training & (F.col("actual") > 0))))
-    overall = circuits.where("location IS NULL").select("usual").scalar()
-    races = (
-        circuit_races(sessions, years=None)
-        .transform(join_on, circuits, ["location"], "left")
-        .transform(join_on, _weekend_pace(warm_ups, circuits, in_training), ["meeting_key"], "left")
-        .join(rain, "session_key", "left")
-        .withColumn("baseline", F.coalesce("usual", overall, F.lit(FALLBACK_SECONDS)))
-        .select(
-            "session_key",
-            "baseline",
-            "rain_share",
-            F.isnotnull("usual").alias("circuit_seen"),
-            F.coalesce("pace", F.log("baseline")).alias("pace"),
-        )
-    )
+    usable = in_training & (F.col("actual") > 0)
+    circuits = keep(_usual_times(examples.where(usable)))
+    weekends = _weekend_pace(warm_ups, circuits, in_training)
+    races = keep(_race_outlook(sessions, circuits, weekends, rain))
     form = warm_ups.groupBy("meeting_key", "driver_number").agg(F.avg("gap").alias("form"))
     features = (
-        join_on(examples, keep(races), ["session_key"])
+        join_on(examples, races, ["session_key"])
         .transform(join_on, form, ["meeting_key", "driver_number"], "left")
         .selectExpr("*", *(f"coalesce(double({sql}), 0) AS {n}" for n, sql in FEATURES.items()))
     )
-    adjustment = _fit(features.where(in_training & (F.col("actual") > 0)))
-    predicted = F.exp(F.col("pace") + _clipped(adjustment, MAX_ADJUSTMENT))
-    return features.where(~in_training).select(
-        *LAP, "actual", predicted.alias("predicted"), "baseline"
-    )
+    adjustment = _clipped(_fit(features.where(usable)), MAX_ADJUSTMENT)
+    predicted = F.exp(F.col("pace") + adjustment).alias("predicted")
+    return features.where(~in_training).select(*LAP, "actual", predicted, "baseline")
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
@@ -122,34 +109,53 @@ def _race_laps(laps: DataFrame, stints: DataFrame, sessions: DataFrame) -> DataF
 
 
 def _usual_times(training: DataFrame) -> DataFrame:
-    """The estimated median lap of each circuit, and of all laps in a row without a location."""
-    return training.rollup("location").agg(F.percentile_approx("actual", 0.5).alias("usual"))
+    """The ``usual`` lap of each circuit, its median, and of all laps in a row without location."""
+    also_overall = F.explode(F.array("location", F.lit(None)))
+    return median(training.withColumn("location", also_overall), "actual", ["location"], "usual")
 
 
 def _warm_up_runs(laps: DataFrame, sessions: DataFrame, rain: DataFrame) -> DataFrame:
-    """Each dry warm-up run with the ``level`` of its session's best laps and its own ``gap``."""
+    """Each dry warm-up run with its session's median best lap, ``level``, and its ``gap`` to it."""
     dry = sessions.where(F.col("session_name").isin(*WARM_UP_SESSIONS)).join(
         rain.where(F.col("rain_share") > MAX_DRY_RAIN_SHARE), "session_key", "left_anti"
     )
-    best = laps.where("lap_duration > 0").groupBy(*RUN).agg(F.log(F.min("lap_duration")).alias("y"))
-    levels = best.groupBy("session_key").agg(F.percentile_approx("y", 0.5).alias("level"))
+    runs = laps.where("lap_duration > 0").groupBy(*RUN).agg(F.min("lap_duration").alias("best"))
+    levels = median(runs, "best", ["session_key"], "level")
     levels = stamp_session(levels, dry, ["meeting_key", "location", "year", "session_name"])
-    gap = _clipped(F.col("y") - F.col("level"), MAX_FORM)
-    return join_on(best, levels, ["session_key"]).withColumn("gap", gap)
+    gap = _clipped(F.expr("ln(best / level)"), MAX_FORM)
+    return join_on(runs, levels, ["session_key"]).withColumn("gap", gap).drop("best")
 
 
 def _weekend_pace(warm_ups: DataFrame, circuits: DataFrame, in_training: Column) -> DataFrame:
     """Each weekend's race ``pace``: its sessions' levels, less what their kind usually gains."""
-    levels = warm_ups.drop("driver_number", "y", "gap").distinct()
-    usual_lead = (
-        join_on(levels.where(in_training), circuits, ["location"])
-        .groupBy("session_name")
-        .agg(F.percentile_approx(F.col("level") - F.log("usual"), 0.5).alias("lead"))
-    )
+    levels = warm_ups.drop("driver_number", "gap").distinct()
+    known = join_on(levels.where(in_training), circuits, ["location"])
+    usual_lead = median(known, "100 * ln(level / usual)", ["session_name"], "lead_pct")
     return (
         join_on(levels, usual_lead, ["session_name"], "left")
         .groupBy("meeting_key")
-        .agg(F.avg(F.col("level") - F.coalesce("lead", F.lit(0.0))).alias("pace"))
+        .agg(F.expr("avg(ln(level) - coalesce(lead_pct, 0) / 100) AS pace"))
+    )
+
+
+def _race_outlook(
+    sessions: DataFrame, circuits: DataFrame, weekends: DataFrame, rain: DataFrame
+) -> DataFrame:
+    """What is known about each race as a whole. Without a warm-up, history sets its pace."""
+    overall = circuits.where("location IS NULL").select("usual").scalar()
+    return (
+        circuit_races(sessions, years=None)
+        .transform(join_on, circuits, ["location"], "left")
+        .transform(join_on, weekends, ["meeting_key"], "left")
+        .join(rain, "session_key", "left")
+        .withColumn("baseline", F.coalesce("usual", overall, F.lit(FALLBACK_SECONDS)))
+        .select(
+            "session_key",
+            "baseline",
+            "rain_share",
+            F.isnotnull("usual").alias("circuit_seen"),
+            F.coalesce("pace", F.log("baseline")).alias("pace"),
+        )
     )
 
 

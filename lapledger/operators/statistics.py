@@ -46,6 +46,12 @@ def quartile(k: int) -> Column:
     return F.expr(f"sum(value * greatest({overlap}, 0))")
 
 
+def median(df: DataFrame, measure: str, by: Sequence[str], name: str) -> DataFrame:
+    """Each group's median, as the column ``name``."""
+    quadrupled = histogram(df, measure, by).groupBy(*by).agg(quartile(2).alias(name))
+    return quadrupled.withColumn(name, from_thousandths(name, 4))
+
+
 def describe(
     df: DataFrame, measure: str, by: Sequence[str] = (), rounding: Rounding | None = None
 ) -> DataFrame:

@@ -128,7 +128,7 @@ def test_the_lap_forecast_ignores_the_times_that_it_predicts(spark, sample_dir,
         [row[4] for row in rows_of(modelling.lap_time_forecast(spark, folder))]
         for folder in (sample_dir, write_tables(data, **tables))
     )
-    assert after == pytest.approx(before, rel=1e-6)
+    assert after == pytest.approx(before, rel=1e-10)
 
 
 def test_lap_forecasts_are_positive_and_finite_on_dirty_tables(spark, odd_dir):
