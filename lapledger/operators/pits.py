@@ -4,6 +4,8 @@ The statistics take timed stops that carry a ``location``. A stop may stand for
 ones through a ``copies`` column, which is how ``fitted_stops`` and ``with_crew`` deliver them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +22,19 @@ CREW = ("location", "team_name")
 MIN_CREW_STOPS = 3
 
 
-def pit_next_compound(pit_stops: DataFrame, stints: DataFrame, how: str = "left") -> DataFrame:
+def pit_next_compound(
+    pit_stops: DataFrame, stints: DataFrame, how: str = "left", keys: Sequence[str] = RUN
+) -> DataFrame:
     """Pair each stop with every stint of its run that starts on the following lap."""
     stops = pit_stops.withColumn("stint_lap_start", F.try_add("lap_number", F.lit(1)))
     starts = stints.drop("lap_end").withColumn("stint_lap_start", F.col("lap_start"))
-    return join_on(stops, starts, [*RUN, "stint_lap_start"], how)
+    return join_on(stops, starts, [*keys, "stint_lap_start"], how)
 
 
-def tyre_changes(pit_stops: DataFrame, stints: DataFrame) -> DataFrame:
+def tyre_changes(pit_stops: DataFrame, stints: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
     """The pairs of ``pit_next_compound`` in which the stop is timed and the compound known."""
     timed = pit_stops.where("pit_duration IS NOT NULL")
-    return pit_next_compound(timed, stints.where("compound IS NOT NULL"), "inner")
+    return pit_next_compound(timed, stints.where("compound IS NOT NULL"), "inner", keys)
 
 
 def fitted_stops(pit_stops: DataFrame, stints: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from lapledger.operators.positions import latest_positions
 from lapledger.operators.weather import resample_weather
 from lapledger.sources.files import SharedPath
 from lapledger.sources.scratch import output_folder
+from lapledger.sources.tables import read_table, replace_table, table_path
 from lapledger.streaming.dedupe import first_arrivals
-from lapledger.streaming.feeds import BACKLOG_BATCHES, state_partitions_for, stream_table
+from lapledger.streaming.feeds import BACKLOG_BATCHES, backlog, state_partitions_for, stream_table
+from lapledger.streaming.salting import SALTS, hot_keys, salted
 from lapledger.streaming.sinks import LiveFolder, await_all
 
 
@@ -55,9 +57,20 @@ def stream_clean_laps(
 def stream_pit_compounds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Match pit stops to the tyre fitted while both feeds arrive, whichever comes first."""
-    live, (stops, stints) = _open(spark, data_dir, output_dir, every, "pit_stops", "stints")
-    matched = tyre_changes(stops, stints).select(*LAP, "pit_duration", "stint_number", "compound")
+    """Match pit stops to the tyre fitted while both feeds arrive, whichever comes first.
+
+    Runs that dominate the backlog at the first start are spread over several tasks from then on.
+    """
+    feeds = ("pit_stops", "stints")
+    live, (stops, stints) = _open(spark, data_dir, output_dir, every, *feeds)
+    folder = str(live.path / "checkpoints")
+    if not table_path(spark, folder, "hot_runs").exists():
+        arrived = (backlog(spark, data_dir, feed) for feed in feeds)
+        replace_table(hot_keys(*arrived, RUN), folder, "hot_runs")
+    stops, stints = salted(stops, stints, read_table(spark, folder, "hot_runs"), RUN)
+    matched = tyre_changes(stops, stints, [*RUN, *SALTS]).select(
+        *LAP, "pit_duration", "stint_number", "compound"
+    )
     await_all(live.start_appending(matched, "live_pit_compounds"))
     return live.read_appended(matched, "live_pit_compounds")
 

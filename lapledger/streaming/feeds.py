@@ -14,6 +14,14 @@ MAX_BATCH_BYTES = 64 << 30
 BYTES_PER_STATE_PARTITION = 1 << 20
 
 
+def backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """What a feed has delivered so far, which may be nothing. Its columns are checked."""
+    path = table_path(spark, data_dir, name)
+    if path.exists() and not path.usage().n_bytes:
+        return spark.createDataFrame([], SCHEMAS[name])
+    return TimingTables(spark, data_dir).complete(name)
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -30,12 +38,10 @@ def stream_table(
     Spark cannot stream a single file, so the first run cuts such a table into deliveries under
     ``work_dir``, in its own row order.
     """
-    source = table_path(spark, data_dir, name)
-    if source.usage().n_bytes:
-        table = TimingTables(spark, data_dir).complete(name)
-        if not source.is_folder():
-            source = SharedPath(spark, work_dir) / "deliveries" / name
-            _cut_into_files(table, source, batches or 1)
+    source, arrived = table_path(spark, data_dir, name), backlog(spark, data_dir, name)
+    if not source.is_folder():
+        source = SharedPath(spark, work_dir) / "deliveries" / name
+        _cut_into_files(arrived, source, batches or 1)
     share = math.ceil(source.usage().n_bytes / batches) if batches else MAX_BATCH_BYTES
     reader = spark.readStream.schema(SCHEMAS[name]).options(
         maxBytesPerTrigger=max(1, min(share, MAX_BATCH_BYTES)),

@@ -1,0 +1,49 @@
+"""Spreading the hot keys of a join between two streams over several state partitions.
+
+Adaptive execution cannot split a key that has state. So a hot key gets a grid of salts: a row of
+one side picks a line of the grid and is copied along it, a row of the other side picks a column,
+and every pair meets in exactly one cell. The grid must not change while a checkpoint lives.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = ("_left_salt", "_right_salt")
+MIN_ROWS_PER_SALT = 50_000
+
+
+def hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], min_rows: int = MIN_ROWS_PER_SALT
+) -> DataFrame:
+    """The keys that outweigh a partition in either stored table, with their numbers of salts.
+
+    A table cannot have more such keys than there are partitions, which bounds the result.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def heavy(table: DataFrame, salt: str) -> DataFrame:
+        share = max(table.count() / partitions, min_rows)
+        counted = table.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias(salt))
+        return counted.where(F.col(salt) > 1)
+
+    return heavy(left, SALTS[0]).join(heavy(right, SALTS[1]), list(keys), "full")
+
+
+def salted(
+    left: DataFrame, right: DataFrame, hot: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both streams with the ``SALTS`` to join on besides their keys. Only hot keys are copied."""
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The file split tells copies of a row apart, and is the same when a task is run again.
+        origin = F.hash(F.spark_partition_id(), *rows.columns)
+        return (
+            rows.join(F.broadcast(hot), list(keys), "left")
+            .fillna(1, subset=SALTS)
+            .withColumn(own, F.pmod(origin, own) + 1)
+            .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
+        )
+
+    return spread(left, *SALTS), spread(right, *reversed(SALTS))
