@@ -1,47 +1,49 @@
 """Upserts on plain Parquet, at a cost that follows the size of the change and not of the table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from lapledger.operators.joins import join_on
+from lapledger.schemas import BIGINT, schema_of
 from lapledger.sources.files import SharedPath
 from lapledger.sources.tables import publish_parquet
 
-_DELETED = "_deleted"
+# What having to open one more change set costs a reader, counted as bytes.
+CHANGE_SET_OVERHEAD = 128 << 20
 
 
 class KeyedTable:
-    """A folder of numbered Parquet folders: a snapshot, and the change sets that came after it.
+    """A Parquet snapshot, and the numbered change sets that came after it.
 
-    A change set replaces all earlier rows of the keys that it holds. Each folder appears by one
-    rename and is never touched again, so a stop at any point leaves a change either wholly
-    applied or not at all, and readers are never disturbed. One writer at a time is assumed.
+    ``snapshot-7`` holds the table as it was before change 7, and ``changes-7/change=<n>`` holds
+    the changes from there on. A change set replaces all earlier rows of the keys that it has.
+
+    Each folder appears by one rename and is never touched again, so a stop at any point leaves a
+    change either wholly applied or not at all, and readers are never disturbed. One writer at a
+    time is assumed.
     """
 
     def __init__(
         self, path: SharedPath, schema: StructType, keys: Sequence[str], compact_after: int = 32
     ):
         self._path = path
-        self._schema = StructType([*schema, StructField(_DELETED, BooleanType())])
+        self._schema = StructType([*schema, *schema_of(_deleted=BooleanType(), change=BIGINT)])
         self._columns = schema.names
         self._keys = list(keys)
         self._compact_after = compact_after
 
-    def exists(self) -> bool:
-        return self.has_change(0)
-
     def has_change(self, number: int) -> bool:
         """Whether the change of that number, or a later one, is already stored."""
         return number < self._next_number()
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run has done so."""
-        if not self.exists():
-            publish_parquet(rows.select(*self._columns), self._folder("snapshot", 0))
+        snapshot, _ = self._current()
+        if not snapshot.exists():
+            publish_parquet(rows.select(*self._columns), snapshot)
 
     def upsert(
         self, rows: DataFrame, number: int | None = None, delete_where: Column | None = None
@@ -50,60 +52,59 @@ class KeyedTable:
 
         A row that meets ``delete_where`` clears its key without taking its place. A caller that
         numbers its changes, as a stream does its batches, may send one again without effect.
+
+        The table is rewritten only when at least ``compact_after`` change sets together outweigh
+        the snapshot, so rewriting adds a constant share to the cost of each change.
         """
         if number is None:
             number = self._next_number()
         elif self.has_change(number):
             return
+        snapshot, changes = self._current()
         deleted = F.lit(False) if delete_where is None else delete_where
-        changes = rows.select(*self._columns, deleted.alias(_DELETED))
-        publish_parquet(changes, self._folder("changes", number), skip_empty=True)
-        if len(self._current()[1]) >= self._compact_after:
-            self.compact()
+        change = rows.select(*self._columns, deleted.alias("_deleted"))
+        publish_parquet(change, changes / f"change={number}", skip_empty=True)
+        n_changes = len(_numbers(changes, "change="))
+        if n_changes >= self._compact_after:
+            weight = changes.usage().n_bytes + n_changes * CHANGE_SET_OVERHEAD
+            if not snapshot.exists() or weight >= snapshot.usage().n_bytes:
+                self.compact()
 
     def compact(self) -> None:
         """Fold the change sets into a new snapshot. Lower-numbered folders are then unused."""
-        changes = self._current()[1]
-        if changes:
-            publish_parquet(self._resolve(), self._folder("snapshot", changes[-1]))
+        folded = self._path / f"snapshot-{self._next_number()}"
+        if not folded.exists():
+            publish_parquet(self._resolve(), folded)
 
     def read(self, with_deleted: bool = False) -> DataFrame:
         """The current rows; ``with_deleted`` adds the rows that only cleared their key."""
-        rows = self._resolve()
-        if not with_deleted:
-            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
+        rows = self._resolve() if with_deleted else self._resolve().where("_deleted IS NOT TRUE")
         return rows.select(*self._columns)
 
     def _resolve(self) -> DataFrame:
-        snapshot, changes = self._current()
-        stored = [self._load("snapshot", number) for number in snapshot]
-        stored += [self._load("changes", number) for number in changes]
-        if not stored:
-            return self._path.spark.createDataFrame([], self._schema)
-        rows = reduce(DataFrame.union, stored)
-        if len(stored) > 1:
-            later = reduce(DataFrame.union, stored[1:])
-            newest = later.groupBy(*self._keys).agg(F.max("_number").alias("_newest"))
-            rows = join_on(rows, newest, self._keys, "left_anti", where="_number < _newest")
-        return rows.drop("_number")
-
-    def _load(self, kind: str, number: int) -> DataFrame:
-        reader = self._path.spark.read.schema(self._schema)
-        return reader.parquet(str(self._folder(kind, number))).withColumn("_number", F.lit(number))
-
-    def _current(self) -> tuple[list[int], list[int]]:
-        """The number of the latest snapshot, if there is one, and of the change sets after it."""
-        found = {"snapshot": [], "changes": []}
-        for name in self._path.child_names():
-            kind, _, number = name.partition("-")
-            if kind in found:
-                found[kind].append(int(number))
-        snapshot = found["snapshot"][-1:]
-        return snapshot, [n for n in found["changes"] if n > max(snapshot, default=-1)]
+        snapshot, changes = map(self._load, self._current())
+        newest = changes.groupBy(*self._keys).agg(F.max("change").alias("_newest"))
+        outdated = "change IS DISTINCT FROM _newest"
+        rows = join_on(snapshot.unionByName(changes), newest, self._keys, "left_anti", outdated)
+        return rows.drop("change")
+
+    def _load(self, folder: SharedPath) -> DataFrame:
+        paths = [str(folder)] if folder.exists() else []
+        return folder.spark.read.schema(self._schema).parquet(*paths)
+
+    def _first_number(self) -> int:
+        return max(_numbers(self._path, "snapshot-"), default=0)
 
     def _next_number(self) -> int:
-        snapshot, changes = self._current()
-        return max(snapshot + changes, default=-1) + 1
+        _, changes = self._current()
+        return max((n + 1 for n in _numbers(changes, "change=")), default=self._first_number())
+
+    def _current(self) -> tuple[SharedPath, SharedPath]:
+        """Where the latest snapshot and its changes lie. Neither need exist yet."""
+        first = self._first_number()
+        return self._path / f"snapshot-{first}", self._path / f"changes-{first}"
+
 
-    def _folder(self, kind: str, number: int) -> SharedPath:
-        return self._path / f"{kind}-{number:010d}"
+def _numbers(folder: SharedPath, prefix: str) -> list[int]:
+    names = folder.child_names()
+    return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]

@@ -15,8 +15,10 @@ def read_response_files(spark: SparkSession, root: str) -> DataFrame:
     """Saved answers of the timing service, one per file, in the shape of ``feed_responses``.
 
     Files lie at ``<root>/<endpoint>/session_key=<n>/*.json``. An answer that was not asked for by
-    session, such as the session list, lies directly in its endpoint's folder and gets no key. The
-    time of a file's last change stands for the time of its fetch.
+    session, such as the session list, lies directly in its endpoint's folder and gets no key.
+
+    The files of one folder are attempts at the same request, of which only the latest usable one
+    is loaded later. The time of a file's last change stands for the time of its fetch.
     """
     return _whole_files(spark, root, "*.json").select(
         F.xxhash64("path").alias("response_id"),

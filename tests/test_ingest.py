@@ -116,7 +116,7 @@ def test_corrections_give_the_same_table_in_any_order(spark, data, out):
             (3, 73.0, 2, "inserted"),
             (4, 84.0, 1, "inserted"),
         ]
-    assert len(list((out / "in_order/lap_times").glob("changes-*"))) == 2
+    assert len(list((out / "in_order/lap_times").glob("*/change=*"))) == 2
     assert quarantined(spark, out / "in_order", "keyless_laps") == [(2, 5, '{"lap_number":9}')]
 
 
@@ -142,4 +142,4 @@ def test_a_weather_refresh_touches_only_refetched_sessions(spark, data, out):
             (4, at(0), 30.0, 14),
         ]
     assert starting_files < files_in(out)
-    assert len(list((out / "weather_buckets").glob("changes-*"))) == 1
+    assert len(list((out / "weather_buckets").glob("*/change=*"))) == 1

@@ -165,6 +165,13 @@ class TestKeyedTable:
         assert rows_of(current) == [(0, "v6"), *((k, "new") for k in range(1, 8))]
         assert len({os.path.dirname(file) for file in current.inputFiles()}) <= 3
 
+    def test_small_changes_do_not_rewrite_a_large_table(self, spark, table, rows, out, monkeypatch):
+        monkeypatch.setattr("lapledger.sources.keyed.CHANGE_SET_OVERHEAD", 1000)
+        table.create(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v"))
+        for number in range(4):
+            table.upsert(rows((number, "new")))
+        assert [folder.name for folder in out.glob("snapshot-*")] == ["snapshot-0"]
+
 
 def test_downloaded_files_become_rows(spark, tmp_path):
     files = {
