@@ -16,7 +16,7 @@ from lapledger.operators.responses import REQUEST, for_endpoints, latest_usable,
 from lapledger.operators.sessions import filter_years, in_sessions
 from lapledger.operators.weather import is_complete, weather_store
 from lapledger.schemas import ENDPOINT_TABLES
-from lapledger.session import side_by_side
+from lapledger.session import side_by_side, together
 from lapledger.sources.files import SharedPath
 from lapledger.sources.keyed import KeyedTable
 from lapledger.sources.scratch import cached, output_folder, scratch_folder
@@ -150,10 +150,11 @@ def lap_corrections_upsert(
     tables = TimingTables(spark, data_dir)
     start = corrections.starting_lap_times(tables.laps)
     store = KeyedTable(SharedPath(spark, folder) / "lap_times", start.schema, LAP)
-    store.create(start)
     with cached(corrections.refetched_laps(tables.feed_responses)) as refetched:
         keyless = refetched.where("raw IS NOT NULL").select("response_id", "session_key", "raw")
-        _quarantine(keyless, folder, "keyless_laps")
+        together(
+            spark, lambda: store.create(start), lambda: _quarantine(keyless, folder, "keyless_laps")
+        )
         store.upsert(corrections.lap_changes(refetched, store.read()))
     return store.read().drop("fetched_at")
 

@@ -1,9 +1,10 @@
 """The Spark session that the command line uses, and ways of running work on any session."""
 
+import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -60,3 +61,8 @@ def side_by_side(
             return [future.result() for future in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """``side_by_side`` for a few different actions."""
+    return side_by_side(spark, operator.call, actions)
