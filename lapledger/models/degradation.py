@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import LAP, RUN
 from lapledger.functions.exact import SCALE, thousandths, widened
-from lapledger.operators.joins import join_lap_ranges, per_lap_block
+from lapledger.operators.joins import has_large_group, join_lap_ranges, per_lap_block
 from lapledger.operators.sessions import stamp_session
 
+FEW_STINTS = 32
+
+# Stints that differ only in their number have the same points, and are fitted as one.
+_STINT = (*RUN, "lap_start", "lap_end", "compound", "n_stints", "location")
+
 
 def tyre_degradation(
-    laps: DataFrame, stints: DataFrame, sessions: DataFrame, max_seconds_lost: float = 5.0
+    laps: DataFrame,
+    stints: DataFrame,
+    sessions: DataFrame,
+    max_seconds_lost: float = 5.0,
+    few_stints: int = FEW_STINTS,
 ) -> DataFrame:
     """The slope of lap time on lap number, ``seconds_per_lap``, per circuit and compound.
 
@@ -18,38 +27,65 @@ def tyre_degradation(
     start is left out, and so are laps more than ``max_seconds_lost`` off the stint's best, which
     ran under caution. The slope is null unless some stint has two different lap numbers.
 
-    The fit needs only five sums per stint. One pass finds each stint's best lap and a second one
-    takes the sums, so no task has to hold a stint's laps.
+    One pass finds each stint's best lap and a second one takes five sums, so no task has to hold a
+    stint's laps. If some run has more than ``few_stints``, both passes first reduce the laps by
+    lap number, so that they are not paired with each of its overlapping stints.
     """
-    stint = (*RUN, "lap_start", "lap_end", "compound", "n_stints", "location")
-    points = laps.select(*LAP, thousandths("lap_duration").alias("millis"))
-    points = points.where("lap_number > 1 AND millis IS NOT NULL")
+    crowded, max_lost = has_large_group(stints, RUN, few_stints), round(max_seconds_lost * SCALE)
+    times = laps.select(*LAP, thousandths("lap_duration").alias("millis"))
+    times = times.where("lap_number > 1 AND millis IS NOT NULL")
     ranges = (
         stints.where("compound IS NOT NULL")
         .groupBy(*RUN, "lap_start", "lap_end", "compound")
         .agg(F.count_distinct("stint_number").alias("n_stints"))
+        .transform(stamp_session, sessions, ["location"])
     )
+    candidates = times.groupBy(*LAP).agg(F.min("millis").alias("millis")) if crowded else times
     with_best = (
-        join_lap_ranges(points, per_lap_block(stamp_session(ranges, sessions, ["location"])), RUN)
-        .groupBy(*stint)
+        join_lap_ranges(candidates, per_lap_block(ranges), RUN)
+        .groupBy(*_STINT)
         .agg(F.min("millis").alias("best"), F.min("lap_number").cast("long").alias("first_lap"))
     )
-    x, y = F.col("lap_number") - F.col("first_lap"), F.col("millis") - F.col("best")
-    sums = (
-        join_lap_ranges(points, per_lap_block(with_best), RUN)
-        .where(y <= round(max_seconds_lost * SCALE))
-        .groupBy(*stint)
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(x).alias("x"),
-            F.sum(y).alias("y"),
-            F.sum(x * x).alias("xx"),
-            F.sum(x * y).alias("xy"),
-        )
+    points = _shared_points if crowded else _points
+    return _pooled_slopes(points(times, with_best, max_lost))
+
+
+def _points(times: DataFrame, ranges: DataFrame, max_lost: int) -> DataFrame:
+    """Each range's laps near its ``best``: ``n`` is 1, and ``y`` the milliseconds lost."""
+    return (
+        join_lap_ranges(times, per_lap_block(ranges), RUN)
+        .selectExpr("*", "1L AS n", "millis - best AS y")
+        .where(F.col("y") <= max_lost)
+    )
+
+
+def _shared_points(times: DataFrame, ranges: DataFrame, max_lost: int) -> DataFrame:
+    """``_points`` summed by lap number, worked out once for all ranges that share a best lap."""
+    sharing = [*RUN, "best"]
+    hulls = ranges.groupBy(*sharing).agg(
+        F.min("lap_start").alias("lap_start"), F.max("lap_end").alias("lap_end")
+    )
+    per_lap = (
+        _points(times, hulls, max_lost)
+        .groupBy(*sharing, "lap_number")
+        .agg(F.sum("n").alias("n"), F.sum("y").alias("y"))
+    )
+    return join_lap_ranges(per_lap, per_lap_block(ranges), sharing)
+
+
+def _pooled_slopes(points: DataFrame) -> DataFrame:
+    """Least squares with one slope per circuit and compound, and one intercept per stint."""
+    x = F.col("lap_number") - F.col("first_lap")
+    y, n, n_stints = F.col("y"), F.col("n"), F.col("n_stints")
+    sums = points.groupBy(*_STINT).agg(
+        F.sum(n).alias("n"),
+        F.sum(x * n).alias("x"),
+        F.sum(y).alias("y"),
+        F.sum(x * x * n).alias("xx"),
+        F.sum(x * y).alias("xy"),
     )
-    n, n_stints = F.col("n"), F.col("n_stints")
     variation = (widened("xx") * n - widened("x") * F.col("x")).cast("double") / n
-    covariation = (widened("xy") * n - widened("x") * F.col("y")).cast("double") / n
+    covariation = (widened("xy") * n - widened("x") * y).cast("double") / n
     slope = F.try_divide(F.sum(covariation * n_stints), F.sum(variation * n_stints)) / SCALE
     return sums.groupBy("location", "compound").agg(
         F.sum(n_stints).alias("n_stints"),

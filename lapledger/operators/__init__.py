@@ -1,4 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They are lazy, but for two checks of size.
+"""Transformations from DataFrames to DataFrames. They are lazy, but for a few checks of size.
 
 They expect missing numbers as null, which is how ``lapledger.sources`` delivers them. Text always
 compares exactly, and repeated rows count unless a docstring says otherwise.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import join_on
+from lapledger.operators.joins import has_large_group, join_on
 
 SHORT_LOG_ROWS = 256
 SLICE_SECONDS = 600
@@ -29,9 +29,9 @@ def asof_join(
     join does the work. Otherwise a costlier way is taken that holds up under any skew.
     """
     entries = _one_per_instant(log, keys, values)
-    if log.groupBy(*keys).count().where(F.col("count") > short_log_rows).isEmpty():
-        return _join_periods(events, entries, keys, at)
-    return _join_timeline(events, entries, keys, at, values, slice_seconds)
+    if has_large_group(log, keys, short_log_rows):
+        return _join_timeline(events, entries, keys, at, values, slice_seconds)
+    return _join_periods(events, entries, keys, at)
 
 
 def _one_per_instant(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -52,6 +52,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def has_large_group(df: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
+    """Count now whether some key has more than ``max_rows``, too many to pair each with a fact."""
+    return not df.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty()
+
+
 def lap_block(lap: str) -> Column:
     """The block of lap numbers that a lap falls in: 0 to 63, 64 to 255, 256 to 575 and so on.
 

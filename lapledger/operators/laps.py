@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import LAP, RUN, SECTORS
+from lapledger.domain import CIRCUIT_YEAR, LAP, RUN, SECTORS
 from lapledger.functions.columns import is_present
 from lapledger.functions.exact import SCALE, thousandths
 from lapledger.functions.racing import driver_session_key
@@ -104,9 +104,13 @@ def lap_table(laps: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def laps_with_context(laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Each lap with its session and, once per listed variant, its driver; other laps drop out."""
-    stamped = stamp_session(laps, sessions, ["location", "year", "session_name"])
-    return join_on(stamped, drivers.select(*RUN, "full_name", "team_name").distinct(), RUN)
+    """Each lap once, with its session and its driver; a lap that lacks either drops out.
+
+    Where the entry list contradicts itself, the first name and team in alphabetical order count.
+    """
+    names = ("full_name", "team_name")
+    entries = first_per_key(drivers.select(*RUN, *names), RUN, ascending(*names))
+    return join_on(laps, stamp_session(entries, sessions, [*CIRCUIT_YEAR, "session_name"]), RUN)
 
 
 def lap_quality(laps: DataFrame) -> DataFrame:

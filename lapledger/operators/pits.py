@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import LAP, RUN
 from lapledger.functions.columns import sum_or_zero
 from lapledger.functions.exact import difference, from_thousandths, half_away, half_even
-from lapledger.operators.drivers import roster
+from lapledger.operators.drivers import roster, with_driver
 from lapledger.operators.frames import COPIES, copies_of
 from lapledger.operators.joins import join_on
 from lapledger.operators.ranking import ascending, running_totals, top_per_group
@@ -37,10 +37,14 @@ def tyre_changes(pit_stops: DataFrame, stints: DataFrame, keys: Sequence[str] =
     return pit_next_compound(timed, stints.where("compound IS NOT NULL"), "inner", keys)
 
 
-def fitted_stops(pit_stops: DataFrame, stints: DataFrame) -> DataFrame:
-    """``tyre_changes`` with one row per stop and compound, counting the pairs in ``copies``."""
-    starts = stints.groupBy(*RUN, "lap_start", "compound").agg(F.count("*").alias(COPIES))
-    return tyre_changes(pit_stops, starts)
+def fitted_stops(pit_stops: DataFrame, stints: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``tyre_changes`` with the pairs counted in ``copies`` rather than listed.
+
+    There is one row per stop and value of the stint columns to ``keep``.
+    """
+    known = stints.where("compound IS NOT NULL")
+    starts = known.groupBy(*RUN, "lap_start", *keep).agg(F.count("*").alias(COPIES))
+    return pit_next_compound(pit_stops.where("pit_duration IS NOT NULL"), starts, "inner")
 
 
 def with_crew(stops: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -184,10 +188,17 @@ def pit_crew_headline(stops: DataFrame, min_stops: int = MIN_CREW_STOPS) -> Data
     )
 
 
-def slowest_stops(stops: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` longest stops at each circuit. Identical stops each take a place."""
+def slowest_stops(stops: DataFrame, drivers: DataFrame | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` longest stops at each circuit. Identical stops each take a place.
+
+    Stops that do not name their driver yet need ``drivers``. Names only break ties between
+    identical stops, so they are looked up for the leading ones alone.
+    """
     shown = ("year", "name_acronym", "team_name", "lap_number", "compound", "pit_duration")
-    order = [F.desc("pit_duration"), *ascending(*LAP, "compound", "name_acronym", "team_name")]
+    order = [F.desc("pit_duration"), *ascending(*LAP, "compound")]
+    if drivers is not None:
+        stops = with_driver(top_per_group(stops, ["location"], order, n), drivers)
+    order += ascending("name_acronym", "team_name")
     each_copy = F.explode(F.sequence(F.lit(1), F.least(copies_of(stops), F.lit(n))))
     leading = top_per_group(stops, ["location"], order, n).withColumn("_copy", each_copy)
     return top_per_group(leading, ["location"], order, n).select("location", "place", *shown)

@@ -138,8 +138,10 @@ WITH {CLEAN_LAPS}
 SELECT location, year, session_name, session_key, driver_number, lap_number, full_name, team_name,
     lap_duration
 FROM clean JOIN sessions USING (session_key)
-JOIN (SELECT DISTINCT session_key, driver_number, full_name, team_name FROM drivers)
-    USING (session_key, driver_number)
+JOIN (
+    SELECT DISTINCT ON (session_key, driver_number) * FROM drivers
+    ORDER BY full_name NULLS LAST, team_name NULLS LAST
+) USING (session_key, driver_number)
 """
 
 LAP_CONDITIONS = f"""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.domain import CIRCUIT_YEAR, LAP, SEASONS
+from lapledger.domain import CIRCUIT_YEAR, LAP, RUN, SEASONS
 from lapledger.operators import pits
 from lapledger.operators.drivers import with_driver
 from lapledger.operators.pits import MIN_CREW_STOPS
@@ -19,8 +19,8 @@ def _race_pit_stops(tables: TimingTables, years: Sequence[int]) -> DataFrame:
     return stamp_session(tables.pit_stops, circuit_races(tables.sessions, years), CIRCUIT_YEAR)
 
 
-def _stops(tables: TimingTables, years: Sequence[int]) -> DataFrame:
-    return pits.fitted_stops(_race_pit_stops(tables, years), tables.stints)
+def _stops(tables: TimingTables, years: Sequence[int], *of_stint: str) -> DataFrame:
+    return pits.fitted_stops(_race_pit_stops(tables, years), tables.stints, of_stint)
 
 
 def _crew_stops(tables: TimingTables, years: Sequence[int]) -> DataFrame:
@@ -81,7 +81,7 @@ def pit_window_by_compound(
     spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
 ) -> DataFrame:
     """Show when in a race each compound gets fitted, per circuit."""
-    return pits.pit_window_by_compound(_stops(TimingTables(spark, data_dir), years))
+    return pits.pit_window_by_compound(_stops(TimingTables(spark, data_dir), years, "compound"))
 
 
 def pit_crew_ranking(
@@ -111,7 +111,7 @@ def slowest_stops(
 ) -> DataFrame:
     """List the slowest stops at each circuit."""
     tables = TimingTables(spark, data_dir)
-    return pits.slowest_stops(with_driver(_stops(tables, years), tables.drivers), n)
+    return pits.slowest_stops(_stops(tables, years, "compound"), tables.drivers, n)
 
 
 def stops_without_stint(
@@ -122,6 +122,6 @@ def stops_without_stint(
     The other pit reports leave these out, so this shows what they cannot see.
     """
     tables = TimingTables(spark, data_dir)
-    starts = tables.stints.select("session_key", "driver_number", "lap_start").distinct()
+    starts = tables.stints.select(*RUN, "lap_start").distinct()
     unmatched = pits.pit_next_compound(_race_pit_stops(tables, years), starts, "left_anti")
     return unmatched.select(*CIRCUIT_YEAR, *LAP, "pit_duration")

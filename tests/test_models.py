@@ -8,10 +8,15 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from lapledger.models.degradation import tyre_degradation
 from lapledger.models.regimes import FEATURES
+from lapledger.operators.laps import clean_laps
+from lapledger.operators.sessions import circuit_races
 from lapledger.plans import modelling, pace
 from lapledger.plans.common_sql import CIRCUIT_RACE, CLEAN_LAPS
-from tests.compare import duckdb_result
+from lapledger.plans.modelling_sql import TYRE_DEGRADATION_FIT
+from lapledger.sources.tables import TimingTables
+from tests.compare import assert_matches_sql, duckdb_result
 from tests.rows import lap, rows_of, sample, session, write_tables
 
 BOTH_TABLE_SETS = pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
@@ -103,6 +108,13 @@ def test_degradation_is_recovered_despite_starts_cautions_and_slow_cars(spark, d
     ]
 
 
+def test_degradation_is_the_same_when_stints_are_treated_as_crowded(spark, odd_dir):
+    tables = TimingTables(spark, odd_dir)
+    laps, races = clean_laps(tables.laps), circuit_races(tables.sessions)
+    fit = tyre_degradation(laps, tables.stints, races, few_stints=0)
+    assert_matches_sql(fit, odd_dir, TYRE_DEGRADATION_FIT)
+
+
 def test_the_lap_forecast_beats_the_circuit_median(spark, sample_dir, out):
     training, held_out = examples(sample_dir, RACE_LAPS)
     predicted = predictions_for(held_out, modelling.lap_time_forecast(spark, sample_dir, out))
