@@ -18,7 +18,7 @@ from lapledger.functions.racing import driver_session_key
 from lapledger.operators.asof import asof_join
 from lapledger.operators.frames import project_present
 from lapledger.operators.joins import join_lap_ranges, join_on
-from lapledger.operators.ranking import ascending, top_per_group
+from lapledger.operators.ranking import ascending, first_per_key, top_per_group
 from lapledger.operators.sessions import in_sessions, stamp_session
 from lapledger.operators.tyres import tyre_spans
 

@@ -87,6 +87,20 @@ def test_repeats_in_both_feeds_are_multiplied_as_numbers_not_as_rows(spark, data
     assert pits.slowest_stops(spark, data).count() == 10
 
 
+def test_names_are_looked_up_only_for_the_slowest_stops(spark, data):
+    write_tables(
+        data,
+        sessions=[session(1)],
+        drivers=[entry(1, 7, f"Team {n:05}") for n in range(30_000)],
+        pit_stops=[(1, 7, 20, n / 1000) for n in range(30_000)],
+        stints=[(1, 7, 2, 21, 53, "HARD")],
+    )
+    assert rows_of(pits.slowest_stops(spark, data, n=2), "team_name", "pit_duration") == [
+        ("Team 00000", 29.999),
+        ("Team 00001", 29.999),
+    ]
+
+
 def test_a_dense_log_is_not_compared_with_every_event(spark):
     ticks = spark.range(300_000).selectExpr("1 AS k", "id")
     log = ticks.selectExpr("k", "timestamp_millis(2 * id) AS date", "id AS found")
