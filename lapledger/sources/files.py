@@ -35,6 +35,11 @@ class SharedPath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The absolute address with its scheme, for clients other than Hadoop's."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())
