@@ -64,24 +64,31 @@ SELECT word, id FROM tokens WHERE final ORDER BY word, start
 
 # One contraction per step is quadratic in the length of a word. This query gives the same tokens
 # but takes, with the leftmost pair, all that would be contracted right after it: those of the same
-# rank, every other one where they overlap, unless the new token can form a pair of lower rank.
+# rank, every other one where they overlap, unless a new token forms a pair of lower rank.
 _CONTRACT_IN_SWEEPS = """
 WITH RECURSIVE tokens(word, start, id, final) AS (
     SELECT word, start, id, false FROM word_bytes
     UNION ALL (
         WITH pairs AS (
-            SELECT word, start, id, lead(id) OVER along AS next_id, row_number() OVER along AS place
+            SELECT word, start, id, row_number() OVER along AS place, lag(id) OVER along AS before,
+                   lead(id) OVER along AS next_id, lead(id, 2) OVER along AS after
             FROM tokens
             WHERE NOT final
             WINDOW along AS (PARTITION BY word ORDER BY start)
         ), lowest AS (
-            SELECT word, place, merged, undercut
+            SELECT word, place, merged, before, after
             FROM pairs JOIN merges USING (id, next_id)
             QUALIFY merged = min(merged) OVER (PARTITION BY word)
+        ), new_pairs AS (
+            SELECT word, merged AS rank, unnest([before, merged, merged]) AS id,
+                   unnest([merged, merged, after]) AS next_id
+            FROM lowest
         ), contracted AS (
             SELECT word, place, merged
             FROM (SELECT *, row_number() OVER (PARTITION BY word ORDER BY place) AS nth FROM lowest)
-            WHERE nth = 1 OR NOT undercut
+            WHERE nth = 1 OR word NOT IN (
+                SELECT word FROM new_pairs JOIN merges USING (id, next_id) WHERE merged < rank
+            )
             QUALIFY (place - min(place) OVER (PARTITION BY word, place - nth)) % 2 = 0
         )
         SELECT word, start, coalesce(merged, id), word NOT IN (SELECT word FROM contracted)
@@ -108,7 +115,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def _merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
-    """Every pair of tokens that spells another, and whether that one is part of a lower rank."""
+    """Every pair of tokens that spells another."""
     pairs = [
         (ranks[token[:cut]], ranks[token[cut:]], rank)
         for token, rank in ranks.items()
@@ -116,8 +123,7 @@ def _merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
         if token[:cut] in ranks and token[cut:] in ranks
     ]
     left, right, merged = np.array(pairs, np.int32).reshape(-1, 3).T
-    undercut = np.isin(merged, np.concatenate([left[left > merged], right[right > merged]]))
-    return pa.table({"id": left, "next_id": right, "merged": merged, "undercut": undercut})
+    return pa.table({"id": left, "next_id": right, "merged": merged})
 
 
 def _vocabulary(ranks: Mapping[bytes, int]) -> pa.Table:
