@@ -1,90 +1,104 @@
 """The gap-weighted subsequence kernel on words (Lodhi and others, 2002).
 
-Two words are alike as far as they share subsequences of three characters, where the start and the
-end of a word count as characters. A subsequence may skip up to two characters, and each skip
-multiplies its weight by ``decay``, so "idxiot" keeps most of what makes up "idiot". The kernel is
-normalized to 1 for equal words and raised to a power, which pushes chance overlaps towards zero.
+Two words are alike as far as they share subsequences, where the start and the end of a word count
+as characters. A subsequence may skip characters, at a discount for each, so "idxiot" still holds
+most of what makes up "idiot".
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from lapledger.llm.arrays import bounds_of, ranges, row_sums, run_bounds
-
-# From a subsequence's first character, the distances to its second and third.
-_STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
-# Three odd multipliers, one for each character.
-_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
-
-# A word's number, a hashed subsequence and its count of skips share one 32-bit sort key.
-_WORD_BITS, _FEATURE_BITS, _SKIP_BITS = 10, 20, 2
-_BATCH_WORDS = 256
-
-
-def _features(words: list[str], decay: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The unit-length subsequence vectors of a batch of words: word, feature and weight."""
-    lengths = np.fromiter(map(len, words), np.int64) + 2
-    points = np.frombuffer(f"^{'$^'.join(words)}$".encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(words), dtype=np.uint32), lengths)
-    first, second, third = ((points * _FACTORS[0] >> 7) ^ points) * _FACTORS[:, None]
-    keys = []
-    for middle, last in _STEPS:
-        n = max(len(points) - last, 0)
-        features = (first[:n] + second[middle : middle + n] + third[last:]) >> (32 - _FEATURE_BITS)
-        key = (owners[:n] << _FEATURE_BITS | features) << _SKIP_BITS | (last - 2)
-        keys.append(key[owners[:n] == owners[last:]])
-    keys = np.sort(np.concatenate(keys))
-    runs = run_bounds(keys >> _SKIP_BITS)
-    decayed = decay ** np.arange(1 << _SKIP_BITS, dtype=np.float32)
-    weights = row_sums(decayed.take(keys & ((1 << _SKIP_BITS) - 1)), runs)
-    keys = (keys[runs[:-1]] >> _SKIP_BITS).astype(np.int64)
-    owners, features = keys >> _FEATURE_BITS, keys & ((1 << _FEATURE_BITS) - 1)
-    norms = np.sqrt(np.bincount(owners, weights * weights), dtype=np.float32)
-    return owners, features, weights / norms[owners]
+from lapledger.llm.arrays import ranges, slices_by_weight
+
+# Subsequences are hashed to this many bits, with these two odd multipliers.
+_FEATURE_BITS = 22
+_STEP_FACTOR, _FINAL_FACTOR = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
+_BATCH_CHARACTERS = 1 << 15
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    decay: float = 0.6
-    power: int = 4
+    """Subsequences have ``length`` characters, and each of up to ``max_skips`` weighs ``decay``.
+
+    A word is scaled to unit length as if no subsequence occurred in it twice.
+    """
+
+    length: int = 5
+    max_skips: int = 2
+    decay: float = 0.8
+
+    def occurrences(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of spans: each one's word and weight, and a row of hashes per way to skip."""
+        sizes = pc.utf8_length(words).to_numpy() + 2
+        for part in slices_by_weight(sizes, _BATCH_CHARACTERS):
+            marked = f"^{'$^'.join(words[part].to_numpy(zero_copy_only=False))}$"
+            points = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
+            owners = np.repeat(np.arange(part.stop - part.start), sizes[part])
+            scales = self._scales(sizes[part])
+            for skips in range(self.max_skips + 1):
+                last = self.length + skips - 1
+                starts = np.flatnonzero(owners[:-last] == owners[last:])
+                columns = [points[starts + offset] for offset in range(last + 1)]
+                middles = combinations(columns[1:-1], self.length - 2)
+                features = np.array([_hash([columns[0], *m, columns[-1]]) for m in middles])
+                weights = self.decay**skips * scales[owners[starts]]
+                yield part.start + owners[starts], weights, features
+
+    def _scales(self, sizes: np.ndarray) -> np.ndarray:
+        squared = sum(
+            np.maximum(sizes - self.length - skips + 1, 0)
+            * comb(self.length + skips - 2, skips)
+            * self.decay ** (2 * skips)
+            for skips in range(self.max_skips + 1)
+        )
+        return np.maximum(squared, 1) ** -0.5
+
+
+def _hash(columns: list[np.ndarray]) -> np.ndarray:
+    hashes = np.zeros_like(columns[0])
+    for column in columns:
+        hashes = (hashes + column) * _STEP_FACTOR
+    return (hashes ^ (hashes >> 15)) * _FINAL_FACTOR >> (32 - _FEATURE_BITS)
 
 
 class Landmarks:
-    """An inverted index from subsequences to a few words, for comparing many words with them."""
+    """A few words, indexed by their subsequences so that many others can be compared with them."""
 
     def __init__(self, words: list[str], kernel: SubsequenceKernel):
-        if not 0 < len(words) <= 1 << _WORD_BITS:
-            raise ValueError(f"give between 1 and {1 << _WORD_BITS} landmarks")
         self._size, self._kernel = len(words), kernel
-        owners, features, weights = _features(words, kernel.decay)
+        found = (np.broadcast_arrays(*batch) for batch in kernel.occurrences(pa.array(words)))
+        owners, weights, features = (np.concatenate(part, axis=None) for part in zip(*found))
         order = np.argsort(features)
-        self._owners, self._weights = owners[order], weights[order]
-        self._counts = np.bincount(features, minlength=1 << _FEATURE_BITS).astype(np.int16)
-        self._starts = bounds_of(self._counts).astype(np.int32)
+        self._owners, self._weights, self._features = owners[order], weights[order], features[order]
 
     def similarities(self, words: pa.Array) -> np.ndarray:
         """The kernel of each word with each landmark."""
-        return np.concatenate([np.zeros((0, self._size), np.float32), *self._batches(words)])
-
-    def weighted_sums(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """``similarities`` times ``coefficients``, without ever holding the whole matrix."""
-        sums = (np.einsum("ij,j->i", batch, coefficients) for batch in self._batches(words))
-        return np.concatenate([np.zeros(0, np.float32), *sums])
-
-    def _batches(self, words: pa.Array) -> Iterator[np.ndarray]:
-        words = words.to_numpy(zero_copy_only=False).tolist()
-        for first in range(0, len(words), _BATCH_WORDS):
-            batch = words[first : first + _BATCH_WORDS]
-            owners, features, weights = _features(batch, self._kernel.decay)
-            n_matches = self._counts[features].astype(np.int64)
-            matches = ranges(self._starts[features], n_matches)
-            cells = np.repeat(owners * self._size, n_matches) + self._owners[matches]
-            products = np.repeat(weights, n_matches) * self._weights[matches]
-            dots = np.bincount(cells, products, len(batch) * self._size).astype(np.float32)
-            powers = dots.copy()
-            for _ in range(self._kernel.power - 1):
-                powers *= dots
-            yield powers.reshape(len(batch), self._size)
+        is_known, matrix = np.zeros(1 << _FEATURE_BITS, bool), np.zeros(len(words) * self._size)
+        is_known[self._features] = True
+        for owners, weights, features in self._kernel.occurrences(words):
+            ways, spans = np.nonzero(is_known[features])
+            starts = np.searchsorted(self._features, features[ways, spans])
+            counts = np.searchsorted(self._features, features[ways, spans], "right") - starts
+            matches, spans = ranges(starts, counts), spans.repeat(counts)
+            cells = owners[spans] * self._size + self._owners[matches]
+            np.add.at(matrix, cells, weights[spans] * self._weights[matches])
+        return matrix.reshape(len(words), self._size).astype(np.float32)
+
+    def weighted_sum(self, coefficients: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+        """``similarities`` times ``coefficients``, at a cost that more landmarks do not raise."""
+        worth = self._weights * coefficients[self._owners]
+        worth = np.bincount(self._features, worth, 1 << _FEATURE_BITS).astype(np.float32)
+
+        def of_words(words: pa.Array) -> pa.Array:
+            sums = np.zeros(len(words))
+            for owners, weights, features in self._kernel.occurrences(words):
+                np.add.at(sums, owners, weights * worth.take(features).sum(axis=0))
+            return pa.array(sums)
+
+        return of_words

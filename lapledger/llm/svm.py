@@ -11,29 +11,30 @@ def nystroem_map(gram: np.ndarray) -> np.ndarray:
 
 
 def fit_svm(
-    features: np.ndarray, labels: np.ndarray, cost: float, max_steps: int = 50
+    features: np.ndarray, labels: np.ndarray, costs: np.ndarray, max_steps: int = 50
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimize ``|w|² + cost * Σ hinge²``, by Newton's method.
+    """Weights and bias that minimize ``|w|² + Σ cost * hinge²``, by Newton's method.
 
     ``labels`` are booleans. Each step solves least squares on the rows inside the margin, and is
     halved until it helps.
     """
+    goals = np.sqrt(costs, dtype=features.dtype)
     rows = np.column_stack([features, np.ones(len(features), features.dtype)])
-    signs = np.where(labels, 1, -1).astype(features.dtype)
+    rows *= np.where(labels, goals, -goals)[:, None]
     penalty = np.append(np.ones(features.shape[1]), 1e-6)
 
     def slack(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (rows @ weights.astype(rows.dtype)), 0)
+        return np.maximum(goals - rows @ weights.astype(rows.dtype), 0)
 
     def loss(weights: np.ndarray) -> float:
-        return penalty @ weights**2 + cost * np.square(slack(weights), dtype=np.float64).sum()
+        return penalty @ weights**2 + np.square(slack(weights), dtype=np.float64).sum()
 
     weights = np.zeros(rows.shape[1])
     for _ in range(max_steps):
         inside = slack(weights) > 0
         support = rows[inside]
-        curvature = np.diag(penalty / cost) + support.T @ support
-        step = np.linalg.solve(curvature, signs[inside] @ support) - weights
+        curvature = np.diag(penalty) + support.T @ support
+        step = np.linalg.solve(curvature, goals[inside] @ support) - weights
         enough = loss(weights) * (1 - 1e-5)
         trials = (weights + step / 2**halvings for halvings in range(12))
         better = next((trial for trial in trials if loss(trial) < enough), None)
@@ -56,5 +57,6 @@ def calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> t
         # The floor keeps a few wrong labels from flattening the curve.
         return -weights @ np.log(np.where(labels, chance, 1 - chance) + 1e-3)
 
-    slopes, midpoints = np.geomspace(2, 8, 7).tolist(), np.linspace(-0.5, 1.5, 41).tolist()
+    # The midpoint stays well inside the margin, so what the machine is sure of is always positive.
+    slopes, midpoints = np.geomspace(2, 8, 7).tolist(), np.linspace(-0.6, 0.6, 25).tolist()
     return min(((slope, midpoint) for slope in slopes for midpoint in midpoints), key=log_loss)

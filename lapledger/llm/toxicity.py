@@ -9,18 +9,19 @@ dropped and spaced-out letters are joined, and the kernel forgives inserted lett
 A document is toxic if any of its sentences is. Scoring shuffles nothing.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import (
-    flat_bytes,
     flat_lists,
     lists_to_matrix,
     matrix_to_lists,
@@ -29,62 +30,22 @@ from lapledger.llm.arrays import (
     row_sums,
     slices_by_weight,
     to_lists,
-    to_strings,
     to_struct,
 )
 from lapledger.llm.batches import column_function
 from lapledger.llm.frames import working_tables
+from lapledger.llm.sentences import plain_words, split_sentences
 from lapledger.llm.string_kernel import Landmarks, SubsequenceKernel
 from lapledger.llm.svm import any_positive, calibrate, fit_svm, nystroem_map
-from lapledger.llm.words import WordCache, split_words
+from lapledger.llm.words import WordCache
 
-_MAX_SENTENCE_WORDS = 32
-_MAX_WORD_LENGTH = 40
 _WORST_SENTENCES = 4
 _STEM_LENGTH = 5
-_NOT_IN_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
-
-
-class _Sentences(NamedTuple):
-    """Raw words, the words of each sentence, and the sentences of each text."""
-
-    words: pa.Array
-    word_bounds: np.ndarray
-    bounds: np.ndarray
-
-
-def _split_sentences(texts: pa.Array) -> _Sentences:
-    words = split_words(texts)
-    n_words, lengths = len(words.starts), words.stops - words.starts
-    last_bytes = words.data[words.stops - 1]
-    begins_line = np.zeros(n_words + 1, bool)
-    begins_line[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
-    begins_line[words.bounds] = True
-    begins = begins_line.copy()
-    begins[1:] |= np.isin(last_bytes, list(b".!?"))
-
-    # Three or more lone characters in a row are one word that was spaced out.
-    is_wide, is_marked = words.data[words.starts] >= 0xC0, np.isin(last_bytes, list(b".,!?"))
-    is_lone = lengths <= 1 + is_wide.astype(np.int8) + is_marked
-    follows = np.zeros(n_words + 1, bool)
-    follows[1:-1] = is_lone[:-1] & is_lone[1:] & ~begins_line[1:-1]
-    follows[1:-1] &= follows[:-2] | follows[2:]
-    kept = np.flatnonzero(~follows)
-    letters, letter_bounds = flat_bytes(words.strings())
-
-    starts = np.flatnonzero(begins[kept])
-    n_parts = -(-np.diff(starts) // _MAX_SENTENCE_WORDS)
-    starts = np.repeat(starts[:-1], n_parts) + _MAX_SENTENCE_WORDS * ranges(0, n_parts)
-    word_bounds = np.append(starts, len(kept) - 1)
-    bounds = np.searchsorted(word_bounds, np.searchsorted(kept, words.bounds))
-    return _Sentences(to_strings(letters, letter_bounds[kept]), word_bounds, bounds)
-
-
-def _normalized(words: pa.Array) -> pa.DictionaryArray:
-    """Words in lower case and without punctuation, as indices into their distinct spellings."""
-    coded = words.dictionary_encode()
-    plain = pc.utf8_lower(pc.replace_substring_regex(coded.dictionary, _NOT_IN_A_WORD, ""))
-    return pa.DictionaryArray.from_arrays(coded.indices, plain)
+# Longer words are scored like any other, but not trained on, which bounds what training collects.
+_MAX_TRAINING_WORD = 40
+# A word is surely toxic if nearly all sampled texts that have it are, and its evidence is at least
+# this, and at least half that of the most telling word.
+_SURE_SHARE, _SURE_EVIDENCE = 0.97, 12
 
 
 @dataclass(frozen=True)
@@ -98,18 +59,19 @@ class ToxicityModel:
     slope: float = 4.0
     midpoint: float = 0.0
 
+    def blame(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from plain words to what each adds to the margin."""
+        return Landmarks(self.landmarks, self.kernel).weighted_sum(self.coefficients)
+
     def judge(self) -> Callable[[pa.Array], pa.StructArray]:
         """A function from texts to their score, highest sentence margins and worst sentence."""
-        index, cache = Landmarks(self.landmarks, self.kernel), WordCache()
-
-        def contributions(words: pa.Array) -> pa.Array:
-            return pa.array(index.weighted_sums(words, self.coefficients))
+        blame, cache = self.blame(), WordCache()
 
         def judge(texts: pa.Array) -> pa.StructArray:
-            words, word_bounds, bounds = _split_sentences(texts)
-            coded = _normalized(words)
-            per_word = cache.apply(contributions, coded.dictionary).take(coded.indices).to_numpy()
-            margins = row_sums(per_word.astype(np.float64), word_bounds) + self.bias
+            words, word_bounds, bounds = split_sentences(texts)
+            coded = plain_words(words)
+            per_word = cache.apply(blame, coded.dictionary).take(coded.indices).to_numpy()
+            margins = row_sums(per_word, word_bounds) + self.bias
             owners = row_numbers(bounds)
             ranked = np.lexsort((-margins, owners))
             rank = ranges(0, np.diff(bounds))
@@ -151,7 +113,7 @@ def train_toxicity_model(
     max_per_class: int = 4000,
     n_landmarks: int = 256,
     n_passes: int = 3,
-    cost: float = 1.0,
+    cost: float = 2.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel | None:
     """Learn from ``doc_id, text`` and ``doc_id, toxic``; texts may be sentences or documents.
@@ -159,7 +121,8 @@ def train_toxicity_model(
     The machine is fitted on at most ``max_per_class`` toxic and as many clean texts, chosen by a
     hash of their ids. Each text is represented by its worst sentence, under its label. Since that
     depends on the model, choosing sentences and fitting alternate for ``n_passes``, and the clean
-    sentences of earlier passes stay in as hard examples.
+    sentences of earlier passes stay in as hard examples. The first ``n_landmarks`` are the words
+    most tied to toxic texts; each later pass adds a quarter as many that were wrongly blamed.
 
     Null labels and ids are ignored. An id is toxic if any of its labels says so, and of several
     texts under one id the first in code-point order counts. Unless there are texts of both kinds
@@ -171,31 +134,45 @@ def train_toxicity_model(
         verdicts = save(verdicts)
         sample = save(_sample(docs, verdicts, max_per_class))
         sizes = dict(sample.groupBy("toxic").count().collect())
-        if len(sizes) < 2 or not (telling := _telling_words(sample, sizes, n_landmarks)):
+        if len(sizes) < 2 or not (telling := _telling_words(sample, sizes, n_landmarks, kernel)):
             return None
-        landmarks = list(telling)
-        index = Landmarks(landmarks, kernel)
-        to_features = nystroem_map(index.similarities(pa.array(landmarks)))
-        evidence = np.fromiter(telling.values(), np.float32)
-        model = ToxicityModel(kernel, landmarks, evidence / evidence.max())
-
-        clean: set[str] = set()
-        for _ in range(n_passes):
-            worst = _worst_sentences(sample, model)
-            clean |= set(worst[False])
-            features = _kernel_sums([*worst[True], *sorted(clean)], index) @ to_features
-            is_toxic = np.arange(len(features)) < len(worst[True])
-            weights, bias = fit_svm(features, is_toxic, cost)
-            model = replace(model, coefficients=to_features @ weights, bias=bias)
-
-        judged = sample.select("doc_id", "toxic", _judged(model).margins.alias("margins"))
-        judged = judged.toArrow().sort_by("doc_id")
+        evidence = np.array([word.evidence for word in telling])
+        model = ToxicityModel(kernel, [word.term for word in telling], evidence / evidence.max())
         totals = dict(verdicts.groupBy("toxic").count().collect())
-    is_toxic = judged["toxic"].to_numpy()
-    stands_for = np.where(is_toxic, totals[True] / sizes[True], totals[False] / sizes[False])
-    margins = lists_to_matrix(judged["margins"].combine_chunks())
-    slope, midpoint = calibrate(margins, is_toxic, stands_for)
-    return replace(model, slope=slope, midpoint=midpoint)
+        # Toxic texts are sampled more densely than clean ones, and weigh less in return.
+        toxic_weight = totals[True] / sizes[True] / (totals[False] / sizes[False])
+        sure = _sure_examples(telling)
+        # Without an empty sentence to balance the one-word examples, being short would look toxic.
+        clean = {"": sure.total() + 1.0}
+        for number in range(n_passes):
+            worst = _worst_sentences(sample, model)
+            clean = dict.fromkeys(worst[False], 1.0) | clean
+            toxic = dict.fromkeys(worst[True], toxic_weight) | sure
+            suspects = _wrongly_blamed(worst[False], model, n_landmarks // 4) if number else []
+            model = fit_sentences(toxic, clean, [*model.landmarks, *suspects], kernel, cost)
+        return _calibrated(model, sample, toxic_weight)
+
+
+def fit_sentences(
+    toxic: Mapping[str, float],
+    clean: Mapping[str, float],
+    landmarks: list[str],
+    kernel: SubsequenceKernel,
+    cost: float,
+) -> ToxicityModel:
+    """Fit the machine to weighted sentences, in the Nyström features of some landmark words."""
+    index = Landmarks(landmarks, kernel)
+    to_features = nystroem_map(index.similarities(pa.array(landmarks)))
+    split = pc.split_pattern(pa.array([*toxic, *clean], pa.string()), " ")
+    features = np.empty((len(split), to_features.shape[1]), np.float32)
+    for part in slices_by_weight(split.value_lengths().to_numpy(), 1 << 13):
+        words, bounds = flat_lists(split[part])
+        coded = plain_words(words)
+        per_word = index.similarities(coded.dictionary)[coded.indices]
+        features[part] = row_sums(per_word, bounds) @ to_features
+    costs = cost * np.array([*toxic.values(), *clean.values()])
+    weights, bias = fit_svm(features, np.arange(len(split)) < len(toxic), costs)
+    return ToxicityModel(kernel, landmarks, to_features @ weights, bias)
 
 
 def _sample(docs: DataFrame, verdicts: DataFrame, max_per_class: int) -> DataFrame:
@@ -207,39 +184,55 @@ def _sample(docs: DataFrame, verdicts: DataFrame, max_per_class: int) -> DataFra
     return texts.dropna().groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
-def _telling_words(sample: DataFrame, sizes: dict[bool, int], n: int) -> dict[str, float]:
-    """The words most tied to toxic texts. A rare word borrows evidence from its stem."""
+def _telling_words(
+    sample: DataFrame, sizes: dict[bool, int], n_words: int, kernel: SubsequenceKernel
+) -> list[Row]:
+    """The words most tied to toxic texts: ``term``, in ``n`` texts of which ``k`` are toxic.
+
+    Their ``evidence`` is a log-likelihood ratio, and a rare word borrows some from its stem.
+    """
 
     def words_of(texts: pa.Array) -> pa.Array:
-        words, word_bounds, bounds = _split_sentences(texts)
-        return to_lists(_normalized(words).dictionary_decode(), word_bounds[bounds])
+        words, word_bounds, bounds = split_sentences(texts)
+        return to_lists(plain_words(words).dictionary_decode(), word_bounds[bounds])
 
-    def evidence(terms: Column) -> DataFrame:
-        """The log-likelihood ratio of each term that toxic texts have more often than others."""
+    def leaning_toxic(terms: Column) -> DataFrame:
         counts = texts.select("toxic", F.explode(F.array_distinct(terms)).alias("term"))
         counts = counts.groupBy("term").agg(F.count_if("toxic").alias("k"), F.count("*").alias("n"))
         share = sizes[True] / sum(sizes.values())
-        return counts.where(f"k > n * {share} AND term != ''").selectExpr(
-            "term",
-            f"k * ln(k / n / {share}) + (n - k) * ln(greatest(n - k, 1) / n / {1 - share}) AS g",
-        )
+        ratio = f"k * ln(k / n / {share}) + (n - k) * ln(greatest(n - k, 1) / n / {1 - share})"
+        return counts.where(f"k > n * {share}").withColumn("ratio", F.expr(ratio))
 
     words = column_function(lambda: words_of, "array<string>")("text")
     texts = sample.select("toxic", words.alias("words"))
-    stems = evidence(F.transform("words", lambda word: word.substr(1, _STEM_LENGTH)))
+    stems = leaning_toxic(F.transform("words", lambda word: word.substr(1, _STEM_LENGTH)))
     ranked = (
-        evidence(F.col("words"))
-        .where(F.length("term") <= _MAX_WORD_LENGTH)
+        leaning_toxic(F.col("words"))
+        .where(F.length("term").between(max(kernel.length - 2, 1), _MAX_TRAINING_WORD))
         .withColumn("stem", F.col("term").substr(1, _STEM_LENGTH))
-        .join(stems.toDF("stem", "stem_g"), "stem", "left")
-        .selectExpr("term", "g + sqrt(greatest(g * stem_g, 0)) AS evidence")
+        .join(stems.selectExpr("term AS stem", "ratio AS of_stem"), "stem", "left")
+        .selectExpr("term", "k", "n", "ratio + sqrt(greatest(ratio * of_stem, 0)) AS evidence")
     )
-    return dict(ranked.orderBy(F.desc("evidence"), "term").limit(n).collect())
+    return ranked.orderBy(F.desc("evidence"), "term").limit(n_words).collect()
+
+
+def _sure_examples(telling: list[Row], max_repeats: int = 200) -> Counter[str]:
+    """Surely toxic words as sentences of their own, as they are and with a letter inserted.
+
+    Otherwise a word that always comes with a worse one would never be learned.
+    """
+    rng, examples = Random(0), Counter()
+    for word, k, n, evidence in telling:
+        if evidence >= max(_SURE_EVIDENCE, telling[0].evidence / 2) and k >= _SURE_SHARE * n:
+            for _ in range(min(2 * k, max_repeats)):
+                cut = rng.randint(0, len(word))
+                examples.update([word, word[:cut] + rng.choice(ascii_lowercase) + word[cut:]])
+    return examples
 
 
 def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> dict[bool, list[str]]:
-    """The worst sentence of each text by label, without any words too long to be landmarks."""
-    words = F.filter(_judged(model).worst_sentence, lambda w: F.length(w) <= _MAX_WORD_LENGTH)
+    """The worst sentence of each text, by label."""
+    words = F.filter(_judged(model).worst_sentence, lambda w: F.length(w) <= _MAX_TRAINING_WORD)
     rows = sample.select("toxic", F.array_join(words, " ").alias("sentence")).collect()
     return {
         label: sorted(sentence or "" for toxic, sentence in rows if toxic == label)
@@ -247,12 +240,19 @@ def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> dict[bool, list
     }
 
 
-def _kernel_sums(sentences: list[str], index: Landmarks) -> np.ndarray:
-    """The kernel of each sentence with each landmark."""
-    split = pc.split_pattern(pa.array(sentences, pa.string()), " ")
-    sums = []
-    for part in slices_by_weight(split.value_lengths().to_numpy(), 1 << 13):
-        words, bounds = flat_lists(split[part])
-        coded = _normalized(words)
-        sums.append(row_sums(index.similarities(coded.dictionary)[coded.indices], bounds))
-    return np.concatenate(sums)
+def _wrongly_blamed(clean: list[str], model: ToxicityModel, n_words: int) -> list[str]:
+    """The words other than landmarks that do most to make clean sentences look toxic."""
+    counts = Counter(plain_words(pa.array(" ".join(clean).split(" "))).to_pylist())
+    words = sorted(counts.keys() - set(model.landmarks))
+    blame = model.blame()(pa.array(words, pa.string())).to_numpy()
+    harm = blame * np.sqrt([counts[word] for word in words])
+    return [words[n] for n in np.argsort(-harm, kind="stable")[:n_words]]
+
+
+def _calibrated(model: ToxicityModel, sample: DataFrame, toxic_weight: float) -> ToxicityModel:
+    """Fit the curve that turns a text's highest margins into its score."""
+    judged = sample.select("doc_id", "toxic", _judged(model).margins.alias("margins"))
+    judged = judged.toArrow().sort_by("doc_id")
+    margins, toxic = lists_to_matrix(judged["margins"].combine_chunks()), judged["toxic"].to_numpy()
+    slope, midpoint = calibrate(margins, toxic, np.where(toxic, toxic_weight, 1))
+    return replace(model, slope=slope, midpoint=midpoint)
