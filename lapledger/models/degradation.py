@@ -5,21 +5,15 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import LAP, RUN
 from lapledger.functions.exact import SCALE, thousandths, widened
-from lapledger.operators.joins import has_large_group, join_lap_ranges, per_lap_block
-from lapledger.operators.sessions import stamp_session
-
-FEW_STINTS = 32
+from lapledger.operators.joins import join_lap_ranges, per_lap_block
+from lapledger.operators.sessions import in_sessions, stamp_session
 
 # Stints that differ only in their number have the same points, and are fitted as one.
 _STINT = (*RUN, "lap_start", "lap_end", "compound", "n_stints", "location")
 
 
 def tyre_degradation(
-    laps: DataFrame,
-    stints: DataFrame,
-    sessions: DataFrame,
-    max_seconds_lost: float = 5.0,
-    few_stints: int = FEW_STINTS,
+    laps: DataFrame, stints: DataFrame, sessions: DataFrame, max_seconds_lost: float = 5.0
 ) -> DataFrame:
     """The slope of lap time on lap number, ``seconds_per_lap``, per circuit and compound.
 
@@ -28,47 +22,39 @@ def tyre_degradation(
     ran under caution. The slope is null unless some stint has two different lap numbers.
 
     One pass finds each stint's best lap and a second one takes five sums, so no task has to hold a
-    stint's laps. If some run has more than ``few_stints``, both passes first reduce the laps by
-    lap number, so that they are not paired with each of its overlapping stints.
+    stint's laps. Both first reduce the laps by lap number, so that they are not paired with each
+    of a run's overlapping stints.
     """
-    crowded, max_lost = has_large_group(stints, RUN, few_stints), round(max_seconds_lost * SCALE)
     times = laps.select(*LAP, thousandths("lap_duration").alias("millis"))
-    times = times.where("lap_number > 1 AND millis IS NOT NULL")
+    times = in_sessions(times.where("lap_number > 1 AND millis IS NOT NULL"), sessions)
     ranges = (
-        stints.where("compound IS NOT NULL")
-        .groupBy(*RUN, "lap_start", "lap_end", "compound")
+        stamp_session(stints.where("compound IS NOT NULL"), sessions, ["location"])
+        .groupBy(*RUN, "lap_start", "lap_end", "compound", "location")
         .agg(F.count_distinct("stint_number").alias("n_stints"))
-        .transform(stamp_session, sessions, ["location"])
     )
-    candidates = times.groupBy(*LAP).agg(F.min("millis").alias("millis")) if crowded else times
+    candidates = times.groupBy(*LAP).agg(F.min("millis").alias("millis"))
     with_best = (
         join_lap_ranges(candidates, per_lap_block(ranges), RUN)
         .groupBy(*_STINT)
         .agg(F.min("millis").alias("best"), F.min("lap_number").cast("long").alias("first_lap"))
     )
-    points = _shared_points if crowded else _points
-    return _pooled_slopes(points(times, with_best, max_lost))
+    return _pooled_slopes(_points(times, with_best, round(max_seconds_lost * SCALE)))
 
 
 def _points(times: DataFrame, ranges: DataFrame, max_lost: int) -> DataFrame:
-    """Each range's laps near its ``best``: ``n`` is 1, and ``y`` the milliseconds lost."""
-    return (
-        join_lap_ranges(times, per_lap_block(ranges), RUN)
-        .selectExpr("*", "1L AS n", "millis - best AS y")
-        .where(F.col("y") <= max_lost)
-    )
+    """Per range and lap number: ``n`` laps near its ``best``, which lost ``y`` milliseconds in all.
 
-
-def _shared_points(times: DataFrame, ranges: DataFrame, max_lost: int) -> DataFrame:
-    """``_points`` summed by lap number, worked out once for all ranges that share a best lap."""
-    sharing = [*RUN, "best"]
+    They are worked out once for all of a run's ranges that share a best lap.
+    """
+    sharing, lost = [*RUN, "best"], F.col("millis") - F.col("best")
     hulls = ranges.groupBy(*sharing).agg(
         F.min("lap_start").alias("lap_start"), F.max("lap_end").alias("lap_end")
     )
     per_lap = (
-        _points(times, hulls, max_lost)
+        join_lap_ranges(times, per_lap_block(hulls), RUN)
+        .where(lost <= max_lost)
         .groupBy(*sharing, "lap_number")
-        .agg(F.sum("n").alias("n"), F.sum("y").alias("y"))
+        .agg(F.count("*").alias("n"), F.sum(lost).alias("y"))
     )
     return join_lap_ranges(per_lap, per_lap_block(ranges), sharing)
 

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import has_large_group, join_on
+from lapledger.operators.joins import join_on
 
-SHORT_LOG_ROWS = 256
 SLICE_SECONDS = 600
 
 
@@ -17,7 +16,6 @@ def asof_join(
     keys: Sequence[str],
     at: str,
     values: Sequence[str],
-    short_log_rows: int = SHORT_LOG_ROWS,
     slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Give each event the ``values`` of its key's latest ``log`` row dated at or before ``at``.
@@ -25,52 +23,18 @@ def asof_join(
     Among log rows of one ``date`` the largest values win, compared in the order given with null
     lowest. Every event stays exactly once, with nulls if nothing precedes it.
 
-    The log's rows per key are counted at once. While no key has more than ``short_log_rows``, one
-    join does the work. Otherwise a costlier way is taken that holds up under any skew.
-    """
-    entries = _one_per_instant(log, keys, values)
-    if has_large_group(log, keys, short_log_rows):
-        return _join_timeline(events, entries, keys, at, values, slice_seconds)
-    return _join_periods(events, entries, keys, at)
-
-
-def _one_per_instant(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Each instant's largest row. A lone value needs no struct, which spares Spark a sort."""
-    instants = log.groupBy(*keys, F.col("date").alias("_from"))
-    if len(values) == 1:
-        return instants.agg(F.max(values[0]).alias(values[0]))
-    return instants.agg(F.max(F.struct(*values)).alias("row")).select(*keys, "_from", "row.*")
-
-
-def _join_periods(events: DataFrame, entries: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    """Let each entry last until the next, and test every event against its key's few periods."""
-    until = F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from"))
-    current = f"_from <= {at} AND (_until IS NULL OR {at} < _until)"
-    found = join_on(events, entries.withColumn("_until", until), keys, "left", where=current)
-    return found.drop("_from", "_until")
-
-
-def _join_timeline(
-    events: DataFrame,
-    entries: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    values: Sequence[str],
-    slice_seconds: int,
-) -> DataFrame:
-    """Fill a timeline of both tables' different instants forward, and let events look theirs up.
-
-    It is filled within slices of time, so a task sorts no more than a slice's instants however
-    many rows share them. One row per slice carries the last entry on to the later slices.
+    A timeline of both tables' different instants is filled forward, and events look theirs up. It
+    is filled within slices of time, so a task sorts no more than a slice's instants however many
+    rows share them. One row per slice carries the last entry on to the later slices.
     """
     instant, in_slice = [*keys, at], [*keys, "_slice"]
     in_order = Window.partitionBy(*in_slice).orderBy(at)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     timeline = (
-        entries.selectExpr(*keys, f"_from AS {at}", "true AS _logged", *values)
+        log.select(*keys, F.col("date").alias(at), F.struct(*values).alias("_row"))
         .unionByName(events.select(*instant), allowMissingColumns=True)
         .groupBy(*instant)
-        .agg(F.when(F.max("_logged"), F.struct(*(F.max(v).alias(v) for v in values))).alias("_row"))
+        .agg(F.max("_row").alias("_row"))
         .withColumn("_slice", F.floor(F.unix_seconds(at) / slice_seconds))
         # The joins below imply this filter. Stating it lets both uses share one shuffle.
         .where(" AND ".join(f"{name} IS NOT NULL" for name in (*in_slice, at)))

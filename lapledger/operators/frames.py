@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COPIES = "copies"
 
@@ -32,8 +33,16 @@ def fill_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     )
 
 
-def union_batches(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames, aligned by name; a column that one lacks is null there."""
+def union_batches(frames: Iterable[DataFrame], schema: StructType | None = None) -> DataFrame:
+    """All rows of some frames, aligned by name; a column that one lacks is null there.
+
+    The columns of ``schema`` come first and are always there, so no frames give an empty table.
+    """
+    frames = list(frames)
+    if schema is not None or not frames:
+        spark = frames[0].sparkSession if frames else SparkSession.active()
+        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema or ())
+        frames.insert(0, spark.range(0).select(*blanks))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 

@@ -52,17 +52,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def has_large_group(df: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
-    """Count now whether some key has more than ``max_rows``, too many to pair each with a fact."""
-    return not df.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty()
+def within_ranges_of(df: DataFrame, key: str, n_ranges: int = 32) -> Column:
+    """A condition that all of a table's whole-number keys meet, and few others. It is found now.
+
+    It names at most ``n_ranges`` ranges, however many keys there are. Unlike a join it reaches the
+    scan, so a table that is sorted by the key is read only where those keys lie.
+    """
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // (n_ranges - 1) + 1
+    slots = df.dropna(subset=[key]).groupBy(F.expr(f"`{key}` div {width}"))
+    ranges = sorted(slots.agg(F.min(key), F.max(key)).collect())
+    return F.expr(" OR ".join(f"`{key}` >= {a} AND `{key}` <= {b}" for _, a, b in ranges))
 
 
 def lap_block(lap: str) -> Column:
-    """The block of lap numbers that a lap falls in: 0 to 63, 64 to 255, 256 to 575 and so on.
+    """The block of 64 lap numbers that a lap falls in.
 
-    Blocks widen as they go, so even a range with an absurd end covers only a few thousand.
+    Far beyond any real race the blocks widen, so even a range with an absurd end covers only a few
+    thousand of them.
     """
-    return F.expr(f"floor(sqrt(greatest({lap}, 0) / 64))")
+    return F.expr(f"floor(least(greatest({lap}, 0) / 64, 1000 + sqrt(greatest({lap}, 0) / 64)))")
 
 
 def per_lap_block(ranges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import CIRCUIT_YEAR, RUN
 from lapledger.functions.exact import SCALE, Rounding, from_thousandths, half_away, half_even
-from lapledger.operators.joins import join_on, per_lap_block
+from lapledger.operators.joins import join_on, lap_block, per_lap_block
 from lapledger.operators.statistics import describe
 
 
@@ -108,27 +108,29 @@ def tyre_spans(stints: DataFrame) -> DataFrame:
     A span has the ``compound`` and the first lap, ``fitted_on``, of the stint that rules it: of
     those that cover it, the one with the largest number, then start, then compound. Settling
     overlaps here, on the small table, lets every lap match one row at most.
+
+    Each block of laps keeps only the ruling one of the stints that cover the same part of it, so
+    what a block gathers is limited by its width and not by the number of stints.
     """
-    ranges = stints.groupBy(*RUN, "lap_start", "lap_end").agg(
-        F.max(F.struct("stint_number", "lap_start", "compound", "lap_end")).alias("stint")
-    )
+
+    def inside_block(end: str) -> Column:
+        return F.when(lap_block(end) == F.col("_block"), F.col(end))
+
     # The ruling stint can change only where one begins or where one has just ended.
     cuts = F.expr("flatten(transform(stints, s -> array(s.lap_start, s.lap_end + 1L)))")
-    ruling = F.expr("array_max(filter(stints, s -> cut BETWEEN s.lap_start AND s.lap_end))")
+    spans = """transform(cuts, (cut, index) -> struct(
+        cut AS lap_start,
+        get(cuts, index + 1) - 1 AS lap_end,
+        array_max(filter(stints, s -> cut BETWEEN s.lap_start AND s.lap_end)) AS ruling))"""
     return (
-        per_lap_block(ranges)
+        per_lap_block(stints)
+        .groupBy(*RUN, "_block", inside_block("lap_start"), inside_block("lap_end"))
+        .agg(F.max(F.struct("stint_number", "lap_start", "compound", "lap_end")).alias("stint"))
         .groupBy(*RUN, "_block")
         .agg(F.collect_list("stint").alias("stints"))
         .withColumn("cuts", F.sort_array(F.array_distinct(cuts)))
-        .select("*", F.posexplode("cuts").alias("index", "cut"))
-        .withColumn("ruling", ruling)
+        .select(*RUN, "_block", F.inline(F.expr(spans)))
         .where("ruling IS NOT NULL")
-        .selectExpr(
-            *RUN,
-            "_block",
-            "cut AS lap_start",
-            "get(cuts, index + 1) - 1 AS lap_end",
-            "ruling.compound",
-            "ruling.lap_start AS fitted_on",
-        )
+        .selectExpr("*", "ruling.compound", "ruling.lap_start AS fitted_on")
+        .drop("ruling")
     )

@@ -11,6 +11,7 @@ from lapledger.functions.exact import half_even
 from lapledger.models.teammates import connected_components
 from lapledger.operators import frames, joins, ranking, statistics
 from lapledger.operators.asof import asof_join
+from lapledger.schemas import SCHEMAS
 from tests.rows import NAN, at, rows_of, sort_rows
 
 
@@ -21,8 +22,8 @@ def test_keys_of_different_widths_still_join(spark):
     assert rows_of(joined) == [(None, "c", None), (1, "a", "A"), (2, "b", None)]
 
 
-@pytest.mark.parametrize(("short_log_rows", "slice_seconds"), [(99, 2), (0, 1), (0, 60), (0, 9999)])
-def test_asof_join_finds_the_latest_entry_either_way(spark, short_log_rows, slice_seconds):
+@pytest.mark.parametrize("slice_seconds", [1, 2, 60, 9999])
+def test_asof_join_finds_the_latest_entry(spark, slice_seconds):
     rng = Random(slice_seconds)
     moments = [at(rng.randint(0, 400) / 2) for _ in range(25)] + [at(days=-30_000), at(days=900)]
     values = [None, 1, 2]
@@ -39,7 +40,6 @@ def test_asof_join_finds_the_latest_entry_either_way(spark, short_log_rows, slic
         ["k"],
         "moment",
         ["a", "b"],
-        short_log_rows,
         slice_seconds,
     )
     assert rows_of(found) == sort_rows((*event, *latest(*event)) for event in events)
@@ -113,3 +113,17 @@ def test_batches_with_drifting_columns_line_up_by_name(spark):
     both = frames.fill_counts(frames.union_batches([first, second]), ["wins", "podiums"])
     shown = frames.project_present(both, ["car", "absent", "podiums", "wins", "note"])
     assert rows_of(shown) == [(1, 0, 2, None), (3, 0, 0, "x")]
+
+
+def test_no_batches_give_an_empty_table_with_the_known_columns(spark):
+    empty = frames.union_batches([], SCHEMAS["stints"])
+    assert empty.isEmpty() and empty.schema == SCHEMAS["stints"]
+    assert frames.union_batches([]).columns == []
+
+
+def test_key_ranges_hold_every_key_and_leave_out_the_gaps(spark):
+    keys = [-(2**63), -5, 0, 7, 2**40, 2**63 - 1]
+    df = spark.createDataFrame([(key,) for key in [*keys, None]], "k long")
+    others = spark.createDataFrame([(-(2**62),), (2**62,)], "k long")
+    assert rows_of(df.union(others).where(joins.within_ranges_of(df, "k"))) == list(zip(keys))
+    assert df.where(joins.within_ranges_of(df.limit(0), "k")).isEmpty()
