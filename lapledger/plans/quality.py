@@ -9,12 +9,16 @@ from lapledger.operators import laps, profiling
 from lapledger.operators.statistics import describe_columns
 from lapledger.operators.tyres import has_bounds
 from lapledger.schemas import FEED_KEYS
-from lapledger.sources.tables import TimingTables, read_table
+from lapledger.sources.tables import TimingTables, read_whole_table
 
 MAIN_FEEDS = ("laps", "pit_stops", "stints", "weather")
 LAP_MEASURES = ("lap_number", *SECTORS, "i1_speed", "i2_speed", "lap_duration", "st_speed")
 
 
+def _whole_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    return {name: read_whole_table(spark, data_dir, name) for name in names}
+
+
 def lap_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw laps that lack a lap or sector time, and those that began in the pit lane."""
     return laps.lap_quality(TimingTables(spark, data_dir).laps)
@@ -31,14 +35,13 @@ def column_profile(
     spark: SparkSession, data_dir: str, *, table_names: Sequence[str] = MAIN_FEEDS
 ) -> DataFrame:
     """Profile every column of the main feeds: its type and present, missing and distinct values."""
-    return profiling.column_profile({n: read_table(spark, data_dir, n) for n in table_names})
+    return profiling.column_profile(_whole_tables(spark, data_dir, table_names))
 
 
 def feed_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure repeated rows, conflicting keys and unknown sessions, which distort later joins."""
-    tables = TimingTables(spark, data_dir)
-    feeds = {name: getattr(tables, name) for name in FEED_KEYS}
-    return profiling.key_audit(feeds, FEED_KEYS, tables.sessions)
+    feeds = _whole_tables(spark, data_dir, list(FEED_KEYS))
+    return profiling.key_audit(feeds, FEED_KEYS, TimingTables(spark, data_dir).sessions)
 
 
 def clean_lap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ are JSON, and timestamps are ISO-8601 in UTC to the microsecond.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
 
@@ -24,7 +24,10 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
+    # A file with line breaks inside its fields can be read by only one task.
+    "maxRecordsPerFile": 1_000_000,
 }
+_RECORD_COUNT = "_n_records"
 
 # The reader puts ``nullValue`` in place of a bare empty field and then maps it to null. Left at
 # its default, it would turn the quoted empty text into null as well.
@@ -44,8 +47,21 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -
         # row came from splits them, and does not change when a lost task is run again.
         df = df.orderBy(*order_by, F.spark_partition_id())
     lists = {f.name: F.to_json(f.name) for f in df.schema if isinstance(f.dataType, ArrayType)}
-    writer = df.withColumns(lists).write.options(**_WRITE_OPTIONS)
-    publish(SharedPath(df.sparkSession, path), writer.csv)
+
+    def write(draft: str) -> None:
+        written = Observation()
+        counted = df.withColumns(lists).observe(written, F.count("*").alias("n"))
+        counted.write.options(**_WRITE_OPTIONS).csv(draft)
+        note = SharedPath(df.sparkSession, f"{draft}/{_RECORD_COUNT}")
+        note.write_text(str(written.get.get("n", 0)))
+
+    publish(SharedPath(df.sparkSession, path), write)
+
+
+def records_written(folder: SharedPath) -> int | None:
+    """How many records ``write_csv`` put in a folder; ``None`` if it did not write that one."""
+    note = folder / _RECORD_COUNT
+    return int(note.read_text()) if note.exists() else None
 
 
 def export_csv(

@@ -50,10 +50,6 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
-    def modified_at(self) -> int:
-        """The time of the last change, in milliseconds since the epoch."""
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
     def usage(self) -> Usage:
         summary = self._fs.getContentSummary(self._path)
         return Usage(summary.getFileCount(), summary.getLength())

@@ -19,7 +19,8 @@ class KeyedTable:
     """A Parquet snapshot, and the numbered change sets that came after it.
 
     ``snapshot-7`` holds the table as it was before change 7, and ``changes-7/change=<n>`` holds
-    the changes from there on. A change set replaces all earlier rows of the keys that it has.
+    the changes from there on. A change set replaces all earlier rows of the keys that it has. Rows
+    are stored in ranges of the key, so a read of some keys skips the other files and row groups.
 
     Each folder appears by one rename and is never touched again, so a stop at any point leaves a
     change either wholly applied or not at all, and readers are never disturbed. One writer at a
@@ -39,11 +40,10 @@ class KeyedTable:
         """Whether the change of that number, or a later one, is already stored."""
         return number < self._next_number()
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless an earlier run has done so."""
+    def create(self, rows: DataFrame) -> bool:
+        """Store the starting rows, unless an earlier run has done so; return whether this did."""
         snapshot, _ = self._current()
-        if not snapshot.exists():
-            publish_parquet(rows.select(*self._columns), snapshot)
+        return not snapshot.exists() and self._write_snapshot(rows.select(*self._columns), snapshot)
 
     def upsert(
         self, rows: DataFrame, number: int | None = None, delete_where: Column | None = None
@@ -63,6 +63,7 @@ class KeyedTable:
         snapshot, changes = self._current()
         deleted = F.lit(False) if delete_where is None else delete_where
         change = rows.select(*self._columns, deleted.alias("_deleted"))
+        change = change.sortWithinPartitions(*self._keys)
         publish_parquet(change, changes / f"change={number}", skip_empty=True)
         n_changes = len(_numbers(changes, "change="))
         if n_changes >= self._compact_after:
@@ -74,15 +75,23 @@ class KeyedTable:
         """Fold the change sets into a new snapshot. Lower-numbered folders are then unused."""
         folded = self._path / f"snapshot-{self._next_number()}"
         if not folded.exists():
-            publish_parquet(self._resolve(), folded)
+            self._write_snapshot(self._resolve(), folded)
 
-    def read(self, with_deleted: bool = False) -> DataFrame:
-        """The current rows; ``with_deleted`` adds the rows that only cleared their key."""
-        rows = self._resolve() if with_deleted else self._resolve().where("_deleted IS NOT TRUE")
-        return rows.select(*self._columns)
+    def read(self, keys: Column | None = None, with_deleted: bool = False) -> DataFrame:
+        """The current rows, or those whose keys meet a condition.
 
-    def _resolve(self) -> DataFrame:
+        ``with_deleted`` adds the rows that only cleared their key.
+        """
+        rows = self._resolve(keys)
+        return (rows if with_deleted else rows.where("_deleted IS NOT TRUE")).select(*self._columns)
+
+    def _write_snapshot(self, rows: DataFrame, folder: SharedPath) -> bool:
+        return publish_parquet(rows.orderBy(*self._keys), folder)
+
+    def _resolve(self, keys: Column | None = None) -> DataFrame:
         snapshot, changes = map(self._load, self._current())
+        if keys is not None:
+            snapshot, changes = snapshot.where(keys), changes.where(keys)
         newest = changes.groupBy(*self._keys).agg(F.max("change").alias("_newest"))
         outdated = "change IS DISTINCT FROM _newest"
         rows = join_on(snapshot.unionByName(changes), newest, self._keys, "left_anti", outdated)

@@ -19,8 +19,8 @@ def publish(
     output is never deleted: it moves to ``_replaced`` beside the target, from where it can be
     restored until the storage's retention rule expires it. Returns whether the draft went live.
     """
-    parent = target.parent
-    draft = DraftFolder(parent / DRAFTS, target.name)
+    finish_publishing(target)
+    draft = DraftFolder(target.parent / DRAFTS, target.name)
     accepted = False
     try:
         write(str(draft))
@@ -28,8 +28,30 @@ def publish(
     finally:
         if not accepted:
             draft.discard()
-    if accepted:
-        if target.exists():
-            target.move_to(parent / REPLACED / unique_name(target.name))
+    if accepted and target.exists():
+        draft.move_to(_waiting(target))
+        finish_publishing(target)
+    elif accepted:
         draft.move_to(target)
     return accepted
+
+
+def finish_publishing(target: SharedPath) -> None:
+    """Put a complete draft in place of ``target``, if one is waiting.
+
+    Replacing takes two renames. The draft waits under a fixed name, so if a stop falls between
+    them, the next run finds it and ``target`` is back before anything else happens.
+    """
+    if (draft := _waiting(target)).exists():
+        retire(target)
+        draft.move_to(target)
+
+
+def retire(target: SharedPath) -> None:
+    """Move an output, if there is one, to ``_replaced`` beside it."""
+    if target.exists():
+        target.move_to(target.parent / REPLACED / unique_name(target.name))
+
+
+def _waiting(target: SharedPath) -> SharedPath:
+    return target.parent / f"{DRAFTS}/{target.name}.complete"

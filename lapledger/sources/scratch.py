@@ -5,6 +5,7 @@ import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +25,17 @@ def scratch_folder(spark: SparkSession, label: str) -> DraftFolder:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="lapledger-")
-        atexit.register(shutil.rmtree, root, ignore_errors=True)
-        context.setCheckpointDir(root)
+        root = _local_root()
     return DraftFolder(SharedPath(spark, root), label)
 
 
+@cache
+def _local_root() -> str:
+    root = tempfile.mkdtemp(prefix="lapledger-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return f"file://{root}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes into: the one given, or else a new scratch folder."""
     return str(output_dir or scratch_folder(spark, "output"))

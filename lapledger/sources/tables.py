@@ -1,10 +1,11 @@
 """Parquet tables: a table called ``laps`` is the file or folder ``<folder>/laps.parquet``."""
 
-from functools import lru_cache
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from lapledger.operators.joins import broadcast_if_small
+from lapledger.operators.sessions import in_sessions
 from lapledger.schemas import SCHEMAS, SchemaError, require_columns
 from lapledger.sources.files import SharedPath
 from lapledger.sources.publish import publish
@@ -23,25 +24,38 @@ def table_path(spark: SparkSession, folder: str, name: str) -> SharedPath:
     return SharedPath(spark, f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-@lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
-    """A table's schema on storage. Finding it takes a Spark job, so it is kept until a change."""
-    return spark.read.parquet(path).schema
-
-
-def readable_schema(path: SharedPath, name: str) -> StructType:
-    """The declared columns that a table really has; all of them if none are declared."""
+def _existing_table(spark: SparkSession, folder: str, name: str) -> SharedPath:
+    path = table_path(spark, folder, name)
     if not path.exists():
         raise FileNotFoundError(f"there is no table {name} at {path}")
-    stored = _stored_schema(path.spark, str(path), path.modified_at())
-    if name not in SCHEMAS:
-        return stored
-    present = [field for field in SCHEMAS[name] if field.name in stored.names]
+    return path
+
+
+def table_version(spark: SparkSession, folder: str, name: str) -> str:
+    """A digest of the name, size and time of each of a table's files. No file is opened."""
+    path = str(_existing_table(spark, folder, name))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(digest)).first()[0] or "0"
+
+
+def readable_schema(path: SharedPath, name: str, undeclared: bool = False) -> StructType:
+    """The declared columns that any of a table's files has, then its ``undeclared`` ones if wanted.
+
+    One file settles the matter only if it has every column asked for. Otherwise all are looked at.
+    """
+    declared = SCHEMAS.get(name, StructType())
+    undeclared = undeclared or name not in SCHEMAS
+    stored = None if undeclared else path.spark.read.parquet(str(path)).schema
+    if stored is None or not set(declared.names) <= set(stored.names):
+        stored = path.spark.read.parquet(str(path), mergeSchema=True).schema
+    present = [field for field in declared if field.name in stored.names]
     for field in present:
-        declared, found = field.dataType.simpleString(), stored[field.name].dataType.simpleString()
-        if found != declared and found not in _ALSO_READABLE.get(declared, ()):
-            raise SchemaError(f"{name}.{field.name} is stored as {found}, not as {declared}")
-    return StructType(present)
+        wanted, found = field.dataType.simpleString(), stored[field.name].dataType.simpleString()
+        if found != wanted and found not in _ALSO_READABLE.get(wanted, ()):
+            raise SchemaError(f"{name}.{field.name} is stored as {found}, not as {wanted}")
+    others = [field for field in stored if undeclared and field.name not in declared.names]
+    return StructType([*present, *others])
 
 
 def without_nan(df: DataFrame) -> DataFrame:
@@ -63,24 +77,31 @@ def read_table(spark: SparkSession, folder: str, name: str, /, **equal_to: objec
     needs it fails while it is being planned. ``read_table(spark, folder, "laps", session_key=7)``
     pushes the condition down to the scan.
     """
-    path = table_path(spark, folder, name)
-    schema = readable_schema(path, name)
-    table = spark.read.schema(schema).parquet(str(path))
-    if table.columns != schema.names:
-        # Spark moves the columns that a folder is partitioned by to the end.
-        table = table.select(*schema.names)
+    table = _read(_existing_table(spark, folder, name), name, undeclared=False)
     for column, value in equal_to.items():
         table = table.where(table[column].eqNullSafe(value))
     return without_nan(table)
 
 
-def publish_parquet(df: DataFrame, path: SharedPath, skip_empty: bool = False) -> bool:
-    """Replace a Parquet folder, or with ``skip_empty`` leave it alone when there are no rows."""
+def read_whole_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` followed by the stored columns that no schema declares."""
+    return without_nan(_read(_existing_table(spark, folder, name), name, undeclared=True))
 
-    def has_rows(draft: str) -> bool:
-        return not df.sparkSession.read.schema(df.schema).parquet(draft).isEmpty()
 
-    return publish(path, df.write.parquet, has_rows if skip_empty else None)
+def _read(path: SharedPath, name: str, undeclared: bool) -> DataFrame:
+    schema = readable_schema(path, name, undeclared)
+    table = path.spark.read.schema(schema).parquet(str(path))
+    # Spark moves the columns that a folder is partitioned by to the end.
+    return table if table.columns == schema.names else table.select(*schema.names)
+
+
+def publish_parquet(df: DataFrame, path: SharedPath, skip_empty: bool = False) -> bool:
+    """Replace a Parquet folder, or with ``skip_empty`` leave it alone when there are no rows."""
+    if not skip_empty:
+        return publish(path, df.write.parquet)
+    written = Observation()
+    counted = df.observe(written, F.count("*").alias("n_rows"))
+    return publish(path, counted.write.parquet, lambda _: bool(written.get.get("n_rows")))
 
 
 def replace_table(df: DataFrame, folder: str, name: str, skip_empty: bool = False) -> DataFrame:
@@ -95,16 +116,25 @@ def replace_table(df: DataFrame, folder: str, name: str, skip_empty: bool = Fals
 
 
 class TimingTables:
-    """The input tables of one data folder as attributes: ``TimingTables(spark, folder).laps``."""
+    """The input tables of one data folder as attributes: ``TimingTables(spark, folder).laps``.
+
+    With a ``location``, ``sessions`` and every feed are narrowed to that circuit as they are read,
+    so whatever is computed from them shuffles no row of another.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, location: str | None = None):
         self._spark = spark
         self._folder = folder
+        self._location = location
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"{name} is not an input table")
         table = read_table(self._spark, self._folder, name)
+        if self._location is not None and name == "sessions":
+            table = broadcast_if_small(table.where(F.col("location") == self._location))
+        elif self._location is not None and "session_key" in table.columns:
+            table = in_sessions(table, self.sessions)
         setattr(self, name, table)
         return table
 

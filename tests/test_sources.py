@@ -7,14 +7,22 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import within_ranges_of
 from lapledger.schemas import BIGINT, SCHEMAS, STRING, SchemaError, schema_of
+from lapledger.session import overridden
 from lapledger.sources.csv import export_csv, read_csv, write_csv
 from lapledger.sources.files import SharedPath
 from lapledger.sources.keyed import KeyedTable
-from lapledger.sources.publish import publish
+from lapledger.sources.publish import publish, retire
 from lapledger.sources.raw_files import read_response_files, read_standings_files
 from lapledger.sources.scratch import materialize, scratch_folder
-from lapledger.sources.tables import TimingTables, read_table, replace_table
+from lapledger.sources.tables import (
+    TimingTables,
+    read_table,
+    read_whole_table,
+    replace_table,
+    table_version,
+)
 from tests.rows import NAN, at, csv_records, lap, rows_of, session, write_file, write_tables
 
 # Made up to trip a CSV writer or reader.
@@ -75,6 +83,20 @@ def test_a_missing_column_is_not_made_up(spark, data):
         read_table(spark, data, "stints")
 
 
+@pytest.mark.parametrize("narrow_file", ["a", "z"])
+def test_a_column_that_only_some_files_have_is_read(spark, data, narrow_file):
+    folder = data / "laps.parquet/delivery=1"
+    write_file(folder / f"{narrow_file}.parquet", "laps", [lap(1, 7, 1)], without=("st_speed",))
+    before = table_version(spark, data, "laps")
+    assert "st_speed" not in read_table(spark, data, "laps").columns
+    write_file(folder / "m.parquet", "laps", [lap(1, 7, 2)])
+    laps = read_table(spark, data, "laps")
+    assert laps.columns == SCHEMAS["laps"].names
+    assert rows_of(laps, "lap_number", "st_speed") == [(1, None), (2, 320.0)]
+    assert read_whole_table(spark, data, "laps").columns == [*laps.columns, "delivery"]
+    assert before != table_version(spark, data, "laps") == table_version(spark, data, "laps")
+
+
 def test_harmless_differences_in_type_are_evened_out_and_others_refused(spark, tmp_path):
     stored = {
         "session_key": [7],
@@ -122,6 +144,20 @@ def test_an_output_is_not_visible_while_it_is_written(spark, out):
     assert (out / "table" / "_SUCCESS").exists()
 
 
+def test_a_stop_between_the_two_renames_is_mended_by_the_next_run(spark, out, monkeypatch):
+    def retire_and_stop(target):
+        retire(target)
+        raise InterruptedError
+
+    replace_table(spark.range(3), out, "numbers")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("lapledger.sources.publish.retire", retire_and_stop)
+        replace_table(spark.range(5), out, "numbers")
+    assert not (out / "numbers.parquet").exists()
+    replace_table(spark.range(0), out, "numbers", skip_empty=True)
+    assert read_table(spark, out, "numbers").count() == 5
+
+
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
@@ -165,6 +201,14 @@ class TestKeyedTable:
         assert rows_of(current) == [(0, "v6"), *((k, "new") for k in range(1, 8))]
         assert len({os.path.dirname(file) for file in current.inputFiles()}) <= 3
 
+    def test_a_read_of_one_key_skips_the_rest_of_the_snapshot(self, spark, table, rows):
+        with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+            table.create(spark.range(80_000).selectExpr("id * 7919 % 80000 AS k", "'old' AS v"))
+            one = table.read(within_ranges_of(rows((4242, "new")), "k"))
+            assert one.collect() == [(4242, "old")]
+        scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 80_000 / 4
+
     def test_small_changes_do_not_rewrite_a_large_table(self, spark, table, rows, out, monkeypatch):
         monkeypatch.setattr("lapledger.sources.keyed.CHANGE_SET_OVERHEAD", 1000)
         table.create(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v"))
