@@ -7,18 +7,16 @@ it keeps running and looks for new files at that interval.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.domain import LAP, RUN
+from lapledger.domain import RUN
 from lapledger.operators.laps import clean_laps, rejected_laps
-from lapledger.operators.pits import tyre_changes
 from lapledger.operators.positions import latest_positions
 from lapledger.operators.weather import resample_weather
+from lapledger.session import together
 from lapledger.sources.files import SharedPath
-from lapledger.sources.scratch import output_folder
-from lapledger.sources.tables import read_table, replace_table, table_path
-from lapledger.streaming.dedupe import first_arrivals
-from lapledger.streaming.feeds import BACKLOG_BATCHES, backlog, state_partitions_for, stream_table
-from lapledger.streaming.salting import SALTS, hot_keys, salted
-from lapledger.streaming.sinks import LiveFolder, await_all
+from lapledger.sources.scratch import cached, output_folder
+from lapledger.streaming.feeds import BACKLOG_BATCHES, stream_table
+from lapledger.streaming.increments import first_arrivals, new_pairs, paired, stops_and_stints
+from lapledger.streaming.sinks import LiveFolder, run_to_end
 
 
 def stream_weather_buckets(
@@ -27,7 +25,7 @@ def stream_weather_buckets(
     """Keep five-minute weather means up to date. A late sample revises its stored bucket."""
     live, (samples,) = _open(spark, data_dir, output_dir, every, "weather")
     buckets, keys = resample_weather(samples), ["session_key", "date"]
-    await_all(live.start_upserting(buckets, "live_weather", keys))
+    run_to_end(live.start_upserting(buckets, "live_weather", keys))
     return live.read_upserted(buckets, "live_weather", keys)
 
 
@@ -37,7 +35,7 @@ def stream_live_positions(
     """Keep every car's current position up to date. A late change never overwrites a newer one."""
     live, (changes,) = _open(spark, data_dir, output_dir, every, "positions")
     current = latest_positions(changes)
-    await_all(live.start_upserting(current, "live_positions", RUN))
+    run_to_end(live.start_upserting(current, "live_positions", RUN))
     return live.read_upserted(current, "live_positions", RUN)
 
 
@@ -46,12 +44,19 @@ def stream_clean_laps(
 ) -> DataFrame:
     """Clean laps as they arrive, storing each different one once and quarantining the rejects."""
     live, (laps,) = _open(spark, data_dir, output_dir, every, "laps")
-    clean = first_arrivals(clean_laps(laps))
-    await_all(
-        live.start_appending(clean, "live_laps", mode="update"),
-        live.start_appending(rejected_laps(laps), "quarantine/rejected_laps"),
-    )
-    return live.read_appended(clean, "live_laps")
+    kept, rejects = live.table("live_laps"), live.table("quarantine/rejected_laps")
+
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            new = first_arrivals(clean_laps(batch), kept.read(laps.schema).drop("batch"))
+            together(
+                spark,
+                lambda: kept.append(new, number),
+                lambda: rejects.append(rejected_laps(batch), number),
+            )
+
+    run_to_end(live.start(laps, "live_laps", store))
+    return kept.read(laps.schema).drop("batch")
 
 
 def stream_pit_compounds(
@@ -59,35 +64,26 @@ def stream_pit_compounds(
 ) -> DataFrame:
     """Match pit stops to the tyre fitted while both feeds arrive, whichever comes first.
 
-    Runs that dominate the backlog at the first start are spread over several tasks from then on.
+    Both feeds are kept in ``stops_and_stints``, where each batch finds its partners.
     """
-    feeds = ("pit_stops", "stints")
-    live, (stops, stints) = _open(spark, data_dir, output_dir, every, *feeds)
-    folder = str(live.path / "checkpoints")
-    if not table_path(spark, folder, "hot_runs").exists():
-        arrived = (backlog(spark, data_dir, feed) for feed in feeds)
-        replace_table(hot_keys(*arrived, RUN), folder, "hot_runs")
-    stops, stints = salted(stops, stints, read_table(spark, folder, "hot_runs"), RUN)
-    matched = tyre_changes(stops, stints, [*RUN, *SALTS]).select(
-        *LAP, "pit_duration", "stint_number", "compound"
-    )
-    await_all(live.start_appending(matched, "live_pit_compounds"))
-    return live.read_appended(matched, "live_pit_compounds")
+    live, feeds = _open(spark, data_dir, output_dir, every, "pit_stops", "stints")
+    both = stops_and_stints(*feeds)
+    arrivals, matched = live.table("stops_and_stints"), live.table("live_pit_compounds")
+
+    def store(batch: DataFrame, number: int) -> None:
+        arrivals.append(batch, number)
+        matched.append(new_pairs(arrivals.read(both.schema), number), number)
+
+    run_to_end(live.start(both, "live_pit_compounds", store))
+    return matched.read(paired(both, both).schema).drop("batch")
 
 
 def _open(
     spark: SparkSession, data_dir: str, output_dir: str | None, every: str | None, *feeds: str
 ) -> tuple[LiveFolder, list[DataFrame]]:
-    """The folder that a job writes to, and its feeds as streams.
-
-    A run without an output folder cannot be resumed, so its state is sized for the present tables.
-    Any other keeps the session's partitioning, to leave room for what is still to come.
-    """
+    """The folder that a job writes to, and its feeds as streams."""
     folder = output_folder(spark, output_dir)
-    live = LiveFolder(
-        SharedPath(spark, folder),
-        trigger={"processingTime": every} if every else {"availableNow": True},
-        state_partitions=None if output_dir else state_partitions_for(spark, data_dir, *feeds),
-    )
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     batches = None if every else BACKLOG_BATCHES
-    return live, [stream_table(spark, data_dir, feed, folder, batches) for feed in feeds]
+    streams = [stream_table(spark, data_dir, feed, folder, batches) for feed in feeds]
+    return LiveFolder(SharedPath(spark, folder), trigger), streams

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current while feeds arrive.
 
 They apply the same operators as the batch jobs. Timing feeds deliver rows weeks late, and none may
-be lost, so there are no watermarks. State therefore lasts as long as the checkpoint, and is kept
-in RocksDB, on the executors' disks rather than in their heaps.
+be lost, so there are no watermarks. Aggregates keep a small row of state per key, in RocksDB. Jobs
+that must remember whole rows keep no state, and look each batch up in what they have stored.
 """

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.schemas import SCHEMAS
 from lapledger.sources.files import SharedPath
 from lapledger.sources.publish import publish
-from lapledger.sources.tables import TimingTables, table_path, without_nan
+from lapledger.sources.tables import TimingTables, table_path, table_version, without_nan
 
 BACKLOG_BATCHES = 3
 MAX_BATCH_BYTES = 64 << 30
-BYTES_PER_STATE_PARTITION = 1 << 20
+
+
+class FeedRewrittenError(RuntimeError):
+    """A table no longer holds rows that its stream has already taken."""
 
 
 def backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,33 +38,35 @@ def stream_table(
     stop never loses much work.
 
     A folder, which may still be empty, is streamed in place, and files added later are picked up.
-    Spark cannot stream a single file, so the first run cuts such a table into deliveries under
-    ``work_dir``, in its own row order.
+    Spark cannot stream a single file, so such a table is cut into deliveries under ``work_dir``.
+    If the file has grown by the next run, the added rows become further deliveries.
     """
     source, arrived = table_path(spark, data_dir, name), backlog(spark, data_dir, name)
-    if not source.is_folder():
+    if is_one_file := not source.is_folder():
         source = SharedPath(spark, work_dir) / "deliveries" / name
-        _cut_into_files(arrived, source, batches or 1)
+        _deliver(arrived, source / f"version-{table_version(spark, data_dir, name)}", batches or 1)
     share = math.ceil(source.usage().n_bytes / batches) if batches else MAX_BATCH_BYTES
     reader = spark.readStream.schema(SCHEMAS[name]).options(
         maxBytesPerTrigger=max(1, min(share, MAX_BATCH_BYTES)),
         # By default, Spark ignores a file that is a week older than the newest one it has seen.
         maxFileAge="36500d",
+        recursiveFileLookup=is_one_file,
     )
     return without_nan(reader.parquet(str(source)))
 
 
-def _cut_into_files(table: DataFrame, target: SharedPath, n_files: int) -> None:
-    if not target.exists():
-        rows_per_file = max(1, math.ceil(table.count() / n_files))
-        publish(target, table.write.option("maxRecordsPerFile", rows_per_file).parquet)
-
-
-def state_partitions_for(spark: SparkSession, data_dir: str, *names: str) -> int:
-    """The session's shuffle partitions, or fewer if the tables are too small to fill them.
-
-    Every state partition commits files in every batch, whether or not it has rows.
-    """
-    n_bytes = sum(table_path(spark, data_dir, name).usage().n_bytes for name in names)
-    needed = max(2, math.ceil(n_bytes / BYTES_PER_STATE_PARTITION))
-    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _deliver(table: DataFrame, target: SharedPath, n_files: int) -> None:
+    """Write the rows of ``table`` that the folders beside ``target`` do not hold yet."""
+    if target.exists():
+        return
+    if any(name.startswith("version-") for name in target.parent.child_names()):
+        reader = table.sparkSession.read.schema(table.schema)
+        delivered = reader.parquet(str(target.parent), recursiveFileLookup=True)
+        if not delivered.exceptAll(table).isEmpty():
+            raise FeedRewrittenError(
+                f"rows of {target.parent.name} were changed or removed after they were streamed;"
+                " start again with a new output folder"
+            )
+        table = table.exceptAll(delivered)
+    rows_per_file = max(1, math.ceil(table.count() / n_files))
+    publish(target, table.write.option("maxRecordsPerFile", rows_per_file).parquet)

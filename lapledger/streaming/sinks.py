@@ -10,7 +10,9 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from lapledger.schemas import BIGINT, schema_of
 from lapledger.session import overridden
 from lapledger.sources.files import SharedPath
 from lapledger.sources.keyed import KeyedTable
@@ -31,75 +33,73 @@ class LiveFolder:
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``. By default a stream works off
     what has arrived and ends; ``{"processingTime": "10 seconds"}`` keeps it running.
-    ``state_partitions`` is fixed by a stream's first run, and defaults to the shuffle partitions.
     """
 
     path: SharedPath
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
-    state_partitions: int | None = None
 
-    def start_appending(self, rows: DataFrame, name: str, mode: str = "append") -> StreamingQuery:
-        """Append what a stream puts out to a Parquet table that is partitioned by ``batch``."""
+    def table(self, name: str) -> "BatchTable":
+        """The table of that name, to append batches to."""
+        return BatchTable(self.path / f"{name}.parquet")
 
-        def folder(number: int) -> SharedPath:
-            return self.path / f"{name}.parquet/batch={number}"
-
-        def append(batch: DataFrame, number: int) -> None:
-            publish_parquet(batch, folder(number))
-
-        return self._start(rows, name, mode, append, lambda number: folder(number).exists())
-
-    def read_appended(self, rows: DataFrame, name: str) -> DataFrame:
-        """What ``start_appending`` has stored so far."""
-        spark, table = self.path.spark, self.path / f"{name}.parquet"
-        if not table.exists():
-            return spark.createDataFrame([], rows.schema)
-        return spark.read.schema(rows.schema).parquet(str(table)).drop("batch")
-
-    def start_upserting(self, rows: DataFrame, name: str, keys: Sequence[str]) -> StreamingQuery:
-        """Upsert the groups that each batch of a streaming aggregate has changed."""
-        table = KeyedTable(self.path / name, rows.schema, keys)
-        return self._start(rows, name, "update", table.upsert, table.has_change)
-
-    def read_upserted(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-        """What ``start_upserting`` has stored so far."""
-        return KeyedTable(self.path / name, rows.schema, keys).read()
-
-    def _start(
+    def start(
         self,
         rows: DataFrame,
         name: str,
-        mode: str,
         store: Callable[[DataFrame, int], None],
-        is_stored: Callable[[int], bool],
+        mode: str = "append",
     ) -> StreamingQuery:
-        def store_once(batch: DataFrame, number: int) -> None:
-            if is_stored(number):
-                # The batch must still be computed, or the stream's state would go unsaved.
-                batch.write.format("noop").mode("append").save()
-            else:
-                store(batch, number)
-
+        """Hand each batch and its number to ``store``, which must take a replay without effect."""
         writer = (
             rows.writeStream.outputMode(mode)
-            .foreachBatch(store_once)
+            .foreachBatch(store)
             .option("checkpointLocation", str(self.path / "checkpoints" / name))
             .trigger(**self.trigger)
         )
-        settings = dict(_STATE_SETTINGS)
-        if self.state_partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A stream copies the session's settings as it starts, so they need not stay changed.
-        with _STARTING, overridden(self.path.spark, settings):
+        with _STARTING, overridden(self.path.spark, _STATE_SETTINGS):
             return writer.start()
 
+    def start_upserting(self, rows: DataFrame, name: str, keys: Sequence[str]) -> StreamingQuery:
+        """Upsert the groups that each batch of a streaming aggregate has changed."""
+        table = KeyedTable(self.path / name, rows.schema, keys)
+
+        def upsert(batch: DataFrame, number: int) -> None:
+            if table.has_change(number):
+                # The batch must still be computed, or the stream's state would go unsaved.
+                batch.write.format("noop").mode("append").save()
+            else:
+                table.upsert(batch, number)
+
+        return self.start(rows, name, upsert, "update")
+
+    def read_upserted(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """What ``start_upserting`` has stored so far."""
+        return KeyedTable(self.path / name, rows.schema, keys).read()
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A Parquet table with a ``batch=<n>`` folder for each batch, sorted by session."""
+
+    path: SharedPath
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Store a batch, unless the one of that number is already there."""
+        folder = self.path / f"batch={number}"
+        if not folder.exists():
+            publish_parquet(rows.sortWithinPartitions("session_key"), folder)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The rows stored so far, with the number of their ``batch``."""
+        paths = [str(self.path)] if self.path.exists() else []
+        numbered = StructType([*schema, *schema_of(batch=BIGINT)])
+        return self.path.spark.read.schema(numbered).parquet(*paths)
+
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a stream has ended, and stop it if the wait is interrupted."""
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()

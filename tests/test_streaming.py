@@ -10,10 +10,9 @@ from lapledger.session import overridden
 from lapledger.sources.files import SharedPath
 from lapledger.sources.keyed import KeyedTable
 from lapledger.sources.tables import read_table
-from lapledger.streaming.feeds import stream_table
-from lapledger.streaming.salting import SALTS, hot_keys, salted
+from lapledger.streaming.feeds import FeedRewrittenError, stream_table
 from lapledger.streaming.sinks import LiveFolder
-from tests.rows import NAN, at, lap, rows_of, sample, write_file
+from tests.rows import NAN, at, lap, rows_of, sample, write_file, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -88,6 +87,7 @@ def test_a_lap_delivered_again_after_a_restart_is_stored_once(spark, data, out,
     assert rows_of(live.stream_clean_laps(spark, data, out), "lap_duration") == [(90.0,), (91.0,)]
     rejects = read_table(spark, out / "quarantine", "rejected_laps")
     assert rows_of(rejects, "lap_number", "rule_name") == [(2, "lap_timing")]
+    assert len(list(out.glob("checkpoints/*"))) == 1 and not list(out.glob("checkpoints/*/state"))
 
 
 def test_stops_and_stints_pair_up_whichever_comes_first(spark, data, out, deliver):
@@ -100,26 +100,28 @@ def test_stops_and_stints_pair_up_whichever_comes_first(spark, data, out, delive
     assert rows_of(matched, "driver_number", "compound") == [(7, "HARD"), (8, "SOFT"), (8, "SOFT")]
 
 
-def test_salting_spreads_a_hot_key_and_keeps_every_pair_once(spark):
-    left = spark.range(300).selectExpr("IF(id < 200, 0, id) AS k", "id AS a")
-    right = spark.range(300).selectExpr("IF(id < 240, id % 2 * 250, id) AS k", "id AS b")
-    with overridden(spark, {"spark.sql.shuffle.partitions": "6"}):
-        hot = hot_keys(left, right, ["k"], min_rows=10)
-    assert rows_of(hot) == [(0, 4, 3), (250, None, 3)]
-    salted_left, salted_right = salted(left, right, hot, ["k"])
-    pairs = salted_left.join(salted_right, ["k", *SALTS])
-    assert rows_of(pairs, "k", "a", "b") == rows_of(left.join(right, "k"))
-    assert pairs.where("k = 0").select(*SALTS).distinct().count() == 12
-
-
-def test_a_run_that_dominates_the_backlog_still_pairs_up_after_a_restart(spark, data, out, deliver):
+def test_a_run_that_turns_hot_still_pairs_up_once_after_a_crash(spark, data, out, deliver):
+    deliver("pit_stops", (1, 8, 30, 25.0))
+    deliver("stints", (1, 7, 2, 21, 53, "HARD"))
+    live.stream_pit_compounds(spark, data, out)
     deliver("pit_stops", *((1, 7, 20, n / 1000) for n in range(60_000)))
-    deliver("stints", (1, 8, 2, 31, 53, "SOFT"))
     live.stream_pit_compounds(spark, data, out)
-    assert rows_of(read_table(spark, out / "checkpoints", "hot_runs")) == [(1, 7, 2, None)]
-    deliver("stints", (1, 7, 2, 21, 53, "HARD"))
+    forget_last_commit(out / "checkpoints/live_pit_compounds")
+    deliver("stints", (1, 7, 3, 21, 53, "SOFT"))
     matched = live.stream_pit_compounds(spark, data, out)
-    assert matched.count() == matched.distinct().count() == 60_000
+    assert matched.count() == matched.distinct().count() == 120_000
+    assert not list(out.glob("checkpoints/*/state"))
+
+
+def test_a_table_in_one_file_may_grow_but_not_lose_rows(spark, data, out):
+    rows = [(1, 7, at(0), 5)]
+    write_tables(data, positions=rows)
+    live.stream_live_positions(spark, data, out)
+    write_tables(data, positions=[(1, 7, at(9), 2), *rows, *rows])
+    assert rows_of(live.stream_live_positions(spark, data, out)) == [(1, 7, at(9), 2, 3)]
+    write_tables(data, positions=rows)
+    with pytest.raises(FeedRewrittenError, match="positions"):
+        live.stream_live_positions(spark, data, out)
 
 
 def test_a_running_stream_follows_a_folder_that_starts_out_empty(spark, data, out, tmp_path):
