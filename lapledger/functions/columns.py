@@ -22,3 +22,12 @@ def lookup(key: Column | str, table: Mapping, otherwise: Column | int) -> Column
         return F.lit(otherwise)
     entries = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
     return F.coalesce(F.try_element_at(entries, key), F.lit(otherwise))
+
+
+def comparable_name(name: str) -> Column:
+    """A name in Unicode NFC, lower case and without outer spaces; null if nothing is left.
+
+    Spark has no function for NFC, so this calls the ICU library that it comes with.
+    """
+    composed = f"reflect('com.ibm.icu.text.Normalizer', 'compose', nvl(`{name}`, ''), false)"
+    return F.nullif(F.trim(F.lower(F.expr(composed))), F.lit(""))

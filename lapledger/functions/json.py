@@ -4,22 +4,65 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType, VariantType
 
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+from lapledger.functions.columns import lookup
+
+_ZONE = r"(Z|[+-]\d{2}(?::?\d{2})?)\z"
+# The usual spelling of an instant, which a cast reads directly.
+_PLAIN_INSTANT = r"^\d{4}-\d{2}-\d{2}T(?!24)\d{2}:\d{2}:\d{2}(\.\d+)?" + _ZONE
+# Any spelling. The groups are year, day of the year, clock, fraction of its last unit, and zone.
+_ISO_INSTANT = (
+    r"^(\d{4})-?(\d{2}-?\d{2}|\d{3}|W\d{2}-?[1-7])"
+    r"T((?:[01]\d|2[0-3])(?::?[0-5]\d){0,2}|24(?::?00){0,2}(?![.,]0*[1-9]))(?:[.,](\d+))?" + _ZONE
+)
 
 # Spark's parser would otherwise take 'quoted' text, NaN and Infinity, which JSON does not allow.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_OPENING_WITH_BRACE = r'"(\{|\\u007[bB])'
+_TYPE_BY_OPENING = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
 
 
 def parse_instant(text: str) -> Column:
     """ISO-8601 text with ``Z`` or an offset as an instant; null for anything else.
 
-    Text without a zone is refused, because its meaning would depend on the session's time zone.
+    Calendar, ordinal and week dates are read, with or without separators. The time may end at the
+    hour or the minute, and its last unit may have a fraction after a full stop or a comma. Text
+    without a zone is refused, because its meaning would depend on the session's time zone.
     """
-    return F.expr(f"IF({text} RLIKE r'{ISO_INSTANT}', try_cast({text} AS TIMESTAMP_LTZ), NULL)")
+    spelled = F.expr(text)
+    parts = F.split(F.regexp_replace(spelled, _ISO_INSTANT, "$1 $2 $3 $4 $5"), " ")
+    plain = F.when(spelled.rlike(_PLAIN_INSTANT), spelled.try_cast("timestamp_ltz"))
+    return plain.when(spelled.rlike(_ISO_INSTANT), _instant_from(*(parts[n] for n in range(5))))
+
+
+def _instant_from(
+    year: Column, day: Column, clock: Column, fraction: Column, zone: Column
+) -> Column:
+    day, clock = F.translate(day, "-", ""), F.translate(clock, ":", "")
+    january = F.make_date(year.cast("int"), F.lit(1), F.lit(1))
+    week, weekday = day.substr(2, 2).cast("int"), day.substr(4, 1).cast("int")
+    by_week = F.date_add(F.trunc(F.date_add(january, 3), "week"), 7 * (week - 1) + weekday - 1)
+    by_count = F.date_add(january, day.cast("int") - 1)
+    date = (
+        F.when(day.startswith("W"), F.when(F.weekofyear(by_week) == week, by_week))
+        .when(F.length(day) == 3, F.when(F.year(by_count) == F.year(january), by_count))
+        .otherwise(F.concat_ws("-", year, day.substr(1, 2), day.substr(3, 2)).try_cast("date"))
+    )
+    midnight = F.concat(date.cast("string"), F.lit("T00:00:00"), zone).try_cast("timestamp_ltz")
+    hours, minutes, seconds = (F.rpad(clock, 6, "0").substr(n, 2).cast("long") for n in (1, 3, 5))
+    unit = F.when(F.length(clock) == 2, 3600).when(F.length(clock) == 4, 60).otherwise(1)
+    micros = F.floor(F.rpad(fraction, 12, "0").cast("long") * unit / 10**6)
+    micros += (3600 * hours + 60 * minutes + seconds) * 10**6
+    return F.timestamp_micros(F.unix_micros(midnight) + micros)
 
 
 def top_level_objects(text: str) -> Column:
@@ -75,10 +118,20 @@ def field_values(json_object: str) -> Column:
 def typed_fields(json_object: str, schema: StructType) -> Column:
     """A JSON object as a struct. A field that is absent or does not fit is null, and only that.
 
-    Timestamps stay text, for ``parse_instant``: Spark's own reading would guess at loose dates.
+    Text and timestamps stay variants, for ``json_text`` and ``parse_instant``: Spark's own reading
+    would take any value for text, and guess at loose dates.
     """
-    fields = [
-        StructField(f.name, StringType()) if isinstance(f.dataType, TimestampType) else f
-        for f in schema
-    ]
+    textual = (StringType(), TimestampType())
+    fields = [StructField(f.name, VariantType()) if f.dataType in textual else f for f in schema]
     return F.from_json(F.expr(json_object), StructType(fields), _STRICT)
+
+
+def json_type(variant: Column | str) -> Column:
+    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
+    opening = F.coalesce(F.to_json(variant), F.lit("null")).substr(1, 1)
+    return lookup(opening, _TYPE_BY_OPENING, F.lit("number"))
+
+
+def json_text(variant: str) -> Column:
+    """The text of a JSON string; null for a value of any other type."""
+    return F.expr(f"IF(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import LAP, SECTORS
+from lapledger.operators.frames import union_batches
 from lapledger.operators.responses import (
     RECENCY,
     for_endpoints,
@@ -17,7 +18,8 @@ from lapledger.operators.responses import (
     typed_records,
     usable_responses,
 )
-from lapledger.operators.weather import resample_weather
+from lapledger.operators.sessions import in_sessions
+from lapledger.operators.weather import is_complete, resample_weather
 
 LAP_TIMES = ("lap_duration", *SECTORS)
 
@@ -50,6 +52,24 @@ def starting_lap_times(laps: DataFrame) -> DataFrame:
     return as_first_load(_one_per_lap(laps, LAP_TIMES)).withColumn("outcome", F.lit("kept"))
 
 
+def lap_feed_changes(start: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows to upsert when ``starting_lap_times`` has moved on since the store was built.
+
+    New laps are added, and laps that no response has revised follow the feed. A lap that a
+    response had inserted counts as replaced once the feed has it too. Nothing is deleted.
+    """
+    rest = [column for column in start.columns if column not in LAP]
+    pairs = start.select(*LAP, F.struct(*rest).alias("fed")).join(
+        stored.select(*LAP, F.struct(*rest).alias("stored")), list(LAP), "left"
+    )
+    follows = F.expr("stored IS NULL OR stored.outcome = 'kept' AND stored != fed")
+    change = F.when(follows, F.col("fed")).when(
+        F.col("stored.outcome") == "inserted",
+        F.col("stored").withField("outcome", F.lit("replaced")),
+    )
+    return pairs.withColumn("row", change).where("row IS NOT NULL").select(*LAP, "row.*")
+
+
 def refetched_laps(responses: DataFrame) -> DataFrame:
     """The lap times in all usable responses. A record without a full key keeps its ``raw`` text."""
     usable = usable_responses(for_endpoints(responses, "laps"))
@@ -80,3 +100,15 @@ def weather_changes(responses: DataFrame, stored: DataFrame) -> DataFrame:
     due = _newer_than_stored(latest, applied, ["session_key"])
     samples = typed_records(due, "weather", keep=RECENCY)
     return resample_weather(samples, ["session_key", *RECENCY], keep_incomplete=True)
+
+
+def weather_feed_changes(start: DataFrame, stored: DataFrame) -> DataFrame:
+    """The feed's buckets of each session that no response has replaced and whose buckets differ.
+
+    A blank row stands for each such session, so that it is cleared even if it has no bucket left.
+    """
+    from_feed = stored.where(F.isnull("response_id") & is_complete())
+    different = start.exceptAll(from_feed).union(from_feed.exceptAll(start))
+    replaced = stored.where("response_id IS NOT NULL").select("session_key").distinct()
+    due = different.select("session_key").distinct().join(replaced, "session_key", "anti")
+    return union_batches([in_sessions(start, due), due])

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from lapledger.functions.json import (
     field_values,
     has_field,
+    json_text,
     parse_instant,
     top_level_objects,
     typed_fields,
 )
 from lapledger.operators.frames import fill_counts
 from lapledger.operators.ranking import first_per_key
-from lapledger.schemas import ENDPOINT_TABLES, SCHEMAS, TIMESTAMP
+from lapledger.schemas import ENDPOINT_TABLES, SCHEMAS, STRING, TIMESTAMP
 
 REQUEST = ("endpoint", "session_key")
 # Of two responses, the later one is the one with the larger values here.
@@ -62,7 +63,12 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
 def latest_usable(responses: DataFrame) -> DataFrame:
     """The latest usable response to each request. A later failure never hides it."""
-    return first_per_key(usable_responses(responses), REQUEST, [F.desc(c) for c in RECENCY])
+    return latest_per_request(usable_responses(responses))
+
+
+def latest_per_request(responses: DataFrame) -> DataFrame:
+    """The latest of the given responses to each request."""
+    return first_per_key(responses, REQUEST, [F.desc(column) for column in RECENCY])
 
 
 def typed_records(judged: DataFrame, endpoint: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -72,12 +78,14 @@ def typed_records(judged: DataFrame, endpoint: str, keep: Sequence[str] = ()) ->
     or of another type is null and spoils no other. ``keep`` may name the ``record``'s own text.
     """
     schema = SCHEMAS[ENDPOINT_TABLES[endpoint]]
+    texts = (field.name for field in schema if field.dataType in (STRING, TIMESTAMP))
     instants = (field.name for field in schema if field.dataType == TIMESTAMP)
     return (
         judged.withColumnRenamed("session_key", "asked_for")
         .withColumn("record", F.explode("records"))
         .select("asked_for", *keep, F.inline(F.array(typed_fields("record", schema))))
         .withColumn("session_key", F.coalesce("asked_for", "session_key"))
+        .withColumns({name: json_text(name) for name in texts})
         .withColumns({name: parse_instant(name) for name in instants})
         .select(*schema.names, *keep)
     )
@@ -132,12 +140,11 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     ).where("field_name IS NOT NULL")
 
 
-def request_history(responses: DataFrame) -> DataFrame:
+def request_history(judged: DataFrame) -> DataFrame:
     """Per request: how often it was tried, how it last ended, and whether it is ``answered``."""
     last = F.max(F.struct(*RECENCY, "status"))
     return (
-        judge_responses(responses)
-        .select(*REQUEST, *RECENCY, "status", (F.col("n_records") > 0).alias("usable"))
+        judged.select(*REQUEST, *RECENCY, "status", (F.col("n_records") > 0).alias("usable"))
         .groupBy(*REQUEST)
         .agg(
             F.count("*").alias("n_attempts"),
@@ -154,7 +161,7 @@ def pending_requests(
 ) -> DataFrame:
     """The requests about ``sessions`` that have no usable response, tried or not."""
     wanted = sessions.select("session_key", F.explode(F.lit(list(endpoints))).alias("endpoint"))
-    history = request_history(for_endpoints(responses, *endpoints))
+    history = request_history(judge_responses(for_endpoints(responses, *endpoints)))
     tried = wanted.join(history, ["session_key", "endpoint"], "left")
     pending = tried.where("answered IS NOT TRUE").drop("answered")
     return fill_counts(pending, ["n_attempts", "n_rate_limited"])

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lapledger.domain import LAP, RUN, SEASONS, WEATHER_MEASURES
 from lapledger.operators import corrections, responses
 from lapledger.operators.drivers import ROSTER_FIELDS
+from lapledger.operators.joins import within_ranges_of
+from lapledger.operators.rescue import rescued_fields
 from lapledger.operators.responses import REQUEST, for_endpoints, latest_usable, read_feed
 from lapledger.operators.sessions import filter_years, in_sessions
 from lapledger.operators.weather import is_complete, weather_store
@@ -19,8 +21,9 @@ from lapledger.schemas import ENDPOINT_TABLES
 from lapledger.session import side_by_side, together
 from lapledger.sources.files import SharedPath
 from lapledger.sources.keyed import KeyedTable
-from lapledger.sources.scratch import cached, output_folder, scratch_folder
-from lapledger.sources.tables import TimingTables, replace_table
+from lapledger.sources.progress import changed_inputs, new_responses
+from lapledger.sources.scratch import cached, output_folder, scratch_folder, scratch_tables
+from lapledger.sources.tables import TimingTables, replace_table, table_version
 
 
 def ingest_all_feeds(
@@ -64,10 +67,11 @@ def ingest_result_responses(
     """Write ``session_results``, and list the sessions asked for in vain as ``missing_results``."""
     folder = output_folder(spark, output_dir)
     saved = for_endpoints(TimingTables(spark, data_dir).feed_responses, "session_result")
-    with cached(saved):
-        unanswered = responses.request_history(saved).where("NOT answered").drop("answered")
+    with cached(responses.judge_responses(saved).drop("body")) as judged:
+        unanswered = responses.request_history(judged).where("NOT answered").drop("answered")
         replace_table(unanswered, folder, "missing_results")
-        rows = read_feed(saved, "session_result", keep=["response_id"])
+        latest = responses.latest_per_request(judged.where("n_records > 0"))
+        rows = responses.typed_records(latest, "session_result", keep=["response_id"])
         stored = replace_table(rows, folder, "session_results")
     return stored.select("response_id", *RUN, "position")
 
@@ -111,6 +115,16 @@ def ingest_weather_responses(
     return stored.select("session_key", "date", *WEATHER_MEASURES)
 
 
+def ingest_rescued_fields(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write ``rescued_fields``: the values that the typed tables have no column or type for."""
+    saved = for_endpoints(TimingTables(spark, data_dir).feed_responses, *ENDPOINT_TABLES)
+    with scratch_tables(spark) as keep:
+        rows = rescued_fields(latest_usable(saved), keep)
+        return replace_table(rows, output_folder(spark, output_dir), "rescued_fields")
+
+
 def response_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -143,19 +157,36 @@ def lap_corrections_upsert(
 ) -> DataFrame:
     """Merge re-fetched laps into the stored ``lap_times``: revisions replace, new laps are added.
 
-    The first run stores the lap feed with one row per key. From then on only changed laps are
-    written. Records without a driver or lap number are quarantined.
+    The first run stores the lap feed with one row per key. From then on only new responses are
+    parsed, only their sessions are read from the store, and only changed laps are written. The lap
+    feed is compared with the store again when its files have changed. Records without a driver or
+    lap number are added to the keyed table ``quarantine/keyless_laps``.
     """
     folder = output_folder(spark, output_dir)
-    tables = TimingTables(spark, data_dir)
+    tables, root = TimingTables(spark, data_dir), SharedPath(spark, folder)
+    version = {"laps": table_version(spark, data_dir, "laps")}
     start = corrections.starting_lap_times(tables.laps)
-    store = KeyedTable(SharedPath(spark, folder) / "lap_times", start.schema, LAP)
-    with cached(corrections.refetched_laps(tables.feed_responses)) as refetched:
+    store = KeyedTable(root / "lap_times", start.schema, LAP)
+
+    def follow_feed() -> None:
+        with changed_inputs(spark, folder, "lap_times", version) as changed:
+            if not store.create(start) and changed:
+                store.upsert(corrections.lap_feed_changes(start, store.read()))
+
+    def quarantine() -> None:
         keyless = refetched.where("raw IS NOT NULL").select("response_id", "session_key", "raw")
-        together(
-            spark, lambda: store.create(start), lambda: _quarantine(keyless, folder, "keyless_laps")
+        rejects = KeyedTable(root / "quarantine/keyless_laps", keyless.schema, ["response_id"])
+        rejects.upsert(keyless)
+
+    with (
+        new_responses(for_endpoints(tables.feed_responses, "laps"), folder, "lap_times") as saved,
+        cached(corrections.refetched_laps(saved)) as refetched,
+    ):
+        _, touched = together(
+            spark, follow_feed, lambda: within_ranges_of(refetched, "session_key")
         )
-        store.upsert(corrections.lap_changes(refetched, store.read()))
+        changes = corrections.lap_changes(refetched, store.read(touched))
+        together(spark, lambda: store.upsert(changes), quarantine)
     return store.read().drop("fetched_at")
 
 
@@ -169,17 +200,23 @@ def weather_store_incremental(
     """Refresh the stored ``weather_buckets`` for re-fetched sessions only.
 
     The first run builds the store from the weather feed. After that, a session's latest usable
-    response replaces all of its buckets, and the other sessions' files are not touched.
+    response replaces all of its buckets, and the other sessions' files are not touched. Each
+    response is parsed by one run only. If the feed or the seasons change, the sessions that no
+    response has replaced follow.
     """
     folder = output_folder(spark, output_dir)
-    tables = TimingTables(spark, data_dir)
+    tables, name = TimingTables(spark, data_dir), "weather_buckets"
+    versions = {feed: table_version(spark, data_dir, feed) for feed in ("weather", "sessions")}
     buckets = weather_store(tables.weather, filter_years(tables.sessions, years))
     start = corrections.as_first_load(buckets)
-    store = KeyedTable(SharedPath(spark, folder) / "weather_buckets", start.schema, ["session_key"])
-    store.create(start)
-    saved = _season_weather_responses(tables, years)
-    changes = corrections.weather_changes(saved, store.read(with_deleted=True))
-    store.upsert(changes, delete_where=~is_complete())
+    store = KeyedTable(SharedPath(spark, folder) / name, start.schema, ["session_key"])
+    with changed_inputs(spark, folder, name, {**versions, "years": [*years]}) as changed:
+        if not store.create(start) and changed:
+            changes = corrections.weather_feed_changes(start, store.read(with_deleted=True))
+            store.upsert(changes, delete_where=~is_complete())
+    with new_responses(_season_weather_responses(tables, years), folder, name) as saved:
+        stored = store.read(within_ranges_of(saved, "session_key"), with_deleted=True)
+        store.upsert(corrections.weather_changes(saved, stored), delete_where=~is_complete())
     return store.read().drop("fetched_at")
 
 

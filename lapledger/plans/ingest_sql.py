@@ -2,6 +2,7 @@
 
 from lapledger.domain import SECTORS, WEATHER_MEASURES
 from lapledger.plans.common_sql import ALL_LAPS, IN_SEASONS, WEATHER_BUCKETS, five_minute_means
+from lapledger.schemas import ENDPOINT_TABLES, SCHEMAS
 
 _RESPONSES = """documents AS (
     SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN body::JSON END AS document
@@ -36,6 +37,7 @@ def _numbers(*names: str) -> str:
 
 
 def _instant(name: str) -> str:
+    """Only the usual spelling. The rarer ones are tested against instants worked out by hand."""
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
     return (
         f"CASE WHEN regexp_full_match(r ->> '{name}', '{pattern}') "
@@ -95,8 +97,7 @@ WITH {_RESPONSES}, accepted AS (
     )
 )
 SELECT session_key, {_fields(_WHOLE, "BIGINT", "driver_number")},
-    r ->> 'full_name' AS full_name, r ->> 'name_acronym' AS name_acronym,
-    r ->> 'country_code' AS country_code, r ->> 'team_name' AS team_name
+    {_fields("'VARCHAR'", "VARCHAR", "full_name", "name_acronym", "country_code", "team_name")}
 FROM {_records("accepted", "drivers")}
 """
 
@@ -168,3 +169,36 @@ UNION ALL BY NAME
 SELECT * EXCLUDE (n_samples)
 FROM ({five_minute_means("samples", "session_key, response_id")}) WHERE date IS NOT NULL
 """
+
+_JSON_TYPES = {"boolean": "boolean", "array": "array", "string": "string", "timestamp": "string"}
+_DECLARED = ", ".join(
+    f"('{endpoint}', '{field.name}', '{_JSON_TYPES.get(field.dataType.typeName(), 'number')}')"
+    for endpoint, table in ENDPOINT_TABLES.items()
+    for field in SCHEMAS[table]
+)
+_VALUE_TYPE = f"if(json_type(value) IN ({_WHOLE}, 'DOUBLE'), 'number', lower(json_type(value)))"
+
+INGEST_RESCUED_FIELDS = f"""
+WITH RECURSIVE {_RESPONSES}, declared(endpoint, field_path, wanted) AS (VALUES {_DECLARED}),
+numbered AS (
+    SELECT endpoint, session_key, generate_subscripts(records, 1)::INT AS record_number,
+        unnest(records) AS r
+    FROM latest SEMI JOIN declared USING (endpoint)
+), fields AS (
+    SELECT * EXCLUDE (r), unnest(json_keys(r)) AS field_path, unnest(r -> '$.*') AS value
+    FROM numbered
+), nodes AS (
+    SELECT endpoint, session_key, record_number, field_path, value
+    FROM fields LEFT JOIN declared USING (endpoint, field_path)
+    WHERE wanted IS NULL OR {_VALUE_TYPE} NOT IN (wanted, 'null')
+    UNION ALL
+    SELECT endpoint, session_key, record_number,
+        field_path || '.' || coalesce(json_keys(value)[n], (n - 1)::VARCHAR), children[n]
+    FROM (SELECT *, (value -> '$.*') || (value -> '$[*]') AS children FROM nodes),
+        unnest(generate_series(1, len(children))) AS places(n)
+)
+SELECT endpoint, session_key, record_number, field_path, {_VALUE_TYPE} AS value_type,
+    if(value_type IN ('string', 'boolean'), value ->> '$', NULL) AS text_value,
+    if(value_type = 'number', try_cast(value AS DOUBLE), NULL) AS number_value
+FROM nodes WHERE len(value -> '$.*') + len(value -> '$[*]') = 0
+"""

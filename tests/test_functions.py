@@ -94,7 +94,17 @@ def test_only_text_with_a_zone_is_an_instant(spark):
         "2024-09-01T10:00:00Z": at(0),
         "2024-09-01T12:00:00+02:00": at(0),
         "2024-09-01T05:00:01.250001-05:00": at(1.250001),
+        "2024-09-01T10:00Z": at(0),
+        "2024-09-01T10:01:00,5Z": at(60.5),
+        "20240901T100200Z": at(120),
+        "20240901T1533.5+0530": at(210),
+        "2024-09-01T12,25+02": at(900),
+        "2024-245T10Z": at(0),
+        "2024-W35-7T10:00Z": at(0),
+        "2024-08-31T24:00:00-10:00": at(0),
     }
     unreadable = ["2024-09-01T10:00:00", "2024-09-01", "2023-02-29T10:00:00Z", "now", "", None]
+    unreadable += ["20240901T1000", "2023-366T10Z", "2024-W53-1T10Z", "20241301T10Z"]
+    unreadable += ["2024-09-01T24:00:00.5Z", "2024-09-01T10:60Z", "2024-09-01T10+25"]
     instants = applied(spark, "t string", [*readable, *unreadable], parse_instant("t"))
     assert instants == [*readable.values()] + [None] * len(unreadable)

@@ -1,7 +1,12 @@
 """Loading saved responses. The broken bodies here are made up for the tests."""
 
+import pytest
+
+from lapledger.operators import responses
 from lapledger.plans import ingest
-from lapledger.schemas import ENDPOINT_TABLES, SCHEMAS
+from lapledger.schemas import BIGINT, ENDPOINT_TABLES, SCHEMAS, STRING, schema_of
+from lapledger.sources.files import SharedPath
+from lapledger.sources.keyed import KeyedTable
 from lapledger.sources.tables import read_table
 from tests.rows import at, entry, files_in, lap, response, rows_of, sample, session, write_tables
 
@@ -33,6 +38,12 @@ def quarantined(spark, out, name, *columns):
     return rows_of(read_table(spark, out / "quarantine", name), *columns)
 
 
+def keyless_laps(spark, out):
+    schema = schema_of(response_id=BIGINT, session_key=BIGINT, raw=STRING)
+    path = SharedPath(spark, out / "quarantine/keyless_laps")
+    return rows_of(KeyedTable(path, schema, ["response_id"]).read())
+
+
 def test_bodies_are_judged_as_strict_json(spark, data, out):
     write_tables(data, feed_responses=[response(i, "laps", 1, b) for i, b in enumerate(VERDICTS)])
     verdicts = ingest.response_validation(spark, data, out)
@@ -85,6 +96,19 @@ def test_an_absent_field_rejects_an_entry_list_but_a_null_one_does_not(spark, da
     assert quarantined(spark, out, "rejected_entry_lists") == [(2, 5, ["country_code"])]
 
 
+def test_only_json_strings_are_loaded_as_text(spark, data):
+    body = """{"full_name": {"first": "A", "first": "B"}, "name_acronym": 12, "country_code": true,
+        "team_name": "12", "driver_number": 7, "session_key": 5}"""
+    write_tables(data, feed_responses=[response(1, "drivers", 5, body)])
+    assert rows_of(ingest.ingest_driver_responses(spark, data)) == [(5, 7, None, None, None, "12")]
+    rescued = ingest.ingest_rescued_fields(spark, data)
+    assert rows_of(rescued, "field_path", "text_value", "number_value") == [
+        ("country_code", "true", None),
+        ("full_name.first", "B", None),
+        ("name_acronym", None, 12.0),
+    ]
+
+
 def test_samples_with_an_unreadable_date_are_quarantined(spark, data, out):
     saved = [response(1, "weather", 5, [sample(5, 0), {"date": "pending"}])]
     write_tables(data, sessions=[session(5)], feed_responses=saved)
@@ -117,7 +141,54 @@ def test_corrections_give_the_same_table_in_any_order(spark, data, out):
             (4, 84.0, 1, "inserted"),
         ]
     assert len(list((out / "in_order/lap_times").glob("*/change=*"))) == 2
-    assert quarantined(spark, out / "in_order", "keyless_laps") == [(2, 5, '{"lap_number":9}')]
+    for name in ("in_order", "reversed"):
+        assert keyless_laps(spark, out / name) == [(2, 5, '{"lap_number":9}')]
+
+
+def test_corrections_follow_a_lap_feed_that_has_moved_on(spark, data, out):
+    saved = [response(1, "laps", 5, [lap(5, 7, 3, 83.0), lap(5, 7, 4, 84.0)])]
+    write_tables(data, laps=[lap(5, 7, 1, 99.0), lap(5, 7, 4), lap(5, 7, 5)], feed_responses=saved)
+    ingest.lap_corrections_upsert(spark, data, out)
+    write_tables(data, laps=[lap(5, 7, number) for number in (1, 2, 3, 4, 5)])
+    stored = ingest.lap_corrections_upsert(spark, data, out)
+    assert rows_of(stored, "lap_number", "lap_duration", "response_id", "outcome") == [
+        (1, 90.0, None, "kept"),
+        (2, 90.0, None, "kept"),
+        (3, 83.0, 1, "replaced"),
+        (4, 84.0, 1, "replaced"),
+        (5, 90.0, None, "kept"),
+    ]
+
+
+@pytest.mark.parametrize("job", [ingest.lap_corrections_upsert, ingest.weather_store_incremental])
+def test_a_later_run_parses_only_new_responses(spark, data, out, monkeypatch, job):
+    parsed, judge = [], responses.judge_responses
+
+    def watched(saved):
+        parsed.append({response_id // 10 for (response_id,) in rows_of(saved, "response_id")})
+        return judge(saved)
+
+    def fetches(*numbers):
+        for n in numbers:
+            yield response(10 * n, "laps", 5, [lap(5, 7, n)])
+            yield response(10 * n + 1, "weather", 5, [sample(5, n)])
+
+    monkeypatch.setattr(responses, "judge_responses", watched)
+    for numbers in ([2], [2], [1, 2, 3]):
+        write_tables(data, sessions=[session(5)], feed_responses=list(fetches(*numbers)))
+        job(spark, data, out)
+    assert parsed == [{2}, set(), {1, 3}]
+
+
+def test_the_weather_store_follows_its_feed_except_where_a_response_rules(spark, data, out):
+    saved = [response(key, "weather", key, [sample(key, 0, 25.0)]) for key in (2, 5)]
+    feed = [sample(key, 0) for key in (1, 2, 3)]
+    write_tables(data, sessions=map(session, (1, 2, 3)), weather=feed, feed_responses=saved)
+    ingest.weather_store_incremental(spark, data, out)
+    feed = [sample(key, 300, 21.0) for key in (1, 2, 4, 5)]
+    write_tables(data, sessions=map(session, (1, 2, 3, 4, 5)), weather=feed)
+    store = ingest.weather_store_incremental(spark, data, out)
+    assert rows_of(store, "session_key", "humidity") == [(1, 21.0), (2, 25.0), (4, 21.0), (5, 25.0)]
 
 
 def test_a_weather_refresh_touches_only_refetched_sessions(spark, data, out):
