@@ -181,13 +181,18 @@ def lap_record_improvement(records: DataFrame) -> DataFrame:
 
 
 def ideal_laps(laps: DataFrame) -> DataFrame:
-    """Each run's ``best_lap``, the ``ideal_lap`` of its three best sectors, and the ``gap``."""
+    """Each run's ``best_lap``, the ``ideal_lap`` of its three best sectors, and the ``gap``.
+
+    A negative gap means that the best lap's own sectors add up to more than its time. Such a run
+    stays, and is marked as not ``consistent``.
+    """
     best_sectors = " + ".join(f"min({sector})" for sector in SECTORS)
     runs = laps.groupBy(*RUN).agg(
         F.min("lap_duration").alias("best_lap"),
         rounded(best_sectors, MILLISECONDS).alias("ideal_lap"),
     )
-    return runs.withColumn("gap", difference("best_lap", "ideal_lap"))
+    gap = difference("best_lap", "ideal_lap")
+    return runs.withColumns({"gap": gap, "consistent": gap >= 0})
 
 
 def caution_periods(laps: DataFrame, slowdown_pct: int = 20) -> DataFrame:

@@ -26,9 +26,10 @@ STANDINGS_FIELDS = {
 
 def race_results(laps: DataFrame, positions: DataFrame, sessions: DataFrame) -> DataFrame:
     """The final ``position`` of every car that has both laps and logged positions in a race."""
-    ran = laps.select(*RUN).distinct()
-    finals = latest_positions(positions).select(*RUN, "position").join(ran, list(RUN))
-    return stamp_session(finals, races_only(sessions), ["year", "date_start"])
+    races, about = races_only(sessions), ("year", "date_start")
+    ran = in_sessions(laps, races).select(*RUN).distinct()
+    finals = latest_positions(stamp_session(positions, races, about), (*RUN, *about))
+    return finals.select(*RUN, "position", *about).join(ran, list(RUN))
 
 
 def race_results_from_laps(laps_with_positions: DataFrame) -> DataFrame:

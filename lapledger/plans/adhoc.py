@@ -1,6 +1,8 @@
 """An analyst's own Spark SQL over the raw and the derived tables."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +66,16 @@ WHERE session_name = 'Race'
 """
 
 
+def _open_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The raw or derived tables of those names whose inputs the folder has."""
+    tables, opened = TimingTables(spark, data_dir), {}
+    for name in names:
+        with suppress(FileNotFoundError):
+            raw = name in SCHEMAS
+            opened[name] = getattr(tables, name) if raw else DERIVED_TABLES[name](tables)
+    return opened
+
+
 def register_views(
     spark: SparkSession, data_dir: str, names: Iterable[str] = (*SCHEMAS, *DERIVED_TABLES)
 ) -> list[str]:
@@ -71,16 +83,10 @@ def register_views(
 
     Views are lazy. One whose input tables the folder lacks is left out.
     """
-    tables, registered = TimingTables(spark, data_dir), []
-    for name in names:
-        try:
-            view = getattr(tables, name) if name in SCHEMAS else DERIVED_TABLES[name](tables)
-        except FileNotFoundError:
-            spark.catalog.dropTempView(name)
-        else:
-            view.createOrReplaceTempView(name)
-            registered.append(name)
-    return registered
+    opened = _open_tables(spark, data_dir, names)
+    for name, view in opened.items():
+        view.createOrReplaceTempView(name)
+    return list(opened)
 
 
 def adhoc_sql(
@@ -91,14 +97,18 @@ def adhoc_sql(
     args: dict[str, object] | None = None,
     frames: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Run Spark SQL over the tables by name; by default, a one-line overview of every race.
+    """Run a Spark SQL query over the tables by name; by default, a one-line overview of every race.
 
     ``args`` fills named parameters such as ``:location``, and ``frames`` adds the analyst's own
-    DataFrames as tables. Only the tables whose names occur in the text are opened, and they stay
-    registered as temporary views of the session.
+    DataFrames as tables. Only the tables that the query names are opened. They are known to that
+    query alone, so the session's own views stay as they are.
     """
-    mentioned = [name for name in (*SCHEMAS, *DERIVED_TABLES) if name in sql.lower()]
-    register_views(spark, data_dir, mentioned)
-    for name, frame in (frames or {}).items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql, args)
+    words = set(re.findall(r"\w+", sql.lower()))
+    named = _open_tables(spark, data_dir, sorted(words & {*SCHEMAS, *DERIVED_TABLES}))
+    named |= frames or {}
+    if not named:
+        return spark.sql(sql, args)
+    slots = {f"table{n}": frame for n, frame in enumerate(named.values())}
+    scope = ", ".join(f"`{name}` AS (TABLE {{{slot}}})" for name, slot in zip(named, slots))
+    query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {scope} ({query}\n)", args, **slots)

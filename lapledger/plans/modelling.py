@@ -25,10 +25,14 @@ def adjusted_driver_pace(
 
 
 def tyre_degradation_fit(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Fit how much slower laps get with each further lap on a compound, at each circuit."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     races = circuit_races(tables.sessions, years)
     return degradation.tyre_degradation(clean_laps(tables.laps), tables.stints, races)
 

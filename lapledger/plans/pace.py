@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.domain import CIRCUIT_YEAR, LAP, LAST_SEASON
 from lapledger.operators import laps, pace
 from lapledger.operators.laps import clean_laps, flying_laps, timed_laps
-from lapledger.operators.sessions import circuit_races, located, stamp_session
+from lapledger.operators.sessions import circuit_races, in_sessions, located, stamp_session
 from lapledger.sources.tables import TimingTables
 
 
@@ -25,15 +25,19 @@ def laps_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.laps_per_driver(TimingTables(spark, data_dir).laps)
 
 
-def avg_lap_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_lap_by_driver(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
     """Give each driver's mean clean lap at each circuit, marking the fastest and the slowest."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     return pace.avg_lap_by_driver(clean_laps(tables.laps), located(tables.sessions))
 
 
-def regular_driver_pace(spark: SparkSession, data_dir: str, *, more_than: int = 20) -> DataFrame:
+def regular_driver_pace(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, more_than: int = 20
+) -> DataFrame:
     """Give mean clean laps at each circuit only for drivers with enough laps there to trust."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     return pace.regular_driver_pace(clean_laps(tables.laps), located(tables.sessions), more_than)
 
 
@@ -43,41 +47,62 @@ def regular_driver_laps(spark: SparkSession, data_dir: str, *, more_than: int =
     return pace.regular_driver_laps(clean, more_than)
 
 
-def lap_stats_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def lap_stats_by_session(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
     """Compare all timed laps between kinds of session and years at each circuit."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     return pace.lap_stats_by_session(timed_laps(tables.laps), located(tables.sessions))
 
 
-def driver_fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_fastest_laps(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
     """Give each driver's best and mean clean race lap per circuit and year."""
-    return _personal_bests(TimingTables(spark, data_dir))
+    tables = TimingTables(spark, data_dir, location)
+    return _personal_bests(tables)
 
 
 def fastest_drivers_gap(
-    spark: SparkSession, data_dir: str, *, year: int = LAST_SEASON, n: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    year: int = LAST_SEASON,
+    n: int = 10,
 ) -> DataFrame:
     """List one season's fastest race drivers at each circuit, with their gap to the best."""
-    bests = _personal_bests(TimingTables(spark, data_dir), [year])
+    tables = TimingTables(spark, data_dir, location)
+    bests = _personal_bests(tables, [year])
     return pace.fastest_drivers(bests, n).drop("year")
 
 
-def mean_fastest_lap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_fastest_lap_by_year(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
     """Track how the field's personal best race laps develop over the years at each circuit."""
-    return pace.mean_fastest_lap_by_year(_personal_bests(TimingTables(spark, data_dir)))
+    tables = TimingTables(spark, data_dir, location)
+    return pace.mean_fastest_lap_by_year(_personal_bests(tables))
 
 
 def yearly_fastest_lap(
-    spark: SparkSession, data_dir: str, *, acronyms: Mapping[int, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    acronyms: Mapping[int, str] | None = None,
 ) -> DataFrame:
     """Find each circuit's fastest race lap per year, who set it, and its time as text."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     return pace.name_record_holders(_race_records(tables), tables.drivers, acronyms)
 
 
-def lap_record_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
+def lap_record_improvement(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
     """Say how much faster each circuit's best race lap became from its first to its last year."""
-    return pace.lap_record_improvement(_race_records(TimingTables(spark, data_dir)))
+    tables = TimingTables(spark, data_dir, location)
+    return pace.lap_record_improvement(_race_records(tables))
 
 
 def sector_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,15 +115,21 @@ def ideal_lap_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.ideal_laps(clean_laps(TimingTables(spark, data_dir).laps))
 
 
-def caution_periods(spark: SparkSession, data_dir: str, *, slowdown_pct: int = 20) -> DataFrame:
+def caution_periods(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, slowdown_pct: int = 20
+) -> DataFrame:
     """Find the race laps run under caution or in a downpour, which distort every mean lap time."""
-    tables = TimingTables(spark, data_dir)
-    periods = pace.caution_periods(flying_laps(tables.laps), slowdown_pct)
-    return stamp_session(periods, circuit_races(tables.sessions, years=None), CIRCUIT_YEAR)
+    tables = TimingTables(spark, data_dir, location)
+    races = circuit_races(tables.sessions, years=None)
+    periods = pace.caution_periods(in_sessions(flying_laps(tables.laps), races), slowdown_pct)
+    return stamp_session(periods, races, CIRCUIT_YEAR)
 
 
 def laps_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every clean lap time with its circuit, season, session, driver and team."""
+    """Label the clean laps of entered cars with their circuit, season, session, driver and team.
+
+    A lap is left out if its session is unknown or its car is not in that session's entry list.
+    """
     tables = TimingTables(spark, data_dir)
     return laps.laps_with_context(clean_laps(tables.laps), tables.sessions, tables.drivers).select(
         *CIRCUIT_YEAR, "session_name", *LAP, "full_name", "team_name", "lap_duration"

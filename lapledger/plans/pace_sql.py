@@ -112,7 +112,7 @@ IDEAL_LAP_GAP = f"""
 WITH {CLEAN_LAPS}
 SELECT session_key, driver_number, min(lap_duration) AS best_lap,
     round(min(duration_sector_1) + min(duration_sector_2) + min(duration_sector_3), 3) AS ideal_lap,
-    round(best_lap - ideal_lap, 3) AS gap
+    round(best_lap - ideal_lap, 3) AS gap, gap >= 0 AS consistent
 FROM clean GROUP BY session_key, driver_number
 """
 

@@ -11,7 +11,7 @@ from lapledger.domain import CIRCUIT_YEAR, LAP, RUN, SEASONS
 from lapledger.operators import pits
 from lapledger.operators.drivers import with_driver
 from lapledger.operators.pits import MIN_CREW_STOPS
-from lapledger.operators.sessions import circuit_races, stamp_session
+from lapledger.operators.sessions import circuit_races, in_sessions, stamp_session
 from lapledger.sources.tables import TimingTables
 
 
@@ -20,108 +20,161 @@ def _race_pit_stops(tables: TimingTables, years: Sequence[int]) -> DataFrame:
 
 
 def _stops(tables: TimingTables, years: Sequence[int], *of_stint: str) -> DataFrame:
-    return pits.fitted_stops(_race_pit_stops(tables, years), tables.stints, of_stint)
+    return pits.fitted_stops(_race_pit_stops(tables, years), _race_stints(tables, years), of_stint)
+
+
+def _race_stints(tables: TimingTables, years: Sequence[int]) -> DataFrame:
+    return in_sessions(tables.stints, circuit_races(tables.sessions, years))
+
+
+def _race_entries(tables: TimingTables, years: Sequence[int]) -> DataFrame:
+    return in_sessions(tables.drivers, circuit_races(tables.sessions, years))
 
 
 def _crew_stops(tables: TimingTables, years: Sequence[int]) -> DataFrame:
-    return pits.with_crew(_stops(tables, years), tables.drivers)
+    return pits.with_crew(_stops(tables, years), _race_entries(tables, years))
 
 
 def pit_data_check(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Count stops per circuit and year, and test whether pit and lane duration are one field."""
-    return pits.pit_data_check(_stops(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    return pits.pit_data_check(_stops(tables, years))
 
 
 def pit_lane_mismatches(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """List the stops whose lane duration is missing or differs from their pit duration."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     mismatches = pits.duration_mismatches(_race_pit_stops(tables, years))
-    return with_driver(pits.tyre_changes(mismatches, tables.stints), tables.drivers).select(
+    changes = pits.tyre_changes(mismatches, _race_stints(tables, years))
+    return with_driver(changes, _race_entries(tables, years)).select(
         *CIRCUIT_YEAR, *LAP, "name_acronym", "pit_duration", "lane_duration"
     )
 
 
 def pit_duration_distribution(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Show what a normal stop takes at each circuit."""
-    return pits.pit_duration_distribution(_stops(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    return pits.pit_duration_distribution(_stops(tables, years))
 
 
 def pit_stats_by_year(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Show whether stops at each circuit get faster or slower over the years."""
-    return pits.pit_stats_by_year(_stops(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    return pits.pit_stats_by_year(_stops(tables, years))
 
 
 def pit_stats_by_team(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Compare the teams' stop times at each circuit."""
-    return pits.pit_stats_by_team(_crew_stops(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    return pits.pit_stats_by_team(_crew_stops(tables, years))
 
 
 def pit_consistency(
     spark: SparkSession,
     data_dir: str,
     *,
+    location: str | None = None,
     years: Sequence[int] = SEASONS,
     min_stops: int = MIN_CREW_STOPS,
 ) -> DataFrame:
     """Show how far each team's worst stop at a circuit lies from its median stop."""
-    return pits.pit_consistency(_crew_stops(TimingTables(spark, data_dir), years), min_stops)
+    tables = TimingTables(spark, data_dir, location)
+    return pits.pit_consistency(_crew_stops(tables, years), min_stops)
 
 
 def pit_window_by_compound(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Show when in a race each compound gets fitted, per circuit."""
-    return pits.pit_window_by_compound(_stops(TimingTables(spark, data_dir), years, "compound"))
+    tables = TimingTables(spark, data_dir, location)
+    return pits.pit_window_by_compound(_stops(tables, years, "compound"))
 
 
 def pit_crew_ranking(
     spark: SparkSession,
     data_dir: str,
     *,
+    location: str | None = None,
     years: Sequence[int] = SEASONS,
     min_stops: int = MIN_CREW_STOPS,
 ) -> DataFrame:
     """Rank the pit crews at each circuit by median stop time, with chart labels."""
-    return pits.pit_crew_ranking(_crew_stops(TimingTables(spark, data_dir), years), min_stops)
+    tables = TimingTables(spark, data_dir, location)
+    return pits.pit_crew_ranking(_crew_stops(tables, years), min_stops)
 
 
 def pit_crew_headline(
     spark: SparkSession,
     data_dir: str,
     *,
+    location: str | None = None,
     years: Sequence[int] = SEASONS,
     min_stops: int = MIN_CREW_STOPS,
 ) -> DataFrame:
     """Name each circuit's fastest crew, its lead over the slowest, and the single worst stop."""
-    return pits.pit_crew_headline(_crew_stops(TimingTables(spark, data_dir), years), min_stops)
+    tables = TimingTables(spark, data_dir, location)
+    return pits.pit_crew_headline(_crew_stops(tables, years), min_stops)
 
 
 def slowest_stops(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS, n: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
+    n: int = 10,
 ) -> DataFrame:
     """List the slowest stops at each circuit."""
-    tables = TimingTables(spark, data_dir)
-    return pits.slowest_stops(_stops(tables, years, "compound"), tables.drivers, n)
+    tables = TimingTables(spark, data_dir, location)
+    return pits.slowest_stops(_stops(tables, years, "compound"), _race_entries(tables, years), n)
 
 
 def stops_without_stint(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """List the race stops after which no stint begins: penalties, retirements and lost rows.
 
     The other pit reports leave these out, so this shows what they cannot see.
     """
-    tables = TimingTables(spark, data_dir)
-    starts = tables.stints.select(*RUN, "lap_start").distinct()
+    tables = TimingTables(spark, data_dir, location)
+    starts = _race_stints(tables, years).select(*RUN, "lap_start").distinct()
     unmatched = pits.pit_next_compound(_race_pit_stops(tables, years), starts, "left_anti")
     return unmatched.select(*CIRCUIT_YEAR, *LAP, "pit_duration")

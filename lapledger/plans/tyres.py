@@ -23,82 +23,137 @@ def _sequences(tables: TimingTables, years: Sequence[int]) -> DataFrame:
 
 
 def stint_length_by_compound(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Describe how many laps each compound lasts, per circuit."""
-    return tyres.stint_length_by_compound(_race_stints(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    return tyres.stint_length_by_compound(_race_stints(tables, years))
 
 
 def avg_stint_length(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Give the mean stint length per circuit, year and compound."""
-    return tyres.avg_stint_length(_race_stints(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    return tyres.avg_stint_length(_race_stints(tables, years))
 
 
 def compound_share(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Give each compound's share of the stints, per circuit and year."""
-    return tyres.compound_share(_race_stints(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    return tyres.compound_share(_race_stints(tables, years))
 
 
 def starting_compounds(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Count which compound drivers start on, per circuit and year."""
-    return tyres.starting_compounds(_race_stints(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    return tyres.starting_compounds(_race_stints(tables, years))
 
 
 def pit_stops_per_driver(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Give every car's number of stops in every race, ranked within its circuit and year."""
-    runs = tyres.pit_stops_per_driver(_race_stints(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    runs = tyres.pit_stops_per_driver(_race_stints(tables, years))
     return tyres.rank_pit_stops(runs)
 
 
 def pit_stop_distribution(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Describe how many stops drivers make in a race, per circuit and year."""
-    return tyres.pit_stop_distribution(_race_stints(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    return tyres.pit_stop_distribution(_race_stints(tables, years))
 
 
 def most_pit_stops(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS, max_rank: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
+    max_rank: int = 2,
 ) -> DataFrame:
     """List the drivers who stopped most often in a race, per circuit and year, ties included."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     return tyres.most_pit_stops(_race_stints(tables, years), tables.drivers, max_rank)
 
 
 def strategy_sequences(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Spell out each car's strategy in each race as its sequence of compounds."""
-    return _sequences(TimingTables(spark, data_dir), years)
+    tables = TimingTables(spark, data_dir, location)
+    return _sequences(tables, years)
 
 
 def strategy_counts(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Count how many drivers ran each strategy, per circuit and year."""
-    return strategies.strategy_counts(_sequences(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    return strategies.strategy_counts(_sequences(tables, years))
 
 
 def strategy_pivot(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Lay out each circuit's strategies against the seasons."""
-    return strategies.strategy_pivot(_sequences(TimingTables(spark, data_dir), years), years)
+    tables = TimingTables(spark, data_dir, location)
+    return strategies.strategy_pivot(_sequences(tables, years), years)
 
 
 def strategy_totals(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Rank each circuit's strategies over all seasons, folding the one-offs into one last row."""
-    totals = strategies.strategy_totals(_sequences(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    totals = strategies.strategy_totals(_sequences(tables, years))
     return strategies.bucket_one_offs(totals)
 
 
@@ -106,17 +161,23 @@ def strategy_dominance(
     spark: SparkSession,
     data_dir: str,
     *,
+    location: str | None = None,
     years: Sequence[int] = SEASONS,
     target: str = strategies.MEDIUM_THEN_HARD,
 ) -> DataFrame:
     """Measure how much more often one strategy is used at each circuit than the runner-up."""
-    totals = strategies.strategy_totals(_sequences(TimingTables(spark, data_dir), years))
+    tables = TimingTables(spark, data_dir, location)
+    totals = strategies.strategy_totals(_sequences(tables, years))
     return strategies.strategy_dominance(totals, target)
 
 
 def strategy_outcomes(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Show how the cars on each strategy were classified, per circuit."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     return strategies.strategy_outcomes(_sequences(tables, years), tables.session_results)

@@ -17,38 +17,51 @@ from lapledger.sources.tables import TimingTables
 
 
 def weather_with_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every raw weather sample with its circuit, season and session."""
+    """Label the raw weather samples of known sessions with their circuit, season and session.
+
+    Samples of unknown sessions are left out; ``feed_key_audit`` counts them.
+    """
     tables = TimingTables(spark, data_dir)
     return weather.weather_with_session(tables.weather, tables.sessions)
 
 
 def race_track_temp_by_year(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Give the mean track temperature during races, per circuit and year."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     races = circuit_races(tables.sessions, years)
     return weather.mean_reading(tables.weather, races, CIRCUIT_YEAR, "track_temperature")
 
 
 def rainfall_by_session(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Give the share of time that it rained, per circuit, year and kind of session."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     sessions, by = filter_years(tables.sessions, years), (*CIRCUIT_YEAR, "session_name")
     return weather.mean_reading(tables.weather, sessions, by, "rainfall")
 
 
-def race_wind_polar(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_wind_polar(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
     """Turn every wind sample taken during a race into a point for a wind compass."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     return weather.wind_polar(tables.weather, races_only(tables.sessions))
 
 
-def race_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_wind_rose(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Show from where and how hard the wind blows during each circuit's races."""
-    tables = TimingTables(spark, data_dir)
+    tables = TimingTables(spark, data_dir, location)
     return weather.wind_rose(tables.weather, circuit_races(tables.sessions, years=None))
 
 
