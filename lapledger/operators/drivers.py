@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.domain import LAST_SEASON, RUN, SEASONS
-from lapledger.functions.columns import sum_or_zero
+from lapledger.domain import LAST_SEASON, QUALIFYING, RACE, RUN, SEASONS
+from lapledger.functions.columns import comparable_name, sum_or_zero
 from lapledger.functions.racing import driver_session_key, points_for
 from lapledger.operators.frames import fill_counts
 from lapledger.operators.joins import join_on
@@ -14,10 +14,11 @@ from lapledger.operators.ranking import ascending, first_per_key, flag_extremes,
 from lapledger.operators.sessions import (
     filter_years,
     first_race_per_year,
+    in_sessions,
     races_only,
     stamp_session,
 )
-from lapledger.operators.standings import latest_standings, wins_and_podiums
+from lapledger.operators.standings import latest_standings, official_positions, wins_and_podiums
 
 IDENTITY = ("name_acronym", "full_name", "team_name")
 
@@ -67,9 +68,12 @@ def run_teams(drivers: DataFrame) -> DataFrame:
 
 
 def constructor_points(results: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Points per season and team. A result counts for the team that entered the car that day."""
+    """Points per season and team. A result counts for the team that entered the car that day.
+
+    Results without a known team go to a null team, so that a season's points all add up.
+    """
     return (
-        results.join(run_teams(drivers), list(RUN))
+        results.join(run_teams(drivers), list(RUN), "left")
         .groupBy("year", "team_name")
         .agg(F.count("*").alias("n_starts"), F.sum(points_for("position")).alias("points"))
     )
@@ -107,6 +111,83 @@ def driver_profile(
     return fill_counts(profile, ["wins", "podiums"]).withColumnsRenamed(PROFILE_NAMES)
 
 
+def profile_rankings(profile: DataFrame, year: int = LAST_SEASON, n_teams: int = 3) -> DataFrame:
+    """A ``driver_profile``'s teams with most wins in one year, and its car numbers per country.
+
+    A number counts by its earliest row. Empty text is missing. The window holds a row per country.
+    """
+    profile = profile.replace("", None, ["team", "country"])
+    order = [F.desc("total"), "label"]
+    teams = (
+        filter_years(profile, [year])
+        .groupBy(F.col("team").alias("label"))
+        .agg(sum_or_zero("wins").alias("total"))
+        .dropna()
+        .transform(top_per_group, [], order, n_teams)
+    )
+    countries = (
+        first_per_key(profile, ["number"], ascending("year", "country"))
+        .groupBy(F.col("country").alias("label"))
+        .agg(F.count("*").alias("total"))
+        .dropna()
+        .withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    )
+    shown = ("place", "label", "total")
+    return teams.selectExpr("'team_wins' AS ranking", *shown).union(
+        countries.selectExpr("'country_drivers'", *shown)
+    )
+
+
+def teammate_duels(
+    drivers: DataFrame, session_results: DataFrame, sessions: DataFrame
+) -> DataFrame:
+    """Per season and pair of teammates, their qualifying sessions and races and who won them.
+
+    The smaller position wins, and any position beats none.
+    """
+    contests = sessions.where(F.col("session_name").isin(QUALIFYING, RACE))
+    results = official_positions(in_sessions(session_results, contests))
+    cars = run_teams(in_sessions(drivers, contests)).join(results, list(RUN), "left")
+    a, b = (cars.toDF("session_key", f"driver_{side}", "team_name", side) for side in "ab")
+    a = stamp_session(a, contests, ["year", "session_name"])
+    duels = join_on(a, b, ["session_key", "team_name"], where="driver_a < driver_b")
+
+    def score(session_name: str, n_duels: str, wins: str) -> list[Column]:
+        counts = F.col("session_name") == session_name
+        return [
+            F.count_if(counts).alias(n_duels),
+            F.count_if(counts & F.expr("a < b OR a IS NOT NULL AND b IS NULL")).alias(f"{wins}_a"),
+            F.count_if(counts & F.expr("b < a OR b IS NOT NULL AND a IS NULL")).alias(f"{wins}_b"),
+        ]
+
+    return duels.groupBy("year", "team_name", "driver_a", "driver_b").agg(
+        *score(QUALIFYING, "n_qualifying", "qualifying_wins"), *score(RACE, "n_races", "race_wins")
+    )
+
+
+def match_series(sessions: DataFrame, drivers: DataFrame, standings: DataFrame) -> DataFrame:
+    """Each session's ``series``: the one whose standings of that year list most of its drivers.
+
+    It is null unless that is more than half of them, and a tie goes to the first by code point.
+    """
+    published = standings.select("year", comparable_name("driver").alias("name"), "series")
+    names = stamp_session(drivers, sessions).select(
+        "session_key", "year", comparable_name("full_name").alias("name")
+    )
+    names, published = (rows.dropna().distinct() for rows in (names, published))
+    scores = (
+        join_on(names, published, ["name", "year"])
+        .groupBy("session_key", "series")
+        .agg(F.count("*").alias("n_matched"))
+    )
+    best = first_per_key(scores, ["session_key"], [F.desc("n_matched"), "series"])
+    fields = names.groupBy("session_key").agg(F.count("*").alias("n_drivers"))
+    found = sessions.join(fields, "session_key", "left").join(best, "session_key", "left")
+    counts = ("n_drivers", "n_matched")
+    series = "IF(2 * n_matched > n_drivers, series, NULL) AS series"
+    return fill_counts(found, counts).selectExpr("session_key", "year", series, *counts)
+
+
 def _first_listed(
     drivers: DataFrame, sessions: DataFrame, years: Sequence[int], column: str
 ) -> DataFrame:

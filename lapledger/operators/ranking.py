@@ -19,7 +19,8 @@ def top_per_group(df: DataFrame, by: Sequence[str], order_by: Order, n: int) ->
     """The first ``n`` rows of each group, or of the whole table, numbered in ``place``.
 
     Every task keeps only its own first ``n`` before the shuffle, so a huge group costs no more
-    than a small one.
+    than a small one. Spark does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000
+    by default; raise that for a longer list.
     """
     if not by:
         df = df.orderBy(*order_by).limit(n)
@@ -72,3 +73,28 @@ def running_totals(
     return blocked.join(offsets, keys).withColumns(
         {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
     )
+
+
+def with_places(df: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Number each group's rows by a timestamp and further columns, without sorting it in one task.
+
+    Adds ``place``, the group's ``n_rows``, and the ``order_by`` values of its ``first`` row and of
+    the row just ``ahead``. Rows are sorted within their second, and only one row per second passes
+    through a window over the group. None of the columns may be null.
+    """
+    keys, row = [*by, "_second"], F.struct(*order_by)
+    blocked = df.withColumn("_second", F.unix_seconds(order_by[0]))
+    in_second = Window.partitionBy(*keys).orderBy(*order_by)
+    placed = blocked.withColumns(
+        {"place": F.row_number().over(in_second), "ahead": F.lag(row).over(in_second)}
+    )
+    group, size = Window.partitionBy(*by), F.count("*")
+    in_group = group.orderBy("_second")
+    seconds = blocked.groupBy(*keys).agg(
+        (F.sum(size).over(in_group) - size).alias("_before"),
+        F.lag(F.max(row)).over(in_group).alias("_ahead"),
+        F.first(F.min(row)).over(in_group).alias("first"),
+        F.sum(size).over(group).alias("n_rows"),
+    )
+    whole = {"place": F.col("place") + F.col("_before"), "ahead": F.coalesce("ahead", "_ahead")}
+    return placed.join(seconds, keys).withColumns(whole).drop("_second", "_before", "_ahead")

@@ -12,6 +12,7 @@ from lapledger.plans import (
     ingest,
     live,
     modelling,
+    overviews,
     pace,
     pits,
     quality,
@@ -28,6 +29,7 @@ AREAS = (
     ingest,
     extracts,
     stores,
+    overviews,
     refresh,
     live,
     quality,
@@ -50,6 +52,7 @@ def plans_of(area: ModuleType) -> dict[str, Plan]:
         and function.__module__ == area.__name__
         and not name.startswith("_")
         and inspect.signature(function).return_annotation is DataFrame
+        and "data_dir" in inspect.signature(function).parameters
     }
 
 
@@ -89,4 +92,7 @@ READING_ORDER = {
     "circuit_temperatures": "avg_track_temperature",
     "weather_with_session": "date",
     "adjusted_driver_pace": "pace_factor",
+    "driver_profile_report": "ranking DESC, place",
+    "race_gaps": "session_key, lap_number, place",
+    "teammate_head_to_head": "year, team_name, driver_a, driver_b",
 }

@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.domain import LAST_SEASON, RUN, SEASONS
 from lapledger.functions.racing import points_for
 from lapledger.models import teammates
-from lapledger.operators import drivers, positions, standings
-from lapledger.operators.sessions import first_race_per_year, in_sessions, races_only
+from lapledger.operators import battles, drivers, positions, standings
+from lapledger.operators.sessions import (
+    circuit_races,
+    filter_years,
+    first_race_per_year,
+    in_sessions,
+    races_only,
+)
 from lapledger.sources.tables import TimingTables
 
 
@@ -100,3 +106,49 @@ def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the position log, which feeds the points, disagrees with the official results."""
     tables = TimingTables(spark, data_dir)
     return standings.reconcile_results(tables.positions, tables.session_results, tables.sessions)
+
+
+def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each pair of teammates against each other over a season, in qualifying and in races."""
+    tables = TimingTables(spark, data_dir)
+    return drivers.teammate_duels(tables.drivers, tables.session_results, tables.sessions)
+
+
+def session_series_match(
+    spark: SparkSession, data_dir: str, *, years: Sequence[int] = SEASONS
+) -> DataFrame:
+    """Find each session's racing series, by matching its entry list against external standings."""
+    tables = TimingTables(spark, data_dir)
+    lines = standings.standings_lines(tables.standings_files, "driver")
+    published = standings.season_standings(lines, years)
+    return drivers.match_series(filter_years(tables.sessions, years), tables.drivers, published)
+
+
+def race_gaps(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
+    """Trace every race lap by lap: each car's time behind the leader and behind the car ahead."""
+    tables = TimingTables(spark, data_dir, location)
+    return battles.race_gaps(in_sessions(tables.laps, races_only(tables.sessions)))
+
+
+def on_track_overtakes(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
+    """Count the passes that each car made and suffered in every race, pit stops aside."""
+    tables = TimingTables(spark, data_dir, location)
+    races = races_only(tables.sessions)
+    laps, stops = in_sessions(tables.laps, races), in_sessions(tables.pit_stops, races)
+    return battles.on_track_overtakes(battles.racing_laps(laps, stops))
+
+
+def undercut_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    years: Sequence[int] = SEASONS,
+) -> DataFrame:
+    """Show for each circuit how often stopping before the car just ahead gained the place."""
+    tables = TimingTables(spark, data_dir, location)
+    races = circuit_races(tables.sessions, years)
+    laps, stops = in_sessions(tables.laps, races), in_sessions(tables.pit_stops, races)
+    return battles.undercut_outcomes(laps, stops, races)

@@ -1,6 +1,7 @@
 """The reports in ``results`` with their default settings, as DuckDB SQL."""
 
 from lapledger.plans.common_sql import FINALS, IN_SEASONS, PODIUMS, SCORED_RESULTS, known, milli
+from lapledger.plans.extracts_sql import DRIVER_STANDINGS_SEASONS
 
 RACE_RESULTS = f"WITH {SCORED_RESULTS} SELECT * EXCLUDE (date_start) FROM scored"
 
@@ -17,7 +18,7 @@ WITH {SCORED_RESULTS}, teams AS (
     SELECT session_key, driver_number, min(team_name) AS team_name FROM drivers GROUP BY ALL
 )
 SELECT year, team_name, count(*) AS n_starts, sum(points)::BIGINT AS points
-FROM scored JOIN teams USING (session_key, driver_number) WHERE team_name IS NOT NULL GROUP BY ALL
+FROM scored LEFT JOIN teams USING (session_key, driver_number) GROUP BY ALL
 """
 
 LATEST_STANDINGS = f"""
@@ -133,3 +134,103 @@ WITH {FINALS}, official AS (
 SELECT c.* FROM compared c JOIN sessions USING (session_key)
 WHERE session_name = 'Race' AND issue IS NOT NULL
 """
+
+TEAMMATE_HEAD_TO_HEAD = """
+WITH cars AS (
+    SELECT session_key, driver_number, min(team_name) AS team_name,
+        coalesce(min(position), 1e18) AS result
+    FROM drivers LEFT JOIN session_results USING (session_key, driver_number) GROUP BY 1, 2
+), duels AS (
+    SELECT year, team_name, a.driver_number AS driver_a, b.driver_number AS driver_b,
+        session_name = 'Race' AS is_race, sign(b.result - a.result) AS lead
+    FROM cars a JOIN cars b USING (session_key, team_name) JOIN sessions USING (session_key)
+    WHERE driver_a < driver_b AND session_name IN ('Qualifying', 'Race')
+)
+SELECT year, team_name, driver_a, driver_b, count(*) FILTER (NOT is_race) AS n_qualifying,
+    count(*) FILTER (NOT is_race AND lead > 0) AS qualifying_wins_a,
+    count(*) FILTER (NOT is_race AND lead < 0) AS qualifying_wins_b,
+    count(*) FILTER (is_race) AS n_races, count(*) FILTER (is_race AND lead > 0) AS race_wins_a,
+    count(*) FILTER (is_race AND lead < 0) AS race_wins_b
+FROM duels GROUP BY ALL
+"""
+
+SESSION_SERIES_MATCH = f"""
+WITH published AS (
+    SELECT DISTINCT year, series, trim(lower(nfc_normalize(driver)), ' ') AS name
+    FROM ({DRIVER_STANDINGS_SEASONS}) WHERE series IS NOT NULL
+), entered AS (
+    SELECT DISTINCT session_key, year,
+        nullif(trim(lower(nfc_normalize(full_name)), ' '), '') AS name
+    FROM sessions LEFT JOIN drivers USING (session_key) WHERE {IN_SEASONS}
+), best AS (
+    SELECT DISTINCT ON (session_key) session_key, series, count(*) AS score
+    FROM entered JOIN published USING (year, name) GROUP BY 1, 2 ORDER BY score DESC, series
+)
+SELECT session_key, year, if(2 * score > n_drivers, series, NULL) AS series, n_drivers,
+    coalesce(score, 0) AS n_matched
+FROM (SELECT session_key, year, count(name) AS n_drivers FROM entered GROUP BY ALL)
+LEFT JOIN best USING (session_key)
+"""
+
+_LAP_STARTS = f"""starts AS (
+    SELECT session_key, driver_number, lap_number, min(laps.date_start) AS began,
+        min(laps.date_start + to_milliseconds({milli("lap_duration")}::BIGINT)) AS timed,
+        bool_or(is_pit_out_lap) AS from_pits
+    FROM laps JOIN sessions USING (session_key) WHERE session_name = 'Race' GROUP BY ALL
+), next_starts AS (
+    SELECT session_key, driver_number, lap_number::BIGINT - 1 AS lap_number, began AS ended
+    FROM starts
+)"""
+
+RACE_GAPS = f"""
+WITH {_LAP_STARTS}, ends AS (
+    SELECT starts.*, coalesce(timed, ended) AS date_end
+    FROM starts LEFT JOIN next_starts USING (session_key, driver_number, lap_number)
+)
+SELECT session_key, driver_number, lap_number, date_end, (row_number() OVER field)::INT AS place,
+    (epoch_us(date_end) - epoch_us(first(date_end) OVER field)) / 1e6 AS gap_to_leader,
+    lag(driver_number) OVER field AS driver_ahead,
+    (epoch_us(date_end) - epoch_us(lag(date_end) OVER field)) / 1e6 AS gap_to_ahead
+FROM ends WHERE date_end IS NOT NULL
+WINDOW field AS (PARTITION BY session_key, lap_number ORDER BY date_end, driver_number)
+"""
+
+ON_TRACK_OVERTAKES = f"""
+WITH {_LAP_STARTS}, racing AS (
+    SELECT * FROM starts JOIN next_starts USING (session_key, driver_number, lap_number)
+    WHERE began IS NOT NULL AND ended IS NOT NULL AND from_pits IS NOT TRUE AND NOT EXISTS (
+        FROM pit_stops p WHERE p.session_key = starts.session_key
+            AND p.driver_number = starts.driver_number
+            AND starts.lap_number::BIGINT - p.lap_number IN (0, 1)
+    )
+)
+SELECT session_key, a.driver_number, count(DISTINCT lap_number) AS n_racing_laps,
+    count(*) FILTER (a.began > b.began AND a.ended < b.ended) AS passes_made,
+    count(*) FILTER (a.began < b.began AND a.ended > b.ended) AS passes_suffered
+FROM racing a JOIN racing b USING (session_key, lap_number) GROUP BY ALL
+"""
+
+UNDERCUT_OUTCOMES = f"""
+WITH {_LAP_STARTS}, placed AS (
+    SELECT *, row_number() OVER field AS place, lag(driver_number) OVER field AS rival
+    FROM starts WHERE began IS NOT NULL
+    WINDOW field AS (PARTITION BY session_key, lap_number ORDER BY began, driver_number)
+), stops AS (
+    SELECT *, (
+        SELECT min(lap_number)::BIGINT FROM pit_stops p WHERE p.session_key = placed.session_key
+            AND p.driver_number = rival AND p.lap_number >= placed.lap_number
+    ) AS answer
+    FROM placed SEMI JOIN pit_stops USING (session_key, driver_number, lap_number)
+)
+SELECT location, count(*) AS n_attempts, count(*) FILTER (a.place < b.place) AS n_gained,
+    count(*) FILTER (a.place > b.place) AS n_failed,
+    n_attempts - n_gained - n_failed AS n_undecided,
+    n_gained / nullif(n_gained + n_failed, 0) AS success_rate
+FROM stops s JOIN sessions USING (session_key)
+LEFT JOIN placed a ON a.session_key = s.session_key
+    AND a.driver_number = s.driver_number AND a.lap_number = answer + 2
+LEFT JOIN placed b ON b.session_key = s.session_key
+    AND b.driver_number = s.rival AND b.lap_number = answer + 2
+WHERE answer - s.lap_number BETWEEN 1 AND 5 AND {IN_SEASONS} AND location IS NOT NULL
+GROUP BY location
+"""

@@ -9,6 +9,7 @@ from lapledger.domain import LAP, RUN, SECTORS, WEATHER_MEASURES
 
 BIGINT = T.LongType()
 INT = T.IntegerType()
+BOOLEAN = T.BooleanType()
 DOUBLE = T.DoubleType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
@@ -55,7 +56,7 @@ SCHEMAS = {
         **dict.fromkeys(SECTORS, DOUBLE),
         i1_speed=DOUBLE,
         i2_speed=DOUBLE,
-        is_pit_out_lap=T.BooleanType(),
+        is_pit_out_lap=BOOLEAN,
         lap_duration=DOUBLE,
         segments_sector_1=T.ArrayType(INT),
         segments_sector_2=T.ArrayType(INT),

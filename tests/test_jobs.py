@@ -1,14 +1,17 @@
 """What the batch jobs write, and how they behave when run again or stopped."""
 
+import functools
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lapledger import cli
 from lapledger.operators.pits import pit_stats_by_team
 from lapledger.operators.standings import season_standings
-from lapledger.plans import extracts, refresh, stores
+from lapledger.plans import extracts, overviews, quality, refresh, stores
 from lapledger.schemas import SchemaError
 from lapledger.session import overridden
 from lapledger.sources.csv import read_csv
@@ -195,6 +198,47 @@ def test_a_refresh_redoes_only_unfinished_or_outdated_jobs(spark, weekend, data,
     assert redone == {"weather_store", "clean_weather"}
 
 
+def test_a_refresh_without_stops_retires_the_old_extract(spark, weekend, out, monkeypatch):
+    calls = []
+
+    @functools.wraps(extracts.pit_compound_extract)
+    def counted(*arguments, **settings):
+        calls.append(settings["location"])
+        return extracts.pit_compound_extract(*arguments, **settings)
+
+    monkeypatch.setattr(refresh, "CHAINS", [[refresh.Step(counted, "pit_with_compound", ())]])
+    for location, n_rows in [("Monza", 1), ("Ås", 0), ("Ås", 0)]:
+        report = refresh.full_refresh(spark, weekend, out, location=location)
+        assert rows_of(report) == [("pit_compound_extract", n_rows)]
+        assert (out / "pit_with_compound").exists() == bool(n_rows)
+    assert calls == ["Monza", "Ås"]
+
+
+def test_whole_table_jobs_keep_columns_that_no_schema_declares(spark, weekend, data, out):
+    notes = {"session_key": [1, 1], "driver_number": [7, 7], "note": ["a", "b"]}
+    pq.write_table(pa.table(notes), data / "session_results.parquet")
+    stores.dashboard_tables_export(spark, weekend, out)
+    assert {row["note"] for row in csv_records(out / "dashboard/session_results")} == {"a", "b"}
+    assert ("session_results", 2, 2, 1, 1, 0) in rows_of(quality.feed_key_audit(spark, weekend))
+    profile = quality.column_profile(spark, weekend, table_names=["session_results"])
+    assert ("note", 2) in rows_of(profile, "column_name", "n_distinct")
+
+
+def test_reports_take_exports_made_by_other_tools(spark, weekend, tmp_path, out):
+    laps, profile = tmp_path / "laps.csv", tmp_path / "profile.csv"
+    laps.write_text(
+        "session_key,driver_number,is_pit_out_lap,lap_duration,session_type\n"
+        "1.0,9.0,False,81.5,Race\n1,8,True,70,Race\n1,8,False,71,\n2,8,False,72,Race\n"
+    )
+    report = overviews.circuit_report(spark, weekend, out, laps_csv=str(laps))
+    assert rows_of(report) == [(2024, 81.5, 9, 0.0, 1, 24.0, None, 20.0)]
+    assert [row["n_stops"] for row in csv_records(out / "pit_stats_by_year")] == ["1"]
+
+    profile.write_text("number,country,team,year,wins\n7,ITA,Red,2025,2.0\n8,,Red,2025,1.0\n")
+    rankings = overviews.driver_profile_report(spark, "", profile_csv=str(profile))
+    assert rows_of(rankings) == [("country_drivers", 1, "ITA", 1), ("team_wins", 1, "Red", 3)]
+
+
 def test_the_command_line_filters_sorts_and_exports_a_report(spark, odd_dir, out):
     options = ["--years", "2024", "2025", "--n", "3", "--where", "location = 'Monza'"]
     cli.main(["slowest_stops", odd_dir, *options, "--csv", str(out)])

@@ -1,5 +1,6 @@
 """Every entry point that has a DuckDB statement returns the same columns, types and rows."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -35,9 +36,15 @@ TRIED_ON_EMPTY_TABLES = (
     "teammate_groups",
     "adjusted_driver_pace",
     "drivers_per_country",
+    "stream_clean_laps",
+    "ingest_rescued_fields",
+    "circuit_report",
+    "driver_profile_report",
+    "on_track_overtakes",
 )
 
-CASES = [(name, tables) for tables in ("odd_dir", "sample_dir") for name in STATEMENTS]
+TABLE_SETS = ["odd_dir", "sample_dir"] if "TEST_DATA_DIR" in os.environ else ["odd_dir"]
+CASES = [(name, tables) for tables in TABLE_SETS for name in STATEMENTS]
 CASES += [(name, "empty_dir") for name in TRIED_ON_EMPTY_TABLES]
 
 

@@ -1,5 +1,8 @@
 """The rules of each report on rows small enough to work out by hand."""
 
+from random import Random
+
+import numpy as np
 import pytest
 
 from lapledger.functions.exact import half_even
@@ -8,7 +11,7 @@ from lapledger.operators.laps import clean_laps, rejected_laps
 from lapledger.operators.tyres import avg_stint_length
 from lapledger.plans import adhoc, pace, pits, results, tyres, weather
 from lapledger.sources.tables import TimingTables
-from tests.rows import NAN, at, entry, lap, rows_of, sample, session, write_tables
+from tests.rows import NAN, at, entry, in_order, lap, rows_of, sample, session, write_tables
 
 
 def race_with_stops(data, stops):
@@ -83,8 +86,11 @@ def test_a_caution_slows_most_of_the_field_and_a_spin_only_one_car(spark, data):
 
 def test_the_ideal_lap_joins_sectors_of_different_laps(spark, data):
     laps = [lap(1, 7, 1, 89.9, duration_sector_1=29.9), lap(1, 7, 2, 89.8, duration_sector_3=29.8)]
-    write_tables(data, laps=laps)
-    assert rows_of(pace.ideal_lap_gap(spark, data)) == [(1, 7, 89.8, 89.7, 0.1)]
+    write_tables(data, laps=[*laps, lap(1, 8, 1, 89.0)])
+    assert rows_of(pace.ideal_lap_gap(spark, data)) == [
+        (1, 7, 89.8, 89.7, 0.1, True),
+        (1, 8, 89.0, 90.0, -1.0, False),
+    ]
 
 
 def test_the_later_of_overlapping_stints_rules_only_while_it_lasts(spark, data):
@@ -228,6 +234,41 @@ def test_own_sql_reads_raw_and_derived_tables_with_parameters(spark, data):
     assert rows_of(found) == [("Bo", "HARD", "Monza")]
 
 
+def test_own_sql_leaves_the_views_of_the_session_alone(spark, data):
+    write_tables(data, sessions=[session(1), session(2)], laps=[lap(1, 7, 1)])
+    spark.range(5).createOrReplaceTempView("laps")
+    statement = """SELECT session_key, '{' AS brace, (SELECT count(*) FROM laps) AS n_laps
+        FROM sessions ORDER BY session_key DESC -- the end;"""
+    try:
+        assert in_order(adhoc.adhoc_sql(spark, data, sql=statement)) == [(2, "{", 1), (1, "{", 1)]
+        assert spark.table("laps").count() == 5 and not spark.catalog.tableExists("sessions")
+    finally:
+        spark.catalog.dropTempView("laps")
+
+
+def test_passes_in_a_large_field_are_the_pairs_that_swapped_places(spark, data):
+    rng = Random(1)
+    times = np.array([(rng.randrange(900), rng.randrange(900, 1800)) for _ in range(5000)]) / 8
+    laps = [
+        lap(1, car, n, date_start=at(times[car, n])) for car in range(len(times)) for n in (0, 1)
+    ]
+    write_tables(data, sessions=[session(1)], laps=laps)
+    passed = (times[:, :1] > times[:, 0]) & (times[:, 1:] < times[:, 1])
+    found = results.on_track_overtakes(spark, data)
+    assert rows_of(found, "driver_number", "passes_made", "passes_suffered") == list(
+        zip(range(len(times)), passed.sum(axis=1), passed.sum(axis=0))
+    )
+
+
+@pytest.mark.parametrize(
+    "report", [pits.pit_crew_ranking, tyres.strategy_outcomes, pace.driver_fastest_laps]
+)
+def test_a_report_for_one_circuit_is_its_part_of_the_whole(spark, odd_dir, report):
+    whole = rows_of(report(spark, odd_dir))
+    one = rows_of(report(spark, odd_dir, location="Monza"))
+    assert one and one == [row for row in whole if row[0] == "Monza"] != whole
+
+
 @pytest.mark.parametrize("name", adhoc.DERIVED_TABLES)
 def test_each_derived_table_can_be_queried(spark, odd_dir, name):
     assert rows_of(adhoc.adhoc_sql(spark, odd_dir, sql=f"SELECT * FROM {name} LIMIT 1"))

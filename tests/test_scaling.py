@@ -4,11 +4,15 @@ import re
 
 import pytest
 
+from lapledger.domain import LAP
 from lapledger.operators import joins, positions
 from lapledger.operators.asof import asof_join
+from lapledger.operators.laps import with_tyre
 from lapledger.operators.sessions import stamp_session
-from lapledger.plans import pace, pits, results, tyres
+from lapledger.plans import modelling, pace, pits, results, tyres
+from lapledger.schemas import SCHEMAS
 from lapledger.session import overridden
+from lapledger.streaming.increments import new_pairs, stops_and_stints
 from tests.rows import entry, rows_of, session, write_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -69,6 +73,45 @@ def test_a_hot_session_is_split_in_each_of_two_joins(spark, skewed_laps, plan_of
     assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan_of(stamped))) == 2
 
 
+def test_a_run_that_turns_hot_in_a_later_batch_is_split(spark, skewed_laps, plan_of):
+    stops = skewed_laps.selectExpr("*", "20 AS lap_number", "double(payload) AS pit_duration")
+    stints = [(key, 7, 2, 21, 53, "HARD") for key in range(499)]
+    arrivals = stops_and_stints(stops, spark.createDataFrame(stints, SCHEMAS["stints"]))
+    pairs = new_pairs(arrivals.selectExpr("*", "IF(compound IS NULL, 1, 0) AS batch"), 1)
+    assert len(pairs.collect()) == 60_000
+    assert "skew=true" in plan_of(pairs)
+
+
+def test_many_overlapping_stints_are_settled_block_by_block(spark):
+    n = 10_000
+    stints = spark.range(n).selectExpr(
+        "1L", "7L", "int(id)", "int(id)", f"int(id) + {n}", "string(id)"
+    )
+    laps = spark.range(2 * n).selectExpr("1L", "7L", "int(id)").toDF(*LAP)
+    found = with_tyre(laps, stints.toDF(*SCHEMAS["stints"].names))
+    assert found.where(f"compound = least(lap_number, {n - 1})").count() == 2 * n
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        pace.caution_periods,
+        modelling.tyre_degradation_fit,
+        results.race_results,
+        pits.pit_crew_ranking,
+    ],
+)
+def test_feeds_are_narrowed_to_races_before_they_are_aggregated(spark, odd_dir, report):
+    def aggregates(node):
+        if node.nodeName() == "Aggregate":
+            yield node.toString()
+        for n in range(node.children().size()):
+            yield from aggregates(node.children().apply(n))
+
+    found = list(aggregates(report(spark, odd_dir)._jdf.queryExecution().optimizedPlan()))
+    assert found and all("= Race" in subtree for subtree in found)
+
+
 @pytest.mark.parametrize(("max_rows", "broadcast"), [(10, True), (9, False)])
 def test_a_side_is_broadcast_only_after_its_size_is_checked(spark, plan_of, max_rows, broadcast):
     checked = joins.broadcast_if_small(spark.range(10), max_rows)
@@ -128,6 +171,10 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, odd_dir, plan_of):
         results.championship_progression,
         results.driver_team_history,
         results.qualifying_to_race_gain,
+        results.race_gaps,
+        results.undercut_outcomes,
+        results.on_track_overtakes,
+        results.session_series_match,
         tyres.most_pit_stops,
         tyres.strategy_outcomes,
     ],
