@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,7 @@ from lapledger.session import build_session
 from lapledger.sources.csv import write_csv
 from lapledger.sources.raw_files import read_response_files, read_standings_files
 from lapledger.sources.tables import replace_table
+from lapledger.streaming.feeds import FeedRewrittenError
 
 # How a keyword argument of each type is given. Those of other types can only be set from Python.
 _OPTION_KINDS = {
@@ -33,18 +35,27 @@ _IMPORTS = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="lapledger", description="Motor-racing timing analytics.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands = add_commands(parser, PLANS)
     for name, (table, _) in _IMPORTS.items():
         command = commands.add_parser(name, help=f"Store a folder of downloaded files as {table}.")
         command.add_argument("data_dir", help="the folder to store the table in")
         command.add_argument("--files", required=True, help="the folder of downloaded files")
-    for name, plan in PLANS.items():
-        about = inspect.getdoc(plan).replace("``", "")
-        _add_options(commands.add_parser(name, help=about.split("\n")[0], description=about), plan)
+        command.set_defaults(run=_import_files)
     return parser
 
 
+def add_commands(parser: argparse.ArgumentParser, plans: Mapping[str, Plan]) -> argparse.Action:
+    """Give a parser one command per plan, and return the handle for adding others."""
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, plan in plans.items():
+        about = inspect.getdoc(plan).replace("``", "")
+        summary = about.split("\n")[0].replace("%", "%%")
+        _add_options(commands.add_parser(name, help=summary, description=about), plan)
+    return commands
+
+
 def _add_options(command: argparse.ArgumentParser, plan: Plan) -> None:
+    command.set_defaults(run=partial(_run_plan, plan))
     command.add_argument("data_dir", help="the folder of the input tables")
     for option in _options_of(plan):
         flag = f"--{option.name.replace('_', '-')}"
@@ -71,8 +82,7 @@ def _import_files(spark: SparkSession, given: argparse.Namespace) -> None:
     print(f"{table}: {stored.count()} files")
 
 
-def _run_plan(spark: SparkSession, given: argparse.Namespace) -> None:
-    plan = PLANS[given.command]
+def _run_plan(plan: Plan, spark: SparkSession, given: argparse.Namespace) -> None:
     options = {option.name: getattr(given, option.name) for option in _options_of(plan)}
     rows = plan(spark, given.data_dir, **options)
     if given.where:
@@ -85,13 +95,12 @@ def _run_plan(spark: SparkSession, given: argparse.Namespace) -> None:
         rows.show(given.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command. A missing table or column ends it with a message and a failure status."""
-    given = build_parser().parse_args(argv)
+    given = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lapledger").setLevel(logging.INFO)
-    run = _import_files if given.command in _IMPORTS else _run_plan
     try:
-        run(build_session(), given)
-    except (FileNotFoundError, SchemaError) as problem:
+        given.run(build_session(), given)
+    except (FileNotFoundError, SchemaError, FeedRewrittenError) as problem:
         raise SystemExit(f"lapledger: {problem}") from problem
