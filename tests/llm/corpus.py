@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SYLLABLES = "ba de ki lo mu na pe ri so tu"
+
 # Made up for the tests: empty, blank, oddly spaced, non-Latin and deliberately garbled texts.
 ODD_TEXTS = [
     None,
@@ -17,9 +19,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Two\twords\r\n",
-    "no break  em　space\u0085   \n  x\x1c\x1f y",
-    "It's 1234567 o'clock; they'LL say: don't!!  \n\n  Él, İ. ǅ, ß, ẞ. É. É. ΟΔΟΣ.",
-    "日本語のテキスト 😀😀 مرحبا क़. Привет, мир.",
+    "no\u00a0break \u2003em\u3000space\u0085 \u00a0 \n\u2028 x\x1c\x1f y",
+    "It's 1234567 o'clock; they'LL say: don't!!  \n\n  Él, İ. ǅ, ß, ẞ. É. E\u0301. ΟΔΟΣ.",
+    "日本語のテキスト 😀😀 مرحبا क\u093c. Привет, мир.",
     "\x00 nul\x00 � <|endoftext|> ... ,,, a.b,c. x,",
 ]
 
@@ -50,7 +52,7 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(rng: random.Random, n_words: int, syllables: str = "ba de ki lo mu na pe ri so tu") -> str:
+def prose(rng: random.Random, n_words: int, syllables: str = SYLLABLES) -> str:
     """Sentences of invented words."""
     choices = syllables.split()
     words = ("".join(rng.choices(choices, k=rng.randint(1, 4))) for _ in range(n_words))

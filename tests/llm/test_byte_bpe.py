@@ -14,7 +14,9 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def assert_as_tiktoken(spark, ranks, texts):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     docs = with_clashes(documents(spark, texts))
     found = in_order(docs.select(BytePairCodec(spark, ranks).round_trip("text")))
     for text, (coded,) in zip(texts, found, strict=True):
@@ -24,7 +26,7 @@ def assert_as_tiktoken(spark, ranks, texts):
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
     rng = random.Random(1)
-    pieces = [*" \n\t\r  \u0085\x1c'.stéàß1٣日😀", "  ", "ll", "the"]
+    pieces = [*" \n\t\r\u00a0\u2003\u0085\x1c'.stéàß1٣日😀", "  ", "ll", "the"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(rng, 400_000)]
     texts += ["".join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(2000)]
     assert_as_tiktoken(spark, read_ranks(tokenizer_file(RANKS_FILE)), texts)
@@ -49,7 +51,8 @@ def test_odd_ids_and_tables(spark):
     codec = BytePairCodec(spark, BYTES)
     ids = table(spark, [(None,), ([],), ([104, None, 999, 255],)], "ids array<int>")
     assert in_order(ids.select(codec.decode("ids"))) == [(b"",), (b"",), (b"h\xff",)]
-    assert in_order(spark.range(1).select(codec.decode(codec.encode(F.lit("hé"))))) == [(b"h\xc3\xa9",)]
+    there_and_back = codec.decode(codec.encode(F.lit("hé")))
+    assert in_order(spark.range(1).select(there_and_back)) == [(b"h\xc3\xa9",)]
     assert in_order(documents(spark, []).select(codec.encode("text"))) == []
     with pytest.raises(ValueError, match="every single byte"):
         BytePairCodec(spark, {b"a": 0})

@@ -30,7 +30,8 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
         before, after = set(paragraph_digests(old)), set(paragraph_digests(new))
         assert change["removed"] == sorted(before - after)
         assert change["added"] == sorted(after - before)
-        assert change["likeness"] == (len(before & after) / len(before | after) if before | after else 1)
+        n_either = len(before | after)
+        assert change["likeness"] == (len(before & after) / n_either if n_either else 1)
     assert changes[0][0]["n_cells"] == DEFAULT_CELLS and changes[-1][0]["n_cells"] > 60_000
 
 
@@ -39,7 +40,7 @@ def test_fingerprints_alone_tell_a_small_change_to_a_long_document(spark):
     pairs = [(long, f"{long}\nOne more."), (long, lines(range(5000))), (long, None)]
     prints = table(spark, pairs, COLUMNS).select(fingerprint("old"), fingerprint("new"), "new")
     prints = prints.toDF("old", "new", "text").selectExpr("old", "nvl2(text, new, NULL) AS new")
-    small, large, missing = (c for (c,) in in_order(prints.select(compare_fingerprints("old", "new"))))
+    (small,), (large,), (missing,) = in_order(prints.select(compare_fingerprints("old", "new")))
     assert small["added"] == paragraph_digests("One more.") and small["removed"] == []
     assert small["likeness"] == 0.9999
     assert large is None and missing is None

@@ -57,7 +57,7 @@ def test_the_score_is_the_posterior_of_plain_naive_bayes(spark):
 
 
 def test_texts_without_letters_are_undetermined_and_filtered_out(spark, model):
-    docs = with_clashes(documents(spark, [None, "", " 12 ½ 😀 ́", "badeki lomu", "привет"]))
+    docs = with_clashes(documents(spark, [None, "", " 12 ½ 😀 \u0301", "badeki lomu", "привет"]))
     found = rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "score")
     assert found[:3] == [(n, "und", 0.0) for n in range(3)]
     assert rows_of(filter_languages(docs, model)) == rows_of(docs)[3:]

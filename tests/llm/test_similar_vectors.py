@@ -32,7 +32,9 @@ def test_levels_are_nested_separated_and_halve_their_radii():
         assert all(np.linalg.norm(a - b) > half for a, b in combinations(tree.centres(children), 2))
 
 
-@pytest.mark.parametrize(("dimensions", "min_cosine"), [(2, 0.999), (5, 0.93), (64, 0.93), (8, -0.2)])
+@pytest.mark.parametrize(
+    ("dimensions", "min_cosine"), [(2, 0.999), (5, 0.93), (64, 0.93), (8, -0.2)]
+)
 def test_the_traversal_gives_each_similar_pair_once(dimensions, min_cosine):
     points = clustered(900, dimensions, seed=2)
     (left, _), (right, _) = build_tree(points[:500]), build_tree(points[500:])
@@ -46,10 +48,10 @@ def test_the_traversal_gives_each_similar_pair_once(dimensions, min_cosine):
 
 def test_bounds_spare_most_distances_in_few_dimensions(monkeypatch):
     tree, _ = build_tree(clustered(3000, 3, seed=3))
-    measured, distance = [], cover_tree.distance
-    monkeypatch.setattr(cover_tree, "distance", lambda x: measured.append(np.size(x)) or distance(x))
+    sizes, distance = [], cover_tree.distance
+    monkeypatch.setattr(cover_tree, "distance", lambda x: sizes.append(np.size(x)) or distance(x))
     list(similar_nodes(tree, tree, 0.999))
-    assert sum(measured) < 3000**2 / 10
+    assert sum(sizes) < 3000**2 / 10
 
 
 def test_groups_across_many_blocks_match_brute_force(spark):
@@ -67,10 +69,11 @@ def test_groups_across_many_blocks_match_brute_force(spark):
 def test_odd_rows_link_with_nothing_and_repeated_ones_with_each_other(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [float("inf"), 1.0]]
     lonely = [(n, vector, 1) for n, vector in enumerate(odd * 2, 10)]
-    lonely += [(30, [1.0, 0], None), (31, [1.0, 0], None), (32, [1.0, 0, 0], 1), (None, [1.0, 0], 1)]
+    lonely += [(30, [1.0, 0], None), (31, [1.0, 0], None)]
+    lonely += [(32, [1.0, 0, 0], 1), (None, [1.0, 0], 1)]
     rows = [(2, [1.0, 0], 1), (2, [1.0, 0], 1), (1, [3.0, 0.1], 1), *lonely]
     assert rows_of(similar_vector_groups(table(spark, rows, COLUMNS))) == sort_rows(
-        [(2, 2, 1, False), (2, 2, 1, False), (1, 2, 1, True), *((n, 0, n, True) for n, *_ in lonely)]
+        [*[(2, 2, 1, False)] * 2, (1, 2, 1, True), *((n, 0, n, True) for n, *_ in lonely)]
     )
 
 

@@ -20,10 +20,13 @@ def plain_ids(name, texts):
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(WORD_TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_the_encoder_gives_the_ids_of_the_library(name, by_word):
     rng = random.Random(1)
-    pieces = [*" \n\t \x1c'.,sTÉàßÿµªİ́­1日😀", " ", "LL", "the", *map(chr, range(0xC0, 0x100))]
+    pieces = [*" \n\t\u00a0\x1c'.,sTÉàßÿµªİ\u0301\u00ad1日😀", " ", "LL", "the"]
+    pieces += map(chr, range(0xC0, 0x100))
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=n % 9)) for n in range(5000))]
     encoder = TextEncoder(tokenizer_file(name).read_text(encoding="utf-8"), end_id=2)
     assert encoder.works_by_word == by_word
@@ -43,14 +46,15 @@ def test_the_files_give_back_every_row_in_id_order(spark, out):
     doc_ids, texts = zip(*sort_rows(rows))
     expected, start = [], 0
     for doc_id, ids in zip(doc_ids, plain_ids(WORD_TOKENIZER_FILE, texts)):
-        expected.append((start, doc_id, len(ids), ids, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        expected.append((start, doc_id, len(ids), ids, checksum))
         start += len(ids)
     stored = read_token_store(spark, out).withColumn("crc", ids_checksum("ids"))
     assert rows_of(stored, "start", "doc_id", "n_tokens", "ids", "crc") == expected
 
     shards = sorted(out.glob("shards/part-*"))
     assert len(shards) > 1
-    assert [n for file in shards for n in orc.read_table(file)["doc_id"].to_pylist()] == list(doc_ids)
+    assert pa.concat_tables(map(orc.read_table, shards))["doc_id"].to_pylist() == list(doc_ids)
 
 
 def test_a_lookup_reads_only_the_row_group_that_the_metadata_allows(spark, out):

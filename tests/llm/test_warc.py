@@ -55,7 +55,8 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, ou
     reader = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(data[8 : 8 + length]))
     record = reader.decompressobj().decompress(data[offset:]).decode()
     assert record.startswith("WARC/1.1\r\nWARC-Type: response\r\n")
-    assert "WARC-Date: 2024-09-01T10:00:00Z\r\nWARC-Target-URI: https://example.org/77\r\n" in record
+    assert "WARC-Date: 2024-09-01T10:00:00Z\r\n" in record
+    assert "WARC-Target-URI: https://example.org/77\r\n" in record
     assert record.endswith(f"\r\n\r\n{pages[77][2]}\r\n\r\n")
 
 
