@@ -50,12 +50,15 @@ def any_positive(margins: np.ndarray, slope: float, midpoint: float) -> np.ndarr
 
 
 def calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The slope and midpoint under which ``any_positive`` fits weighted labels best."""
+    """The slope and midpoint under which ``any_positive`` fits weighted labels best.
+
+    Where the labels leave it open, the midpoint stays at the machine's own boundary, 0.
+    """
 
     def log_loss(sigmoid: tuple[float, float]) -> float:
         chance = any_positive(margins, *sigmoid)
         # The floor keeps a few wrong labels from flattening the curve.
-        return -weights @ np.log(np.where(labels, chance, 1 - chance) + 1e-3)
+        return -weights @ np.log(np.where(labels, chance, 1 - chance) + 1e-3) + 2 * sigmoid[1] ** 2
 
     # The midpoint stays well inside the margin, so what the machine is sure of is always positive.
     slopes, midpoints = np.geomspace(2, 8, 7).tolist(), np.linspace(-0.6, 0.6, 25).tolist()
