@@ -57,12 +57,15 @@ def test_toxicity_of_held_out_documents_is_mostly_right(spark, sample_dir):
     assert 2 * n_caught / (2 * n_caught + n_wrong) >= 0.75
 
 
-def test_the_mix_meets_every_target_to_the_word(spark, sample_dir):
-    mixed = queries.source_mix(spark, sample_dir)
-    sources = rows_of(mixed.groupBy("source", "source_size", "target").sum("taken"))
-    assert sum(target - size for _, size, target, _ in sources) == pytest.approx(0, abs=1e-6)
-    assert all(abs(taken - target) <= 0.5 for *_, target, taken in sources)
-    assert mixed.where("taken > 3 * size").isEmpty()
+def test_the_mix_comes_as_near_to_every_target_as_whole_documents_can(spark, sample_dir):
+    mixed = queries.source_mix(spark, sample_dir).toPandas()
+    assert (mixed.taken <= 3 * mixed["size"]).all()
+    assert mixed.groupby("source").target.first().sum() == pytest.approx(mixed["size"].sum())
+    for (_, source_size, target), docs in mixed.groupby(["source", "source_size", "target"]):
+        sums = {round(target) // source_size * source_size}
+        for size in docs["size"]:
+            sums |= {total + size for total in sums}
+        assert abs(docs.taken.sum() - round(target)) == min(abs(s - round(target)) for s in sums)
 
 
 def test_round_trips_report_every_row(spark, sample_dir):
