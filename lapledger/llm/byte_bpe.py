@@ -6,7 +6,8 @@ Decoding joins ids to their bytes and aggregates them in order. Nothing is shuff
 """
 
 import base64
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 from pathlib import Path
 
 import duckdb
@@ -20,8 +21,10 @@ from lapledger.llm.arrays import (
     bounds_of,
     flat_bytes,
     flat_lists,
+    matrix_to_lists,
     ranges,
     row_numbers,
+    to_binary,
     to_lists,
     to_strings,
     to_struct,
@@ -166,15 +169,48 @@ class _Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         words = words.cast(pa.binary())
         tokens = pc.index_in(words, self._tokens).fill_null(-1).to_numpy()
-        is_long = pc.binary_length(words).to_numpy() > _LONG_WORD
-        parts = [
-            (np.flatnonzero(tokens >= 0), self._ids[tokens[tokens >= 0]]),
-            self._contract(_CONTRACT_LEFTMOST, words, np.flatnonzero((tokens < 0) & ~is_long)),
-            self._contract(_CONTRACT_IN_SWEEPS, words, np.flatnonzero((tokens < 0) & is_long)),
+        known, unknown = np.flatnonzero(tokens >= 0), np.flatnonzero(tokens < 0)
+        parts, part_bounds = self._cut_long_words(words.take(unknown))
+        is_long = pc.binary_length(parts).to_numpy() > _LONG_WORD
+        found = [
+            self._contract(_CONTRACT_LEFTMOST, parts, np.flatnonzero(~is_long)),
+            self._contract(_CONTRACT_IN_SWEEPS, parts, np.flatnonzero(is_long)),
         ]
-        owners, ids = map(np.concatenate, zip(*parts))
-        lengths = np.bincount(owners, minlength=len(words))
-        return to_lists(ids[np.argsort(owners, kind="stable")], bounds_of(lengths))
+        of_part, ids = map(np.concatenate, zip(*found))
+        bounds = bounds_of(np.bincount(of_part, minlength=len(parts)))[part_bounds]
+        merged = to_lists(ids[np.argsort(of_part, kind="stable")], bounds)
+        whole = matrix_to_lists(self._ids[tokens[known], None])
+        order = np.argsort(np.concatenate([known, unknown]), kind="stable")
+        return pa.concat_arrays([whole, merged]).take(order)
+
+    def _cut_long_words(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Parts that can be encoded on their own, and the parts of each word."""
+        data, bounds = flat_bytes(words)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        for word in np.flatnonzero(np.diff(bounds) > _LONG_WORD):
+            is_cut[bounds[word] + np.fromiter(self._seams(words[word].as_py()), np.int64)] = True
+        cuts = np.flatnonzero(is_cut)
+        return to_binary(data, cuts), np.searchsorted(cuts, bounds)
+
+    def _seams(self, word: bytes) -> Iterator[int]:
+        """The places in a word that no token spans, so that no merge can cross them."""
+        reach = 0
+        for start in range(len(word)):
+            if start >= reach:
+                yield start
+            stop = start + 2
+            while stop <= len(word) and (prefix := word[start:stop]) in self._is_token:
+                if self._is_token[prefix]:
+                    reach = max(reach, stop)
+                stop += 1
+
+    @cached_property
+    def _is_token(self) -> dict[bytes, bool]:
+        """For everything that a token begins with, whether it is one itself."""
+        tokens = self._tokens.to_pylist()
+        prefixes = (token[:length] for token in tokens for length in range(2, len(token)))
+        return dict.fromkeys(prefixes, False) | dict.fromkeys(tokens, True)
 
     def _contract(
         self, query: str, words: pa.Array, chosen: np.ndarray

@@ -35,7 +35,8 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
 def test_very_long_words_are_encoded_whole(spark):
     rng = random.Random(2)
     texts = [" " + "a" * 50_001, "the" * 9000, "=" * 7777, " " * 5000 + "x", "日本語" * 2000]
-    texts.append("".join(rng.choices("etaoinshr", k=1500)))
+    alphabets = ("etaoinshr", "ACGT", [chr(0x4E00 + n) for n in range(3000)])
+    texts += ["".join(rng.choices(letters, k=20_000)) for letters in alphabets]
     assert_as_tiktoken(spark, read_ranks(tokenizer_file(RANKS_FILE)), texts)
 
 
