@@ -127,6 +127,7 @@ def _sieve(texts: DataFrame, window: int, save: Materializer) -> tuple[DataFrame
 
     A window's seed is the run of a third of its words that has the least hash. Equal windows have
     equal seeds in different places, so a window whose seed is in no other place is unique.
+    Neighbouring windows with the same seed travel as one span.
     """
     seed_words = window // 3 + 1
     place_bits = np.uint64(0xFFFFFFFF)
@@ -135,17 +136,19 @@ def _sieve(texts: DataFrame, window: int, save: Materializer) -> tuple[DataFrame
         words = split_words(texts)
         grams = gram_hashes(words.hashes(), seed_words)
         tagged = grams & ~place_bits | np.arange(len(grams), dtype=np.uint64)
-        starts = ranges(words.bounds[:-1], count_suffixes(words, window))
+        counts = count_suffixes(words, window)
+        starts, rows = ranges(words.bounds[:-1], counts), row_numbers(bounds_of(counts))
         places = _sliding_min(tagged, window - seed_words + 1)[starts] & place_bits
-        runs = run_bounds(places)
-        rows = np.searchsorted(words.bounds, starts[runs[:-1]], "right") - 1
-        first = starts[runs[:-1]] - words.bounds[rows]
+        seeds = grams[places.view(np.int64)].view(np.int64)
+        runs = run_bounds(seeds, rows)
+        first, last, rows = runs[:-1], runs[1:] - 1, rows[runs[:-1]]
         yield to_struct(
-            seed=grams[places[runs[:-1]]].view(np.int64),
+            seed=seeds[first],
+            recurs=places[first] != places[last],
             doc_id=doc_ids.take(rows),
             text_key=keys.take(rows),
-            start=first,
-            stop=first + np.diff(runs),
+            start=starts[first] - words.bounds[rows],
+            stop=starts[last] - words.bounds[rows] + 1,
         )
 
     def excerpt(
@@ -166,8 +169,10 @@ def _sieve(texts: DataFrame, window: int, save: Materializer) -> tuple[DataFrame
 
     key = "doc_id long, text_key long"
     with working_tables(texts.sparkSession) as hold:
-        seeds = hold(flat_map(texts, seed, f"seed long, {key}, start long, stop long"))
-        shared = seeds.groupBy("seed").count().where("count > 1")
+        columns = f"seed long, recurs boolean, {key}, start long, stop long"
+        seeds = hold(flat_map(texts, seed, columns))
+        is_shared = F.expr("count(*) > 1 OR bool_or(recurs)").alias("is_shared")
+        shared = seeds.groupBy("seed").agg(is_shared).where("is_shared")
         suspects = join_on(seeds, shared, ["seed"], "semi").groupBy(*ROW_KEY)
         suspects = hold(suspects.agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
         columns = f"{key}, start long, n_suffixes long, text string"
