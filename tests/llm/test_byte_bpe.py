@@ -24,6 +24,7 @@ def assert_as_tiktoken(spark, ranks, texts):
         assert coded["decoded"] == (text or "").encode()
 
 
+@pytest.mark.usefixtures("vocabularies")
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
     rng = random.Random(1)
     pieces = [*" \n\t\r\u00a0\u2003\u0085\x1c'.stéàß1٣日😀", "  ", "ll", "the"]
@@ -32,6 +33,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
     assert_as_tiktoken(spark, read_ranks(tokenizer_file(RANKS_FILE)), texts)
 
 
+@pytest.mark.usefixtures("vocabularies")
 def test_very_long_words_are_encoded_whole(spark):
     rng = random.Random(2)
     texts = [" " + "a" * 50_001, "the" * 9000, "=" * 7777, " " * 5000 + "x", "日本語" * 2000]

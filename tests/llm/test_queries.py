@@ -68,6 +68,7 @@ def test_the_mix_comes_as_near_to_every_target_as_whole_documents_can(spark, sam
         assert abs(docs.taken.sum() - round(target)) == min(abs(s - round(target)) for s in sums)
 
 
+@pytest.mark.usefixtures("vocabularies")
 def test_round_trips_report_every_row(spark, sample_dir):
     texts = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     decoded = rows_of(queries.byte_bpe_round_trip(spark, sample_dir), "doc_id", "decoded_sha256")
@@ -82,6 +83,7 @@ def test_round_trips_report_every_row(spark, sample_dir):
     assert rows_of(archived, "page_id", "payload_bytes") == rows_of(pages)
 
 
+@pytest.mark.usefixtures("vocabularies")
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rng = random.Random(1)
     first, passage, rest = prose(rng, 200), prose(rng, 60), prose(rng, 150)
@@ -111,6 +113,7 @@ def test_the_mixing_stage_drops_and_repeats_documents(spark):
     assert rows_of(mixed.groupBy("source").count()) == [(None, 2), ("a", 5)]
 
 
+@pytest.mark.usefixtures("vocabularies")
 def test_the_pipeline_takes_an_empty_table(spark, data):
     table(spark, [], DOCUMENT_COLUMNS).write.parquet(str(data / "documents.parquet"))
     assert corpus_pipeline.run(spark, data).isEmpty()

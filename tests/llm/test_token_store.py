@@ -14,6 +14,8 @@ from lapledger.session import overridden
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.rows import rows_of, sort_rows
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 def plain_ids(name, texts):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
