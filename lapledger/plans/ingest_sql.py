@@ -176,7 +176,8 @@ _DECLARED = ", ".join(
     for endpoint, table in ENDPOINT_TABLES.items()
     for field in SCHEMAS[table]
 )
-_VALUE_TYPE = f"if(json_type(value) IN ({_WHOLE}, 'DOUBLE'), 'number', lower(json_type(value)))"
+_VALUE_TYPE = f"""CASE WHEN json_type(value) IN ({_WHOLE}, 'DOUBLE') THEN 'number'
+    WHEN json_type(value) = 'VARCHAR' THEN 'string' ELSE lower(json_type(value)) END"""
 
 INGEST_RESCUED_FIELDS = f"""
 WITH RECURSIVE {_RESPONSES}, declared(endpoint, field_path, wanted) AS (VALUES {_DECLARED}),
