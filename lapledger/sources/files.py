@@ -9,11 +9,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-class Usage(NamedTuple):
-    """How much a file or folder holds."""
+class DataFile(NamedTuple):
+    """One state of one file."""
 
-    n_files: int
+    path: str
     n_bytes: int
+    modified_at: int
 
 
 class SharedPath:
@@ -50,9 +51,18 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
-    def usage(self) -> Usage:
-        summary = self._fs.getContentSummary(self._path)
-        return Usage(summary.getFileCount(), summary.getLength())
+    def n_bytes(self) -> int:
+        """The size of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def first_file(self) -> DataFile | None:
+        """This file, or any one below this folder that Spark would not skip as hidden."""
+        status = self._fs.getFileStatus(self._path)
+        if not status.isDirectory():
+            return DataFile(self._location, status.getLen(), status.getModificationTime())
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        found = ((self / name).first_file() for name in names if not name.startswith(("_", ".")))
+        return next(filter(None, found), None)
 
     def child_names(self) -> list[str]:
         """The sorted names directly inside a folder; none if it does not exist."""

@@ -67,8 +67,8 @@ class KeyedTable:
         publish_parquet(change, changes / f"change={number}", skip_empty=True)
         n_changes = len(_numbers(changes, "change="))
         if n_changes >= self._compact_after:
-            weight = changes.usage().n_bytes + n_changes * CHANGE_SET_OVERHEAD
-            if not snapshot.exists() or weight >= snapshot.usage().n_bytes:
+            weight = changes.n_bytes() + n_changes * CHANGE_SET_OVERHEAD
+            if not snapshot.exists() or weight >= snapshot.n_bytes():
                 self.compact()
 
     def compact(self) -> None:

@@ -1,5 +1,7 @@
 """Parquet tables: a table called ``laps`` is the file or folder ``<folder>/laps.parquet``."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import DoubleType, StructType
 from lapledger.operators.joins import broadcast_if_small
 from lapledger.operators.sessions import in_sessions
 from lapledger.schemas import SCHEMAS, SchemaError, require_columns
-from lapledger.sources.files import SharedPath
+from lapledger.sources.files import DataFile, SharedPath
 from lapledger.sources.publish import publish
 
 # Other stored types that read as a declared one without loss. Timestamps without a zone are UTC.
@@ -39,6 +41,15 @@ def table_version(spark: SparkSession, folder: str, name: str) -> str:
     return files.agg(F.hex(digest)).first()[0] or "0"
 
 
+@lru_cache(maxsize=256)
+def _schema_of_file(spark: SparkSession, file: DataFile, table: str | None) -> StructType:
+    """One file's columns and its table's partition columns. Reading a footer takes a Spark job.
+
+    The key is that very file's path, size and time, so nothing else in the table can outdate it.
+    """
+    return spark.read.load(file.path, "parquet", **({"basePath": table} if table else {})).schema
+
+
 def readable_schema(path: SharedPath, name: str, undeclared: bool = False) -> StructType:
     """The declared columns that any of a table's files has, then its ``undeclared`` ones if wanted.
 
@@ -46,7 +57,9 @@ def readable_schema(path: SharedPath, name: str, undeclared: bool = False) -> St
     """
     declared = SCHEMAS.get(name, StructType())
     undeclared = undeclared or name not in SCHEMAS
-    stored = None if undeclared else path.spark.read.parquet(str(path)).schema
+    stored = None
+    if not undeclared and (file := path.first_file()):
+        stored = _schema_of_file(path.spark, file, str(path) if path.is_folder() else None)
     if stored is None or not set(declared.names) <= set(stored.names):
         stored = path.spark.read.parquet(str(path), mergeSchema=True).schema
     present = [field for field in declared if field.name in stored.names]

@@ -20,7 +20,7 @@ class FeedRewrittenError(RuntimeError):
 def backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """What a feed has delivered so far, which may be nothing. Its columns are checked."""
     path = table_path(spark, data_dir, name)
-    if path.exists() and not path.usage().n_bytes:
+    if path.exists() and not path.n_bytes():
         return spark.createDataFrame([], SCHEMAS[name])
     return TimingTables(spark, data_dir).complete(name)
 
@@ -45,7 +45,7 @@ def stream_table(
     if is_one_file := not source.is_folder():
         source = SharedPath(spark, work_dir) / "deliveries" / name
         _deliver(arrived, source / f"version-{table_version(spark, data_dir, name)}", batches or 1)
-    share = math.ceil(source.usage().n_bytes / batches) if batches else MAX_BATCH_BYTES
+    share = math.ceil(source.n_bytes() / batches) if batches else MAX_BATCH_BYTES
     reader = spark.readStream.schema(SCHEMAS[name]).options(
         maxBytesPerTrigger=max(1, min(share, MAX_BATCH_BYTES)),
         # By default, Spark ignores a file that is a week older than the newest one it has seen.

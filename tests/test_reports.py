@@ -242,6 +242,10 @@ def test_own_sql_leaves_the_views_of_the_session_alone(spark, data):
     try:
         assert in_order(adhoc.adhoc_sql(spark, data, sql=statement)) == [(2, "{", 1), (1, "{", 1)]
         assert spark.table("laps").count() == 5 and not spark.catalog.tableExists("sessions")
+        assert adhoc.register_views(spark, data / "nowhere", ["laps"]) == []
+        assert spark.table("laps").count() == 5
+        assert adhoc.register_views(spark, data, ["laps"]) == ["laps"]
+        assert spark.table("laps").count() == 1
     finally:
         spark.catalog.dropTempView("laps")
 
