@@ -1,5 +1,6 @@
 """Small made-up corpora, and plain versions of what the operators compute."""
 
+import hashlib
 import random
 import re
 from collections.abc import Iterable
@@ -48,6 +49,10 @@ def with_clashes(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.lit("mine") for name in CLASHING_COLUMNS})
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

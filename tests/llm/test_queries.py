@@ -1,26 +1,38 @@
-"""The reports and the pipeline on the sample tables."""
+"""The reports on the sample tables."""
 
-import hashlib
-import random
 import zlib
-from pathlib import Path
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
-import pyarrow.parquet as pq
+import pandas as pd
 import pytest
 
-import corpus_pipeline
 from lapledger.llm import queries, queries_sql
-from lapledger.llm.frames import store
-from lapledger.sources.tables import read_table
-from tests.llm.corpus import prose, table, with_clashes, words_of
-from tests.rows import rows_of, sort_rows
+from lapledger.plans.catalog import plans_of
+from tests.llm.corpus import sha256
 
-DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
+def by_id(rows):
+    return rows.set_index(rows.columns[0]).sort_index()
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
+
+@pytest.fixture(scope="module")
+def tables(sample_dir):
+    names = ("documents", "labels", "embeddings", "pages")
+    return {name: pd.read_parquet(f"{sample_dir}/{name}.parquet") for name in names}
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, sample_dir):
+    """Each report's rows by id. They run ahead side by side, each in a session of its own."""
+
+    def run(report):
+        return by_id(report(spark.newSession(), sample_dir).toArrow().to_pandas())
+
+    pool = ThreadPoolExecutor(5)
+    running = {report: pool.submit(run, report) for report in plans_of(queries).values()}
+    yield lambda report: running[report].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(
@@ -32,33 +44,29 @@ def sha256(text):
     ],
     ids=["substrings", "minhash", "embeddings"],
 )
-def test_report_matches_its_sql(spark, sample_dir, report, statement):
+def test_report_matches_its_sql(tables, result_of, report, statement):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.register(name, pq.read_table(Path(sample_dir, f"{name}.parquet")))
-        expected, found = connection.sql(statement), report(spark, sample_dir)
-        assert found.columns == expected.columns
-        assert rows_of(found) == sort_rows(expected.fetchall())
+        for name, rows in tables.items():
+            connection.register(name, rows)
+        expected = by_id(connection.sql(statement).df())
+    pd.testing.assert_frame_equal(result_of(report), expected, check_exact=True)
 
 
-def test_languages_of_held_out_documents_are_right(spark, sample_dir):
-    found = queries.language_id(spark, sample_dir)
-    truth = dict(rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "lang"))
-    held_out = dict(rows_of(found.where("held_out"), "doc_id", "lang_pred"))
-    assert set(held_out) == {n for n in truth if zlib.crc32(str(n).encode()) % 4 == 2}
-    assert sum(truth[n] == lang for n, lang in held_out.items()) >= 0.98 * len(held_out)
+def test_languages_of_held_out_documents_are_right(tables, result_of):
+    found = result_of(queries.language_id).join(by_id(tables["documents"]))
+    assert found.held_out.tolist() == [zlib.crc32(b"%d" % n) % 4 == 2 for n in found.index]
+    assert (found.lang_pred == found.lang)[found.held_out].mean() >= 0.98
 
 
-def test_toxicity_of_held_out_documents_is_mostly_right(spark, sample_dir):
-    scored = queries.toxicity_scores(spark, sample_dir).where("held_out")
-    judged = scored.join(read_table(spark, sample_dir, "labels"), "doc_id")
-    outcomes = rows_of(judged, "toxic", "predicted")
-    n_caught, n_wrong = outcomes.count((1, 1)), outcomes.count((0, 1)) + outcomes.count((1, 0))
-    assert 2 * n_caught / (2 * n_caught + n_wrong) >= 0.75
+def test_toxicity_of_held_out_documents_is_mostly_right(tables, result_of):
+    found = result_of(queries.toxicity_scores)
+    assert found.held_out.tolist() == [zlib.crc32(b"%d" % n) % 5 == 0 for n in found.index]
+    judged = found[found.held_out].join(by_id(tables["labels"]), how="inner")
+    assert 2 * (judged.toxic @ judged.predicted) >= 0.75 * (judged.toxic + judged.predicted).sum()
 
 
-def test_the_mix_comes_as_near_to_every_target_as_whole_documents_can(spark, sample_dir):
-    mixed = queries.source_mix(spark, sample_dir).toPandas()
+def test_the_mix_comes_as_near_to_every_target_as_whole_documents_can(result_of):
+    mixed = result_of(queries.source_mix)
     assert (mixed.taken <= 3 * mixed["size"]).all()
     assert mixed.groupby("source").target.first().sum() == pytest.approx(mixed["size"].sum())
     for (_, source_size, target), docs in mixed.groupby(["source", "source_size", "target"]):
@@ -68,52 +76,17 @@ def test_the_mix_comes_as_near_to_every_target_as_whole_documents_can(spark, sam
         assert abs(docs.taken.sum() - round(target)) == min(abs(s - round(target)) for s in sums)
 
 
-@pytest.mark.usefixtures("vocabularies")
-def test_round_trips_report_every_row(spark, sample_dir):
-    texts = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
-    decoded = rows_of(queries.byte_bpe_round_trip(spark, sample_dir), "doc_id", "decoded_sha256")
-    assert decoded == [(doc_id, sha256(text)) for doc_id, text in texts]
-
-    doc_ids, starts, sizes, _ = zip(*rows_of(queries.token_store_round_trip(spark, sample_dir)))
-    assert doc_ids == tuple(dict(texts))
-    assert starts == (0, *(start + size for start, size in zip(starts[:-1], sizes)))
-
-    pages = read_table(spark, sample_dir, "pages").selectExpr("page_id", "octet_length(html)")
-    archived = queries.warc_round_trip(spark, sample_dir)
-    assert rows_of(archived, "page_id", "payload_bytes") == rows_of(pages)
-
-
-@pytest.mark.usefixtures("vocabularies")
-def test_each_stage_acts_on_what_the_one_before_kept(spark):
-    rng = random.Random(1)
-    first, passage, rest = prose(rng, 200), prose(rng, 60), prose(rng, 150)
-    texts = [first, f"{first} more", f"{passage}\n{rest}", passage, prose(rng, 50_000), "12", None]
-    rows = [(n, text, "xx", "web", None) for n, text in enumerate(texts)]
-    rows += [rows[0], (None, "badeki lomu", None, "web", 11)]
-    docs, kept = with_clashes(table(spark, rows, DOCUMENT_COLUMNS)), []
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        columns, docs = docs.dtypes, store(stage(spark, docs, ""))
-        assert docs.dtypes == columns
-        assert rows_of(docs.drop(*docs.columns[:5]).distinct()) == [("mine",) * (len(columns) - 5)]
-        kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
-    assert kept == [[None, 0, 0, 1, 2, 3, 4], [None, 0, 2, 3, 4], [None, 0, 2, 4], [None, 0, 2, 4]]
-    assert rows_of(docs.where("doc_id < 3"), "doc_id", "text", "n_chars") == [
-        (0, first, None),
-        (2, rest, len(rest)),
-    ]
-    tokens = corpus_pipeline.tokenize(spark, docs, "").where("doc_id = 2")
-    [(n_tokens, ids, digest)] = rows_of(tokens, "n_tokens", "ids", "decoded_sha256")
-    assert n_tokens == len(ids) >= len(words_of(rest)) and digest == sha256(rest)
-
-
-def test_the_mixing_stage_drops_and_repeats_documents(spark):
-    rows = [(n, "ba de", "xx", "a" if n < 2 else None, 5) for n in range(7)]
-    docs = table(spark, [*rows, (7, None, None, "a", None)], DOCUMENT_COLUMNS)
-    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
-    assert rows_of(mixed.groupBy("source").count()) == [(None, 2), ("a", 5)]
-
-
-@pytest.mark.usefixtures("vocabularies")
-def test_the_pipeline_takes_an_empty_table(spark, data):
-    table(spark, [], DOCUMENT_COLUMNS).write.parquet(str(data / "documents.parquet"))
-    assert corpus_pipeline.run(spark, data).isEmpty()
+def test_token_ids_decode_to_every_text(vocabularies, tables, result_of):
+    decoded = result_of(queries.byte_bpe_round_trip).decoded_sha256
+    assert decoded.equals(by_id(tables["documents"]).text.map(sha256))
+
+
+def test_stored_documents_follow_each_other_without_a_gap(vocabularies, tables, result_of):
+    stored = result_of(queries.token_store_round_trip)
+    assert stored.index.equals(by_id(tables["documents"]).index)
+    assert stored.start.equals(stored.n_tokens.cumsum() - stored.n_tokens)
+
+
+def test_every_page_is_archived_whole(tables, result_of):
+    sizes = by_id(tables["pages"]).html.str.encode("utf-8").map(len)
+    assert result_of(queries.warc_round_trip).payload_bytes.equals(sizes)
