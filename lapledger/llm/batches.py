@@ -36,6 +36,11 @@ def slices(rows: pa.StructArray, slice_bytes: int) -> Iterator[list[pa.Array]]:
         yield rows[part].flatten()
 
 
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and would otherwise sit on the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def column_function(
     setup: Callable[[], Callable[..., pa.Array]], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -50,6 +55,8 @@ def column_function(
             function = function or setup()
             for columns in slices(batch, slice_bytes):
                 yield function(*columns)
+        del function
+        _release_memory()
 
     def call(*columns: Column | str) -> Column:
         inputs = (F.col(column) if isinstance(column, str) else column for column in columns)
@@ -71,5 +78,6 @@ def flat_map(
         for batch in batches:
             for columns in slices(batch.to_struct_array(), slice_bytes):
                 yield from map(pa.RecordBatch.from_struct_array, function(*columns))
+        _release_memory()
 
     return df.mapInArrow(apply, returns)

@@ -54,7 +54,8 @@ def unused_name(df: DataFrame, name: str) -> str:
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     name = unused_name(df, "_fields")
-    df = df.withColumn(name, struct)
+    # As the output of a generator, the struct cannot be copied into the filters that follow.
+    df = df.withColumn(name, struct).withColumn(name, F.explode(F.array(name)))
     fields = df.schema[name].dataType.names
     return df.withColumns({field: df[name][field] for field in fields}).drop(name)
 
