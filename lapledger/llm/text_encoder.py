@@ -1,26 +1,34 @@
 """Batches of texts through a ``tokenizers`` tokenizer, without redoing the words that repeat."""
 
+import re
 from collections.abc import Iterable
+from operator import attrgetter
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lapledger.llm.arrays import flat_lists, to_lists
+from lapledger.llm.arrays import flat_bytes, flat_lists, to_lists, to_strings
 from lapledger.llm.words import WordCache, split_words
 
 # Latin-1 letters, which normalization leaves alone and which lower-case one to one.
 _PLAIN = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-_STOPS = ".,"
-_PROBE = "The quick, BROWN  fox.\nÜber Straße voilà. Él día it's 42%\tdone, sí."
+# Punctuation that neither starts a contraction nor a special token.
+_STOPS = punctuation.replace("'", "").replace("<", "")
+_PROBE = "The quick, BROWN  fox.\nÜber Straße voilà. Él día it's 42%\tdone?!) sí."
 
 # A byte-level tokenizer spells the bytes that do not print as characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
-def _id_lists(rows: Iterable[list[int]]) -> pa.Array:
+def _matches(strings: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(strings, f"^{pattern}$").to_numpy(zero_copy_only=False)
+
+
+def _id_lists(rows: Iterable[Iterable[int]]) -> pa.Array:
     ids, bounds = [], [0]
     for row in rows:
         ids += row
@@ -58,22 +66,24 @@ class TextEncoder:
         words = split_words(texts)
         coded = words.strings().dictionary_encode()
         distinct = coded.dictionary
-        # "Word." becomes the pieces "word" and "."; an unusual word stays whole, beside "".
-        is_plain = pc.match_substring_regex(distinct, f"^{_PLAIN}[{_STOPS}]?$")
-        stems = pc.if_else(is_plain, pc.ascii_rtrim(distinct, _STOPS), distinct)
-        stops = pc.if_else(pc.equal(stems, distinct), "", pc.utf8_slice_codeunits(distinct, -1))
-        pieces = pa.concat_arrays([pc.if_else(is_plain, pc.utf8_lower(stems), stems), stops])
-        in_pairs = np.arange(len(pieces)).reshape(2, -1).T.ravel()
-        ids, bounds = flat_lists(self._cache.apply(self._encode_pieces, pieces.take(in_pairs)))
+        # "Word?!" becomes the pieces "word" and "?!"; an unusual word stays whole, beside "".
+        is_plain = _matches(distinct, f"{_PLAIN}[{re.escape(_STOPS)}]*")
+        data, word_bounds = flat_bytes(distinct)
+        stem_ends = word_bounds[:-1] + pc.binary_length(pc.ascii_rtrim(distinct, _STOPS)).to_numpy()
+        cuts = word_bounds.repeat(2)[:-1]
+        cuts[1::2] = np.where(is_plain, stem_ends, word_bounds[1:])
+        pieces = to_strings(data, cuts)
+        pieces = pc.if_else(is_plain.repeat(2), pc.utf8_lower(pieces), pieces)
+        ids, bounds = flat_lists(self._cache.apply(self._encode_pieces, pieces))
         ids, bounds = flat_lists(to_lists(ids, bounds[::2]).take(coded.indices))
         return to_lists(ids, bounds[words.bounds])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         # A lower-case run of letters needs no normalizing or splitting before the model sees it.
-        is_plain = pc.match_substring_regex(pieces, f"^{_PLAIN}$").to_numpy(zero_copy_only=False)
+        is_plain = _matches(pieces, _PLAIN)
         joined = "/".join(pieces.filter(is_plain).to_numpy(zero_copy_only=False))
         spelled = joined.encode().decode("latin-1").translate(_BYTE_SPELLING).split("/")
-        tokenize = self._tokenizer.model.tokenize
-        plain = _id_lists([token.id for token in tokenize(word)] for word in spelled if word)
+        tokenize, id_of = self._tokenizer.model.tokenize, attrgetter("id")
+        plain = _id_lists(map(id_of, tokenize(word)) for word in spelled if word)
         both = pa.concat_arrays([plain, self._whole(pieces.filter(~is_plain))])
         return both.take(np.argsort(np.argsort(~is_plain, kind="stable")))

@@ -1,4 +1,5 @@
 import random
+import string
 import struct
 import zlib
 
@@ -28,7 +29,7 @@ def plain_ids(name, texts):
 def test_the_encoder_gives_the_ids_of_the_library(name, by_word):
     rng = random.Random(1)
     pieces = [*" \n\t\u00a0\x1c'.,sTÉàßÿµªİ\u0301\u00ad1日😀", " ", "LL", "the"]
-    pieces += map(chr, range(0xC0, 0x100))
+    pieces += [*string.punctuation, *map(chr, range(0xC0, 0x100)), "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=n % 9)) for n in range(5000))]
     encoder = TextEncoder(tokenizer_file(name).read_text(encoding="utf-8"), end_id=2)
     assert encoder.works_by_word == by_word
