@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lapledger.llm.arrays import flat_bytes, ranges, to_strings
+from lapledger.llm.arrays import flat_bytes, ranges, row_numbers, to_strings
 from lapledger.llm.words import split_words
 
 MAX_SENTENCE_WORDS = 32
@@ -55,3 +55,12 @@ def plain_words(words: pa.Array) -> pa.DictionaryArray:
     coded = words.dictionary_encode()
     letters = pc.replace_substring_regex(coded.dictionary, r"[^\p{L}\p{M}\p{N}]+", "")
     return pa.DictionaryArray.from_arrays(coded.indices, pc.utf8_lower(letters))
+
+
+def word_sets(words: pa.Array, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Each sentence's different ``plain_words``, in the order they first occur, and the bounds."""
+    spellings = plain_words(words)
+    coded = spellings.dictionary.dictionary_encode().take(spellings.indices)
+    cells = row_numbers(bounds) << 32 | coded.indices.to_numpy()
+    firsts = np.sort(np.unique(cells, return_index=True)[1])
+    return coded.take(firsts), np.searchsorted(firsts, bounds)

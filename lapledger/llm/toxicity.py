@@ -4,7 +4,8 @@ Two sentences are as alike as the sum of the subsequence kernel over their pairs
 kernel is approximated through a few hundred landmark words (the Nyström method), which makes the
 machine linear, and a sentence's margin a sum of one number per word. Punctuation inside a word is
 dropped and spaced-out letters are joined, and the kernel forgives inserted letters, so
-"i.d.i.o.t", "i d i o t" and "idxiot" all count.
+"i.d.i.o.t", "i d i o t" and "idxiot" all count. A word counts once per sentence, so that repeating
+a harmless one never adds up to an insult.
 
 A document is toxic if any of its sentences is. Scoring shuffles nothing.
 """
@@ -34,7 +35,7 @@ from lapledger.llm.arrays import (
 )
 from lapledger.llm.batches import column_function
 from lapledger.llm.frames import working_tables
-from lapledger.llm.sentences import plain_words, split_sentences
+from lapledger.llm.sentences import plain_words, split_sentences, word_sets
 from lapledger.llm.string_kernel import Landmarks, SubsequenceKernel
 from lapledger.llm.svm import any_positive, calibrate, fit_svm, nystroem_map
 from lapledger.llm.words import WordCache
@@ -69,9 +70,9 @@ class ToxicityModel:
 
         def judge(texts: pa.Array) -> pa.StructArray:
             words, word_bounds, bounds = split_sentences(texts)
-            coded = plain_words(words)
+            coded, set_bounds = word_sets(words, word_bounds)
             per_word = cache.apply(blame, coded.dictionary).take(coded.indices).to_numpy()
-            margins = row_sums(per_word, word_bounds) + self.bias
+            margins = row_sums(per_word, set_bounds) + self.bias
             owners = row_numbers(bounds)
             ranked = np.lexsort((-margins, owners))
             rank = ranges(0, np.diff(bounds))
@@ -166,8 +167,7 @@ def fit_sentences(
     split = pc.split_pattern(pa.array([*toxic, *clean], pa.string()), " ")
     features = np.empty((len(split), to_features.shape[1]), np.float32)
     for part in slices_by_weight(split.value_lengths().to_numpy(), 1 << 13):
-        words, bounds = flat_lists(split[part])
-        coded = plain_words(words)
+        coded, bounds = word_sets(*flat_lists(split[part]))
         per_word = index.similarities(coded.dictionary)[coded.indices]
         features[part] = row_sums(per_word, bounds) @ to_features
     costs = cost * np.array([*toxic.values(), *clean.values()])

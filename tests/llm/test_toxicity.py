@@ -9,7 +9,7 @@ import pytest
 
 from lapledger.llm.string_kernel import Landmarks, SubsequenceKernel
 from lapledger.llm.svm import fit_svm, nystroem_map
-from lapledger.llm.toxicity import score_toxicity, train_toxicity_model
+from lapledger.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.rows import rows_of
 
@@ -90,6 +90,12 @@ def test_one_insult_at_the_end_of_a_very_long_text_is_found(model):
     assert found[1] >= 0.5 > max(found[0], found[2])
 
 
+def test_repeating_a_harmless_word_never_adds_up_to_an_insult():
+    model = ToxicityModel(SubsequenceKernel(), ["worthless"], np.array([2.0]))
+    once, often, insult = scores(model, ["worthy", "worthy, WORTHY " * 15, "worthy worthless"])
+    assert once == often < 0.5 <= insult
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     docs = documents(spark, [*ODD_TEXTS, "x" * 300_000, "Ba de. You idiot! You idiot!\nKi lo."])
     scored = score_toxicity(with_clashes(docs.union(docs)), model)
