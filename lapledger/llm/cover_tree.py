@@ -6,7 +6,8 @@ unit sphere the distance of two vectors is ``sqrt(2 - 2 * cosine)``.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, product
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ SLACK = 1e-6
 
 _MATRIX_PAIRS = 1 << 18
 _GATHERED_PAIRS = 1 << 12
+_FEW_POINTS = 16
 
 
 class CoverTree(NamedTuple):
@@ -40,6 +42,19 @@ class CoverTree(NamedTuple):
     def sizes(self, nodes: np.ndarray) -> np.ndarray:
         return self.stop[nodes] - self.start[nodes]
 
+    def opened(self, node: int, limit: float) -> np.ndarray:
+        """A node's children, opening in turn those with few points and a radius over ``limit``.
+
+        Such a ball is seldom pruned, and saves little when it is.
+        """
+        wide, found = np.array([node]), []
+        while len(wide):
+            nodes = ranges(self.first_child[wide], self.n_children[wide])
+            is_wide = (self.radius[nodes] > limit) & (self.sizes(nodes) <= _FEW_POINTS)
+            found.append(nodes[~is_wide])
+            wide = nodes[is_wide]
+        return np.concatenate(found)
+
 
 def distance(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
@@ -83,21 +98,41 @@ def build_tree(points: np.ndarray) -> tuple[CoverTree, np.ndarray]:
     return CoverTree(points[order], *map(np.array, zip(*nodes))), order
 
 
+def _close_balls(
+    left: CoverTree, right: CoverTree, rows: np.ndarray, columns: np.ndarray, limit: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs out of two long lists of nodes whose balls come within ``limit``, and their cosine.
+
+    With ``u`` as the limit plus one radius and ``v`` as the other, balls are that close if
+    ``cosine + (u + v)² / 2 - 1`` is not negative. That is one product of centres with three more
+    components. Taken in single precision, with room for its rounding, it rules out most nodes,
+    and the rest are decided in double precision.
+    """
+    u, v = limit + left.radius[rows], right.radius[columns]
+    ours = np.column_stack([left.centres(rows), u, u**2 / 2 - 1, np.ones_like(u)])
+    theirs = np.column_stack([right.centres(columns), v, np.ones_like(v), v**2 / 2])
+    ours, theirs = ours.astype(np.float32), theirs.astype(np.float32)
+    rounding = (ours.shape[1] + 2) * np.finfo(np.float32).eps * (2 + (u.max() + v.max()) ** 2 / 2)
+    side = isqrt(_MATRIX_PAIRS)
+    for top, first in product(range(0, len(rows), side), range(0, len(columns), side)):
+        maybe = ours[top : top + side] @ theirs[first : first + side].T >= np.float32(-rounding)
+        if maybe.any():
+            a = rows[top : top + side][maybe.any(axis=1)]
+            b = columns[first : first + side][maybe.any(axis=0)]
+            cosines = left.centres(a) @ right.centres(b).T
+            i, j = np.nonzero(distance(cosines) - right.radius[b] <= limit + left.radius[a, None])
+            yield a[i], b[j], cosines[i, j]
+
+
 def _close_children(
     left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray, limit: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The pairs of children whose balls come within ``limit``, with the cosine of their centres."""
+    """The next pairs below ``a`` and ``b`` whose balls come within ``limit``, and their cosine."""
     n_pairs = left.n_children[a] * right.n_children[b]
     wide = n_pairs > _GATHERED_PAIRS // 16
     for one, other in zip(a[wide], b[wide]):
-        rows = left.first_child[one] + np.arange(left.n_children[one])
-        columns = right.first_child[other] + np.arange(right.n_children[other])
-        centres = right.centres(columns).T
-        for part in slices_by_weight(np.full(len(rows), len(columns)), _MATRIX_PAIRS):
-            cosines = left.centres(rows[part]) @ centres
-            gaps = distance(cosines) - right.radius[columns]
-            i, j = np.nonzero(gaps <= limit + left.radius[rows[part], None])
-            yield rows[part][i], columns[j], cosines[i, j]
+        rows, columns = left.opened(one, limit), right.opened(other, limit)
+        yield from _close_balls(left, right, rows, columns, limit)
     a, b, n_pairs = a[~wide], b[~wide], n_pairs[~wide]
     for part in slices_by_weight(n_pairs, _GATHERED_PAIRS):
         one, other = np.repeat(a[part], n_pairs[part]), np.repeat(b[part], n_pairs[part])

@@ -46,6 +46,18 @@ def test_the_traversal_gives_each_similar_pair_once(dimensions, min_cosine):
         assert (found == (left.points @ other.points.T >= min_cosine)).all()
 
 
+@pytest.mark.parametrize("dimensions", [64, 768])
+def test_pairs_a_hair_from_the_threshold_are_decided_in_double_precision(dimensions):
+    rng = np.random.default_rng(5)
+    axes = np.linalg.qr(rng.normal(size=(1200, dimensions, 2))).Q
+    cosines = 0.93 + rng.choice([-1e-12, 1e-12], (1200, 1))
+    partners = cosines * axes[..., 0] + np.sqrt(1 - cosines**2) * axes[..., 1]
+    (left, ours), (right, theirs) = build_tree(axes[..., 0]), build_tree(partners)
+    a, b = map(np.concatenate, zip(*similar_nodes(left, right, 0.93)))
+    assert (ours[left.start[a]] == theirs[right.start[b]]).all()
+    assert sorted(ours[left.start[a]]) == np.flatnonzero(cosines > 0.93).tolist()
+
+
 def test_bounds_spare_most_distances_in_few_dimensions(monkeypatch):
     tree, _ = build_tree(clustered(3000, 3, seed=3))
     sizes, distance = [], cover_tree.distance
