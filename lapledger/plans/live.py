@@ -48,7 +48,7 @@ def stream_clean_laps(
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            new = first_arrivals(clean_laps(batch), kept.read(laps.schema).drop("batch"))
+            new = first_arrivals(clean_laps(batch), kept.history(laps.schema, number).drop("batch"))
             together(
                 spark,
                 lambda: kept.append(new, number),
@@ -72,7 +72,7 @@ def stream_pit_compounds(
 
     def store(batch: DataFrame, number: int) -> None:
         arrivals.append(batch, number)
-        matched.append(new_pairs(arrivals.read(both.schema), number), number)
+        matched.append(new_pairs(arrivals.history(both.schema, number + 1), number), number)
 
     run_to_end(live.start(both, "live_pit_compounds", store))
     return matched.read(paired(both, both).schema).drop("batch")

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -83,6 +84,7 @@ class BatchTable:
     """A Parquet table with a ``batch=<n>`` folder for each batch, sorted by session."""
 
     path: SharedPath
+    merge_every: int = 16
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Store a batch, unless the one of that number is already there."""
@@ -92,9 +94,44 @@ class BatchTable:
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows stored so far, with the number of their ``batch``."""
-        paths = [str(self.path)] if self.path.exists() else []
+        return self._load(schema, [self.path] if self.path.exists() else [])
+
+    def history(self, schema: StructType, stop: int) -> DataFrame:
+        """``read`` for the batches before number ``stop``, from few folders however many they are.
+
+        A stream asks for this in every batch. Each full run of ``merge_every`` batches is copied
+        to one folder under ``_merged``, sorted by session, and so is each run of that many runs.
+        The copies only save time: where one is missing, the folders that it came from are read.
+        """
+        if runs := self._runs_ending_at(stop):
+            start = min(runs)
+            if not runs[start].exists():
+                rows = self._between(schema, start, stop)
+                # The partition that a row came from keeps a hot session out of a single task.
+                publish_parquet(rows.orderBy("session_key", F.spark_partition_id()), runs[start])
+        return self._between(schema, 0, stop)
+
+    def _runs_ending_at(self, stop: int) -> dict[int, SharedPath]:
+        """The first batch of each full run that ends before ``stop``, and where its copy goes."""
+        sizes = (self.merge_every**level for level in range(1, stop.bit_length()))
+        starts = (stop - size for size in sizes if stop % size == 0)
+        return {start: self.path / f"_merged/{start}-{stop - 1}" for start in starts}
+
+    def _between(self, schema: StructType, start: int, stop: int) -> DataFrame:
+        merged, single = [], []
+        while stop > start:
+            runs = {n: copy for n, copy in self._runs_ending_at(stop).items() if copy.exists()}
+            stop = min(runs, default=stop - 1)
+            if runs:
+                merged.append(runs[stop])
+            else:
+                single.append(self.path / f"batch={stop}")
+        recent = self._load(schema, single, **({"basePath": str(self.path)} if single else {}))
+        return self._load(schema, merged).union(recent) if merged else recent
+
+    def _load(self, schema: StructType, folders: list[SharedPath], **options: str) -> DataFrame:
         numbered = StructType([*schema, *schema_of(batch=BIGINT)])
-        return self.path.spark.read.schema(numbered).parquet(*paths)
+        return self.path.spark.read.schema(numbered).options(**options).parquet(*map(str, folders))
 
 
 def run_to_end(query: StreamingQuery) -> None:

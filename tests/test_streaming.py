@@ -1,5 +1,7 @@
 """Streams that are stopped, fed late rows and started again."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +13,7 @@ from lapledger.sources.files import SharedPath
 from lapledger.sources.keyed import KeyedTable
 from lapledger.sources.tables import read_table
 from lapledger.streaming.feeds import FeedRewrittenError, stream_table
-from lapledger.streaming.sinks import LiveFolder
+from lapledger.streaming.sinks import BatchTable, LiveFolder
 from tests.rows import NAN, at, lap, rows_of, sample, write_file, write_tables
 
 
@@ -113,6 +115,36 @@ def test_a_run_that_turns_hot_still_pairs_up_once_after_a_crash(spark, data, out
     assert not list(out.glob("checkpoints/*/state"))
 
 
+def test_a_long_history_is_read_from_few_folders_and_outlives_their_loss(spark, out):
+    def folders_of(rows):
+        return sorted({file.split("/")[-2] for file in rows.inputFiles()})
+
+    table, expected = BatchTable(SharedPath(spark, out), merge_every=2), []
+    for number in range(7):
+        keys = [(number % 3,), (5,)] if number != 2 else []
+        batch = spark.createDataFrame(keys, "session_key long")
+        assert rows_of(table.history(batch.schema, number)) == sorted(expected)
+        table.append(batch, number)
+        expected += [(*key, number) for key in keys]
+    history = table.history(batch.schema, 7)
+    assert folders_of(history) == ["0-3", "4-5", "batch=6"]
+    assert rows_of(history) == rows_of(table.read(batch.schema)) == sorted(expected)
+
+    (out / "_merged/0-3").rename(out / "_expired")
+    history = table.history(batch.schema, 7)
+    assert folders_of(history) == ["0-1", "4-5", "batch=2", "batch=3", "batch=6"]
+    assert rows_of(history) == sorted(expected)
+
+
+@pytest.mark.parametrize("job", [live.stream_clean_laps, live.stream_pit_compounds])
+def test_merging_the_history_changes_no_result(spark, odd_dir, out, monkeypatch, job):
+    plain = job(spark, odd_dir, out / "plain")
+    monkeypatch.setattr("lapledger.streaming.sinks.BatchTable", partial(BatchTable, merge_every=2))
+    merged = job(spark, odd_dir, out / "merged")
+    assert list(out.glob("merged/*/_merged/0-1"))
+    assert merged.count() == plain.count() > 0 and merged.exceptAll(plain).isEmpty()
+
+
 def test_a_table_in_one_file_may_grow_but_not_lose_rows(spark, data, out):
     rows = [(1, 7, at(0), 5)]
     write_tables(data, positions=rows)
