@@ -152,20 +152,30 @@ class _Encoder:
         self._cache = WordCache()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        # No match of the pattern runs from a non-space into a space, so texts can be cut there
-        # first, and the pattern has to see each distinct chunk only once.
+        # No match of the pattern runs from a non-space into a space, or from a letter into anything
+        # else, so texts can be cut there first, and each distinct chunk is split only once.
         data, text_bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = is_space(data[1:]) & ~self._may_end_a_space[data[:-1]]
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = to_strings(data, cuts).dictionary_encode()
-        split = list(map(self._split, chunks.dictionary.to_numpy(zero_copy_only=False)))
-        words, word_bounds = flat_lists(pa.array(split, pa.list_(pa.string())))
+        words, word_bounds = flat_lists(self._matches(chunks.dictionary))
         ids, bounds = flat_lists(self._cache.apply(self._encode_words, words))
         ids, bounds = flat_lists(to_lists(ids, bounds[word_bounds]).take(chunks.indices))
         return to_lists(ids, bounds[np.searchsorted(cuts, text_bounds)])
 
+    def _matches(self, chunks: pa.Array) -> pa.Array:
+        """The pattern's matches in each chunk. Most chunks are a run of letters, which is one."""
+        is_mixed = pc.invert(pc.match_substring_regex(chunks, r"^ ?\p{L}+$"))
+        split = list(map(self._split, chunks.filter(is_mixed).to_numpy(zero_copy_only=False)))
+        places = np.arange(len(chunks))
+        places[pc.indices_nonzero(is_mixed)] = len(chunks) + np.arange(len(split))
+        whole = to_lists(chunks, np.arange(len(chunks) + 1))
+        return pa.concat_arrays([whole, pa.array(split, whole.type)]).take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         words = words.cast(pa.binary())
         tokens = pc.index_in(words, self._tokens).fill_null(-1).to_numpy()

@@ -28,6 +28,7 @@ def assert_as_tiktoken(spark, ranks, texts):
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
     rng = random.Random(1)
     pieces = [*" \n\t\r\u00a0\u2003\u0085\x1c'.stéàß1٣日😀", "  ", "ll", "the"]
+    pieces += [*"@AZ[`az{_\u0301\u00aa\u2160", "'re"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(rng, 400_000)]
     texts += ["".join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(2000)]
     assert_as_tiktoken(spark, read_ranks(tokenizer_file(RANKS_FILE)), texts)
