@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Thousands of tiny plans each run once, so the optimizing compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             # A zone that is not a whole number of hours from UTC exposes any reliance on it.
