@@ -17,13 +17,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Spark describes the whole plan again after every adaptive stage, even with its web page off.
-    "spark.sql.ui.explainMode": "simple",
-    # With isolation, each stream gets a class loader of its own, and so compiles its stages again.
-    # It only serves sessions that add different jars.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # One job can generate more classes than the 100 that Spark keeps by default.
-    "spark.sql.codegen.cache.maxEntries": "5000",
     # Joins count on adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
