@@ -3,17 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.domain import LAP
 from lapledger.operators import joins, positions
 from lapledger.operators.asof import asof_join
 from lapledger.operators.laps import with_tyre
 from lapledger.operators.sessions import stamp_session
-from lapledger.plans import modelling, pace, pits, results, tyres
+from lapledger.plans import extracts, modelling, pace, pits, results, tyres
 from lapledger.schemas import SCHEMAS
 from lapledger.session import overridden
+from lapledger.sources.csv import export_csv
 from lapledger.streaming.increments import new_pairs, stops_and_stints
-from tests.rows import entry, rows_of, session, write_tables
+from tests.rows import csv_records, entry, lap, rows_of, session, write_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 A_FEW_KILOBYTES_ARE_SKEW = {
@@ -182,3 +184,40 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, odd_dir, plan_of):
 def test_no_step_runs_in_one_task_in_python_or_on_all_pairs(spark, odd_dir, plan_of, report):
     forbidden = "SinglePartition|Python|Pandas|Cartesian|NestedLoop|BroadcastExchange|percentile"
     assert not re.findall(forbidden, plan_of(report(spark, odd_dir)))
+
+
+def rows_per_task(df):
+    pieces = df.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return [n_rows for _, n_rows in pieces.collect()]
+
+
+@pytest.fixture
+def laps_in_one_file(spark, data):
+    """The sorted keys of one large session's laps, which are stored together and in reverse."""
+    keys = [(1, car, number) for car in range(100) for number in range(60)]
+    write_tables(data, sessions=[session(1)], laps=[lap(*key) for key in reversed(keys)])
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield keys
+
+
+@pytest.fixture
+def lap_table_pieces(monkeypatch):
+    """Filled with the number of rows that each task hands to the lap table's sort."""
+    sizes = []
+
+    def export(df, output_dir, name, order_by=()):
+        if name == "lap_table":
+            sizes.extend(rows_per_task(df))
+        return export_csv(df, output_dir, name, order_by)
+
+    monkeypatch.setattr(extracts, "export_csv", export)
+    return sizes
+
+
+def test_laps_that_lie_together_are_spread_before_they_are_sorted(
+    spark, data, out, laps_in_one_file, lap_table_pieces
+):
+    extracts.lap_table_extract(spark, data, out)
+    assert max(lap_table_pieces) < len(laps_in_one_file) / 4
+    written = [tuple(int(record[key]) for key in LAP) for record in csv_records(out / "lap_table")]
+    assert written == laps_in_one_file
