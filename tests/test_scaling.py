@@ -10,7 +10,7 @@ from lapledger.operators import joins, positions
 from lapledger.operators.asof import asof_join
 from lapledger.operators.laps import with_tyre
 from lapledger.operators.sessions import stamp_session
-from lapledger.plans import extracts, modelling, pace, pits, results, tyres
+from lapledger.plans import extracts, modelling, pace, pits, refresh, results, tyres
 from lapledger.schemas import SCHEMAS
 from lapledger.session import overridden
 from lapledger.sources.csv import export_csv
@@ -221,3 +221,9 @@ def test_laps_that_lie_together_are_spread_before_they_are_sorted(
     assert max(lap_table_pieces) < len(laps_in_one_file) / 4
     written = [tuple(int(record[key]) for key in LAP) for record in csv_records(out / "lap_table")]
     assert written == laps_in_one_file
+
+
+def test_a_refresh_spreads_laps_that_lie_together(spark, data, laps_in_one_file, lap_table_pieces):
+    report = dict(rows_of(refresh.full_refresh(spark, data)))
+    assert max(lap_table_pieces) < len(laps_in_one_file) / 4
+    assert len(report) == 14 and report["lap_table_extract"] == len(laps_in_one_file)
