@@ -2,14 +2,17 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapledger.functions.columns import sum_or_zero
-from lapledger.operators.frames import union_batches, with_blank_rows
+from lapledger.operators.frames import union_batches
 
+ROWS_PER_TASK = 200_000
+_KEY_BUCKETS = 1024
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
@@ -119,28 +122,67 @@ def key_audit(
 ) -> DataFrame:
     """Count each feed's repeated rows, conflicting keys and rows of unknown sessions.
 
-    Each step counts the groups of the one before, from rows to keys to sessions, so a heavily
-    repeated row or key is merged before it is shuffled.
+    Comparing whole rows takes many times their stored size in memory. So the keys are scanned now,
+    to deal each feed out to as many tasks as its size calls for.
     """
-    per_key = union_batches(
-        feed.groupBy(*feed.columns)
+    sizes = _bucket_sizes(feeds, keys)
+    per_part = [
+        part.groupBy(*feed.columns)
         .count()
         .groupBy(*keys[name])
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
-        .withColumn("table_name", F.lit(name))
-        for name, feed in feeds.items()
-    )
-    per_session = (
-        per_key.groupBy("table_name", "session_key")
         .agg(
+            F.lit(name).alias("table_name"),
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_distinct_rows").alias("n_distinct_rows"),
             F.count("*").alias("n_keys"),
             F.count_if(F.col("n_distinct_rows") > 1).alias("n_conflicting_keys"),
         )
-        .join(sessions.selectExpr("session_key", "true AS known"), "session_key", "left")
-        .withColumn("n_orphan_rows", F.expr("IF(known, 0, n_rows)"))
+        for name, feed in feeds.items()
+        for part in _dealt_by_key(feed, keys[name], sizes[name])
+    ]
+    orphans = (
+        union_batches(
+            feed.select(F.lit(name).alias("table_name"), "session_key")
+            for name, feed in feeds.items()
+        )
+        .groupBy("table_name", "session_key")
+        .agg(F.count("*").alias("n_orphan_rows"))
+        .join(sessions.select("session_key"), "session_key", "left_anti")
     )
     counts = ("n_rows", "n_distinct_rows", "n_keys", "n_conflicting_keys", "n_orphan_rows")
-    per_feed = with_blank_rows(per_session, "table_name", feeds).groupBy("table_name")
+    per_feed = union_batches([*per_part, orphans]).groupBy("table_name")
     return per_feed.agg(*(sum_or_zero(name).alias(name) for name in counts))
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+
+
+def _bucket_sizes(
+    feeds: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
+) -> dict[str, dict[int, int]]:
+    """Each feed's rows per bucket of keys: at most ``_KEY_BUCKETS`` numbers, whatever its size."""
+    buckets = union_batches(
+        feed.select(F.lit(name).alias("table_name"), _bucket(keys[name]).alias("bucket"))
+        for name, feed in feeds.items()
+    )
+    sizes = {name: {} for name in feeds}
+    for name, bucket, n_rows in buckets.groupBy("table_name", "bucket").count().collect():
+        sizes[name][bucket] = n_rows
+    return sizes
+
+
+def _dealt_by_key(feed: DataFrame, key: Sequence[str], sizes: Mapping[int, int]) -> list[DataFrame]:
+    """All of a feed in parts that share no key, the first with ``ROWS_PER_TASK`` rows to a task.
+
+    A key with more rows than that would swamp its task. Its bucket goes into a second part that
+    stays where it lies, so that grouping merges its repeats before they are shuffled.
+    """
+    n_rows = sum(sizes.values())
+    crowded = [bucket for bucket, n in sizes.items() if n > n_rows / _KEY_BUCKETS + ROWS_PER_TASK]
+    n_tasks = max(ceil(n_rows / ROWS_PER_TASK), feed.sparkSession.sparkContext.defaultParallelism)
+    if not crowded:
+        return [feed.repartition(n_tasks, *key)]
+    is_crowded = _bucket(key).isin(crowded)
+    return [feed.where(~is_crowded).repartition(n_tasks, *key), feed.where(is_crowded)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.domain import LAP
-from lapledger.operators import joins, positions
+from lapledger.operators import joins, positions, profiling
 from lapledger.operators.asof import asof_join
 from lapledger.operators.laps import with_tyre
 from lapledger.operators.sessions import stamp_session
@@ -227,3 +227,44 @@ def test_a_refresh_spreads_laps_that_lie_together(spark, data, laps_in_one_file,
     report = dict(rows_of(refresh.full_refresh(spark, data)))
     assert max(lap_table_pieces) < len(laps_in_one_file) / 4
     assert len(report) == 14 and report["lap_table_extract"] == len(laps_in_one_file)
+
+
+def largest_grouping_mb(df):
+    """The mean memory per task of the grouping that took most when ``df`` was collected."""
+
+    def peaks(node):
+        if node.nodeName() == "HashAggregate":
+            n_tasks = node.child().execute().getNumPartitions()
+            yield node.metrics().apply("peakMemory").value() / max(n_tasks, 1) / 1e6
+        if node.nodeName().endswith("QueryStage"):
+            yield from peaks(node.plan())
+        for n in range(node.children().size()):
+            yield from peaks(node.children().apply(n))
+
+    return max(peaks(df._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def test_the_key_audit_takes_no_more_memory_per_task_for_a_larger_feed(spark):
+    def memory_for(n):
+        one_piece = spark.range(0, n, 1, 1)
+        feed = one_piece.selectExpr("id % 2 AS session_key", "id", "sequence(id, id + 9) AS codes")
+        sessions = spark.range(2).toDF("session_key")
+        audit = profiling.key_audit({"laps": feed}, {"laps": ["session_key", "id"]}, sessions)
+        assert audit.collect() == [("laps", n, n, n, 0, 0)]
+        return largest_grouping_mb(audit)
+
+    assert memory_for(2_400_000) < 1.5 * memory_for(600_000)
+
+
+def test_the_key_audit_merges_a_hot_key_before_it_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "ROWS_PER_TASK", 1000)
+    key = ["session_key", "lap_number"]
+    ordinary = spark.range(8000).selectExpr("1L AS session_key", "id div 2 AS lap_number", "id")
+    repeated = spark.range(5000).selectExpr("2L", "NULL", "0L")
+    conflicting = spark.range(5000).selectExpr("NULL", "7L", "id")
+    feed = ordinary.union(repeated).union(conflicting)
+    feeds, keys = {"laps": feed}, {"laps": key}
+    audit = profiling.key_audit(feeds, keys, spark.range(3).toDF("session_key"))
+    assert audit.collect() == [("laps", 18_000, 13_001, 4002, 4001, 5000)]
+    dealt, _ = profiling._dealt_by_key(feed, key, profiling._bucket_sizes(feeds, keys)["laps"])
+    assert max(rows_per_task(dealt)) < 1500
