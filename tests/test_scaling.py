@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.domain import LAP
-from lapledger.operators import joins, positions, profiling
+from lapledger.operators import joins, positions, profiling, standings
 from lapledger.operators.asof import asof_join
 from lapledger.operators.laps import with_tyre
 from lapledger.operators.sessions import stamp_session
@@ -15,7 +15,7 @@ from lapledger.schemas import SCHEMAS
 from lapledger.session import overridden
 from lapledger.sources.csv import export_csv
 from lapledger.streaming.increments import new_pairs, stops_and_stints
-from tests.rows import csv_records, entry, lap, rows_of, session, write_tables
+from tests.rows import at, csv_records, entry, lap, rows_of, session, write_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 A_FEW_KILOBYTES_ARE_SKEW = {
@@ -229,6 +229,27 @@ def test_a_refresh_spreads_laps_that_lie_together(spark, data, laps_in_one_file,
     assert len(report) == 14 and report["lap_table_extract"] == len(laps_in_one_file)
 
 
+def test_a_refresh_reads_its_exported_laps_in_splits(spark, data, out, monkeypatch):
+    cars, sizes, score = range(1, 101), [], standings.race_results_from_laps
+    write_tables(
+        data,
+        sessions=[session(1)],
+        laps=[lap(1, car, number) for car in cars for number in range(60)],
+        positions=[(1, car, at(0), car) for car in cars],
+    )
+
+    def measured(laps):
+        sizes.extend(rows_per_task(laps))
+        return score(laps)
+
+    monkeypatch.setattr(standings, "race_results_from_laps", measured)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "32KB"}):
+        refresh.full_refresh(spark, data, out)
+    assert sum(sizes) == 6000 and max(sizes) < 600
+    points = [int(record["points"]) for record in csv_records(out / "championship_standings")]
+    assert points == [25, 18, 15, 12, 10, 8, 6, 4, 2, 1] + [0] * 90
+
+
 def largest_grouping_mb(df):
     """The mean memory per task of the grouping that took most when ``df`` was collected."""
 

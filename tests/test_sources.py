@@ -1,4 +1,5 @@
 import os
+from itertools import product
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -42,6 +43,42 @@ def test_csv_gives_back_the_same_rows(spark, out):
     assert rows_of(back) == rows_of(df)
 
 
+@pytest.fixture
+def small_splits(spark):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2KB"}):
+        yield
+
+
+def test_csv_without_line_breaks_is_read_in_splits(spark, out, small_splits):
+    # Made up for the test: every short text of the characters that a parser might trip over.
+    texts = ["".join(chars) for n in range(4) for chars in product('",\\ #\tÅ\u2028', repeat=n)]
+    rows = [(text, k, ["a\nb"], text) for k, text in enumerate([None, *texts])]
+    df = spark.createDataFrame(rows, "a string, k int, notes array<string>, z string").coalesce(1)
+    back = export_csv(df, str(out), "texts")
+    assert back.rdd.getNumPartitions() > 5
+    assert rows_of(back) == rows_of(df)
+    assert rows_of(back, "k", "z") == rows_of(df, "k", "z")
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r", "\r\n", "\0"])
+def test_csv_with_line_breaks_or_nul_is_never_split(spark, out, small_splits, ending):
+    rows = [(1, None, f"line,{ending}" * 1000), (2, "plain", "plain")]
+    df = spark.createDataFrame(rows, "k int, a string, z string")
+    assert rows_of(export_csv(df, str(out), "texts")) == rows
+
+
+def test_csv_keeps_a_lone_column_of_white_space(spark, out):
+    df = spark.createDataFrame([(" ",), ("a",)], "text string")
+    assert rows_of(export_csv(df, str(out), "texts")) == [(" ",), ("a",)]
+
+
+def test_line_breaks_that_another_tool_adds_to_an_export_are_kept(spark, out):
+    df = spark.createDataFrame([(1, "a")], "k int, text string")
+    write_csv(df, str(out))
+    (out / "more.csv").write_text('k,text\n2,"b\n3,c"\n')
+    assert rows_of(read_csv(spark, str(out), df.schema)) == [(1, "a"), (2, "b\n3,c")]
+
+
 def test_csv_is_readable_by_other_tools(spark, out):
     texts = AWKWARD_TEXTS[1:]
     write_csv(spark.createDataFrame(list(enumerate(texts)), "k int, text string"), str(out), ["k"])
